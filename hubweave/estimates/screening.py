@@ -27,10 +27,10 @@ def screen_names(names: DataFrame, store: TableStore) -> DataFrame:
 
 
 def approx_known_domain_screen(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, hub_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Summarise the hub's domains, and screen the names of the active add-ons against that."""
     store = open_store(spark, out_dir, "summaries")
-    store_domain_summary(Hub.from_folder(spark, data_dir), store)
+    store_domain_summary(Hub.open(spark, data_dir, hub_dir), store)
     addons = Feeds.from_folder(spark, data_dir).active_addons
     return screen_names(addons.select(F.lower("virtkey").alias("name")), TableStore(store.folder))

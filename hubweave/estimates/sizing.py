@@ -127,9 +127,12 @@ def approx_distinct_per_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     return addons_per_tenant(Feeds.from_folder(spark, data_dir))
 
 
-def approx_name_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_name_overlap(
+    spark: SparkSession, data_dir: str, hub_dir: str | None = None
+) -> DataFrame:
     """Estimate how far the domain and resource names of the feeds and the hub overlap."""
-    return name_overlap(Feeds.from_folder(spark, data_dir), Hub.from_folder(spark, data_dir))
+    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.open(spark, data_dir, hub_dir)
+    return name_overlap(feeds, hub)
 
 
 def approx_price_quantiles(

@@ -68,27 +68,33 @@ def sharing_distances(hub: Hub, userid: str, tenant: str) -> DataFrame:
     return hop_distances(domain_owners(hub), "customer_id", "fqdn", hub["customer"].where(chosen))
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(
+    spark: SparkSession, data_dir: str, hub_dir: str | None = None
+) -> DataFrame:
     """Group the hub's customers that are the same party, across tenants and feeds."""
-    clustered = identity_clusters(Hub.from_folder(spark, data_dir)["customer"])
+    clustered = identity_clusters(Hub.open(spark, data_dir, hub_dir)["customer"])
     return clustered.select("customer_id", "cluster_id", "cluster_size")
 
 
 def golden_customer_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, hub_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the master records of parties with several customers as `master.customer`."""
-    records = master_records(Hub.from_folder(spark, data_dir)["customer"])
+    records = master_records(Hub.open(spark, data_dir, hub_dir)["customer"])
     return publish(records, "master.customer", out_dir)
 
 
-def server_move_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_move_groups(spark: SparkSession, data_dir: str, hub_dir: str | None = None) -> DataFrame:
     """Group the servers that must be migrated together because customers span them."""
-    return move_groups(Hub.from_folder(spark, data_dir))
+    return move_groups(Hub.open(spark, data_dir, hub_dir))
 
 
 def domain_sharing_distance(
-    spark: SparkSession, data_dir: str, userid: str = "wbulk001", tenant: str = "group13"
+    spark: SparkSession,
+    data_dir: str,
+    hub_dir: str | None = None,
+    userid: str = "wbulk001",
+    tenant: str = "group13",
 ) -> DataFrame:
     """Trace which customers are tied to one account through shared domains, and how closely."""
-    return sharing_distances(Hub.from_folder(spark, data_dir), userid, tenant)
+    return sharing_distances(Hub.open(spark, data_dir, hub_dir), userid, tenant)

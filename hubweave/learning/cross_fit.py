@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -53,7 +53,8 @@ def cross_fit(
     prepared = _with_features(examples, attributes, codes).select(*keys, "label", fold, "features")
     trains = [F.isnotnull("label") & (F.col("fold") != held_out) for held_out in range(FOLDS)]
     sizes = {f"without_{held_out}": F.count_if(rows) for held_out, rows in enumerate(trains)}
-    prepared, seen = scratch_folder(spark, "examples").materialize(prepared, **sizes)
+    work = scratch_folder(spark, "models")
+    prepared, seen = work.materialize(prepared, **sizes)
 
     def score(held_out: int) -> DataFrame:
         scored, size = prepared.where(F.col("fold") == held_out), seen[f"without_{held_out}"]
@@ -65,7 +66,10 @@ def cross_fit(
             standardization=False,
             maxIter=MAX_ITERATIONS,
         )
-        model = learner.fit(prepared.where(trains[held_out]))
+        # A model that is read back has no training summary, which cannot be sent to executors.
+        stored = (work / f"without-fold-{held_out}").path
+        learner.fit(prepared.where(trains[held_out])).save(stored)
+        model = LogisticRegressionModel.load(stored)
         return model.transform(scored).withColumn("probabilities", vector_to_array("probability"))
 
     folds = in_parallel(spark, [partial(score, held_out) for held_out in range(FOLDS)])

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubweave.operators.rows import union_all
-from hubweave.operators.skew import key_set, skew_join
+from hubweave.operators.rows import all_present, union_all
+from hubweave.operators.skew import is_small, key_set, skew_join
 
 
 def not_exists(
@@ -30,6 +30,9 @@ def not_exists(
     `balanced` says that no key can be hot in `rows`, for instance because they were just made
     distinct, and saves looking for one. `origin` is as in `skew_join`.
     """
+    if is_small(rows) and not is_small(other):
+        # Spark cannot broadcast the left side of an anti join, and would shuffle all of `other`.
+        other = other.join(rows, list(keys), "left_semi")
     if balanced:
         absent = rows.join(key_set(other, keys), list(keys), "left_anti")
     else:
@@ -38,26 +41,38 @@ def not_exists(
 
 
 def not_in(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, balanced: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    *,
+    balanced: bool = False,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Return the rows that differ from each row of `other` in a key column that both have filled.
 
-    So an empty `other` keeps every row, and an all-null key in it keeps none. `balanced` is as in
-    `not_exists`.
+    So an empty `other` keeps every row, and an all-null key in it keeps none. `balanced` and
+    `origin` are as in `not_exists`; `origin` must have every key that `rows` has.
 
     The rows of `other` are grouped by which key columns they have filled; usually there is one such
     shape. Within a shape, a row might equal ours exactly if it does equal ours once it is blanked
     wherever ours is null, and that is an equi-join.
     """
-    our_shapes, their_shapes = _shapes(rows, other, keys)
-    if not their_shapes:
-        return rows
+    if len(keys) == 1:
+        lowest = other.select(*keys).orderBy(F.asc_nulls_first(*keys)).first()
+        if lowest is None:
+            return rows
+        if lowest[0] is None:
+            return rows.limit(0)
+        return not_exists(rows.where(all_present(keys)), other, keys, balanced=balanced, origin=origin)
+
+    origin = rows if origin is None else origin
+    our_shapes, their_shapes = _shapes(origin, other, keys)
     comparable = [ours for ours in our_shapes if all(ours & theirs for theirs in their_shapes)]
     if not comparable:
         return rows.limit(0)
 
     shape, complete = _shape(keys), 2 ** len(keys) - 1
-    absent = candidates = rows.where(shape.isin(comparable))
+    absent = rows.where(shape.isin(comparable))
     for theirs in their_shapes:
         blanked = [_blanked(keys, both) for both in {ours & theirs for ours in comparable}]
         known = other.where(shape == theirs).select(F.explode(F.array(*blanked)).alias("_key"))
@@ -67,11 +82,18 @@ def not_in(
             known,
             ["_key"],
             balanced=balanced and theirs == complete,
-            origin=candidates.select(probe),
+            origin=origin.select(probe),
         ).drop("_key")
     return absent
 
 
+def new_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Return the distinct rows, in the columns of `seen`, that `seen` lacks; null equals null."""
+    whole = F.struct(*seen.columns).alias("_row")
+    absent = not_exists(rows.select(whole).distinct(), seen.select(whole), ["_row"], balanced=True)
+    return absent.select("_row.*")
+
+
 def flag_present(
     rows: DataFrame,
     other: DataFrame,
@@ -98,16 +120,11 @@ def _blanked(keys: Sequence[str], shape: int) -> Column:
     return F.struct(*fields)
 
 
-def _shapes(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[list[int], list[int]]:
-    """Find the shapes on both sides, of which there are at most 2**len(keys) each.
-
-    With one key column only its filled shape can survive, so our side is not read.
-    """
-    sides = {"theirs": other} if len(keys) == 1 else {"theirs": other, "ours": rows}
+def _shapes(ours: DataFrame, theirs: DataFrame, keys: Sequence[str]) -> list[list[int]]:
+    """Find the shapes on each side, fullest first. There are at most 2**len(keys)."""
     tagged = union_all(
-        table.select(F.lit(side).alias("side"), _shape(keys).alias("shape"))
-        for side, table in sides.items()
+        rows.select(F.lit(side).alias("side"), _shape(keys).alias("shape"))
+        for side, rows in enumerate((ours, theirs))
     )
     found = sorted(tagged.distinct().collect(), reverse=True)
-    ours = [shape for side, shape in found if side == "ours"] if "ours" in sides else [1]
-    return ours, [shape for side, shape in found if side == "theirs"]
+    return [[shape for side, shape in found if side == wanted] for wanted in (0, 1)]

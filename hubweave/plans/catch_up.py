@@ -18,7 +18,7 @@ from hubweave.settings import DEFAULT_CODES, FeedBCodes
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import scratch_folder
 from hubweave.sources.hub import Hub, stored_name
-from hubweave.sources.store import TableStore
+from hubweave.sources.store import TableStore, open_store
 
 
 def backfill_customers(
@@ -43,13 +43,13 @@ def backfill_customers(
 def backfill_missed_updates(
     spark: SparkSession,
     data_dir: str,
+    hub_dir: str | None = None,
     first_day: date = date(2024, 1, 1),
     last_day: date = date(2024, 1, 29),
 ) -> DataFrame:
-    """Backfill the delivered customers into a working copy in the scratch folder."""
-    store = TableStore(scratch_folder(spark, "backfill"))
-    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.from_folder(spark, data_dir)
-    return backfill_customers(store, feeds, hub, first_day, last_day)
+    """Backfill the customers in `hub_dir`, or a scratch copy of the delivered ones."""
+    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.open(spark, data_dir, hub_dir)
+    return backfill_customers(open_store(spark, hub_dir, "hub"), feeds, hub, first_day, last_day)
 
 
 def assign_surrogate_keys(

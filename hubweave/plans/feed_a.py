@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hubweave.functions.text import trim_blank
 from hubweave.functions.units import on_days
-from hubweave.operators.absence import not_exists, not_in
+from hubweave.operators.absence import new_rows, not_exists, not_in
 from hubweave.operators.merge import Merge
 from hubweave.operators.rows import all_present
 from hubweave.operators.skew import skew_join
@@ -129,7 +129,7 @@ def new_product_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPT
     columns = HUB_COLUMNS["cust_prod"]
     plans = _base_plans(feeds, hub).select(columns)
     if options.corrected:
-        plans = plans.subtract(hub["cust_prod"])
+        plans = new_rows(plans, hub["cust_prod"])
     else:
         plans = new_links(plans, hub, "cust_prod")
     return plans.unionByName(_new_addons(feeds, hub).select(columns)).distinct()

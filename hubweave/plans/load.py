@@ -46,14 +46,16 @@ def load_hub(
     """
     run = run or f"{options.run_time:%Y%m%d_%H%M%S}"
     mark = stored_name(f"load {run}")
-    progress = store.marks.get(mark, {"attempt": 0, "done": []})
-    attempt, done = progress["attempt"] + 1, progress["done"]
-    waiting = [step for step in steps if step.name not in done]
+    earlier = store.marks.get(mark, {"since": store.version, "attempt": 0, "done": []})
+    progress = earlier | {"attempt": earlier["attempt"] + 1}
+    waiting = [step for step in steps if step.name not in progress["done"]]
 
     def commit(step: Step, staged: Staged, error: str | None = None) -> None:
         entry = audit_entry(step, staged, store.tables[stored_name(step.target)].rows, error)
-        entry.update(run=run, attempt=attempt, step_no=steps.index(step) + 1)
-        staged.commit_to(store, marks={mark: {"attempt": attempt, "done": done}}, note=entry)
+        entry.update(run=run, attempt=progress["attempt"], step_no=steps.index(step) + 1)
+        if not error:
+            progress["done"] = [*progress["done"], step.name]
+        staged.commit_to(store, marks={mark: dict(progress)}, note=entry)
 
     started: dict[Step, Future[Staged]] = {}
     with JobPool(store.spark) as pool:
@@ -71,15 +73,13 @@ def load_hub(
                 if not options.keep_going:
                     raise
             else:
-                done = [*done, step.name]
                 commit(step, staged)
-    return read_audit(store, run)
+    return read_audit(store).where((F.col("run") == run) & (F.col("version") > progress["since"]))
 
 
-def read_audit(store: TableStore, run: str | None = None) -> DataFrame:
-    """Return one row per attempted step, of one run or of all, with its counts or its error."""
-    entries = store.notes(AUDIT_COLUMNS).drop("version").where(F.isnotnull("step"))
-    return entries if run is None else entries.where(F.col("run") == run)
+def read_audit(store: TableStore) -> DataFrame:
+    """Return one row per step ever attempted, with its counts or its error."""
+    return store.notes(AUDIT_COLUMNS).where(F.isnotnull("step"))
 
 
 def audit_entry(step: Step, staged: Staged, rows_before: int, error: str | None = None) -> dict:

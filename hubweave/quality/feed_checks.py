@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubweave.functions.codes import first_match
+from hubweave.operators.absence import not_exists, not_in
 from hubweave.operators.checks import check_not_empty, check_rows, profile_text
-from hubweave.operators.rows import all_present
+from hubweave.operators.rows import all_present, union_all
 from hubweave.operators.skew import skew_join
 from hubweave.plans.routes import (
     earns_nothing,
@@ -59,6 +60,30 @@ def pricing_gaps(feeds: Feeds) -> DataFrame:
     return gaps.select(*plan, problem.alias("problem"), prices.alias("prices"), "accounts")
 
 
+def unmatched_holdings(feeds: Feeds) -> DataFrame:
+    """Return the account holdings for which the customer has no equal direct holding.
+
+    `surely_absent` is false where a null on either side leaves open that there is one. Those are
+    the rows that a `NOT EXISTS` test loads and a `NOT IN` test silently drops.
+    """
+    key = ["customer", "product", "name"]
+    candidates, targets = (
+        feeds.holdings(kind).where(F.isnotnull("customer")).select(key)
+        for kind in ("acctprod", "custprod")
+    )
+    distinct = candidates.distinct()
+    verdicts = union_all(
+        test(distinct, targets, key, balanced=True, origin=candidates).withColumn("sure", F.lit(sure))
+        for test, sure in ((not_exists, False), (not_in, True))
+    )
+    return verdicts.groupBy(key).agg(F.bool_or("sure").alias("surely_absent"))
+
+
+def anti_join_null_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find account holdings that lack a direct holding, under both null rules that loads use."""
+    return unmatched_holdings(Feeds.from_folder(spark, data_dir))
+
+
 def check_feeds_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every active tenant has rows in each of the sources that feed A is loaded from."""
     feeds = Feeds.from_folder(spark, data_dir)

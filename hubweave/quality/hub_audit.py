@@ -91,21 +91,23 @@ def compact_hub(hub: Hub, store: TableStore) -> DataFrame:
     return merged
 
 
-def hub_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_integrity_audit(
+    spark: SparkSession, data_dir: str, hub_dir: str | None = None
+) -> DataFrame:
     """Find links that dangle, lack the links they rest on, or are stored more than once."""
-    return broken_links(Hub.from_folder(spark, data_dir))
+    return broken_links(Hub.open(spark, data_dir, hub_dir))
 
 
-def hub_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_duplicate_keys(spark: SparkSession, data_dir: str, hub_dir: str | None = None) -> DataFrame:
     """Find the natural keys that the hub stores under more than one id."""
-    return duplicate_keys(Hub.from_folder(spark, data_dir))
+    return duplicate_keys(Hub.open(spark, data_dir, hub_dir))
 
 
 def hub_compact_duplicates(
     spark: SparkSession, data_dir: str, hub_dir: str | None = None
 ) -> DataFrame:
-    """Write a copy of the delivered hub without duplicate entities, and return its links."""
-    return compact_hub(Hub.from_folder(spark, data_dir), open_store(spark, hub_dir, "hub"))
+    """Compact the hub in `hub_dir`, or a scratch copy of the delivered one; return its links."""
+    return compact_hub(Hub.open(spark, data_dir, hub_dir), open_store(spark, hub_dir, "hub"))
 
 
 def _superseded_ids(hub: Hub, table: str) -> DataFrame:

@@ -107,13 +107,16 @@ def unsupported_links(feeds: Feeds, hub: Hub, codes: FeedBCodes = DEFAULT_CODES)
 
 
 def merge_conflict_check(
-    spark: SparkSession, data_dir: str, options: LoadOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    data_dir: str,
+    hub_dir: str | None = None,
+    options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Try a strict customer merge on a scratch store, and list the keys that stand in its way.
 
     If any customer has an update conflict, the merge is refused and nothing is committed.
     """
-    hub = Hub.from_folder(spark, data_dir).only("customer")
+    hub = Hub.open(spark, data_dir, hub_dir).only("customer")
     merge = feed_a.customer_merge(Feeds.from_folder(spark, data_dir), hub, options)
     store = TableStore(scratch_folder(spark, "strict-merge"))
     try:
@@ -123,16 +126,21 @@ def merge_conflict_check(
     return merge_problems(merge)
 
 
-def hub_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_source_reconciliation(
+    spark: SparkSession, data_dir: str, hub_dir: str | None = None
+) -> DataFrame:
     """Compare the hub's customers with those of both feeds."""
-    return reconcile_customers(Feeds.from_folder(spark, data_dir), Hub.from_folder(spark, data_dir))
+    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.open(spark, data_dir, hub_dir)
+    return reconcile_customers(feeds, hub)
 
 
-def links_lost_to_case(spark: SparkSession, data_dir: str) -> DataFrame:
+def links_lost_to_case(spark: SparkSession, data_dir: str, hub_dir: str | None = None) -> DataFrame:
     """List the domain links that feed A's load misses only because of capitals."""
-    return links_missed_by_case(Feeds.from_folder(spark, data_dir), Hub.from_folder(spark, data_dir))
+    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.open(spark, data_dir, hub_dir)
+    return links_missed_by_case(feeds, hub)
 
 
-def stale_domain_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_domain_links(spark: SparkSession, data_dir: str, hub_dir: str | None = None) -> DataFrame:
     """List the domain links that have outlived their source rows, since loads never delete."""
-    return unsupported_links(Feeds.from_folder(spark, data_dir), Hub.from_folder(spark, data_dir))
+    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.open(spark, data_dir, hub_dir)
+    return unsupported_links(feeds, hub)

@@ -64,6 +64,16 @@ FROM (
 GROUP BY export_group_id, reseller, plancode HAVING prices <> 1
 """
 
+ANTI_JOIN_NULL_RULES = f"""{CLEAN_TABLES},
+direct AS (FROM holdings WHERE kind = 'custprod')
+SELECT DISTINCT customer, product, name, NOT EXISTS (
+    FROM direct d
+    WHERE d.customer = k.customer AND (d.product = k.product AND d.name = k.name) IS NOT FALSE
+) AS surely_absent
+FROM holdings k ANTI JOIN direct USING (customer, product, name)
+WHERE kind = 'acctprod' AND customer IS NOT NULL
+"""
+
 _TEXT_COLUMNS = {
     "a_users": "* EXCLUDE upd_stamp",
     "a_user_products": "*",

@@ -33,10 +33,13 @@ def changed_fields(merge: Merge) -> DataFrame:
 
 
 def customer_change_log(
-    spark: SparkSession, data_dir: str, options: LoadOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    data_dir: str,
+    hub_dir: str | None = None,
+    options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """List every field that the day's customer merge changes, with its old and new value."""
-    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.from_folder(spark, data_dir)
+    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.open(spark, data_dir, hub_dir)
     return changed_fields(customer_merge(feeds, hub, options))
 
 

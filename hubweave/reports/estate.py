@@ -111,26 +111,29 @@ def known_domains(feeds: Feeds, hub: Hub) -> DataFrame:
 
 
 def hub_customer_overview(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, hub_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the overview of every customer as the table `reports.customer_overview`."""
-    overview = customer_overview(Hub.from_folder(spark, data_dir))
+    overview = customer_overview(Hub.open(spark, data_dir, hub_dir))
     return publish(overview, "reports.customer_overview", out_dir)
 
 
-def server_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_outage_impact(
+    spark: SparkSession, data_dir: str, hub_dir: str | None = None
+) -> DataFrame:
     """Show whom and what the failure of each server would touch."""
-    return outage_impact(Hub.from_folder(spark, data_dir))
+    return outage_impact(Hub.open(spark, data_dir, hub_dir))
 
 
-def shared_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_domains(spark: SparkSession, data_dir: str, hub_dir: str | None = None) -> DataFrame:
     """Find the domain names that the hub links to more than one customer."""
-    return domains_with_several_owners(Hub.from_folder(spark, data_dir))
+    return domains_with_several_owners(Hub.open(spark, data_dir, hub_dir))
 
 
-def domain_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_inventory(spark: SparkSession, data_dir: str, hub_dir: str | None = None) -> DataFrame:
     """Unite the domain names of both feeds and the hub, and show where each is known."""
-    return known_domains(Feeds.from_folder(spark, data_dir), Hub.from_folder(spark, data_dir))
+    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.open(spark, data_dir, hub_dir)
+    return known_domains(feeds, hub)
 
 
 def _domain_bundles(hub: Hub) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hubweave.functions.text import empty_text_as_null
 from hubweave.operators.rows import empty_table, union_all
 from hubweave.sources.schemas import DELIVERED_SCHEMAS, scan_table
-from hubweave.sources.store import Table, TableStore, appended
+from hubweave.sources.store import Table, TableStore, appended, open_store
 
 HUB_SCHEMA = "hub"
 
@@ -110,6 +110,13 @@ class Hub:
         present = [table for table in HUB_COLUMNS if stored_name(table) in state]
         return cls(lambda table: store.read(state[stored_name(table)]), present)
 
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, hub_dir: str | None = None) -> Hub:
+        """View the hub that loads keep in `hub_dir`, or without one, the delivered hub."""
+        if hub_dir:
+            return cls.from_store(open_store(spark, hub_dir))
+        return cls.from_folder(spark, data_dir)
+
     @classmethod
     def empty(cls, spark: SparkSession) -> Hub:
         return cls.from_delivery(lambda name: empty_table(spark, DELIVERED_SCHEMAS[name]))

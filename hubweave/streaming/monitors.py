@@ -1,7 +1,7 @@
-"""Stateful streams that watch the feeds: alerts, daily counts, and holdings meeting accounts.
+"""Stateful streams that watch feed A's account changes: alerts and daily counts.
 
-None has a watermark, because a feed row counts however late it comes. Their state is therefore as
-large as their distinct input; on a cluster, keep it in RocksDB rather than on the heap.
+Neither has a watermark, because a row counts however late it comes. Their state is one entry per
+result row, not per input row.
 """
 
 from __future__ import annotations
@@ -22,11 +22,8 @@ from hubweave.streaming.landing import replay
 from hubweave.streaming.sinks import file_sink, read_file_sink, store_sink
 
 ALERT_COLUMNS = "export_group_id string, userid string, plancode string, message string"
-MATCH_COLUMNS = "recno bigint, account bigint, product string, customer string, server string"
 DAILY_CHANGES = "live.daily_changes"
 
-ACCOUNT_PIECES = 8
-
 
 def zero_price_stream(accounts: DataFrame, feeds: Feeds, out: Folder) -> DataStreamWriter:
     """Append one alert per account and plan that earns nothing, the first time it is seen."""
@@ -52,32 +49,6 @@ def daily_change_stream(accounts: DataFrame, store: TableStore) -> DataStreamWri
     return store_sink(counts, store, DAILY_CHANGES, stage).outputMode("complete")
 
 
-def holding_account_stream(
-    holdings: DataFrame, accounts: DataFrame, out: Folder, pieces: int = ACCOUNT_PIECES
-) -> DataStreamWriter:
-    """Append each distinct match of a live holding and its live account, whichever comes first.
-
-    Repeats are dropped on each side, so every match is new and the join keeps no copies. A stream
-    cannot know its hot accounts in advance, so the holdings of every account are spread over
-    `pieces` state keys. That number must stay the same for the life of the checkpoint.
-    """
-    feeds = Feeds.of(b_holdings=holdings, b_accounts=accounts)
-    held = (
-        feeds.live_holdings.where((F.col("kind") == "acctprod") & F.isnotnull("account"))
-        .select("recno", "account", F.lower("product").alias("product"))
-        .distinct()
-        .withColumn("piece", F.pmod(F.hash("recno", "product"), F.lit(pieces)))
-    )
-    owners = (
-        feeds.live_accounts.where(F.isnotnull("account"))
-        .select("account", F.lower("customer").alias("customer"), F.lower("server").alias("server"))
-        .distinct()
-        .withColumn("piece", F.explode(F.lit(list(range(pieces)))))
-    )
-    matches = held.join(owners, ["account", "piece"])
-    return file_sink(matches.select("recno", "account", "product", "customer", "server"), out)
-
-
 def stream_zero_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the account versions, and return the alerts raised for plans without revenue."""
     feeds, out = Feeds.from_folder(spark, data_dir), scratch_folder(spark, "alerts")
@@ -90,10 +61,3 @@ def stream_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, store = Feeds.from_folder(spark, data_dir), TableStore(scratch_folder(spark, "live"))
     replay(feeds, ["a_users"], partial(daily_change_stream, store=store))
     return store.read(DAILY_CHANGES)
-
-
-def stream_holdings_with_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay feed B's holdings and accounts side by side, and return the matches appended."""
-    feeds, out = Feeds.from_folder(spark, data_dir), scratch_folder(spark, "matches")
-    replay(feeds, ["b_holdings", "b_accounts"], partial(holding_account_stream, out=out))
-    return read_file_sink(out, MATCH_COLUMNS)

@@ -20,15 +20,13 @@ def accounts_as_of(moment: str) -> str:
 def tally(schema: str, *tables: str, **queries: str) -> str:
     """Return the query for the tally of delivered `tables`, and of tables given as `queries`."""
     return " UNION ALL ".join(
-        f"""
-        SELECT '{schema}' AS schema_name, '{table}' AS table_name, count(*) AS row_count,
-            coalesce(sum(nulls), 0)::BIGINT AS null_cells,
-            coalesce(sum(chars), 0)::BIGINT AS text_chars
+        rf"""
+        SELECT '{schema}' AS schema_name, '{table}' AS table_name, row_count,
+            list_sum([*COLUMNS('^nulls_')])::BIGINT AS null_cells,
+            coalesce(list_sum([*COLUMNS('^chars_')]), 0)::BIGINT AS text_chars
         FROM (
-            SELECT list_sum([UNPACK((COLUMNS(*) IS NULL)::INT)]) AS nulls,
-                list_sum([
-                    UNPACK(if(typeof(COLUMNS(*)) = 'VARCHAR', length(COLUMNS(*)::VARCHAR), 0))
-                ]) AS chars
+            SELECT count(*) AS row_count, count(*) - count(COLUMNS(*)) AS "nulls_\0",
+                sum(if(typeof(COLUMNS(*)) = 'VARCHAR', length(COLUMNS(*)::TEXT), 0)) AS "chars_\0"
             FROM ({query})
         )
         """
