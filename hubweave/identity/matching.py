@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hubweave.functions.text import email_key, name_label, phone_key
 from hubweave.operators.rows import all_present
 from hubweave.operators.similarity import similar_texts
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import HotKeys, skew_join
 from hubweave.settings import ACTIVE
 from hubweave.sources.feeds import ACCOUNT_KEY, Feeds
 
@@ -38,7 +38,7 @@ def contact_matches(feeds: Feeds) -> DataFrame:
     """Return the pairs of an account and a customer that share an email or a phone."""
     ours = contact_points(feed_a_parties(feeds), *ACCOUNT_KEY)
     theirs = contact_points(feed_b_parties(feeds), "customer").distinct()
-    shared = skew_join(ours.distinct(), theirs, ["contact_point"], origin=ours)
+    shared = _distinct_join(ours, theirs, ["contact_point"])
     is_email = F.col("contact_point").contains("@")
     return shared.groupBy(PAIR).agg(
         F.bool_or(is_email).alias("same_email"), F.bool_or(~is_email).alias("same_phone")
@@ -56,8 +56,8 @@ def company_matches(feeds: Feeds) -> DataFrame:
 
     ours = ours.withColumnRenamed("label", "left_text")
     theirs = theirs.withColumnRenamed("label", "right_text")
-    offered = skew_join(theirs.distinct(), similar, ["zip", "right_text"], origin=theirs)
-    pairs = skew_join(ours.distinct(), offered, ["zip", "left_text"], origin=ours)
+    offered = _distinct_join(theirs, similar, ["zip", "right_text"])
+    pairs = _distinct_join(ours, offered, ["zip", "left_text"])
     return pairs.groupBy(PAIR).agg(F.min("distance").alias("distance"))
 
 
@@ -71,6 +71,10 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_matches(Feeds.from_folder(spark, data_dir))
 
 
+def _distinct_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    return skew_join(rows.distinct(), lookup, keys, hot=HotKeys(rows, keys))
+
+
 def _labelled(rows: DataFrame, company: str, *keys: str) -> DataFrame:
     labelled = rows.select(*keys, "zip", name_label(company).alias("label"))
     return labelled.where(F.isnotnull("zip") & (F.length("label") >= MIN_LABEL_LENGTH))

@@ -3,7 +3,7 @@
 Under `NOT EXISTS`, null equals nothing, so a row with a null key is always absent. Under `NOT IN`,
 null might equal anything, so a row is absent only if it surely differs from every row. Spark's own
 `NOT IN` broadcasts the right side whatever its size, and on several columns compares all pairs;
-here it is a few equi-joins.
+here it is a few equi-joins. The parameter `hot` is that of `skew_join`.
 """
 
 from __future__ import annotations
@@ -14,99 +14,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubweave.operators.rows import all_present, union_all
-from hubweave.operators.skew import is_small, key_set, skew_join
+from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, gets_broadcast, is_small, skew_join
 
 
 def not_exists(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    *,
-    balanced: bool = False,
-    origin: DataFrame | None = None,
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
 ) -> DataFrame:
-    """Return the rows whose key equals no key of `other`; null equals nothing.
-
-    `balanced` says that no key can be hot in `rows`, for instance because they were just made
-    distinct, and saves looking for one. `origin` is as in `skew_join`.
-    """
-    if is_small(rows) and not is_small(other):
+    """Return the rows whose key equals no key of `other`; null equals nothing."""
+    if not is_small(other) and gets_broadcast(rows):
         # Spark cannot broadcast the left side of an anti join, and would shuffle all of `other`.
         other = other.join(rows, list(keys), "left_semi")
-    if balanced:
-        absent = rows.join(key_set(other, keys), list(keys), "left_anti")
-    else:
-        absent = skew_join(rows, other, keys, "left_anti", origin=origin)
-    return absent.select(rows.columns)
+    return skew_join(rows, other, keys, "left_anti", hot).select(rows.columns)
 
 
 def not_in(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
+    """Return the rows that differ from each row of `other` in a key column that both have filled.
+
+    So an empty `other` keeps every row, and an all-null key in it keeps none.
+    """
+    if len(keys) > 1:
+        return flag_surely_absent(rows, other, keys, "_absent").where("_absent").drop("_absent")
+    lowest = other.select(*keys).orderBy(F.asc_nulls_first(*keys)).first()
+    if lowest is None:
+        return rows
+    if lowest[0] is None:
+        return rows.limit(0)
+    return not_exists(rows.where(all_present(keys)), other, keys, hot)
+
+
+def flag_surely_absent(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
-    *,
-    balanced: bool = False,
+    flag: str,
     origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Return the rows that differ from each row of `other` in a key column that both have filled.
-
-    So an empty `other` keeps every row, and an all-null key in it keeps none. `balanced` and
-    `origin` are as in `not_exists`; `origin` must have every key that `rows` has.
+    """Add the column `flag`: whether a row's key is `NOT IN` those of `other`.
 
     The rows of `other` are grouped by which key columns they have filled; usually there is one such
     shape. Within a shape, a row might equal ours exactly if it does equal ours once it is blanked
     wherever ours is null, and that is an equi-join.
-    """
-    if len(keys) == 1:
-        lowest = other.select(*keys).orderBy(F.asc_nulls_first(*keys)).first()
-        if lowest is None:
-            return rows
-        if lowest[0] is None:
-            return rows.limit(0)
-        return not_exists(rows.where(all_present(keys)), other, keys, balanced=balanced, origin=origin)
 
+    Args:
+        origin: A table that is cheaper to read than `rows` and has every key that `rows` has.
+    """
     origin = rows if origin is None else origin
     our_shapes, their_shapes = _shapes(origin, other, keys)
     comparable = [ours for ours in our_shapes if all(ours & theirs for theirs in their_shapes)]
     if not comparable:
-        return rows.limit(0)
+        return rows.withColumn(flag, F.lit(False))
 
-    shape, complete = _shape(keys), 2 ** len(keys) - 1
-    absent = rows.where(shape.isin(comparable))
-    for theirs in their_shapes:
+    shape, probes = _shape(keys), {f"_key_{s}": _blanked(keys, s) for s in their_shapes}
+    hot = HotKeys(origin.withColumns(probes), *([name] for name in probes))
+    flagged = rows.withColumn(flag, shape.isin(comparable))
+    for theirs, (name, probe) in zip(their_shapes, probes.items(), strict=True):
         blanked = [_blanked(keys, both) for both in {ours & theirs for ours in comparable}]
-        known = other.where(shape == theirs).select(F.explode(F.array(*blanked)).alias("_key"))
-        probe = _blanked(keys, theirs).alias("_key")
-        absent = not_exists(
-            absent.select("*", probe),
-            known,
-            ["_key"],
-            balanced=balanced and theirs == complete,
-            origin=origin.select(probe),
-        ).drop("_key")
-    return absent
+        known = other.where(shape == theirs).select(F.explode(F.array(*blanked)).alias(name))
+        known = known.distinct().withColumn("_known", F.lit(True))
+        joined = skew_join(flagged.withColumn(name, probe), known, [name], "left", hot)
+        flagged = joined.withColumn(flag, F.col(flag) & F.isnull("_known")).drop(name, "_known")
+    return flagged
 
 
 def new_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """Return the distinct rows, in the columns of `seen`, that `seen` lacks; null equals null."""
     whole = F.struct(*seen.columns).alias("_row")
-    absent = not_exists(rows.select(whole).distinct(), seen.select(whole), ["_row"], balanced=True)
+    absent = not_exists(rows.select(whole).distinct(), seen.select(whole), ["_row"], NO_HOT_KEYS)
     return absent.select("_row.*")
 
 
-def flag_present(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    flag: str,
-    *,
-    origin: DataFrame | None = None,
-) -> DataFrame:
-    """Add the column `flag`: whether `other` has the row's key. Null equals nothing."""
-    known = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return skew_join(rows, known, keys, "left", origin=origin).fillna({flag: False})
-
-
 def _shape(keys: Sequence[str]) -> Column:
     """A bit mask of the key columns that are filled."""
     return sum(F.isnotnull(key).cast("int") * (1 << bit) for bit, key in enumerate(keys))

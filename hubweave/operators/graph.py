@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import HotKeys, skew_join
 from hubweave.sources.files import scratch_folder
 
 
@@ -22,29 +22,29 @@ def connected_components(memberships: DataFrame, node: str, tie: str) -> DataFra
     Returns `node`, `component` (the lowest node in it) and `size`, for the nodes that have a
     neighbour. The result is stored, so it can be read many times.
 
-    In each pass, every node merges into the member of its neighbourhood with the lowest hash. That
-    shrinks the graph by a constant factor in expectation, so the number of passes is logarithmic
-    even for one long chain (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    In each pass, every node merges into a nearby node with a low hash. That shrinks the graph by a
+    constant factor in expectation, so the number of passes is logarithmic even for one long chain
+    (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     spark = memberships.sparkSession
     members = memberships.select(F.col(node).alias("a"), tie).dropna()
     lowest = members.groupBy(tie).agg(F.min("a").alias("b"), F.max("a").alias("highest"))
-    shared = lowest.where(F.col("b") < F.col("highest"))
+    pairs = skew_join(members, lowest.where(F.col("b") < F.col("highest")), [tie])
 
     with scratch_folder(spark, "merging") as work:
-        edges, seen = work.materialize(_edges(skew_join(members, shared, [tie])))
-        merges = [_merge_targets(edges, seed=0)]
-        while seen["rows"]:
-            moved = _moved(_moved(edges, "a", merges[-1], edges), "b", merges[-1], edges)
-            edges, seen = work.materialize(_edges(moved))
-            if seen["rows"]:
-                merges.append(_merge_targets(edges, seed=len(merges)))
+        passes = []
+        edges, seen = work.materialize(_edges(pairs))
+        while seen["rows"] or not passes:
+            merges, _ = work.materialize(_merge_targets(edges, seed=len(passes)))
+            edges, seen = work.materialize(_edges(_moved(edges, merges, "a", "b")))
+            passes.append(merges)
 
         # From the smallest graph back to the largest, so that all nodes are joined only once.
-        final = merges.pop()
-        for earlier in reversed(merges):
-            final = _moved(earlier, "target", final, earlier)
-        final, _ = work.materialize(final)
+        final = passes.pop()
+        for earlier in reversed(passes):
+            final = _moved(earlier, final, "target")
+        if passes:
+            final, _ = work.materialize(final)
         groups = final.groupBy("target").agg(
             F.min("node").alias("component"), F.count("*").alias("size")
         )
@@ -83,13 +83,24 @@ def _edges(pairs: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Return each `node` and the `target` it merges into, which may be itself."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("target"))
+    """Return each `node` and the `target` it merges into, which may be itself.
 
-
-def _moved(rows: DataFrame, column: str, merges: DataFrame, origin: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their merge targets, where they have one."""
-    joined = skew_join(rows, merges.toDF(column, "_target"), [column], "left", origin=origin)
-    return joined.withColumn(column, F.coalesce("_target", column)).select(rows.columns)
+    A node picks its neighbour with the lowest hash, and merges into that pick or into the pick's own
+    pick, whichever is lower. The second look collapses a star of any size in one pass.
+    """
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, `to`)")
+    ranked = F.struct(F.xxhash64(F.lit(seed), "to").alias("rank"), "to")
+    picks = arcs.groupBy("node").agg(F.min(ranked).alias("pick"))
+
+    picked = picks.withColumn("to", F.col("pick.to"))
+    onward = skew_join(picked, picks.toDF("to", "next_pick"), ["to"], hot=HotKeys(arcs, ["to"]))
+    return onward.select("node", F.least("pick", "next_pick")["to"].alias("target"))
+
+
+def _moved(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in `columns` by their merge targets, where they have one."""
+    hot = HotKeys(rows, *([column] for column in columns))
+    for column in columns:
+        joined = skew_join(rows, merges.toDF(column, "_target"), [column], "left", hot)
+        rows = joined.withColumn(column, F.coalesce("_target", column)).select(rows.columns)
+    return rows

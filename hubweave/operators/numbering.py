@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubweave.operators.skew import sort_evenly
 from hubweave.sources.files import OwnFolder
 
 # `monotonically_increasing_id` keeps the place within a partition in this many low bits.
@@ -25,9 +26,7 @@ def number_rows(
 
     Returns the rows, which are read from `work`, and their count and other `measures`.
     """
-    # Sorting by source partition last lets a mass of identical rows span several ranges.
-    ranked = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
-    placed = ranked.select(F.monotonically_increasing_id().alias(number), *rows.columns)
+    placed = sort_evenly(rows, order).select(F.monotonically_increasing_id().alias(number), "*")
     range_id = F.shiftright(number, _PLACE_BITS).cast("int")
     placed, seen = work.materialize(placed, last_range=F.max(range_id), **measures)
 

@@ -15,13 +15,14 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import HotKeys, skew_join
 
 MAX_EDITS = 2
 SEGMENTS = 6
 
-# A cut: the two damaged segments, and by how many characters each has grown in the right text.
-Cut = tuple[int, int, int, int]
+# A block with at most this many left rows is cheaper to compare than to sign finely. Its texts are
+# cut into two segments only, so that nothing but their length is signed.
+SMALL_BLOCK = 128
 
 
 def similar_texts(left: DataFrame, right: DataFrame, block: str, text: str) -> DataFrame:
@@ -29,17 +30,30 @@ def similar_texts(left: DataFrame, right: DataFrame, block: str, text: str) -> D
 
     Texts are compared only within an equal, non-null `block`. No such pair is missed.
     """
-    damaged = list(combinations(range(SEGMENTS), MAX_EDITS))
-    unedited = [(i, j, 0, 0) for i, j in damaged]
-    edited = [(i, j, *growth) for i, j in damaged for growth in _growths(adjacent=j == i + 1)]
+    segments = F.when(F.count("*") > SMALL_BLOCK, SEGMENTS).otherwise(MAX_EDITS)
+    blocks = left.groupBy(block).agg(segments.alias("segments"))
 
-    ours = _signed(left, block, text, unedited).withColumnRenamed(text, "left_text")
-    theirs = _signed(right, block, text, edited).withColumnRenamed(text, "right_text")
+    def signed(rows: DataFrame, name: str, edited: bool) -> DataFrame:
+        texts = rows.select(block, F.col(text).alias(name)).dropna()
+        texts = skew_join(texts.distinct(), blocks, [block], hot=HotKeys(texts, [block]))
+        return _signed(texts, block, name, edited)
+
+    ours, theirs = signed(left, "left_text", edited=False), signed(right, "right_text", edited=True)
     distance = F.levenshtein("left_text", "right_text", MAX_EDITS)
-    pairs = skew_join(ours, theirs, [block, "signature"]).drop("signature")
+    pairs = ours.join(theirs, [block, "signature"]).drop("signature")
     return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
 
 
+def _cuts(segments: int, edited: bool) -> Column:
+    """List every two segments that may be damaged, with how much each grew if the text is edited."""
+    cuts = [
+        (i, j, *growth)
+        for i, j in combinations(range(segments), MAX_EDITS)
+        for growth in (_growths(adjacent=j == i + 1) if edited else [(0, 0)])
+    ]
+    return F.expr(f"array({', '.join(f'struct{cut}' for cut in cuts)})")
+
+
 def _growths(adjacent: bool) -> list[tuple[int, int]]:
     """Adjacent segments form one gap, which also covers both edits falling into one segment."""
     if adjacent:
@@ -47,17 +61,17 @@ def _growths(adjacent: bool) -> list[tuple[int, int]]:
     return list(product((-1, 0, 1), repeat=2))
 
 
-def _signed(rows: DataFrame, block: str, text: str, cuts: Sequence[Cut]) -> DataFrame:
-    """Return each distinct text once per cut, with the `signature` of what the cut leaves."""
-    listed = F.expr(f"array({', '.join(f'struct{cut}' for cut in cuts)})")
-    texts = rows.select(block, text).dropna().distinct()
-    cut = texts.select("*", F.inline(listed).alias("i", "j", "growth_i", "growth_j"))
+def _signed(texts: DataFrame, block: str, text: str, edited: bool) -> DataFrame:
+    """Return each text once per cut, with the `signature` of what the cut leaves."""
+    fine = F.col("segments") == SEGMENTS
+    cuts = F.when(fine, _cuts(SEGMENTS, edited)).otherwise(_cuts(MAX_EDITS, edited))
+    cut = texts.select("*", F.inline(cuts).alias("i", "j", "growth_i", "growth_j"))
 
     i, j, shift = F.col("i"), F.col("j"), F.col("growth_i")
     length = F.length(text) - shift - F.col("growth_j")
 
     def start(segment: Column) -> Column:
-        return F.floor(length.cast("bigint") * segment / SEGMENTS)
+        return F.floor(length.cast("bigint") * segment / F.col("segments"))
 
     head = F.left(text, start(i))
     middle = F.substr(text, start(i + 1) + shift + 1, start(j) - start(i + 1))

@@ -3,7 +3,8 @@
 Nothing here asks for a broadcast. A side below Spark's broadcast threshold is broadcast by Spark,
 and then no key is shuffled at all. Beyond the threshold, hot keys are found in a sample and each is
 split into as many pieces as its share calls for. The sample only decides how the work is divided;
-every row is joined either way.
+every row is joined either way. A key that is hot only in the table being looked up is left to the
+skew handling of adaptive execution.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,52 +23,52 @@ SAMPLE_BYTES_PER_PARTITION = 2**20
 _UNKNOWN_SIZE = 2**62
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """Return the size of the sources behind `rows`, from metadata and without running a job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+class HotKeys:
+    """The hot values of one or more keys of a table, found in one pass when first asked for.
 
-
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether all sources behind `rows` together are within Spark's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Return an expression for the number of pieces that a key needs, or None if none is hot.
-
-    A key is hot if its rows would fill more than half of an average shuffle partition. Null is a
-    key like any other. With P partitions there are fewer than 2P hot keys, and only their hashes
+    A value is hot if its rows would fill more than half of an average shuffle partition. Null is a
+    value like any other. With P partitions a key has fewer than 2P hot values, and only their hashes
     are fetched.
     """
-    if is_small(rows):
-        return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = 2 * partitions
-    wanted, size = SAMPLE_BYTES_PER_PARTITION * partitions, input_bytes(rows)
-    sample = rows.sample(wanted / size, seed=0) if wanted < size < _UNKNOWN_SIZE else rows
-
-    fingerprint = F.xxhash64(*keys)
-    counts = sample.select(fingerprint.alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count"), "key").limit(slots + 1).collect())
-    sampled = largest.pop(None, 0)
-
-    # Pieces are powers of two, so the expression is a few set lookups however many keys are hot.
-    by_pieces = defaultdict(list)
-    for key, count in largest.items():
-        if count > 1 and count * slots > sampled:
-            by_pieces[2 ** math.ceil(math.log2(2 * count * slots / sampled))].append(key)
-    if not by_pieces:
-        return None
-    cases = (F.when(fingerprint.isin(hot), pieces) for pieces, hot in by_pieces.items())
-    return F.coalesce(*cases, F.lit(1))
-
-
-def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the keys of `rows` for a semi or anti join, without repeats if they get shuffled."""
-    found = rows.select(*keys)
-    return found if is_small(found) else found.distinct()
+
+    def __init__(self, rows: DataFrame | None, *keys: Sequence[str]):
+        self._rows = rows
+        self._keys = [list(key) for key in keys]
+
+    def pieces(self, key: Sequence[str]) -> Column | None:
+        """Return an expression for the pieces that a row's value needs, or None if none is hot."""
+        if self._rows is None:
+            return None
+        # Pieces are powers of two, so the expression is a few set lookups however many are hot.
+        by_pieces = defaultdict(list)
+        for value, load in self._loads[self._keys.index(list(key))].items():
+            by_pieces[2 ** math.ceil(math.log2(2 * load))].append(value)
+        cases = [F.when(F.xxhash64(*key).isin(hot), count) for count, hot in by_pieces.items()]
+        return F.coalesce(*cases, F.lit(1)) if cases else None
+
+    @cached_property
+    def _loads(self) -> list[dict[int, float]]:
+        """For each key, the hashes of its hot values and how many half partitions each fills."""
+        rows, loads = self._rows, [{} for _ in self._keys]
+        if is_small(rows):
+            return loads
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted, size = SAMPLE_BYTES_PER_PARTITION * partitions, input_bytes(rows)
+        sample = rows.sample(wanted / size, seed=0) if wanted < size < _UNKNOWN_SIZE else rows
+
+        hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in self._keys))))
+        counts = hashes.select(F.struct("*").alias("value")).rollup("value").count()
+        slots = 2 * partitions * len(self._keys)
+        largest = dict(counts.orderBy(F.desc("count"), "value").limit(slots + 1).collect())
+        total = largest.pop(None, 0)
+        for (position, value), count in largest.items():
+            if count > 1 and count * slots > total:
+                loads[position][value] = count * slots / total
+        return loads
+
+
+# For rows in which no key can be hot, such as rows that were just made distinct on it.
+NO_HOT_KEYS = HotKeys(None)
 
 
 def skew_join(
@@ -74,24 +76,27 @@ def skew_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    *,
-    origin: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Return `rows.join(lookup, keys, how)`, splitting the keys that are hot in `rows`.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
-        origin: A table with the same key columns from which `rows` was derived. Hot keys are then
-            looked for there, which saves computing `rows` a second time.
+        hot: The hot keys of a table that `rows` derives from. Without it they are looked for in
+            `rows`, which is then computed twice; so pass it unless `rows` is a plain scan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be split on its left side")
-    keys = list(keys)
-    if how in ("left_semi", "left_anti"):
-        lookup = key_set(lookup, keys)
-    if rows.isStreaming or is_small(lookup) or _types(rows, keys) != _types(lookup, keys):
-        return rows.join(lookup, keys, how)
-    pieces = key_pieces(rows if origin is None else origin, keys)
+    keys, only_filters = list(keys), how in ("left_semi", "left_anti")
+    plain = rows.join(lookup, keys, how)
+    if is_small(plain) or gets_broadcast(lookup.select(keys) if only_filters else lookup):
+        return plain
+    if only_filters:
+        lookup = lookup.select(keys).distinct()
+
+    # Equal values of two different types hash differently, so they could not be split alike.
+    splittable = not rows.isStreaming and rows.select(keys).dtypes == lookup.select(keys).dtypes
+    pieces = (hot or HotKeys(rows, keys)).pieces(keys) if splittable else None
     if pieces is None:
         return rows.join(lookup, keys, how)
 
@@ -102,7 +107,28 @@ def skew_join(
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    """Key types must agree for a split, since equal values of two types hash differently."""
-    types = dict(rows.dtypes)
-    return [types[key] for key in keys]
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort globally. Ties go by source partition, so a mass of equal rows can span several tasks."""
+    tagged = rows.withColumn("_source", F.spark_partition_id())
+    return tagged.orderBy(*order, "_source").drop("_source")
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Return the size of the sources behind `rows`, from metadata and without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether all sources behind `rows` together are within Spark's broadcast threshold."""
+    return input_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def gets_broadcast(rows: DataFrame) -> bool:
+    """Tell whether Spark, by its own estimate, would plan to broadcast `rows` from the start."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_threshold(rows)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hubweave.functions.units import instant
 from hubweave.operators.rows import all_present
-from hubweave.operators.skew import key_pieces
+from hubweave.operators.skew import HotKeys
 
 _UNSLICED = -1
 
@@ -77,7 +77,7 @@ def validity_periods(
         .withColumn("valid_to", F.lit(None).cast(versions.schema[stamp].dataType))
         .withColumn("_slice", F.lit(_UNSLICED))
     )
-    pieces = key_pieces(dated, keys)
+    pieces = HotKeys(dated, keys).pieces(keys)
     if pieces is not None:
         sliced = points.where(pieces > 1).repartitionByRange(*keys, "valid_from")
         runs = _merge_runs(sliced.withColumn("_slice", F.spark_partition_id()), keys)

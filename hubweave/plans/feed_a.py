@@ -14,7 +14,7 @@ from hubweave.functions.units import on_days
 from hubweave.operators.absence import new_rows, not_exists, not_in
 from hubweave.operators.merge import Merge
 from hubweave.operators.rows import all_present
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
 from hubweave.plans.routes import with_channel
 from hubweave.plans.steps import (
     DEFAULT_OPTIONS,
@@ -96,7 +96,7 @@ def new_base_domains(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTI
     names = feeds.active_users.select(F.lower("domain").alias("fqdn"))
     if options.corrected:
         return one_per_new_key(names, hub, "domain")
-    return not_exists(names.distinct(), hub["domain"], ["fqdn"], balanced=True)
+    return not_exists(names.distinct(), hub["domain"], ["fqdn"], NO_HOT_KEYS)
 
 
 def customer_merge(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS) -> Merge:
@@ -211,7 +211,7 @@ def _base_plans(feeds: Feeds, hub: Hub) -> DataFrame:
     )
     placed = with_id(with_id(plans, hub, "product"), hub, "server", "left")
     placed = placed.select(*CUSTOMER_KEY, "product_id", "server_id")
-    return with_id(placed, hub, "customer", origin=plans)
+    return with_id(placed, hub, "customer", hot=HotKeys(plans, CUSTOMER_KEY))
 
 
 def _new_addons(feeds: Feeds, hub: Hub) -> DataFrame:
@@ -232,7 +232,7 @@ def _new_addons(feeds: Feeds, hub: Hub) -> DataFrame:
     addons = skew_join(addons, on_sale, on_sale.columns, "left_semi")
     held = addons.select(*CUSTOMER_KEY, "product_id").distinct()
     held = held.join(hub.names("customer"), CUSTOMER_KEY)
-    unlinked = not_exists(held, hub["cust_prod"], ["customer_id", "product_id"], balanced=True)
+    unlinked = not_exists(held, hub["cust_prod"], ["customer_id", "product_id"], NO_HOT_KEYS)
 
     usable = F.col("acct_status").isin(ACTIVE, "") | F.isnull("acct_status")
     hosts = feeds.users.where(usable).select(*_account(), F.col("wserver").alias("server_name"))

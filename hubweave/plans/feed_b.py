@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hubweave.functions.codes import UNCLASSIFIED, fallback_value, is_linkable, map_codes, os_class
 from hubweave.functions.text import split_contact
 from hubweave.operators.absence import not_exists, not_in
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
 from hubweave.plans.steps import (
     DEFAULT_OPTIONS,
     LoadOptions,
@@ -134,10 +134,10 @@ def new_product_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPT
         F.lower("server").alias("server_name"),
     )
     placed = with_id(accounts, hub, "server", "left").select("account", *CUSTOMER_KEY, "server_id")
-    owned = with_id(placed, hub, "customer", origin=accounts)
-    links = skew_join(owned, held, ["account"], origin=accounts)
+    hot = HotKeys(accounts, CUSTOMER_KEY, ["account"])
+    links = skew_join(with_id(placed, hub, "customer", hot=hot), held, ["account"], hot=hot)
     links = links.select(HUB_COLUMNS["cust_prod"]).distinct()
-    return not_exists(links, hub["cust_prod"], ["customer_id", "product_id"], balanced=True)
+    return not_exists(links, hub["cust_prod"], ["customer_id", "product_id"], NO_HOT_KEYS)
 
 
 def new_domain_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -153,7 +153,8 @@ def new_product_domain_links(
     claims = domain_claims(_as_read(feeds, options), options, options.codes.domain_link_products)
     claims = claims.withColumn("prod_name", F.lower("product")).drop("product")
     links = new_links(resolve_held_claims(claims, hub["product"], hub), hub, "cust_prod_domain")
-    linked = links.join(hub["customer_domain"].distinct(), ["customer_id", "domain_id"], "semi")
+    pair = HUB_COLUMNS["customer_domain"]
+    linked = skew_join(links, hub["customer_domain"], pair, "left_semi", NO_HOT_KEYS)
     return linked.select(HUB_COLUMNS["cust_prod_domain"])
 
 

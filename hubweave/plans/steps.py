@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hubweave.operators.absence import not_exists, not_in
 from hubweave.operators.merge import Merge
 from hubweave.operators.rows import all_present, smallest_per_key
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
 from hubweave.settings import DEFAULT_CODES, DEFAULT_RUN_TIME, FeedBCodes
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.hub import CUSTOMER_KEY, ENTITIES, HUB_COLUMNS, Hub, sharing_ids
@@ -74,20 +74,20 @@ def one_per_new_key(rows: DataFrame, hub: Hub, table: str) -> DataFrame:
     key = ENTITIES[table].key
     complete = rows.where(all_present(key))
     smallest = complete.distinct() if rows.columns == key else smallest_per_key(complete, key)
-    return not_exists(smallest, hub[table], key, balanced=True)
+    return not_exists(smallest, hub[table], key, NO_HOT_KEYS)
 
 
 def new_entities(rows: DataFrame, hub: Hub, table: str, options: LoadOptions) -> DataFrame:
     """Return the distinct rows whose name is `NOT IN` the hub, or follow the corrected rule."""
     if options.corrected:
         return one_per_new_key(rows, hub, table)
-    return not_in(rows.distinct(), hub[table], [ENTITIES[table].name], balanced=True)
+    return not_in(rows.distinct(), hub[table], [ENTITIES[table].name], NO_HOT_KEYS)
 
 
 def new_links(rows: DataFrame, hub: Hub, table: str) -> DataFrame:
     """Return the distinct links among `rows` that the link table does not hold."""
     ids = HUB_COLUMNS[table]
-    return not_exists(rows.select(ids).distinct(), hub[table], ids, balanced=True)
+    return not_exists(rows.select(ids).distinct(), hub[table], ids, NO_HOT_KEYS)
 
 
 def catalog_products(feeds: Feeds) -> DataFrame:
@@ -102,17 +102,17 @@ def catalog_products(feeds: Feeds) -> DataFrame:
 
 
 def with_id(
-    rows: DataFrame, hub: Hub, table: str, how: str = "inner", origin: DataFrame | None = None
+    rows: DataFrame, hub: Hub, table: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Look up an entity by its natural key and add its id, once for each hub row with that key."""
-    return skew_join(rows, hub.names(table), ENTITIES[table].key, how, origin=origin)
+    return skew_join(rows, hub.names(table), ENTITIES[table].key, how, hot)
 
 
 def resolve_claims(claims: DataFrame, hub: Hub) -> DataFrame:
     """Add `customer_id` and `domain_id` to rows in which a customer key claims an `fqdn`."""
     named = claims.where(all_present([*CUSTOMER_KEY, "fqdn"]))
-    with_domain = with_id(named.distinct(), hub, "domain", origin=named)
-    return with_id(with_domain, hub, "customer", origin=named)
+    hot = HotKeys(named, ["fqdn"], CUSTOMER_KEY)
+    return with_id(with_id(named.distinct(), hub, "domain", hot=hot), hub, "customer", hot=hot)
 
 
 def resolve_held_claims(claims: DataFrame, products: DataFrame, hub: Hub) -> DataFrame:
@@ -127,5 +127,6 @@ def resolve_held_claims(claims: DataFrame, products: DataFrame, hub: Hub) -> Dat
 
     named = claims.where(all_present([*CUSTOMER_KEY, "fqdn"]))
     named = skew_join(named, products, ["prod_name"], "left_semi")
-    with_domain = with_id(named.distinct(), hub, "domain", origin=named)
-    return skew_join(with_domain, holders, [*CUSTOMER_KEY, "prod_name"], origin=named)
+    holding = [*CUSTOMER_KEY, "prod_name"]
+    hot = HotKeys(named, ["fqdn"], holding)
+    return skew_join(with_id(named.distinct(), hub, "domain", hot=hot), holders, holding, hot=hot)

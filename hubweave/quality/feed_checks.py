@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubweave.functions.codes import first_match
-from hubweave.operators.absence import not_exists, not_in
+from hubweave.operators.absence import flag_surely_absent, not_exists
 from hubweave.operators.checks import check_not_empty, check_rows, profile_text
-from hubweave.operators.rows import all_present, union_all
-from hubweave.operators.skew import skew_join
+from hubweave.operators.rows import all_present
+from hubweave.operators.skew import NO_HOT_KEYS, skew_join
 from hubweave.plans.routes import (
     earns_nothing,
     no_revenue_message,
@@ -71,12 +71,8 @@ def unmatched_holdings(feeds: Feeds) -> DataFrame:
         feeds.holdings(kind).where(F.isnotnull("customer")).select(key)
         for kind in ("acctprod", "custprod")
     )
-    distinct = candidates.distinct()
-    verdicts = union_all(
-        test(distinct, targets, key, balanced=True, origin=candidates).withColumn("sure", F.lit(sure))
-        for test, sure in ((not_exists, False), (not_in, True))
-    )
-    return verdicts.groupBy(key).agg(F.bool_or("sure").alias("surely_absent"))
+    unmatched = not_exists(candidates.distinct(), targets, key, NO_HOT_KEYS)
+    return flag_surely_absent(unmatched, targets, key, "surely_absent", origin=candidates)
 
 
 def anti_join_null_rules(spark: SparkSession, data_dir: str) -> DataFrame:

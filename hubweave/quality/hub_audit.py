@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubweave.functions.codes import all_matches
-from hubweave.operators.absence import flag_present
 from hubweave.operators.rows import all_present, union_all
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import HotKeys, skew_join
 from hubweave.session import in_parallel
 from hubweave.sources.files import scratch_folder
 from hubweave.sources.hub import ENTITIES, HUB_COLUMNS, LINK_IDS, LINK_TABLES, Hub, stored_name
@@ -22,17 +21,21 @@ MERGED_LINKS = "reports.merged_links"
 
 def broken_links(hub: Hub) -> DataFrame:
     """Return one row per distinct link and `problem` it has, with how many `copies` are stored."""
-    checked = hub.links.groupBy(LINK).agg(F.count("*").alias("copies"))
-    problems = {"repeated": F.col("copies") > 1}
-
-    for base in ("cust_prod", "customer_domain"):
-        pair, found = HUB_COLUMNS[base][:2], f"has_{base}"
-        checked = flag_present(checked, hub[base], pair, found, origin=hub.links)
-        problems[f"no_{base}"] = (F.col("kind") == "cust_prod_domain") & ~F.col(found)
-    for table, entity in ENTITIES.items():
-        checked = flag_present(checked, hub[table], [entity.id], f"has_{table}", origin=hub.links)
-        problems[f"no_{table}"] = F.isnotnull(entity.id) & ~F.col(f"has_{table}")
-    return checked.select(*LINK, F.explode(all_matches(problems)).alias("problem"), "copies")
+    links, triples = hub.links, hub.links.where(F.col("kind") == "cust_prod_domain")
+    rules = {
+        **{name: (links.where(F.isnotnull(e.id)), [e.id]) for name, e in ENTITIES.items()},
+        "cust_prod": (triples, ["customer_id", "product_id"]),
+        "customer_domain": (triples, ["customer_id", "domain_id"]),
+    }
+    hot = HotKeys(links, *(ids for _, ids in rules.values()))
+    dangling = union_all(
+        skew_join(rows, hub[table], ids, "left_anti", hot).withColumn("lacks", F.lit(table))
+        for table, (rows, ids) in rules.items()
+    )
+    copies = F.count("*").alias("copies")
+    missing = dangling.groupBy(*LINK, F.concat(F.lit("no_"), "lacks").alias("problem")).agg(copies)
+    repeated = links.groupBy(LINK).agg(F.lit("repeated").alias("problem"), copies)
+    return missing.unionByName(repeated.where(F.col("copies") > 1))
 
 
 def repeated_keys(hub: Hub, table: str) -> DataFrame:
@@ -73,9 +76,10 @@ def compact_hub(hub: Hub, store: TableStore) -> DataFrame:
         mappings = in_parallel(store.spark, jobs)
 
         tables, links = {}, hub.links
+        hot = HotKeys(links, *([column] for column in LINK_IDS))
         for (table, entity), (superseded, _) in zip(ENTITIES.items(), mappings, strict=True):
             tables[stored_name(table)] = hub.stored(table).join(superseded, entity.id, "left_anti")
-            links = skew_join(links, superseded, [entity.id], "left", origin=hub.links)
+            links = skew_join(links, superseded, [entity.id], "left", hot)
             links = links.withColumn(entity.id, F.coalesce("first_id", entity.id)).drop("first_id")
         tables[MERGED_LINKS] = links.groupBy(LINK).agg(F.count("*").alias("merged_rows"))
         written = store.stage_all(tables)

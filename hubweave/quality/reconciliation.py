@@ -12,7 +12,7 @@ from hubweave.functions.codes import first_match
 from hubweave.operators.absence import not_exists
 from hubweave.operators.merge import Merge, MergeConflictError
 from hubweave.operators.rows import all_present, union_all
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
 from hubweave.plans import feed_a
 from hubweave.plans.staging import stage_merge
 from hubweave.plans.steps import DEFAULT_OPTIONS, LoadOptions, with_id
@@ -85,9 +85,10 @@ def links_missed_by_case(feeds: Feeds, hub: Hub) -> DataFrame:
     claims = spelt.select(*lowered, (F.struct(*lowered) == F.struct(*CLAIM)).alias("as_stored"))
     missed = claims.groupBy(CLAIM).agg(F.bool_or("as_stored").alias("found")).where("NOT found")
 
-    resolved = with_id(with_id(missed, hub, "domain", origin=claims), hub, "customer", origin=claims)
+    hot = HotKeys(claims.where("NOT as_stored"), ["fqdn"], CUSTOMER_KEY)
+    resolved = with_id(with_id(missed, hub, "domain", hot=hot), hub, "customer", hot=hot)
     links = resolved.select("customer_id", "domain_id", "fqdn")
-    return not_exists(links, hub["customer_domain"], ["customer_id", "domain_id"], balanced=True)
+    return not_exists(links, hub["customer_domain"], ["customer_id", "domain_id"], NO_HOT_KEYS)
 
 
 def unsupported_links(feeds: Feeds, hub: Hub, codes: FeedBCodes = DEFAULT_CODES) -> DataFrame:
@@ -100,10 +101,11 @@ def unsupported_links(feeds: Feeds, hub: Hub, codes: FeedBCodes = DEFAULT_CODES)
     claims = claims.select([F.lower(name) for name in claims.columns]).toDF(*CLAIM)
 
     links = hub["customer_domain"]
-    named = skew_join(links, hub.names("domain"), ["domain_id"])
-    named = skew_join(named, hub.names("customer"), ["customer_id"], origin=links)
+    hot = HotKeys(links, ["domain_id"], ["customer_id"])
+    named = skew_join(links, hub.names("domain"), ["domain_id"], hot=hot)
+    named = skew_join(named, hub.names("customer"), ["customer_id"], hot=hot)
     named = named.select("customer_id", "domain_id", *CLAIM).distinct()
-    return not_exists(named, claims, CLAIM, balanced=True)
+    return not_exists(named, claims, CLAIM, NO_HOT_KEYS)
 
 
 def merge_conflict_check(

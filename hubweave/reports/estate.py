@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubweave.operators.rows import union_all
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import HotKeys, skew_join
 from hubweave.settings import DEFAULT_CODES
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.hub import ENTITIES, Hub
 from hubweave.sources.store import publish
 
 
-def linked_names(hub: Hub, links: str, table: str) -> DataFrame:
+def linked_names(hub: Hub, links: str, table: str, hot: HotKeys | None = None) -> DataFrame:
     """Return `customer_id` and the entity's name for every link that leads to a named entity."""
     entity = ENTITIES[table]
     ids = hub[links].select("customer_id", entity.id).where(F.isnotnull(entity.id))
     named = hub.names(table).where(F.isnotnull(entity.name))
-    return skew_join(ids, named, [entity.id]).select("customer_id", entity.name)
+    return skew_join(ids, named, [entity.id], hot=hot).select("customer_id", entity.name)
 
 
 def domain_owners(hub: Hub) -> DataFrame:
     """Return the distinct pairs of an existing customer and a domain name, with the tenant."""
     customers = hub["customer"].select("customer_id", "export_group_id")
-    names = linked_names(hub, "customer_domain", "domain")
-    return skew_join(names, customers, ["customer_id"], origin=hub["customer_domain"]).distinct()
+    hot = HotKeys(hub["customer_domain"], ["domain_id"], ["customer_id"])
+    names = linked_names(hub, "customer_domain", "domain", hot)
+    return skew_join(names, customers, ["customer_id"], hot=hot).distinct()
 
 
 def customer_overview(hub: Hub) -> DataFrame:
@@ -65,7 +66,8 @@ def outage_impact(hub: Hub) -> DataFrame:
         F.count_if(F.col("id_channel") == "reseller").alias("resellers"),
         F.count_distinct("export_group_id").alias("tenants"),
     )
-    reached = skew_join(_domain_bundles(hub), hosted, ["customer_id"], origin=hub["customer_domain"])
+    hot = HotKeys(hub["customer_domain"], ["domain_id"], ["customer_id"])
+    reached = skew_join(_domain_bundles(hub, hot), hosted, ["customer_id"], hot=hot)
     domains = (
         reached.select("server_name", "bundle", "domains")
         .distinct()
@@ -136,7 +138,7 @@ def domain_inventory(spark: SparkSession, data_dir: str, hub_dir: str | None = N
     return known_domains(feeds, hub)
 
 
-def _domain_bundles(hub: Hub) -> DataFrame:
+def _domain_bundles(hub: Hub, hot: HotKeys) -> DataFrame:
     """Return (`customer_id`, `bundle`, `domains`): each customer's domains, in disjoint bundles.
 
     Domains with the same one or two owners reach the same servers, so they travel as one row with
@@ -154,5 +156,5 @@ def _domain_bundles(hub: Hub) -> DataFrame:
         .select(F.explode(F.array_distinct("owners")).alias("customer_id"), "bundle", "domains")
     )
     wide = owners.where("widely_shared")
-    single = skew_join(pairs, wide, ["domain_id"], "left_semi", origin=hub["customer_domain"])
+    single = skew_join(pairs, wide, ["domain_id"], "left_semi", hot)
     return bundled.union(single.select("customer_id", "domain_id", F.lit(1)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hubweave.functions.text import concat_text
 from hubweave.operators.rows import take_until
+from hubweave.operators.skew import sort_evenly
 from hubweave.plans.routes import earns_nothing, no_revenue_message, with_price
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import output_folder
@@ -89,7 +90,7 @@ def plan_price_report(
     """
     feeds, out = Feeds.from_folder(spark, data_dir), output_folder(spark, out_dir, "price-report")
     report, _ = out.materialize(tenant_price_lines(feeds, tenant, prefix))
-    report.orderBy(REPORT_ORDER).select("line").write.text((out / "lines").path)
+    sort_evenly(report, REPORT_ORDER).select("line").write.text((out / "lines").path)
     return report
 
 

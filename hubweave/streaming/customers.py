@@ -19,7 +19,7 @@ from hubweave.operators.absence import not_exists
 from hubweave.operators.merge import INSERT, KEEP, UPDATE
 from hubweave.operators.numbering import number_rows
 from hubweave.operators.rows import all_present, union_all
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
 from hubweave.plans.feed_a import customer_rows
 from hubweave.plans.staging import Staged
 from hubweave.settings import DEFAULT_RUN_TIME
@@ -97,9 +97,10 @@ def _stage_upsert(store: TableStore, versions: DataFrame, run_time: datetime) ->
             offer > F.struct(*VERSION)
         )
         action = F.when(F.col("action") == INSERT, INSERT).otherwise(UPDATE)
-        updates = skew_join(current, offers, CUSTOMER_KEY, origin=known).where(wins)
+        hot = HotKeys(known, CUSTOMER_KEY)
+        updates = skew_join(current, offers, CUSTOMER_KEY, hot=hot).where(wins)
 
-        new = not_exists(offers, known, CUSTOMER_KEY, balanced=True)
+        new = not_exists(offers, known, CUSTOMER_KEY, NO_HOT_KEYS)
         new, _ = number_rows(new, CUSTOMER_KEY, "customer_id", work)
         highest = known.agg(F.greatest(F.max("customer_id"), F.lit(0))).scalar()
         inserts = new.withColumns(

@@ -7,8 +7,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hubweave.operators.absence import flag_present, new_rows, not_exists, not_in
-from hubweave.operators.skew import key_pieces, skew_join
+from hubweave.operators.absence import flag_surely_absent, new_rows, not_exists, not_in
+from hubweave.operators.skew import HotKeys, skew_join
 from tests.support import bag, frame, physical_plan, session_settings, values
 
 KEYS = ["a", "b", "c"]
@@ -64,10 +64,10 @@ def test_new_rows_treats_nulls_as_equal(spark):
     assert bag(new_rows(rows, frame(spark, TRIPLES, [(1, None, 1)]))) == Counter([(2, None, 1)])
 
 
-def test_flag_present_keeps_every_row_once(spark):
+def test_flagging_keeps_every_row_once(spark):
     rows = frame(spark, "k int", [(1,), (1,), (2,), (None,)])
-    flagged = flag_present(rows, frame(spark, "k int", [(1,), (1,), (None,)]), ["k"], "known")
-    assert bag(flagged) == Counter([(1, True), (1, True), (2, False), (None, False)])
+    flagged = flag_surely_absent(rows, frame(spark, "k int", [(1,), (1,)]), ["k"], "absent")
+    assert bag(flagged) == Counter([(1, False), (1, False), (2, True), (None, False)])
 
 
 def skewed(spark, hot):
@@ -93,7 +93,8 @@ def test_a_hot_key_is_spread_and_the_result_is_unchanged(spark, as_if_large, how
 
 
 def test_even_keys_are_not_split(spark, as_if_large):
-    assert key_pieces(spark.range(1000), ["id"]) is None
+    hot = HotKeys(spark.range(1000).withColumn("constant", F.lit(1)), ["id"], ["constant"])
+    assert hot.pieces(["id"]) is None and hot.pieces(["constant"]) is not None
 
 
 def test_keys_of_different_types_still_match(spark, as_if_large):

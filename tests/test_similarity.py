@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+import pytest
+
 from hubweave.identity import sql
 from hubweave.identity.matching import similar_company_names
-from hubweave.operators.similarity import similar_texts
+from hubweave.operators.similarity import SMALL_BLOCK, similar_texts
 from tests.support import bag, edit_distance, frame, run_sql, sample_data
 
 LETTERS = "abcé𝒜"
@@ -17,7 +19,8 @@ def with_typos(text, typos, chance):
     return text
 
 
-def test_every_pair_within_two_edits_is_found(spark):
+@pytest.mark.parametrize("copies", [1, 10], ids=["small blocks", "large blocks"])
+def test_every_pair_within_two_edits_is_found(spark, copies):
     chance = random.Random(11)
     left = [
         (f"block{i % 12}", "".join(chance.choices(LETTERS, k=chance.choice([1, 4, 6, 7, 13, 40]))))
@@ -32,6 +35,8 @@ def test_every_pair_within_two_edits_is_found(spark):
     }
 
     odd = [(None, "abcabc"), ("block0", None)]
+    left *= copies
+    assert (len(left) / 12 > SMALL_BLOCK) == (copies > 1)
     sides = (frame(spark, "block string, text string", rows + odd) for rows in (left, right))
     assert bag(similar_texts(*sides, "block", "text")) == Counter(expected)
 
