@@ -23,11 +23,11 @@ from hubweave.estimates import screening, sizing
 from hubweave.identity import clusters, matching
 from hubweave.learning import linkage, scores
 from hubweave.plans import catch_up, drills, feed_loads, single_steps
-from hubweave.plans.steps import LoadOptions
 from hubweave.quality import feed_checks, hub_audit, reconciliation
 from hubweave.reports import accounts, channels, estate, prices
 from hubweave.session import build_session
 from hubweave.settings import FeedBCodes
+from hubweave.sources.remote import RemoteDatabase
 from hubweave.streaming import customers, domains, holdings, monitors
 from hubweave.transfer import database
 
@@ -36,8 +36,11 @@ OPERATIONS = (
     commands.audit,
     commands.export,
     commands.import_,
-    commands.unused_folders,
     commands.stream,
+    commands.rewrite,
+    commands.space_usage,
+    commands.expired_files,
+    commands.unused_folders,
 )
 JOB_MODULES = (
     *(feed_loads, single_steps, catch_up, drills, database),
@@ -46,11 +49,12 @@ JOB_MODULES = (
     *(customers, domains, holdings, monitors),
 )
 
+# How option values are read, beyond the built-in types. Settings objects come from JSON files.
 _PARSERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     FeedBCodes: lambda path: FeedBCodes(**json.loads(Path(path).read_text())),
-    LoadOptions: lambda run_time: LoadOptions(datetime.fromisoformat(run_time)),
+    RemoteDatabase: lambda path: RemoteDatabase(**json.loads(Path(path).read_text())),
 }
 
 
@@ -104,19 +108,18 @@ def _is_job(signature: inspect.Signature) -> bool:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, settings = parameter.annotation, {"dest": parameter.name}
+    kind, settings = parameter.annotation, {}
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
     if get_origin(kind) is Sequence:
         kind, settings["nargs"] = get_args(kind)[0], "+"
 
-    flag = "run_time" if kind is LoadOptions else parameter.name
     if kind is bool:
         settings["action"] = argparse.BooleanOptionalAction
     else:
-        settings.update(type=_PARSERS.get(kind, kind), metavar=flag.upper())
+        settings["type"] = _PARSERS.get(kind, kind)
     if parameter.default is parameter.empty:
         settings["required"] = True
     else:
         settings["default"] = parameter.default
-    command.add_argument("--" + flag.replace("_", "-"), **settings)
+    command.add_argument("--" + parameter.name.replace("_", "-"), **settings)

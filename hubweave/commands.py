@@ -8,18 +8,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hubweave.functions.units import GIB
 from hubweave.plans.feed_loads import ALL_STEPS, working_hub
 from hubweave.plans.load import load_hub, read_audit
 from hubweave.plans.steps import LoadOptions
+from hubweave.reports import storage
 from hubweave.settings import DEFAULT_CODES, FeedBCodes
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import Folder
 from hubweave.sources.hub import Hub
-from hubweave.sources.store import open_store
+from hubweave.sources.remote import RemoteDatabase, remote_table
+from hubweave.sources.store import open_store, publish
 from hubweave.streaming import customers, domains, holdings, monitors
 from hubweave.streaming.landing import catch_up, read_landing
 from hubweave.transfer.database import VERSIONED, read_database
-from hubweave.transfer.exports import FULL_EXPORT, ExportFolder, as_of
+from hubweave.transfer.exports import FULL_EXPORT, RETENTION_DAYS, ExportFolder, as_of
 from hubweave.transfer.imports import Selection, import_snapshot, preview_import, replace_schemas
 
 
@@ -34,14 +37,22 @@ def load(
     set_aside_nameless: bool = True,
     strict: bool = False,
     keep_going: bool = False,
+    database: RemoteDatabase | None = None,
+    remote_tables: Sequence[str] = (),
 ) -> DataFrame:
-    """Load feeds into the stored hub; with the run time of a stopped run, finish that run."""
+    """Load feeds into the stored hub; with the run time of a stopped run, finish that run.
+
+    The remote tables are read from the database instead of the delivery.
+    """
+    if remote_tables and not database:
+        raise ValueError("remote tables need a database")
     if unknown := set(feeds) - {step.feed for step in ALL_STEPS}:
         raise ValueError(f"there is no feed {', '.join(sorted(unknown))}")
     steps = [step for step in ALL_STEPS if step.feed in feeds]
     options = LoadOptions(run_time, codes, corrected, set_aside_nameless, strict, keep_going)
-    store = working_hub(spark, data_dir, hub_dir)
-    return _readable(load_hub(store, Feeds.from_folder(spark, data_dir), steps, options))
+    remote = {table: remote_table(spark, database, table) for table in remote_tables}
+    sources = Feeds.from_folder(spark, data_dir).replacing(**remote)
+    return _readable(load_hub(working_hub(spark, data_dir, hub_dir), sources, steps, options))
 
 
 def audit(spark: SparkSession, hub_dir: str) -> DataFrame:
@@ -97,6 +108,29 @@ def import_(
     return [f"{name} ({table.columns}): {table.rows} rows" for name, table in planned.items()]
 
 
+def rewrite(spark: SparkSession, store: str, table: str) -> None:
+    """Gather the many small parts that loads and streams have appended to a table into one."""
+    publish(open_store(spark, store).read(table), table, store)
+
+
+def space_usage(spark: SparkSession, areas: Sequence[str], quota_gib: int = 20) -> DataFrame:
+    """Show the used and the allowed space of each of the given folders."""
+    files = storage.file_inventory(spark, {area: area for area in areas})
+    return storage.space_usage(files, default_quota=quota_gib * GIB)
+
+
+def expired_files(
+    spark: SparkSession,
+    areas: Sequence[str],
+    run_time: datetime,
+    patterns: Sequence[str] = storage.EXPORT_FILES,
+    days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """List the files in the given folders that are past retention. Nothing is deleted."""
+    files = storage.file_inventory(spark, {area: area for area in areas})
+    return storage.expired_files(files, run_time, patterns, days)
+
+
 def unused_folders(spark: SparkSession, store: str) -> list[str]:
     """List the folders of a store that no table uses any more. Nothing is deleted."""
     return open_store(spark, store).unused_folders()

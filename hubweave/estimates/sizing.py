@@ -1,4 +1,4 @@
-"""Estimates from fixed-size sketches, which tasks build locally and merge instead of shuffling rows.
+"""Estimates from fixed-size sketches, which are merged instead of shuffling the rows.
 
 A scan of a large table has far more tasks than one reducer should merge sketches from, so they are
 merged in two levels: first within each of a fixed number of lanes, then across the lanes.

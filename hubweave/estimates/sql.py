@@ -3,7 +3,8 @@
 from hubweave.sources.sql import CLEAN_TABLES
 
 DISTINCT_PER_TENANT = f"""{CLEAN_TABLES}
-SELECT lower(export_group_id), count(*), count(DISTINCT lower(userid)), count(DISTINCT lower(virtkey))
+SELECT lower(export_group_id), count(*),
+    count(DISTINCT lower(userid)), count(DISTINCT lower(virtkey))
 FROM addons WHERE status_rec = 'A' GROUP BY ALL
 """
 
@@ -16,7 +17,9 @@ FROM (
 GROUP BY label
 """
 
-PRICES_PER_TENANT = f"{CLEAN_TABLES} SELECT export_group_id, list(pr_month) FROM billed GROUP BY ALL"
+PRICES_PER_TENANT = f"""{CLEAN_TABLES}
+SELECT export_group_id, list(pr_month) FROM billed GROUP BY ALL
+"""
 
 KEY_FREQUENCIES = f"""{CLEAN_TABLES}
 SELECT source, value, count(*), sum(count(*)) OVER (PARTITION BY source)

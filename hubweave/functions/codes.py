@@ -27,12 +27,6 @@ def first_match[T](cases: Iterable[tuple[Column, T]], default: T | None = None)
     return F.coalesce(*(F.when(condition, label) for condition, label in cases), F.lit(default))
 
 
-def all_matches(cases: Mapping[str, Column]) -> Column:
-    """Return the labels of all conditions that hold, as an array in the order given."""
-    labels = (F.when(condition, label) for label, condition in cases.items())
-    return F.array_compact(F.array(*labels))
-
-
 def classify_patterns(text: Column, patterns: Iterable[tuple[str, str]], default: str) -> Column:
     """Return the class of the first pattern that `text` contains, case-sensitively."""
     return first_match(((text.contains(part), label) for part, label in patterns), default)

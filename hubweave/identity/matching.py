@@ -29,7 +29,7 @@ def feed_b_parties(feeds: Feeds) -> DataFrame:
 
 
 def contact_points(rows: DataFrame, *keys: str) -> DataFrame:
-    """Return `keys` with each usable email and phone as `contact_point`; only emails have an '@'."""
+    """Return `keys` with each usable email and phone as `contact_point`; only emails have '@'."""
     points = F.explode(F.array(email_key("email"), phone_key("phone"))).alias("contact_point")
     return rows.select(*keys, points).where(F.isnotnull("contact_point"))
 

@@ -69,7 +69,9 @@ reach (server_id, here) AS (
     SELECT server_id, server_id FROM h_server
     UNION SELECT server_id, there FROM reach JOIN neighbours USING (here)
 ),
-grouped AS (SELECT server_id, min(here) AS group_id, count(*) AS group_servers FROM reach GROUP BY ALL)
+grouped AS (
+    SELECT server_id, min(here) AS group_id, count(*) AS group_servers FROM reach GROUP BY ALL
+)
 FROM grouped JOIN (
     SELECT group_id, count(DISTINCT customer_id) AS group_customers
     FROM grouped LEFT JOIN hosted USING (server_id) GROUP BY ALL

@@ -98,14 +98,14 @@ def fit_linkage(
 
 
 def learn_customer_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts and customers that are probably one party, from all their contact fields."""
+    """Find the accounts and customers that are probably one party, by all contact fields."""
     return link_parties(Feeds.from_folder(spark, data_dir))
 
 
 def _records(
     rows: DataFrame, keys: list[str], company: str, person: Column, street: str
 ) -> DataFrame:
-    """Return the distinct records in comparable form, with a digest of their fields as `profile`."""
+    """Return the distinct records in comparable form, with a digest of the fields as `profile`."""
     first_and_last = (F.substring_index(F.trim(person), " ", end) for end in (1, -1))
     fields = {
         "email": email_key("email"),

@@ -83,5 +83,5 @@ def learn_account_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_customer_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the sales channel of feed B's customers, to fill in those that the load cannot map."""
+    """Predict the sales channel of feed B's customers, also of those that the load cannot map."""
     return channel_predictions(Feeds.from_folder(spark, data_dir))

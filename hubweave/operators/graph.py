@@ -1,8 +1,8 @@
 """Graph operators over memberships: two nodes are neighbours if they share a tie.
 
-A tie, such as an email address, can be shared by a large part of all nodes, so its members are never
-paired with each other. Every pass is written to the shared scratch folder, which keeps plans short
-and lets the job outlive its executors.
+A tie, such as an email address, can be shared by a large part of all nodes, so its members are
+never paired with each other. Every pass is written to the shared scratch folder, which keeps plans
+short and lets the job outlive its executors.
 """
 
 from __future__ import annotations
@@ -85,8 +85,8 @@ def _edges(pairs: DataFrame) -> DataFrame:
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Return each `node` and the `target` it merges into, which may be itself.
 
-    A node picks its neighbour with the lowest hash, and merges into that pick or into the pick's own
-    pick, whichever is lower. The second look collapses a star of any size in one pass.
+    A node picks its neighbour with the lowest hash, and merges into that pick or into the pick's
+    own pick, whichever is lower. The second look collapses a star of any size in one pass.
     """
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, `to`)")
     ranked = F.struct(F.xxhash64(F.lit(seed), "to").alias("rank"), "to")

@@ -9,7 +9,6 @@ ending such as 'ltd' pairs nothing, however large the block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +44,7 @@ def similar_texts(left: DataFrame, right: DataFrame, block: str, text: str) -> D
 
 
 def _cuts(segments: int, edited: bool) -> Column:
-    """List every two segments that may be damaged, with how much each grew if the text is edited."""
+    """List every two segments that may be damaged, and for an edited text how much each grew."""
     cuts = [
         (i, j, *growth)
         for i, j in combinations(range(segments), MAX_EDITS)

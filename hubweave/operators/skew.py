@@ -27,8 +27,8 @@ class HotKeys:
     """The hot values of one or more keys of a table, found in one pass when first asked for.
 
     A value is hot if its rows would fill more than half of an average shuffle partition. Null is a
-    value like any other. With P partitions a key has fewer than 2P hot values, and only their hashes
-    are fetched.
+    value like any other. With P partitions a key has fewer than 2P hot values, and only their
+    hashes are fetched.
     """
 
     def __init__(self, rows: DataFrame | None, *keys: Sequence[str]):
@@ -108,7 +108,7 @@ def skew_join(
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort globally. Ties go by source partition, so a mass of equal rows can span several tasks."""
+    """Sort globally. Ties go by source partition, so that a mass of equal rows can be split."""
     tagged = rows.withColumn("_source", F.spark_partition_id())
     return tagged.orderBy(*order, "_source").drop("_source")
 

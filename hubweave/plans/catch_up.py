@@ -12,7 +12,7 @@ from hubweave.functions.units import on_days
 from hubweave.operators.merge import UPDATE
 from hubweave.operators.numbering import number_rows
 from hubweave.plans import feed_a
-from hubweave.plans.staging import stage_updates
+from hubweave.plans.staging import Stager
 from hubweave.plans.steps import one_per_new_key
 from hubweave.settings import DEFAULT_CODES, FeedBCodes
 from hubweave.sources.feeds import Feeds
@@ -35,7 +35,7 @@ def backfill_customers(
         update_if=on_days(F.col("upd_stamp"), first_day, last_day),
         latest_wins=True,
     )
-    staged = stage_updates(store, "customer", merge)
+    staged = Stager(store, hub).updates("customer", merge)
     staged.commit_to(store)
     return store.read(staged.merged).where(F.col("action") == UPDATE).drop("ins_dt", "action")
 

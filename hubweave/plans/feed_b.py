@@ -116,9 +116,7 @@ def new_product_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPT
     monitoring segments. It is new unless the owner has that product on any server.
     """
     feeds = _as_read(feeds, options)
-    versions = feeds.table("gl_ref").select(
-        F.lower("acct_code").alias("prod_name"), F.explode("prod_versions").alias("prod_version")
-    )
+    versions = listed_versions(feeds)
     holdings = (
         feeds.holdings("acctprod")
         .where(F.array_contains("status_history", PROVISIONED) & is_linkable(F.col("segment")))
@@ -158,6 +156,13 @@ def new_product_domain_links(
     return linked.select(HUB_COLUMNS["cust_prod_domain"])
 
 
+def listed_versions(feeds: Feeds) -> DataFrame:
+    """Return each `prod_name` and `prod_version` in the catalog, of any tenant or status."""
+    return feeds.table("gl_ref").select(
+        F.lower("acct_code").alias("prod_name"), F.explode("prod_versions").alias("prod_version")
+    )
+
+
 def domain_claims(feeds: Feeds, options: LoadOptions, products: Sequence[str]) -> DataFrame:
     """Return customer key, `fqdn` and `product`, as spelt, for live holdings of live customers."""
     holdings = feeds.live_holdings.where(F.col("product").isin(*products) & F.isnotnull("name"))

@@ -9,7 +9,7 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubweave.plans.staging import Staged, stage_step
+from hubweave.plans.staging import Staged, Stager
 from hubweave.plans.steps import DEFAULT_OPTIONS, LoadOptions, Step
 from hubweave.session import JobPool
 from hubweave.sources.feeds import Feeds
@@ -57,13 +57,14 @@ def load_hub(
             progress["done"] = [*progress["done"], step.name]
         staged.commit_to(store, marks={mark: dict(progress)}, note=entry)
 
+    stager = Stager(store, Hub.from_store(store), options)
     started: dict[Step, Future[Staged]] = {}
     with JobPool(store.spark) as pool:
         for position, step in enumerate(waiting):
             hub = Hub.from_store(store)
             for ready in _independent(waiting[position:]):
                 if ready not in started:
-                    started[ready] = pool.submit(stage_step, store, ready, feeds, hub, options)
+                    started[ready] = pool.submit(stager.step, ready, feeds, hub)
             try:
                 staged = started[step].result()
                 if before_commit:
@@ -87,7 +88,8 @@ def audit_entry(step: Step, staged: Staged, rows_before: int, error: str | None
     if error:
         log.error("%s failed: %s", step.name, error)
     else:
-        log.info("%s: %d inserted, %d updated", step.name, staged.rows_inserted, staged.rows_updated)
+        counts = staged.rows_inserted, staged.rows_updated
+        log.info("%s: %d rows inserted, %d updated", step.name, *counts)
     added = staged.append.get(stored_name(step.target))
     return {
         "feed": step.feed,

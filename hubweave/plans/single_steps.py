@@ -6,15 +6,19 @@ rows it added as read back from there, without the values the hub generates. The
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubweave.operators.merge import INSERT
 from hubweave.plans import feed_a, feed_b
 from hubweave.plans.load import audit_entry
-from hubweave.plans.staging import Staged, stage_step
+from hubweave.plans.staging import Staged, Stager
 from hubweave.plans.steps import DEFAULT_OPTIONS, LoadOptions, Step
 from hubweave.session import in_parallel
+from hubweave.settings import DEFAULT_RUN_TIME
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import scratch_folder
 from hubweave.sources.hub import ENTITIES, HUB_COLUMNS, Hub, stored_name
@@ -25,15 +29,11 @@ def try_step(
     spark: SparkSession, data_dir: str, step: Step, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Append the rows of an insert-only step to a working copy of its target, and return them."""
-    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.from_folder(spark, data_dir)
-    store = TableStore(scratch_folder(spark, step.name))
-    _, staged = in_parallel(
-        spark,
-        [
-            lambda: hub.only(step.target).copy_to(store),
-            lambda: stage_step(store, step, feeds, hub.only(*step.tables), options),
-        ],
-    )
+    feeds, store = Feeds.from_folder(spark, data_dir), TableStore(scratch_folder(spark, step.name))
+    hub = Hub.from_folder(spark, data_dir).only(*step.tables)
+    copy_target = partial(hub.only(step.target).copy_to, store)
+    stage = partial(Stager(store, hub, options).step, step, feeds, hub)
+    _, staged = in_parallel(spark, [copy_target, stage])
     rows_before = store.tables[stored_name(step.target)].rows
     staged.commit_to(store, note=audit_entry(step, staged, rows_before))
     generated = [ENTITIES[step.target].id, "ins_dt"] if step.target in ENTITIES else []
@@ -61,17 +61,16 @@ def a_load_base_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def a_merge_customers(
-    spark: SparkSession, data_dir: str, options: LoadOptions = DEFAULT_OPTIONS
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Merge feed A's accounts into the customers; return the whole table with each row's `action`.
 
     Inserted rows have an id in the written table, but are returned without, so that two runs can be
     compared. Conflicting source rows go to quarantine, and the audit has the numbers merged.
     """
-    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.from_folder(spark, data_dir)
-    step = feed_a.CUSTOMERS
-    store = TableStore(scratch_folder(spark, step.name))
-    staged = stage_step(store, step, feeds, hub.only(*step.tables), options)
+    step, hub = feed_a.CUSTOMERS, Hub.from_folder(spark, data_dir).only("customer")
+    feeds, store = Feeds.from_folder(spark, data_dir), TableStore(scratch_folder(spark, step.name))
+    staged = Stager(store, hub, LoadOptions(run_time)).step(step, feeds, hub)
     staged.commit_to(store, note=audit_entry(step, staged, staged.merged.rows))
 
     existing = store.read(staged.merged).select(*HUB_COLUMNS["customer"], "action")

@@ -339,6 +339,20 @@ def _twice(run: str, steps: Sequence[str]) -> str:
     )"""
 
 
+def _links_added(corrected: bool) -> str:
+    links = " UNION ALL BY NAME ".join(
+        f"SELECT '{name[0]}' AS feed, '{step.target}' AS kind, * FROM run_added_{number}"
+        for number, (name, step) in enumerate(_STEPS.items(), start=1)
+        if step.target not in _NATURAL_KEYS
+    )
+    return f"""{CLEAN_TABLES}{_load("run", list(_STEPS), corrected, set_aside=True)}
+        SELECT feed, kind, customer_userid, c.export_group_id, prod_name, server_name, fqdn
+        FROM ({links})
+        LEFT JOIN run_customer c USING (customer_id) LEFT JOIN run_product USING (product_id)
+        LEFT JOIN run_server USING (server_id) LEFT JOIN run_domain USING (domain_id)
+    """
+
+
 _UPDATED = f"""
     SELECT count(*) FROM (
         SELECT customer_id
@@ -444,17 +458,16 @@ FROM (
 )
 """
 
-_LINKS_ADDED = " UNION ALL BY NAME ".join(
-    f"SELECT '{name[0]}' AS feed, '{step.target}' AS kind, * FROM run_added_{number}"
-    for number, (name, step) in enumerate(_STEPS.items(), start=1)
-    if step.target not in _NATURAL_KEYS
-)
+HUB_NIGHTLY_REFRESH = _links_added(corrected=False)
 
-HUB_NIGHTLY_REFRESH = f"""{CLEAN_TABLES}{_load("run", _FEED_A + _FEED_B, set_aside=True)}
-SELECT feed, kind, customer_userid, c.export_group_id, prod_name, server_name, fqdn
-FROM ({_LINKS_ADDED})
-LEFT JOIN run_customer c USING (customer_id) LEFT JOIN run_product USING (product_id)
-LEFT JOIN run_server USING (server_id) LEFT JOIN run_domain USING (domain_id)
+CORRECTED_RULES_IMPACT = f"""
+SELECT * EXCLUDE (feed, legacy),
+    count(*) FILTER (legacy) AS legacy_rows, count(*) FILTER (NOT legacy) AS corrected_rows
+FROM (
+    SELECT *, true AS legacy FROM ({HUB_NIGHTLY_REFRESH})
+    UNION ALL SELECT *, false FROM ({_links_added(corrected=True)})
+)
+GROUP BY ALL HAVING legacy_rows <> corrected_rows
 """
 
 HUB_LOAD_RESUME = f"SELECT *, if(step_no <= 6, 1, 2) AS attempt FROM ({FEED_A_LOAD})"

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubweave.functions.units import instant
 from hubweave.operators.merge import CONFLICT, UPDATE, Merge
 from hubweave.operators.numbering import number_rows
-from hubweave.operators.rows import union_all
-from hubweave.plans.steps import LoadOptions, Step
+from hubweave.plans.steps import DEFAULT_OPTIONS, LoadOptions, Step
 from hubweave.session import in_parallel
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import scratch_folder
-from hubweave.sources.hub import ENTITIES, HUB_COLUMNS, Hub, sharing_ids, stored_name
+from hubweave.sources.hub import ENTITIES, Hub, stored_name
 from hubweave.sources.store import Table, TableStore, columns_of, shaped_like
 
-QUARANTINE_SCHEMA = "quarantine"
+QUARANTINE = "quarantine"
 
 
 @dataclass
@@ -43,96 +43,84 @@ class Staged:
         store.commit(replace=self.replace, append=self.append, **journal)
 
 
-def stage_step(
-    store: TableStore, step: Step, feeds: Feeds, hub: Hub, options: LoadOptions
-) -> Staged:
-    """Compute a step against `hub` and write its outcome."""
-    outcome = step.compute(feeds, hub, options)
-    if isinstance(outcome, Merge):
-        return stage_merge(store, hub, step.target, outcome, options)
-    if step.target in ENTITIES:
-        return stage_entities(store, hub, step.target, outcome, options)
-    links = store.stage(stored_name(step.target), outcome)
-    return Staged({stored_name(step.target): links}, rows_inserted=links.rows)
-
-
-def stage_entities(
-    store: TableStore, hub: Hub, table: str, rows: DataFrame, options: LoadOptions
-) -> Staged:
-    """Write new entities with consecutive unused ids in name order, and customers with `ins_dt`."""
-    entity, staged = ENTITIES[table], Staged()
-    nameless = F.isnull(entity.name) if options.set_aside_nameless else F.lit(False)
-    order = [F.asc_nulls_last(entity.name), *rows.columns]
-    with scratch_folder(store.spark, "numbering") as work:
-        rows, seen = number_rows(rows, order, entity.id, work, nameless=F.count_if(nameless))
-        staged.rows_set_aside = seen["nameless"]
-        staged.rows_inserted = seen["rows"] - seen["nameless"]
-
-        writes = {}
-        if staged.rows_set_aside:
-            writes[f"{QUARANTINE_SCHEMA}.nameless_{table}"] = rows.where(nameless).drop(entity.id)
-        if staged.rows_inserted:
-            generated = {entity.id: highest_id(hub, table) + F.col(entity.id)}
-            if table == "customer":
-                generated["ins_dt"] = instant(options.run_time)
-            writes[stored_name(table)] = rows.where(~nameless).withColumns(generated)
-        staged.append = store.stage_all(
-            {name: shaped_like(hub.stored(table), part) for name, part in writes.items()}
-        )
-    return staged
-
-
-def stage_merge(
-    store: TableStore, hub: Hub, table: str, merge: Merge, options: LoadOptions
-) -> Staged:
-    """Write both halves of a merge, side by side."""
-    if options.strict:
-        merge.refuse_conflicts()
-    updates, inserts = in_parallel(
-        store.spark,
-        [
-            lambda: stage_updates(store, table, merge),
-            lambda: stage_entities(store, hub, table, merge.inserts(), options),
-        ],
-    )
-    return replace(
-        updates,
-        append=updates.append | inserts.append,
-        rows_inserted=inserts.rows_inserted,
-        rows_set_aside=inserts.rows_set_aside,
-    )
-
-
-def stage_updates(store: TableStore, table: str, merge: Merge) -> Staged:
-    """Write the target of a merge as updated, and the source rows behind its conflicts."""
-    merged, seen = store.stage_measured(
-        stored_name(table),
-        merge.applied(),
-        updated=F.count_if(F.col("action") == UPDATE),
-        conflicts=F.count_if(F.col("action") == CONFLICT),
-    )
-    staged = Staged(
-        replace={stored_name(table): replace(merged, columns=columns_of(merge.target))},
-        merged=merged,
-        rows_updated=seen["updated"],
-        rows_in_conflict=seen["conflicts"],
-    )
-    if seen["conflicts"]:
-        name = f"{QUARANTINE_SCHEMA}.conflicting_{table}"
-        staged.append[name] = store.stage(name, merge.conflicting_sources(store.read(merged)))
-    return staged
-
-
-def highest_id(hub: Hub, table: str) -> Column:
-    """Return, as a subquery, the highest id ever used in an entity's sequence, or 0.
-
-    Links count too. They outlive purged entities, and a new entity must not inherit them.
+class Stager:
+    """Writes changes to the hub for one run, and hands out that run's new ids.
+
+    `hub` is the hub as the run found it. It gives the tables' columns and the ids already in use.
     """
-    ids = [ENTITIES[name].id for name in sharing_ids(table)]
-    used = union_all(
-        hub.stored(name).select(F.col(column).alias("id"))
-        for name in hub.tables
-        for column in ids
-        if column in HUB_COLUMNS[name]
-    )
-    return used.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
+
+    def __init__(self, store: TableStore, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS):
+        self._store, self._hub, self._options = store, hub, options
+        self._highest_ids: dict[str, int] = {}
+        self._id_locks = {entity.sequence: Lock() for entity in ENTITIES.values()}
+
+    def step(self, step: Step, feeds: Feeds, hub: Hub) -> Staged:
+        """Compute a step against `hub`, as earlier steps have left it, and write the outcome."""
+        outcome = step.compute(feeds, hub.only(*step.tables), self._options)
+        if isinstance(outcome, Merge):
+            return self.merge(step.target, outcome)
+        if step.target in ENTITIES:
+            return self.entities(step.target, outcome)
+        links = self._store.stage(stored_name(step.target), outcome)
+        return Staged({stored_name(step.target): links}, rows_inserted=links.rows)
+
+    def entities(self, table: str, rows: DataFrame) -> Staged:
+        """Write new entities with consecutive unused ids in name order; customers get `ins_dt`."""
+        entity, model = ENTITIES[table], self._hub.stored(table)
+        nameless = F.isnull(entity.name) if self._options.set_aside_nameless else F.lit(False)
+        order = [F.asc_nulls_last(entity.name), *rows.columns]
+        with scratch_folder(self._store.spark, "numbering") as work:
+            rows, seen = number_rows(rows, order, entity.id, work, set_aside=F.count_if(nameless))
+            inserted, writes = seen["rows"] - seen["set_aside"], {}
+            if seen["set_aside"]:
+                writes[f"{QUARANTINE}.nameless_{table}"] = rows.where(nameless).drop(entity.id)
+            if inserted:
+                generated = {entity.id: self._reserve_ids(table, inserted) + F.col(entity.id)}
+                if "ins_dt" in model.columns:
+                    generated["ins_dt"] = instant(self._options.run_time)
+                writes[stored_name(table)] = rows.where(~nameless).withColumns(generated)
+            shaped = {name: shaped_like(model, part) for name, part in writes.items()}
+            written = self._store.stage_all(shaped)
+        return Staged(written, rows_inserted=inserted, rows_set_aside=seen["set_aside"])
+
+    def merge(self, table: str, merge: Merge) -> Staged:
+        """Write both halves of a merge, side by side."""
+        if self._options.strict:
+            merge.refuse_conflicts()
+        halves = lambda: self.updates(table, merge), lambda: self.entities(table, merge.inserts())
+        updates, inserts = in_parallel(self._store.spark, halves)
+        return replace(
+            updates,
+            append=updates.append | inserts.append,
+            rows_inserted=inserts.rows_inserted,
+            rows_set_aside=inserts.rows_set_aside,
+        )
+
+    def updates(self, table: str, merge: Merge) -> Staged:
+        """Write the target of a merge as updated, and the source rows behind its conflicts."""
+        store = self._store
+        merged, seen = store.stage_measured(
+            stored_name(table),
+            merge.applied(),
+            updated=F.count_if(F.col("action") == UPDATE),
+            conflicts=F.count_if(F.col("action") == CONFLICT),
+        )
+        staged = Staged(
+            replace={stored_name(table): replace(merged, columns=columns_of(merge.target))},
+            merged=merged,
+            rows_updated=seen["updated"],
+            rows_in_conflict=seen["conflicts"],
+        )
+        if seen["conflicts"]:
+            name = f"{QUARANTINE}.conflicting_{table}"
+            staged.append[name] = store.stage(name, merge.conflicting_sources(store.read(merged)))
+        return staged
+
+    def _reserve_ids(self, table: str, count: int) -> int:
+        """Reserve the `count` ids after the one returned. The hub is read once per sequence."""
+        sequence = ENTITIES[table].sequence
+        with self._id_locks[sequence]:
+            if sequence not in self._highest_ids:
+                self._highest_ids[sequence] = self._hub.highest_id(table)
+            self._highest_ids[sequence] += count
+            return self._highest_ids[sequence] - count

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubweave.functions.codes import first_match
+from hubweave.functions.codes import first_match, is_linkable
 from hubweave.operators.absence import flag_surely_absent, not_exists
 from hubweave.operators.checks import check_not_empty, check_rows, profile_text
 from hubweave.operators.rows import all_present
-from hubweave.operators.skew import NO_HOT_KEYS, skew_join
+from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
+from hubweave.plans.feed_b import PROVISIONED, listed_versions
 from hubweave.plans.routes import (
     earns_nothing,
     no_revenue_message,
@@ -17,7 +18,7 @@ from hubweave.plans.routes import (
     with_channel,
     with_price,
 )
-from hubweave.settings import ACTIVE
+from hubweave.settings import ACTIVE, LIVE_CUSTOMER
 from hubweave.sources.feeds import ACCOUNT_KEY, Feeds
 from hubweave.sources.files import scratch_folder
 from hubweave.sources.store import publish
@@ -32,7 +33,7 @@ def zero_price_findings(accounts: DataFrame, feeds: Feeds) -> DataFrame:
 
 
 def rejected_accounts(feeds: Feeds) -> DataFrame:
-    """Return the current accounts that the merge would drop or repeat, whole and with a `reason`."""
+    """Return the current accounts that the merge would drop or repeat, with a `reason`."""
     reason = first_match(
         [
             (~all_present(ACCOUNT_KEY), "no_key"),
@@ -49,6 +50,30 @@ def rejected_accounts(feeds: Feeds) -> DataFrame:
     return checked.select(*accounts.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
+def rejected_holdings(feeds: Feeds) -> DataFrame:
+    """Return the live account holdings that feed B's product links would skip, with a `reason`."""
+    holdings = feeds.live_holdings.where(F.col("kind") == "acctprod")
+    named = holdings.withColumn("prod_name", F.lower("product"))
+    version = ["prod_name", "prod_version"]
+    versions = listed_versions(feeds).distinct().withColumn("listed", F.lit(True))
+    live = F.count_if(F.col("status").isin(LIVE_CUSTOMER)).alias("live_accounts")
+    accounts = feeds.table("b_accounts").groupBy("account").agg(live)
+
+    hot = HotKeys(named, version, ["account"])
+    checked = skew_join(named, versions, version, "left", hot)
+    checked = skew_join(checked, accounts, ["account"], "left", hot)
+    reason = first_match(
+        [
+            (~F.array_contains("status_history", PROVISIONED).eqNullSafe(True), "not_provisioned"),
+            (~is_linkable(F.col("segment")), "excluded_segment"),
+            (F.isnull("listed"), "unlisted_version"),
+            (F.isnull("live_accounts"), "no_account"),
+            (F.col("live_accounts") == 0, "account_ended"),
+        ]
+    )
+    return checked.select(*holdings.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+
+
 def pricing_gaps(feeds: Feeds) -> DataFrame:
     """Return the plans that a reseller's accounts hold with no price or with several."""
     plan = ["export_group_id", "reseller", "plancode"]
@@ -113,7 +138,17 @@ def account_load_rejects(
 ) -> DataFrame:
     """Write the accounts that would not load properly to `quarantine.accounts`, and say why."""
     rejects = rejected_accounts(Feeds.from_folder(spark, data_dir))
-    return publish(rejects, "quarantine.accounts", out_dir).select(*ACCOUNT_KEY, "reseller", "reason")
+    stored = publish(rejects, "quarantine.accounts", out_dir)
+    return stored.select(*ACCOUNT_KEY, "reseller", "reason")
+
+
+def holding_load_rejects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the live holdings that would get no product link to `quarantine.holdings`."""
+    rejects = rejected_holdings(Feeds.from_folder(spark, data_dir))
+    stored = publish(rejects, "quarantine.holdings", out_dir)
+    return stored.select("recno", "account", "customer", "product", "reason")
 
 
 def plan_pricing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubweave.functions.codes import all_matches
+from hubweave.operators.absence import not_exists
 from hubweave.operators.rows import all_present, union_all
-from hubweave.operators.skew import HotKeys, skew_join
+from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
 from hubweave.session import in_parallel
 from hubweave.sources.files import scratch_folder
 from hubweave.sources.hub import ENTITIES, HUB_COLUMNS, LINK_IDS, LINK_TABLES, Hub, stored_name
@@ -65,6 +65,16 @@ def duplicate_keys(hub: Hub) -> DataFrame:
     return found.select("entity", "name", "export_group_id", "copies", "first_id", "last_id")
 
 
+def unused_entities(hub: Hub) -> DataFrame:
+    """Return the `entity`, `id` and `name` of every entity that no link refers to."""
+    return union_all(
+        not_exists(hub.names(table), hub.links, [entity.id], NO_HOT_KEYS)
+        .select(F.lit(table), entity.id, entity.name)
+        .toDF("entity", "id", "name")
+        for table, entity in ENTITIES.items()
+    )
+
+
 def compact_hub(hub: Hub, store: TableStore) -> DataFrame:
     """Keep the lowest id of each natural key, repoint the links, and commit the result to `store`.
 
@@ -107,6 +117,13 @@ def hub_duplicate_keys(spark: SparkSession, data_dir: str, hub_dir: str | None =
     return duplicate_keys(Hub.open(spark, data_dir, hub_dir))
 
 
+def hub_unused_entities(
+    spark: SparkSession, data_dir: str, hub_dir: str | None = None
+) -> DataFrame:
+    """Find the servers, products, domains and customers that were loaded but never linked."""
+    return unused_entities(Hub.open(spark, data_dir, hub_dir))
+
+
 def hub_compact_duplicates(
     spark: SparkSession, data_dir: str, hub_dir: str | None = None
 ) -> DataFrame:

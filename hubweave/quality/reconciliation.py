@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from hubweave.operators.merge import Merge, MergeConflictError
 from hubweave.operators.rows import all_present, union_all
 from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
 from hubweave.plans import feed_a
-from hubweave.plans.staging import stage_merge
-from hubweave.plans.steps import DEFAULT_OPTIONS, LoadOptions, with_id
-from hubweave.settings import ACTIVE, DEFAULT_CODES, LIVE_CUSTOMER, FeedBCodes
+from hubweave.plans.staging import Stager
+from hubweave.plans.steps import LoadOptions, with_id
+from hubweave.settings import ACTIVE, DEFAULT_CODES, DEFAULT_RUN_TIME, LIVE_CUSTOMER, FeedBCodes
 from hubweave.sources.feeds import ACCOUNT_KEY, Feeds
 from hubweave.sources.files import scratch_folder
 from hubweave.sources.hub import CUSTOMER_KEY, Hub
@@ -112,17 +112,18 @@ def merge_conflict_check(
     spark: SparkSession,
     data_dir: str,
     hub_dir: str | None = None,
-    options: LoadOptions = DEFAULT_OPTIONS,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Try a strict customer merge on a scratch store, and list the keys that stand in its way.
 
     If any customer has an update conflict, the merge is refused and nothing is committed.
     """
+    options = LoadOptions(run_time, strict=True)
     hub = Hub.open(spark, data_dir, hub_dir).only("customer")
     merge = feed_a.customer_merge(Feeds.from_folder(spark, data_dir), hub, options)
     store = TableStore(scratch_folder(spark, "strict-merge"))
     try:
-        stage_merge(store, hub, "customer", merge, replace(options, strict=True)).commit_to(store)
+        Stager(store, hub, options).merge("customer", merge).commit_to(store)
     except MergeConflictError as refusal:
         log.warning("strict merge refused: %s", refusal)
     return merge_problems(merge)

@@ -1,5 +1,6 @@
 """What the checks and audits return, in DuckDB SQL."""
 
+from hubweave.functions.sql import LINKABLE
 from hubweave.plans.sql import DETAILS, MERGE_TABLES
 from hubweave.sources.sql import CLEAN_TABLES
 
@@ -53,6 +54,24 @@ FROM users LEFT JOIN resellers USING (export_group_id, reseller)
 WHERE acct_status = 'A' AND status = 'A' AND reason IS NOT NULL
 """
 
+HOLDING_LOAD_REJECTS = f"""{CLEAN_TABLES}
+FROM (
+    SELECT recno, account, customer, product,
+        CASE WHEN list_contains(status_history, 'N') IS NOT TRUE THEN 'not_provisioned'
+            WHEN NOT {LINKABLE} THEN 'excluded_segment'
+            WHEN NOT EXISTS (
+                FROM ledger
+                WHERE lower(acct_code) = lower(product)
+                    AND list_contains(prod_versions, prod_version)
+            ) THEN 'unlisted_version'
+            WHEN NOT EXISTS (FROM accounts a WHERE a.account = k.account) THEN 'no_account'
+            WHEN NOT EXISTS (FROM accounts a WHERE a.account = k.account AND a.status IN ('A', 'D'))
+                THEN 'account_ended' END AS reason
+    FROM holdings k WHERE kind = 'acctprod' AND status IN ('N', 'M', 'I')
+)
+WHERE reason IS NOT NULL
+"""
+
 PLAN_PRICING_GAPS = f"""{CLEAN_TABLES}
 SELECT export_group_id, reseller, plancode,
     if(count(pr_month) = 0, 'unpriced', 'ambiguous') AS problem,
@@ -125,6 +144,16 @@ FROM (
 WHERE problem IS NOT NULL
 """
 
+HUB_UNUSED_ENTITIES = f"""{CLEAN_TABLES}
+SELECT 'customer' AS entity, customer_id AS id, customer_userid AS name
+FROM h_customer ANTI JOIN hub_links USING (customer_id)
+UNION ALL SELECT 'domain', domain_id, fqdn FROM h_domain ANTI JOIN hub_links USING (domain_id)
+UNION ALL
+SELECT 'server', server_id, server_name FROM h_server ANTI JOIN hub_links USING (server_id)
+UNION ALL
+SELECT 'product', product_id, prod_name FROM h_product ANTI JOIN hub_links USING (product_id)
+"""
+
 _KEYED_ENTITIES = f"""{CLEAN_TABLES},
 keyed (entity, id, name, export_group_id) AS (
     SELECT 'customer', customer_id, customer_userid, export_group_id

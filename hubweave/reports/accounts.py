@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from hubweave.functions.units import format_day
 from hubweave.operators.merge import UPDATE, Merge
 from hubweave.operators.versions import validity_periods
 from hubweave.plans.feed_a import customer_merge
-from hubweave.plans.steps import DEFAULT_OPTIONS, LoadOptions
+from hubweave.plans.steps import LoadOptions
+from hubweave.settings import DEFAULT_RUN_TIME
 from hubweave.sources.feeds import ACCOUNT_KEY, Feeds
 from hubweave.sources.hub import Hub
 
@@ -36,11 +39,11 @@ def customer_change_log(
     spark: SparkSession,
     data_dir: str,
     hub_dir: str | None = None,
-    options: LoadOptions = DEFAULT_OPTIONS,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """List every field that the day's customer merge changes, with its old and new value."""
     feeds, hub = Feeds.from_folder(spark, data_dir), Hub.open(spark, data_dir, hub_dir)
-    return changed_fields(customer_merge(feeds, hub, options))
+    return changed_fields(customer_merge(feeds, hub, LoadOptions(run_time)))
 
 
 def account_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:

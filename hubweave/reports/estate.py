@@ -56,7 +56,7 @@ def customer_overview(hub: Hub) -> DataFrame:
 
 
 def outage_impact(hub: Hub) -> DataFrame:
-    """Count, for each server name, the customers, resellers, tenants and domains that rely on it."""
+    """Count the customers, resellers, tenants and domains that rely on each server name."""
     # A customer appears here at most once per server, so no customer is hot.
     hosted = linked_names(hub, "cust_prod", "server").distinct()
     customers = hub["customer"].select("customer_id", "export_group_id", "id_channel")
@@ -75,11 +75,12 @@ def outage_impact(hub: Hub) -> DataFrame:
         .agg(F.sum("domains").alias("domains"))
     )
     servers = hub["server"].select("server_name").dropna().distinct()
-    return servers.join(people, "server_name", "left").join(domains, "server_name", "left").fillna(0)
+    impact = servers.join(people, "server_name", "left").join(domains, "server_name", "left")
+    return impact.fillna(0)
 
 
 def domains_with_several_owners(hub: Hub, feed_b_tenant: str = DEFAULT_CODES.tenant) -> DataFrame:
-    """Return the domain names linked to more than one customer, and whether both feeds claim them."""
+    """Return the domain names linked to several customers, and whether both feeds claim them."""
     from_feed_b = F.col("export_group_id") == feed_b_tenant
     in_both_feeds = (F.count_if(from_feed_b) > 0) & (F.count_if(~from_feed_b) > 0)
     return (
@@ -95,7 +96,7 @@ def domains_with_several_owners(hub: Hub, feed_b_tenant: str = DEFAULT_CODES.ten
 
 
 def known_domains(feeds: Feeds, hub: Hub) -> DataFrame:
-    """Return every live domain name of the feeds and the hub, with a flag for each place it is in."""
+    """Return every live domain name of the feeds and the hub, flagged by where it is known."""
     codes = feeds.domain_catalog.select("acct_code")
     holdings = feeds.live_holdings.withColumnRenamed("product", "acct_code")
     places = {

@@ -33,7 +33,8 @@ GROUP BY ROLLUP (export_group_id, channel) HAVING count(*) > 0
 
 TOP_RESELLERS_BY_REVENUE = f"""{CLEAN_TABLES}
 SELECT export_group_id,
-    row_number() OVER (PARTITION BY export_group_id ORDER BY sum(price) DESC, reseller)::INT AS place,
+    row_number() OVER (PARTITION BY export_group_id ORDER BY sum(price) DESC, reseller)::INT
+        AS place,
     reseller, count(*) AS subscriptions, sum(price)::DECIMAL(22, 2) AS revenue
 FROM (
     SELECT export_group_id, reseller, userid, plancode, max(pr_month) AS price
@@ -48,7 +49,8 @@ FROM trade WHERE kind = 'subchannel'
 """
 
 CUSTOMER_CHANGE_LOG = f"""{MERGE_TABLES}
-SELECT customer_id, column_name, old_value, new_value, strftime(upd_stamp, '%m/%d/%Y') AS changed_day
+SELECT customer_id, column_name, old_value, new_value,
+    strftime(upd_stamp, '%m/%d/%Y') AS changed_day
 FROM (FROM h_customer UNPIVOT INCLUDE NULLS (old_value FOR column_name IN ({DETAILS})))
 JOIN (FROM qualifying UNPIVOT INCLUDE NULLS (new_value FOR column_name IN ({DETAILS})))
     USING (customer_id, column_name)
@@ -75,7 +77,8 @@ FROM changes
 
 SPLIT_CONTACT_NAMES = f"""{CLEAN_TABLES}
 SELECT customer, contact, {columns.FIRST_NAME} AS first_name, {columns.LAST_NAME} AS last_name,
-    {columns.FIRST_NAME_CORRECTED} AS first_corrected, {columns.LAST_NAME_CORRECTED} AS last_corrected
+    {columns.FIRST_NAME_CORRECTED} AS first_corrected,
+    {columns.LAST_NAME_CORRECTED} AS last_corrected
 FROM clients
 """
 
@@ -87,7 +90,8 @@ FROM holdings WHERE kind = 'acctprod' GROUP BY segment
 
 HUB_CUSTOMER_OVERVIEW = f"""{CLEAN_TABLES},
 hosting AS (
-    SELECT customer_id, count(DISTINCT prod_name) AS products, count(DISTINCT server_name) AS servers,
+    SELECT customer_id, count(DISTINCT prod_name) AS products,
+        count(DISTINCT server_name) AS servers,
         string_agg(DISTINCT prod_name, ',' ORDER BY prod_name) AS product_names
     FROM h_cust_prod LEFT JOIN h_product USING (product_id) LEFT JOIN h_server USING (server_id)
     GROUP BY ALL
@@ -125,11 +129,15 @@ codes AS (
 ),
 seen (name, place) AS (
     SELECT domain, 'base' FROM users WHERE acct_status = 'A'
-    UNION ALL SELECT virtkey, 'addons' FROM addons WHERE status_rec = 'A' AND acct_code IN (FROM codes)
-    UNION ALL SELECT name, 'b' FROM holdings WHERE status IN ('N', 'M', 'I') AND product IN (FROM codes)
-    UNION ALL SELECT fqdn, 'hub' FROM h_domain
+    UNION ALL
+    SELECT virtkey, 'addons' FROM addons WHERE status_rec = 'A' AND acct_code IN (FROM codes)
+    UNION ALL
+    SELECT name, 'b' FROM holdings WHERE status IN ('N', 'M', 'I') AND product IN (FROM codes)
+    UNION ALL
+    SELECT fqdn, 'hub' FROM h_domain
 )
-SELECT lower(name) AS fqdn, bool_or(place = 'base') AS in_base, bool_or(place = 'addons') AS in_addons,
+SELECT lower(name) AS fqdn,
+    bool_or(place = 'base') AS in_base, bool_or(place = 'addons') AS in_addons,
     bool_or(place = 'b') AS in_feed_b, bool_or(place = 'hub') AS in_hub
 FROM seen WHERE name IS NOT NULL GROUP BY ALL
 """

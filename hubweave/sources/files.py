@@ -65,13 +65,8 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} exists already")
 
     def create(self, name: str) -> OwnFolder:
-        """Make a new folder inside this one. An existing folder is never taken over."""
-        created = OwnFolder(self.spark, f"{self.path}/{name}")
-        system, path = created._locate()
-        if system.exists(path):
-            raise FileExistsError(f"{created.path} exists already")
-        system.mkdirs(path)
-        return created
+        """Make a new folder inside this one."""
+        return OwnFolder(self.spark, f"{self.path}/{name}")
 
     def materialize(self, rows: DataFrame, **measures) -> tuple[DataFrame, dict]:
         """Cut the lineage of `rows` by writing them; return them as read back, with measures.
@@ -90,6 +85,14 @@ class Folder:
 class OwnFolder(Folder):
     """A folder made by this run. As a context manager, it is removed on the way out."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        """Create the folder. One that exists already is never taken over."""
+        super().__init__(spark, path)
+        system, location = self._locate()
+        if system.exists(location):
+            raise FileExistsError(f"{self.path} exists already")
+        system.mkdirs(location)
+
     def __enter__(self) -> OwnFolder:
         return self
 

@@ -142,6 +142,19 @@ class Hub:
         entity = ENTITIES[table]
         return self[table].select(entity.id, *entity.key)
 
+    def highest_id(self, table: str) -> int:
+        """Return the highest id ever used in an entity's sequence, or 0.
+
+        Links count too. They outlive purged entities, and a new entity must not inherit them.
+        """
+        ids = {ENTITIES[name].id for name in sharing_ids(table)}
+        used = union_all(
+            self.stored(name).select(F.greatest(F.lit(0), *sorted(columns)).alias("id"))
+            for name in self.tables
+            if (columns := ids.intersection(HUB_COLUMNS[name]))
+        )
+        return used.agg(F.max("id")).first()[0] or 0
+
     def copy_to(self, store: TableStore) -> None:
         """Write the tables to a store that does not have them yet."""
         store.create({stored_name(table): self.stored(table) for table in self.tables})

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hubweave.operators.rows import union_all
 from hubweave.operators.skew import skew_join
 from hubweave.plans import feed_a, feed_b
-from hubweave.plans.staging import Staged, stage_entities
+from hubweave.plans.staging import Staged, Stager
 from hubweave.plans.steps import DEFAULT_OPTIONS, LoadOptions, one_per_new_key, resolve_claims
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import scratch_folder
@@ -80,8 +80,7 @@ def stream_domain_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage_domains(store: TableStore, names: DataFrame) -> Staged:
     hub = Hub.from_store(store)
-    new = one_per_new_key(names, hub, "domain")
-    return stage_entities(store, hub, "domain", new, DEFAULT_OPTIONS)
+    return Stager(store, hub).entities("domain", one_per_new_key(names, hub, "domain"))
 
 
 def _missing_links(claims: DataFrame, hub: Hub) -> DataFrame:

@@ -1,8 +1,8 @@
 """Matching a stream of feed B holdings with a stream of accounts, whichever side arrives first.
 
 A match counts however far apart its sides arrive, so neither side can ever be forgotten. Spark's
-stream-stream join would keep both whole in executor state, with all holdings of an account under one
-key. Here they are kept as tables, and each batch adds only the matches that involve its own rows.
+stream-stream join would keep both whole in executor state, with all holdings of an account under
+one key. Here they are kept as tables, and a batch adds only the matches that involve its own rows.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ COLUMNS = {
 def holding_account_stream(
     holdings: DataFrame, accounts: DataFrame, store: TableStore
 ) -> DataStreamWriter:
-    """Append each distinct match of a live holding and a live account to `live.account_holdings`."""
+    """Append each distinct match of a live holding and account to `live.account_holdings`."""
     if MATCHES not in store.tables:
         store.commit(replace={name: Table(columns, [], 0) for name, columns in COLUMNS.items()})
 

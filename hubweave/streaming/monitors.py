@@ -32,7 +32,7 @@ def zero_price_stream(accounts: DataFrame, feeds: Feeds, out: Folder) -> DataStr
 
 
 def daily_change_stream(accounts: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep a table of each tenant's changes and closures per day; a late row updates its own day."""
+    """Keep each tenant's changes and closures per day in a table; late rows count on their day."""
     versions = Feeds.of(a_users=accounts).users.where(F.isnotnull("upd_stamp"))
     counts = versions.groupBy(
         F.lower("export_group_id").alias("export_group_id"),

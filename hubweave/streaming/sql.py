@@ -11,7 +11,9 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {LATEST_FIRST}) = 1
 UNION ALL
 SELECT NULL, customer_userid, export_group_id, {DETAILS}, 'insert' FROM unmatched
 WHERE customer_userid || export_group_id IS NOT NULL AND upd_stamp IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY customer_userid, export_group_id ORDER BY {LATEST_FIRST}) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY customer_userid, export_group_id ORDER BY {LATEST_FIRST}
+) = 1
 """
 
 # The ids of streamed domains depend on the order of arrival, so this states their names.
@@ -49,7 +51,8 @@ FROM billed WHERE pr_month = 0
 """
 
 STREAM_DAILY_CHANGES = f"""{CLEAN_TABLES}
-SELECT lower(export_group_id) AS export_group_id, upd_stamp::DATE AS change_day, count(*) AS changes,
-    count(*) FILTER (acct_status = 'D') AS closures, max(upd_stamp) AS last_change
+SELECT lower(export_group_id) AS export_group_id, upd_stamp::DATE AS change_day,
+    count(*) AS changes, count(*) FILTER (acct_status = 'D') AS closures,
+    max(upd_stamp) AS last_change
 FROM users WHERE upd_stamp IS NOT NULL GROUP BY ALL
 """

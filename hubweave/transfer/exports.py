@@ -50,10 +50,12 @@ def as_of(
     tables: Mapping[str, DataFrame], versioned: Mapping[str, Versioning], moment: datetime
 ) -> dict[str, DataFrame]:
     """Return `tables` as they stood at `moment`. Those that keep no versions stay whole."""
-    return {
-        name: state_as_of(rows, how.keys, how.stamp, moment) if (how := versioned.get(name)) else rows
-        for name, rows in tables.items()
+    earlier = {
+        name: state_as_of(tables[name], how.keys, how.stamp, moment)
+        for name, how in versioned.items()
+        if name in tables
     }
+    return {**tables, **earlier}
 
 
 class ExportFolder:

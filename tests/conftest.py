@@ -13,7 +13,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def messy_dir(spark, tmp_path_factory):
     """The smallest sample delivery, made much dirtier than it is."""
-    return support.write_messy_copy(support.sample_data("sf0.001"), tmp_path_factory.mktemp("messy"))
+    folder = tmp_path_factory.mktemp("messy")
+    return support.write_messy_copy(support.sample_data("sf0.001"), folder)
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Rows for hand-built deliveries. Each has workable defaults; all names are made up for the tests."""
+"""Rows for hand-built deliveries, with workable defaults. All names are made up for the tests."""
 
 from datetime import datetime
 from decimal import Decimal

@@ -16,7 +16,7 @@ def test_options_follow_the_parameters_of_a_job():
     assert (backfill.first_day, backfill.hub_dir) == (date(2024, 2, 1), None)
     assert parse("approx-price-quantiles --data-dir in --percents 5 95".split()).percents == [5, 95]
     load = parse("feed-a-load --data-dir in --run-time 2024-02-01T03:00".split())
-    assert load.options.run_time == datetime(2024, 2, 1, 3)
+    assert load.run_time == datetime(2024, 2, 1, 3)
     with pytest.raises(SystemExit):
         parse("load --data-dir in --hub-dir hub".split())
 
@@ -32,7 +32,8 @@ def test_load_then_export_then_import_under_another_name(spark, deliver, tmp_pat
         cli.main(command.split())
         return capsys.readouterr().out
 
-    data_dir, when = deliver(b_customers=[client("c"), client("own")]), "--run-time 2024-02-01T03:00"
+    data_dir = deliver(b_customers=[client("c"), client("own")])
+    when = "--run-time 2024-02-01T03:00"
     hub, codes, copy = tmp_path / "hub", tmp_path / "codes.json", tmp_path / "copy"
     codes.write_text(json.dumps({"tenant": "managed", "house_account": "own"}))
 

@@ -19,7 +19,7 @@ triples = st.lists(st.tuples(cell, cell, cell), max_size=12)
 
 
 def surely_differ(ours, theirs):
-    return any(a is not None and b is not None and a != b for a, b in zip(ours, theirs, strict=True))
+    return any(None not in (a, b) and a != b for a, b in zip(ours, theirs, strict=True))
 
 
 @pytest.mark.parametrize(

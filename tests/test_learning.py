@@ -32,7 +32,7 @@ def test_closure_risk_ranks_accounts_and_is_calibrated(spark):
 def test_an_account_is_never_scored_by_a_model_that_saw_it(spark, deliver):
     # Each account has a reseller of its own and a random fate, so only leakage could rank them.
     chance = random.Random(1)
-    users = [account(f"u{i}", reseller=f"R{i}", acct_status=chance.choice("AD")) for i in range(600)]
+    users = [account(f"{i}", reseller=f"R{i}", acct_status=chance.choice("AD")) for i in range(600)]
     odd = [account(None), account("", status="D"), account("replaced", status="I"), users[0]]
     scored = learn_account_closure(spark, deliver(a_users=users + odd)).collect()
     assert len(scored) == len(users)
@@ -57,7 +57,8 @@ def test_channels_are_predicted_even_with_next_to_nothing_to_learn_from(spark, d
         client(""),
     ]
     predictions = learn_customer_channel(spark, deliver(b_customers=customers)).collect()
-    assert dict(row[:2] for row in predictions) == {"known": "reseller", "torn": None, "unknown": None}
+    labels = {row.customer: row.label for row in predictions}
+    assert labels == {"known": "reseller", "torn": None, "unknown": None}
     assert all(row.predicted for row in predictions)
 
 
@@ -76,7 +77,8 @@ def test_linkage_recovers_parties_despite_changed_fields_and_a_placeholder(spark
     users, customers = [], []
     for i in range(900):
         shared, company, first, last, street = party()
-        users.append(account(f"{i}", company=company, fname=first, lname=last, add1=street, **shared))
+        names = {"company": company, "fname": first, "lname": last}
+        users.append(account(f"{i}", add1=street, **names, **shared))
         if i >= 300:
             shared, company, first, last, street = party()
         elif i % 3 == 0:
@@ -86,8 +88,9 @@ def test_linkage_recovers_parties_despite_changed_fields_and_a_placeholder(spark
         contact = f"{first} M. {last}"
         customers.append(client(f"{i}", name=company, contact=contact, address1=street, **shared))
 
-    odd = {"a_users": [*users, users[0], account("blank")], "b_customers": [*customers, client("x")]}
-    matches = learn_customer_linkage(spark, deliver(**odd)).collect()
+    users += [users[0], account("blank")]
+    customers += [client("blank too")]
+    matches = learn_customer_linkage(spark, deliver(a_users=users, b_customers=customers)).collect()
     right = sum(row.userid == row.customer and int(row.userid) < 300 for row in matches)
     assert right >= 0.98 * 300 and right >= 0.98 * len(matches)
     assert all(0.5 <= row.match_probability <= 1 for row in matches)

@@ -45,7 +45,7 @@ def start(spark, deliver):
     return prepare
 
 
-def test_the_nightly_run_on_the_paths_that_large_tables_take(spark, messy_dir, as_if_large, tmp_path):
+def test_the_nightly_run_on_the_paths_of_large_tables(spark, messy_dir, as_if_large, tmp_path):
     links = hub_nightly_refresh(spark, messy_dir, str(tmp_path))
     assert_matches_sql(links, messy_dir, sql.HUB_NIGHTLY_REFRESH)
 

@@ -22,10 +22,10 @@ FILES = "area string, path string, length bigint, modified timestamp_ntz"
 
 
 def text_lines(folder):
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
-def test_price_report_is_written_in_order_up_to_the_free_plan(spark, deliver, tmp_path, as_if_large):
+def test_price_report_is_in_order_up_to_the_free_plan(spark, deliver, tmp_path, as_if_large):
     plans = {"w4": "Web", "w3": "Free", "w2": "Open", "w1": "Web", "W0": "Free"}
     data_dir = deliver(
         partners=[*ROUTE, price("Web", "0.5"), price("Open", None), price("Free", 0)],
@@ -81,7 +81,9 @@ def test_a_shared_domain_counts_once_per_server(spark, deliver):
     hosted = [(10, 1), (11, 2), (11, 3), (12, 3), (99, 3)]
     owners = {1: [10], 2: [10], 3: [10, 11], 4: [10, 11], 5: [10, 11, 12], 6: [99], None: [12]}
     data_dir = deliver(
-        hub_catalog=[{"entity_id": i, "kind": "server", "server_name": n} for i, n in servers.items()],
+        hub_catalog=[
+            {"entity_id": i, "kind": "server", "server_name": name} for i, name in servers.items()
+        ],
         hub_customer=[hub_customer(i, "u") for i in (10, 11, 12)],
         hub_links=[{"kind": "cust_prod", "customer_id": c, "server_id": s} for c, s in hosted]
         + [domain_link(customer, domain) for domain in owners for customer in owners[domain] * 2],

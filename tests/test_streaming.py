@@ -97,7 +97,8 @@ def test_a_batch_that_spark_repeats_after_a_crash_counts_once(spark, deliver, la
 
     final = TableStore(store.folder)
     assert final.version == store.version + 2
-    assert bag(final.read("hub.domain").where("domain_id > 3")) == Counter([(4, "new"), (5, "next")])
+    added = final.read("hub.domain").where("domain_id > 3")
+    assert bag(added) == Counter([(4, "new"), (5, "next")])
     assert bag(final.read("hub.customer_domain")) == Counter([(1, 2), (1, 4), (1, 5)])
 
 
@@ -118,8 +119,8 @@ def test_holdings_meet_accounts_whichever_comes_first(landing, store):
 
 
 def test_an_alert_is_not_raised_again_after_a_restart(spark, deliver, landing, tmp_path):
-    feeds = Feeds.from_folder(spark, deliver(partners=[*ROUTE, price("Web", 0), price("Mail", None)]))
-    out = Folder(spark, tmp_path / "alerts")
+    data_dir = deliver(partners=[*ROUTE, price("Web", 0), price("Mail", None)])
+    feeds, out = Feeds.from_folder(spark, data_dir), Folder(spark, tmp_path / "alerts")
     job = monitors.zero_price_stream(landing.stream("a_users"), feeds, out)
     landing.send(job, a_users=[account("u"), account("u", plancode="Mail")])
     landing.send(job, a_users=[account("u"), account("v")])

@@ -95,7 +95,8 @@ def test_a_stalled_import_resumes_without_reloading(snapshot, target):
 
 
 def test_restore_replaces_one_schema_wholesale(tables, snapshot, target):
-    target.create(dict.fromkeys(["sales.orders", "sales.extra", "geo.extra"], tables["sales.images"]))
+    existing = ["sales.orders", "sales.extra", "geo.extra"]
+    target.create(dict.fromkeys(existing, tables["sales.images"]))
     restore_schema(snapshot, target, "SALES")
     sizes = {name: rows.count() for name, rows in target.read_all().items()}
     assert sizes == {"sales.orders": 3, "sales.images": 1, "geo.extra": 1}
