@@ -42,7 +42,8 @@ def load(
 ) -> DataFrame:
     """Load feeds into the stored hub; with the run time of a stopped run, finish that run.
 
-    The remote tables are read from the database instead of the delivery.
+    The remote tables are read from the database instead of the delivery. A load that kept going
+    after a failed step still ends in an error, so that it does not pass unnoticed.
     """
     if remote_tables and not database:
         raise ValueError("remote tables need a database")
@@ -52,7 +53,10 @@ def load(
     options = LoadOptions(run_time, codes, corrected, set_aside_nameless, strict, keep_going)
     remote = {table: remote_table(spark, database, table) for table in remote_tables}
     sources = Feeds.from_folder(spark, data_dir).replacing(**remote)
-    return _readable(load_hub(working_hub(spark, data_dir, hub_dir), sources, steps, options))
+    entries = load_hub(working_hub(spark, data_dir, hub_dir), sources, steps, options)
+    if keep_going and (failed := len(steps) - entries.where("ok").count()) > 0:
+        raise RuntimeError(f"{failed} of {len(steps)} steps failed; the audit has their errors")
+    return _readable(entries)
 
 
 def audit(spark: SparkSession, hub_dir: str) -> DataFrame:
@@ -141,16 +145,19 @@ def stream(
     job: str,
     data_dir: str,
     landing: str,
-    hub_dir: str,
+    target: str,
     run_time: datetime,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> None:
     """Run a stream on a landing folder until it has caught up, or at an interval like '1 minute'.
 
-    The jobs are customers, addon-domains, held-domains, holdings, zero-prices and daily-changes.
+    The jobs addon-domains and held-domains take the stored hub as their target. The jobs customers,
+    holdings, zero-prices and daily-changes each need a folder of their own.
     """
-    feeds, store = Feeds.from_folder(spark, data_dir), working_hub(spark, data_dir, hub_dir)
+    feeds, store = Feeds.from_folder(spark, data_dir), open_store(spark, target)
+    if job.endswith("-domains"):
+        store = working_hub(spark, data_dir, target)
 
     def arriving(table: str) -> DataFrame:
         return read_landing(Folder(spark, landing), table, files_per_batch)
@@ -159,7 +166,7 @@ def stream(
     match job:
         case "customers":
             if customers.BASE not in store.tables:
-                customers.seed_live_customers(Hub.from_store(store)["customer"], store)
+                customers.seed_live_customers(Hub.from_folder(spark, data_dir)["customer"], store)
             writer = customers.customer_stream(arriving("a_users"), feeds, store, run_time)
         case "addon-domains":
             writer = domains.addon_domain_stream(arriving("a_user_products"), feeds, store)
@@ -169,7 +176,7 @@ def stream(
             sides = arriving("b_holdings"), arriving("b_accounts")
             writer = holdings.holding_account_stream(*sides, store)
         case "zero-prices":
-            writer = monitors.zero_price_stream(arriving("a_users"), feeds, store.folder / "alerts")
+            writer = monitors.zero_price_stream(arriving("a_users"), feeds, store.folder)
         case "daily-changes":
             writer = monitors.daily_change_stream(arriving("a_users"), store)
         case _:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubweave.operators.rows import union_all
@@ -23,9 +23,6 @@ MERGE_LANES = 256
 HLL_LOG_SIZE = 14
 THETA_LOG_SIZE = 16
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
-
 # With this many counters, a frequent value's count is off by less than 0.1% of all rows.
 FREQUENCY_COUNTERS = 4096
 FREQUENCY_SLACK = 0.002
@@ -81,15 +78,26 @@ def name_overlap(feeds: Feeds, hub: Hub) -> DataFrame:
 
 
 def price_quantiles(feeds: Feeds, percents: Sequence[int]) -> DataFrame:
-    """Estimate quantiles of each tenant's monthly prices. Every estimate is an actual price."""
+    """Return the lowest price that each percent (above 0) of a tenant's prices does not exceed.
+
+    Accounts can only pay what is on a price list. So a count per price is a summary that does not
+    grow with the accounts, merges like a sketch, and has no error at all.
+    """
     priced = with_price(feeds.billable_users, feeds).where(F.isnotnull("pr_month"))
-    quantiles = F.percentile_approx("pr_month", [p / 100 for p in percents], QUANTILE_ACCURACY)
-    tenants = priced.groupBy("export_group_id").agg(
-        F.count("*").alias("prices"),
-        F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"),
+    histogram = priced.groupBy("export_group_id", "pr_month").count()
+    tenant = Window.partitionBy("export_group_id")
+    ranked = histogram.withColumns(
+        {
+            "prices": F.sum("count").over(tenant),
+            "up_to": F.sum("count").over(tenant.orderBy("pr_month")),
+        }
+    )
+    rank, up_to = F.col("percent") * F.col("prices"), F.col("up_to")
+    return (
+        ranked.withColumn("percent", F.explode(F.lit(list(percents))))
+        .where((100 * (up_to - F.col("count")) < rank) & (rank <= 100 * up_to))
+        .select("export_group_id", "percent", "prices", "pr_month")
     )
-    listed = tenants.select("*", F.explode("quantiles").alias("percent", "pr_month"))
-    return listed.select("export_group_id", "percent", "prices", "pr_month")
 
 
 def heavy_keys(feeds: Feeds, share: float) -> DataFrame:

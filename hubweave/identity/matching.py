@@ -72,7 +72,7 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    return skew_join(rows.distinct(), lookup, keys, hot=HotKeys(rows, keys))
+    return skew_join(rows.distinct(), lookup, keys, hot=HotKeys(rows, keys, distinct=True))
 
 
 def _labelled(rows: DataFrame, company: str, *keys: str) -> DataFrame:

@@ -5,8 +5,9 @@ same, near, different or missing. How often each level occurs by chance is measu
 at random, and how often between records of one party is learned by expectation maximisation. The
 ratio of the two is the evidence that the level gives.
 
-Candidates are the pairs that agree exactly on two identifying fields. So a placeholder value that a
-large part of all records share pairs nothing by itself.
+Candidates are the pairs that agree exactly on two identifying fields, or on one of them and on both
+postal area and the sound of the person's name. So a placeholder or a postal area that a large part
+of all records share pairs nothing by itself.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from hubweave.session import in_parallel
 from hubweave.sources.feeds import ACCOUNT_KEY, Feeds
 from hubweave.sources.files import Folder, scratch_folder
 
-IDENTIFYING = ["email", "phone", "company", "person", "street", "zip"]
-FIELDS = [*IDENTIFYING, "city", "country"]
+IDENTIFYING = ["email", "phone", "company", "person", "street"]
+FIELDS = [*IDENTIFYING, "zip", "city", "country"]
 
 SAME, NEAR, DIFFERENT, MISSING = LEVELS = range(4)
 NEAR_EDITS = 2
@@ -133,11 +134,13 @@ def _profiles(records: DataFrame, side: str) -> DataFrame:
 
 def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
     def blocks(profiles: DataFrame, side: str) -> DataFrame:
+        area = F.concat(f"{side}.zip", F.soundex(f"{side}.person"))
+        clues = profiles.select(f"{side}_id", f"{side}.*", area.alias("namesake_in_area"))
         keys = [
             F.when(all_present(pair), F.xxhash64(F.lit(number), *pair))
-            for number, pair in enumerate(combinations([f"{side}.{f}" for f in IDENTIFYING], 2))
+            for number, pair in enumerate(combinations([*IDENTIFYING, "namesake_in_area"], 2))
         ]
-        return profiles.select(f"{side}_id", F.explode(F.array(*keys)).alias("block")).dropna()
+        return clues.select(f"{side}_id", F.explode(F.array(*keys)).alias("block")).dropna()
 
     pairs = skew_join(blocks(left, "left"), blocks(right, "right"), ["block"])
     return pairs.drop("block").distinct().join(left, "left_id").join(right, "right_id")

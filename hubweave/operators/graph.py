@@ -57,19 +57,20 @@ def hop_distances(memberships: DataFrame, node: str, tie: str, start: DataFrame)
     """Return `node` and the fewest `hops` from any `start` node, for all that can be reached."""
     spark = memberships.sparkSession
     levels = scratch_folder(spark, "hops")
-    members = memberships.select(node, tie).dropna()
-    shared = members.groupBy(tie).agg((F.min(node) < F.max(node)).alias("shared")).where("shared")
-
     with scratch_folder(spark, "ties") as work:
-        ties, _ = work.materialize(skew_join(members, shared, [tie], "left_semi"))
+        # Most ties have one member and lead nowhere. Each hop reads only the others.
+        members, _ = work.materialize(memberships.select(node, tie).dropna())
+        sharing = members.groupBy(tie).agg((F.min(node) < F.max(node)).alias("shared"))
+        ties, _ = work.materialize(skew_join(members, sharing.where("shared"), [tie], "left_semi"))
+        hot = HotKeys(ties, [node], [tie])
         reached = start.select(node).distinct()
         behind = reached.limit(0)
         for hops in count():
             frontier, seen = levels.materialize(reached.withColumn("hops", F.lit(hops)))
             if not seen["rows"]:
                 break
-            touched = skew_join(ties, frontier, [node], "left_semi")
-            neighbours = skew_join(ties, touched, [tie], "left_semi").select(node).distinct()
+            touched = skew_join(ties, frontier, [node], "left_semi", hot)
+            neighbours = skew_join(ties, touched, [tie], "left_semi", hot).select(node).distinct()
             # Ties work both ways, so a neighbour that was seen before is in the last two levels.
             reached = neighbours.join(frontier.select(node).union(behind), node, "left_anti")
             behind = frontier.select(node)

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubweave.operators.skew import sort_evenly
+from hubweave.operators.skew import is_small, sort_evenly
 from hubweave.sources.files import OwnFolder
 
 # `monotonically_increasing_id` keeps the place within a partition in this many low bits.
@@ -26,6 +26,9 @@ def number_rows(
 
     Returns the rows, which are read from `work`, and their count and other `measures`.
     """
+    if not is_small(rows):
+        # A sort reads its input twice. Behind a shuffle, the joins that made it run only once.
+        rows = rows.hint("rebalance")
     placed = sort_evenly(rows, order).select(F.monotonically_increasing_id().alias(number), "*")
     range_id = F.shiftright(number, _PLACE_BITS).cast("int")
     placed, seen = work.materialize(placed, last_range=F.max(range_id), **measures)

@@ -4,7 +4,7 @@ The left text is cut into equal segments. Two edits damage at most two of them,
 segments all the rest is found unchanged in the right text: the head at its start, the tail at its
 end, and the part between the two shifted by at most one. Both sides emit hashes of such remainders,
 and only texts that share one are compared. They then agree on most of their length, so a common
-ending such as 'ltd' pairs nothing, however large the block.
+ending such as 'ltd' pairs nothing, however large the block. Small blocks skip most of this.
 """
 
 from __future__ import annotations

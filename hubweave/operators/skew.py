@@ -29,10 +29,13 @@ class HotKeys:
     A value is hot if its rows would fill more than half of an average shuffle partition. Null is a
     value like any other. With P partitions a key has fewer than 2P hot values, and only their
     hashes are fetched.
+
+    With `distinct`, repeated rows count once. That is for rows that are made distinct before they
+    are joined, so that a value with nothing but repeats is not split for nothing.
     """
 
-    def __init__(self, rows: DataFrame | None, *keys: Sequence[str]):
-        self._rows = rows
+    def __init__(self, rows: DataFrame | None, *keys: Sequence[str], distinct: bool = False):
+        self._rows, self._distinct = rows, distinct
         self._keys = [list(key) for key in keys]
 
     def pieces(self, key: Sequence[str]) -> Column | None:
@@ -53,9 +56,7 @@ class HotKeys:
         if is_small(rows):
             return loads
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted, size = SAMPLE_BYTES_PER_PARTITION * partitions, input_bytes(rows)
-        sample = rows.sample(wanted / size, seed=0) if wanted < size < _UNKNOWN_SIZE else rows
-
+        sample = self._sample(SAMPLE_BYTES_PER_PARTITION * partitions)
         hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in self._keys))))
         counts = hashes.select(F.struct("*").alias("value")).rollup("value").count()
         slots = 2 * partitions * len(self._keys)
@@ -66,6 +67,14 @@ class HotKeys:
                 loads[position][value] = count * slots / total
         return loads
 
+    def _sample(self, wanted_bytes: int) -> DataFrame:
+        rows, size = self._rows, input_bytes(self._rows)
+        one_in = max(1, size // wanted_bytes) if size < _UNKNOWN_SIZE else 1
+        if self._distinct:
+            # Choosing by content gives every distinct row the same chance, however often it occurs.
+            return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(one_in)) == 0).distinct()
+        return rows.sample(1 / one_in, seed=0)
+
 
 # For rows in which no key can be hot, such as rows that were just made distinct on it.
 NO_HOT_KEYS = HotKeys(None)
@@ -102,7 +111,8 @@ def skew_join(
 
     # The source partition spreads identical copies of a row. Unlike a random number, it is the
     # same when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
+    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
+    salt = F.when(pieces > 1, spread).otherwise(0)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 

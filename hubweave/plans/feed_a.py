@@ -14,12 +14,13 @@ from hubweave.functions.units import on_days
 from hubweave.operators.absence import new_rows, not_exists, not_in
 from hubweave.operators.merge import Merge
 from hubweave.operators.rows import all_present
-from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
+from hubweave.operators.skew import NO_HOT_KEYS, skew_join
 from hubweave.plans.routes import with_channel
 from hubweave.plans.steps import (
     DEFAULT_OPTIONS,
     LoadOptions,
     Step,
+    by_customer,
     catalog_products,
     new_entities,
     new_links,
@@ -138,7 +139,7 @@ def new_product_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPT
 def new_domain_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Return the new links from customers to the domains of their accounts and add-ons."""
     claims = domain_claims(_as_read(feeds, options))
-    return new_links(resolve_claims(claims, hub), hub, "customer_domain")
+    return new_links(resolve_claims(claims, hub, hub.names("customer")), hub, "customer_domain")
 
 
 def new_product_domain_links(
@@ -149,7 +150,8 @@ def new_product_domain_links(
         *_claim("virtkey"), F.lower("acct_code").alias("prod_name")
     )
     products = hub["product"].where(F.col("prod_description") == DOMAIN_DESCRIPTION)
-    return new_links(resolve_held_claims(claims, products, hub), hub, "cust_prod_domain")
+    links = resolve_held_claims(claims, products, hub, hub.names("customer"))
+    return new_links(links, hub, "cust_prod_domain")
 
 
 def addon_domains(feeds: Feeds) -> DataFrame:
@@ -210,16 +212,11 @@ def _base_plans(feeds: Feeds, hub: Hub) -> DataFrame:
         F.lower("wserver").alias("server_name"),
     )
     placed = with_id(with_id(plans, hub, "product"), hub, "server", "left")
-    placed = placed.select(*CUSTOMER_KEY, "product_id", "server_id")
-    return with_id(placed, hub, "customer", hot=HotKeys(plans, CUSTOMER_KEY))
+    return by_customer(placed, hub, "product_id", "server_id")
 
 
 def _new_addons(feeds: Feeds, hub: Hub) -> DataFrame:
-    """Return the add-ons not linked yet, on each server that their account has ever named.
-
-    Add-ons are reduced to one row per account and product before they meet the customers. The
-    catalog bounds how many of those an account can have, so no account is hot from there on.
-    """
+    """Return the add-ons not linked yet, on each server that their account has ever named."""
     on_sale = feeds.active_catalog.select(
         "export_group_id",
         F.lower("acct_code").alias("prod_name"),
@@ -230,8 +227,7 @@ def _new_addons(feeds: Feeds, hub: Hub) -> DataFrame:
     addons = skew_join(addons, feeds.active_partners("tenant"), ["export_group_id"], "left_semi")
     addons = skew_join(addons, products, ["prod_name"])
     addons = skew_join(addons, on_sale, on_sale.columns, "left_semi")
-    held = addons.select(*CUSTOMER_KEY, "product_id").distinct()
-    held = held.join(hub.names("customer"), CUSTOMER_KEY)
+    held = by_customer(addons, hub, "product_id")
     unlinked = not_exists(held, hub["cust_prod"], ["customer_id", "product_id"], NO_HOT_KEYS)
 
     usable = F.col("acct_status").isin(ACTIVE, "") | F.isnull("acct_status")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from hubweave.functions.codes import UNCLASSIFIED, fallback_value, is_linkable, map_codes, os_class
 from hubweave.functions.text import split_contact
 from hubweave.operators.absence import not_exists, not_in
-from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
+from hubweave.operators.skew import NO_HOT_KEYS, skew_join
 from hubweave.plans.steps import (
     DEFAULT_OPTIONS,
     LoadOptions,
     Step,
+    by_customer,
     catalog_products,
     new_entities,
     new_links,
@@ -27,8 +28,9 @@ from hubweave.plans.steps import (
     resolve_held_claims,
     with_id,
 )
+from hubweave.settings import FeedBCodes
 from hubweave.sources.feeds import Feeds
-from hubweave.sources.hub import CUSTOMER_KEY, HUB_COLUMNS, Hub
+from hubweave.sources.hub import HUB_COLUMNS, Hub
 
 SERVER_FUNCTION = 1
 NO_RESELLER = "n/a"
@@ -100,7 +102,7 @@ def new_domains(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS)
     The legacy rule tests a name as spelt but stores it lower-cased, so a name with capitals is
     added again on every run.
     """
-    claims = domain_claims(_as_read(feeds, options), options, options.codes.domain_products)
+    claims = domain_claims(_as_read(feeds, options), options.codes)
     on_sale = feeds.domain_catalog.select(F.col("acct_code").alias("product"))
     names = skew_join(claims, on_sale, ["product"], "left_semi").select("fqdn")
     lowered = F.lower("fqdn").alias("fqdn")
@@ -131,29 +133,32 @@ def new_product_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPT
         F.lit(options.codes.tenant).alias("export_group_id"),
         F.lower("server").alias("server_name"),
     )
-    placed = with_id(accounts, hub, "server", "left").select("account", *CUSTOMER_KEY, "server_id")
-    hot = HotKeys(accounts, CUSTOMER_KEY, ["account"])
-    links = skew_join(with_id(placed, hub, "customer", hot=hot), held, ["account"], hot=hot)
-    links = links.select(HUB_COLUMNS["cust_prod"]).distinct()
+    placed = skew_join(with_id(accounts, hub, "server", "left"), held, ["account"])
+    links = by_customer(placed, hub, "product_id", "server_id").select(HUB_COLUMNS["cust_prod"])
     return not_exists(links, hub["cust_prod"], ["customer_id", "product_id"], NO_HOT_KEYS)
 
 
 def new_domain_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Return the new links from customers to the domains they hold."""
-    claims = domain_claims(_as_read(feeds, options), options, options.codes.domain_products)
-    return new_links(resolve_claims(claims.drop("product"), hub), hub, "customer_domain")
+    """Return the new links from live customers to the domains they hold."""
+    feeds, codes = _as_read(feeds, options), options.codes
+    claims = _claims(feeds, codes.tenant, codes.domain_products).drop("product")
+    links = resolve_claims(claims, hub, _live_hub_customers(feeds, hub, codes.tenant))
+    return new_links(links, hub, "customer_domain")
 
 
 def new_product_domain_links(
     feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Return through which product customers hold each domain, if they are linked to both."""
-    claims = domain_claims(_as_read(feeds, options), options, options.codes.domain_link_products)
+    """Return through which product live customers hold each domain, if they are linked to both."""
+    feeds, codes = _as_read(feeds, options), options.codes
+    claims = _claims(feeds, codes.tenant, codes.domain_link_products)
     claims = claims.withColumn("prod_name", F.lower("product")).drop("product")
-    links = new_links(resolve_held_claims(claims, hub["product"], hub), hub, "cust_prod_domain")
-    pair = HUB_COLUMNS["customer_domain"]
-    linked = skew_join(links, hub["customer_domain"], pair, "left_semi", NO_HOT_KEYS)
-    return linked.select(HUB_COLUMNS["cust_prod_domain"])
+    customers = _live_hub_customers(feeds, hub, codes.tenant)
+    links = resolve_held_claims(claims, hub["product"], hub, customers)
+
+    new, pair = new_links(links, hub, "cust_prod_domain"), HUB_COLUMNS["customer_domain"]
+    linked = skew_join(new, hub["customer_domain"], pair, "left_semi", NO_HOT_KEYS)
+    return linked.select(new.columns)
 
 
 def listed_versions(feeds: Feeds) -> DataFrame:
@@ -163,18 +168,32 @@ def listed_versions(feeds: Feeds) -> DataFrame:
     )
 
 
-def domain_claims(feeds: Feeds, options: LoadOptions, products: Sequence[str]) -> DataFrame:
-    """Return customer key, `fqdn` and `product`, as spelt, for live holdings of live customers."""
+def domain_claims(feeds: Feeds, codes: FeedBCodes) -> DataFrame:
+    """Return customer key, `fqdn` and `product`, as spelt, for the domains of live customers."""
+    claims = _claims(feeds, codes.tenant, codes.domain_products)
+    return skew_join(claims, _live_ids(feeds), ["customer_userid"], "left_semi")
+
+
+def _claims(feeds: Feeds, tenant: str, products: Sequence[str]) -> DataFrame:
     holdings = feeds.live_holdings.where(F.col("product").isin(*products) & F.isnotnull("name"))
-    holdings = holdings.select("customer", "name", "product")
-    return skew_join(holdings, feeds.live_customers, ["customer"], "left_semi").select(
+    return holdings.select(
         F.col("customer").alias("customer_userid"),
-        F.lit(options.codes.tenant).alias("export_group_id"),
+        F.lit(tenant).alias("export_group_id"),
         F.col("name").alias("fqdn"),
         "product",
     )
 
 
+def _live_ids(feeds: Feeds) -> DataFrame:
+    return feeds.live_customers.select(F.col("customer").alias("customer_userid"))
+
+
+def _live_hub_customers(feeds: Feeds, hub: Hub, tenant: str) -> DataFrame:
+    """Testing the customers for being live saves a shuffle of their far more numerous holdings."""
+    customers = hub.names("customer").where(F.col("export_group_id") == tenant)
+    return skew_join(customers, _live_ids(feeds), ["customer_userid"], "left_semi")
+
+
 def _as_read(feeds: Feeds, options: LoadOptions) -> Feeds:
     return feeds.lowercased(KEY_COLUMNS) if options.corrected else feeds
 

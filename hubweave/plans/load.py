@@ -116,5 +116,6 @@ def _independent(waiting: Sequence[Step]) -> Iterator[Step]:
 
 
 def _summary(error: Exception) -> str:
-    """Return the type and first line of an error, without the stack trace Spark appends."""
-    return f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]
+    """Return the type and message of an error on one line, without the Java stack trace."""
+    message = str(error).partition("\n\tat ")[0]
+    return " ".join([f"{type(error).__name__}:", *message.split()])

@@ -108,14 +108,27 @@ def with_id(
     return skew_join(rows, hub.names(table), ENTITIES[table].key, how, hot)
 
 
-def resolve_claims(claims: DataFrame, hub: Hub) -> DataFrame:
-    """Add `customer_id` and `domain_id` to rows in which a customer key claims an `fqdn`."""
+def by_customer(rows: DataFrame, hub: Hub, *catalog_ids: str) -> DataFrame:
+    """Return the distinct customer keys and product or server ids of `rows`, with `customer_id`.
+
+    The rows are reduced before they meet the customers. The catalog bounds how many of them one
+    customer can have left, so none is hot in this join or after it.
+    """
+    reduced = rows.select(*CUSTOMER_KEY, *catalog_ids).distinct()
+    return with_id(reduced, hub, "customer", hot=NO_HOT_KEYS)
+
+
+def resolve_claims(claims: DataFrame, hub: Hub, customers: DataFrame) -> DataFrame:
+    """Add `customer_id` and `domain_id` to rows in which one of `customers` claims an `fqdn`."""
     named = claims.where(all_present([*CUSTOMER_KEY, "fqdn"]))
-    hot = HotKeys(named, ["fqdn"], CUSTOMER_KEY)
-    return with_id(with_id(named.distinct(), hub, "domain", hot=hot), hub, "customer", hot=hot)
+    hot = HotKeys(named, ["fqdn"], CUSTOMER_KEY, distinct=True)
+    with_domain = with_id(named.distinct(), hub, "domain", hot=hot)
+    return skew_join(with_domain, customers, CUSTOMER_KEY, hot=hot)
 
 
-def resolve_held_claims(claims: DataFrame, products: DataFrame, hub: Hub) -> DataFrame:
+def resolve_held_claims(
+    claims: DataFrame, products: DataFrame, hub: Hub, customers: DataFrame
+) -> DataFrame:
     """Resolve claims that also carry a `prod_name`, if the customer holds that one of `products`.
 
     The products held are attached to the customers first. The claims, which are far more, then
@@ -123,10 +136,10 @@ def resolve_held_claims(claims: DataFrame, products: DataFrame, hub: Hub) -> Dat
     """
     held = skew_join(hub["cust_prod"], products.select("product_id", "prod_name"), ["product_id"])
     held = held.select("customer_id", "product_id", "prod_name").distinct()
-    holders = held.join(hub.names("customer"), "customer_id")
+    holders = held.join(customers, "customer_id")
 
     named = claims.where(all_present([*CUSTOMER_KEY, "fqdn"]))
     named = skew_join(named, products, ["prod_name"], "left_semi")
     holding = [*CUSTOMER_KEY, "prod_name"]
-    hot = HotKeys(named, ["fqdn"], holding)
+    hot = HotKeys(named, ["fqdn"], holding, distinct=True)
     return skew_join(with_id(named.distinct(), hub, "domain", hot=hot), holders, holding, hot=hot)

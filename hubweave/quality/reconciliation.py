@@ -85,7 +85,7 @@ def links_missed_by_case(feeds: Feeds, hub: Hub) -> DataFrame:
     claims = spelt.select(*lowered, (F.struct(*lowered) == F.struct(*CLAIM)).alias("as_stored"))
     missed = claims.groupBy(CLAIM).agg(F.bool_or("as_stored").alias("found")).where("NOT found")
 
-    hot = HotKeys(claims.where("NOT as_stored"), ["fqdn"], CUSTOMER_KEY)
+    hot = HotKeys(claims.where("NOT as_stored"), ["fqdn"], CUSTOMER_KEY, distinct=True)
     resolved = with_id(with_id(missed, hub, "domain", hot=hot), hub, "customer", hot=hot)
     links = resolved.select("customer_id", "domain_id", "fqdn")
     return not_exists(links, hub["customer_domain"], ["customer_id", "domain_id"], NO_HOT_KEYS)

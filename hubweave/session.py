@@ -8,7 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only make the jobs faster.
+# No result depends on these settings.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -16,7 +16,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load runs several hundred distinct stages; the default cache of 100 recompiles them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Row counts of writes arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -12,7 +12,8 @@ from hubweave.operators.rows import union_all
 from hubweave.operators.skew import skew_join
 from hubweave.plans import feed_a, feed_b
 from hubweave.plans.staging import Staged, Stager
-from hubweave.plans.steps import DEFAULT_OPTIONS, LoadOptions, one_per_new_key, resolve_claims
+from hubweave.plans.steps import one_per_new_key, resolve_claims
+from hubweave.settings import DEFAULT_CODES, FeedBCodes
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import scratch_folder
 from hubweave.sources.hub import HUB_COLUMNS, Hub, stored_name
@@ -36,19 +37,18 @@ def addon_domain_stream(addons: DataFrame, feeds: Feeds, store: TableStore) -> D
 
 
 def held_domain_stream(
-    holdings: DataFrame, feeds: Feeds, store: TableStore, options: LoadOptions = DEFAULT_OPTIONS
+    holdings: DataFrame, feeds: Feeds, store: TableStore, codes: FeedBCodes = DEFAULT_CODES
 ) -> DataStreamWriter:
     """Add the domains in a stream of feed B holdings, and link their holders in the same commit."""
 
     def stage(batch: DataFrame) -> Staged:
-        arrived = feeds.replacing(b_holdings=batch)
-        claims = feed_b.domain_claims(arrived, options, options.codes.domain_products)
-        claims = claims.drop("product").withColumns(
-            {name: F.lower(name) for name in ("customer_userid", "fqdn")}
-        )
-        staged = _stage_domains(store, claims.select("fqdn"))
-        links = _missing_links(claims, Hub.from_store(store, plus=staged.append))
-        staged.append[LINKS] = store.stage(LINKS, links)
+        claims = feed_b.domain_claims(feeds.replacing(b_holdings=batch), codes).drop("product")
+        claims = claims.withColumns({name: F.lower(name) for name in ("customer_userid", "fqdn")})
+        with scratch_folder(store.spark, "claims") as work:
+            claims, _ = work.materialize(claims)
+            staged = _stage_domains(store, claims.select("fqdn"))
+            links = _missing_links(claims, Hub.from_store(store, plus=staged.append))
+            staged.append[LINKS] = store.stage(LINKS, links)
         return staged
 
     return store_sink(holdings, store, stored_name("held_domains"), stage)
@@ -88,7 +88,7 @@ def _missing_links(claims: DataFrame, hub: Hub) -> DataFrame:
     ids = HUB_COLUMNS["customer_domain"]
     linked = hub["customer_domain"].distinct().withColumn("linked", F.lit(True))
     return (
-        resolve_claims(claims, hub)
+        resolve_claims(claims, hub, hub.names("customer"))
         .join(linked, ids, "left")
         .groupBy("customer_id", "fqdn")
         .agg(F.min("domain_id").alias("domain_id"), F.count("linked").alias("links"))

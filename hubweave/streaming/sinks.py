@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -20,13 +21,15 @@ def store_sink(
     Spark repeats a batch that it had not finished when it stopped. If the store has that number
     already, the batch is skipped. `name` has the form `schema.job`.
     """
+    checkpoint = store.folder / "streams" / name
 
     def apply(batch: DataFrame, number: int) -> None:
-        if number > store.marks.get(name, -1):
+        # A new checkpoint has a new id, and numbers its batches from 0 again.
+        this_batch = [json.loads(checkpoint.read_text("metadata"))["id"], number]
+        if store.marks.get(name) != this_batch:
             store.tidy()
-            stage(batch).commit_to(store, marks={name: number})
+            stage(batch).commit_to(store, marks={name: this_batch})
 
-    checkpoint = store.folder / "streams" / name
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint.path)
 
 

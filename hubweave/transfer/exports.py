@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -118,17 +119,22 @@ class ExportFolder:
         if not tables:
             raise LookupError(f"there are no tables to export for {label!r}")
         name = f"{label}_exp_{run_time:{STAMP_FORMAT}}"
-        folder = self._written[name] = self.folder.create(name)
-        snapshot = TableStore(folder)
-        written = snapshot.stage_all(tables, compression)
-        write_log(folder, EXPORT_LOG, written)
-        snapshot.commit(replace=written)
+        if not (self.folder / name).exists():
+            self._written[name] = self.folder.create(name)
+        snapshot = TableStore(self.folder / name)
+        if snapshot.tables:
+            raise FileExistsError(f"{snapshot.folder.path} is a finished snapshot already")
+        snapshot.commit(replace=snapshot.stage_all(tables, compression))
+        write_log(snapshot.folder, EXPORT_LOG, snapshot.tables)
         return snapshot
 
     def _run_times(self, schema: str) -> dict[str, datetime]:
         pattern = re.compile(rf"{re.escape(schema)}_exp_(\d{{8}}_\d{{4}})")
-        found = filter(None, map(pattern.fullmatch, self.folder.names()))
-        return {match[0]: datetime.strptime(match[1], STAMP_FORMAT) for match in found}
+        run_times = {}
+        for found in filter(None, map(pattern.fullmatch, self.folder.names())):
+            with suppress(ValueError):
+                run_times[found[0]] = datetime.strptime(found[1], STAMP_FORMAT)
+        return run_times
 
 
 def export_with_retention(

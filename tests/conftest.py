@@ -6,8 +6,8 @@ from tests import support
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    return support.start_spark(tmp_path_factory.mktemp("checkpoints"))
+def spark():
+    return support.start_spark()
 
 
 @pytest.fixture(scope="session")

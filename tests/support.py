@@ -28,10 +28,9 @@ HUB_NAMES = {"server_name", "prod_name", "fqdn", "customer_userid"}
 ALL_PAIRS_OR_PYTHON = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-def start_spark(checkpoints: Path) -> SparkSession:
+def start_spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(checkpoints),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -105,6 +104,7 @@ def run_sql(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(rows: DataFrame, data_dir: str, query: str) -> None:
     """Check columns and rows against SQL, and that the plan has no all-pairs join or Python."""
     columns, expected = run_sql(data_dir, query)
+    assert expected, "the input gives no rows to compare"
     assert rows.columns == columns
     assert bag(rows) == Counter(expected)
     plan = physical_plan(rows)

@@ -1,4 +1,5 @@
 import json
+import shutil
 from collections import Counter
 from datetime import date, datetime
 
@@ -27,6 +28,17 @@ def test_a_result_can_be_saved(spark, deliver, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).first().line == "t1 - u,Web,3.00"
 
 
+def test_a_stream_catches_up_with_its_landing_folder(spark, deliver, tmp_path):
+    data_dir, landing = deliver(a_users=[account("u"), account("v")]), tmp_path / "landing"
+    (landing / "a_users").mkdir(parents=True)
+    shutil.copy(f"{data_dir}/a_users.parquet", landing / "a_users")
+    places = f"--data-dir {data_dir} --landing {landing} --target {tmp_path / 'live'}"
+    cli.main(f"stream --job daily-changes {places} --run-time 2024-02-01".split())
+
+    counts = open_store(spark, str(tmp_path / "live")).read("live.daily_changes")
+    assert bag(counts, "change_day", "changes") == Counter([(date(2024, 1, 30), 2)])
+
+
 def test_load_then_export_then_import_under_another_name(spark, deliver, tmp_path, capsys):
     def run(command):
         cli.main(command.split())

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state, compared with that SQL on a delivery full of odd rows."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -16,9 +17,22 @@ def stated_sql(job) -> str | None:
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def results(spark, messy_dir, request):
+    """Start the selected jobs a few at a time; on so few rows, one alone leaves most cores idle."""
+    selected = [
+        test.callspec.params["job"]
+        for test in request.session.items
+        if test.function is test_job_matches_its_sql
+    ]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        yield {job: pool.submit(job, spark, messy_dir) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", list(filter(stated_sql, cli.jobs())), ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, messy_dir, job):
-    assert_matches_sql(job(spark, messy_dir), messy_dir, stated_sql(job))
+def test_job_matches_its_sql(results, messy_dir, job):
+    assert_matches_sql(results[job].result(), messy_dir, stated_sql(job))
 
 
 def test_only_jobs_with_tests_of_their_own_lack_sql():

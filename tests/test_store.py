@@ -1,5 +1,6 @@
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -83,6 +84,13 @@ def test_existing_tables_and_folders_are_never_taken_over(spark, store, tmp_path
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     with scratch_folder(spark, "test") as work:
-        assert Path(work.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+        shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+        assert Path(work.path).parent == Path(shared)
         assert work.exists()
     assert not work.exists()
+
+
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from hubweave.session import Stopped
 from hubweave.sources.files import Folder
@@ -71,6 +73,18 @@ def test_an_unfinished_export_cannot_be_imported(spark, tables, target, tmp_path
         import_snapshot(unfinished, target)
 
 
+def test_an_export_can_be_retried_but_not_repeated(spark, tables, tmp_path):
+    exports = ExportFolder(Folder(spark, tmp_path))
+    failing = spark.range(1).select(F.raise_error("disk full").cast("int").alias("n"))
+    with pytest.raises(PySparkException, match="disk full"):
+        exports.export_schema({"geo.places": failing}, "geo", NOW)
+    assert exports.snapshots("geo") == []
+
+    assert list(exports.export_schema(tables, "geo", NOW).tables) == ["geo.places"]
+    with pytest.raises(FileExistsError):
+        exports.export_schema(tables, "geo", NOW)
+
+
 def test_import_does_not_overwrite_a_table_from_elsewhere(tables, snapshot, target):
     target.create({"sales.images": tables["geo.places"]})
     with pytest.raises(FileExistsError, match="sales.images"):
@@ -119,7 +133,7 @@ def test_retention_removes_own_exports_and_only_marks_earlier_ones(spark, tables
     exports.export_schema(small, "geo", NOW - timedelta(days=30))
     exports.export_schema(small, "sales", NOW - timedelta(days=8))
     exports.export_schema(small, "sales", NOW - timedelta(days=7, hours=23))
-    (tmp_path / "sales_exp_notes.txt").write_text("not an export")
+    (tmp_path / "sales_exp_00000000_9999").write_text("not an export")
 
     assert export_with_retention(small, "sales", exports, NOW) == [
         Expired(f"{tmp_path}/sales_exp_20231231_1200", removed=False),
@@ -127,7 +141,7 @@ def test_retention_removes_own_exports_and_only_marks_earlier_ones(spark, tables
     ]
     kept = ["sales_exp_20240122_1300", "sales_exp_20240130_1200"]
     assert [snapshot.folder.name for snapshot in exports.snapshots("sales")] == kept
-    untouched = {"geo_exp_20231231_1200", "sales_exp_20231231_1200", "sales_exp_notes.txt"}
+    untouched = {"geo_exp_20231231_1200", "sales_exp_20231231_1200", "sales_exp_00000000_9999"}
     assert {path.name for path in tmp_path.iterdir()} == {*kept, *untouched}
 
     written = next((tmp_path / kept[1]).rglob("*.parquet"))
