@@ -3,8 +3,7 @@
 Nothing here asks for a broadcast. A side below Spark's broadcast threshold is broadcast by Spark,
 and then no key is shuffled at all. Beyond the threshold, hot keys are found in a sample and each is
 split into as many pieces as its share calls for. The sample only decides how the work is divided;
-every row is joined either way. A key that is hot only in the table being looked up is left to the
-skew handling of adaptive execution.
+every row is joined either way.
 """
 
 from __future__ import annotations
@@ -86,13 +85,16 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    lookup_hot: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
-    """Return `rows.join(lookup, keys, how)`, splitting the keys that are hot in `rows`.
+    """Return `rows.join(lookup, keys, how)`, splitting the keys that are hot.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         hot: The hot keys of a table that `rows` derives from. Without it they are looked for in
             `rows`, which is then computed twice; so pass it unless `rows` is a plain scan.
+        lookup_hot: The hot keys of `lookup`, if it can have any. Only an inner join splits them;
+            semi and anti joins drop the repeats instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be split on its left side")
@@ -104,17 +106,16 @@ def skew_join(
         lookup = lookup.select(keys).distinct()
 
     # Equal values of two different types hash differently, so they could not be split alike.
-    splittable = not rows.isStreaming and rows.select(keys).dtypes == lookup.select(keys).dtypes
-    pieces = (hot or HotKeys(rows, keys)).pieces(keys) if splittable else None
-    if pieces is None:
+    if rows.isStreaming or rows.select(keys).dtypes != lookup.select(keys).dtypes:
         return rows.join(lookup, keys, how)
-
-    # The source partition spreads identical copies of a row. Unlike a random number, it is the
-    # same when a lost task is run again.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
-    salt = F.when(pieces > 1, spread).otherwise(0)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    salts = []
+    if (pieces := (hot or HotKeys(rows, keys)).pieces(keys)) is not None:
+        salts.append("_salt")
+        rows, lookup = _salted(rows, lookup, pieces, salts[-1])
+    if how == "inner" and (pieces := lookup_hot.pieces(keys)) is not None:
+        salts.append("_lookup_salt")
+        lookup, rows = _salted(lookup, rows, pieces, salts[-1])
+    return rows.join(lookup, keys + salts, how).drop(*salts)
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -140,5 +141,20 @@ def gets_broadcast(rows: DataFrame) -> bool:
     return int(estimate) <= _broadcast_threshold(rows)
 
 
+def _salted(
+    heavy: DataFrame, other: DataFrame, pieces: Column, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Send each row of `heavy` to one piece of its key, and each row of `other` to all of them.
+
+    The source partition spreads identical copies of a row. Unlike a random number, it is the same
+    when a lost task is run again.
+    """
+    piece = F.pmod(F.hash(F.spark_partition_id(), *heavy.columns), pieces)
+    return (
+        heavy.withColumn(salt, F.when(pieces > 1, piece).otherwise(0)),
+        other.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

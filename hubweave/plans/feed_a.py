@@ -233,7 +233,7 @@ def _new_addons(feeds: Feeds, hub: Hub) -> DataFrame:
     usable = F.col("acct_status").isin(ACTIVE, "") | F.isnull("acct_status")
     hosts = feeds.users.where(usable).select(*_account(), F.col("wserver").alias("server_name"))
     hosts = with_id(hosts, hub, "server", "left").select(*CUSTOMER_KEY, "server_id").distinct()
-    return unlinked.join(hosts, CUSTOMER_KEY)
+    return skew_join(unlinked, hosts, CUSTOMER_KEY, hot=hub.hot_keys("customer"))
 
 
 SERVERS = Step("a", "a_load_servers", "server", new_servers)

@@ -153,8 +153,10 @@ def new_product_domain_links(
     feeds, codes = _as_read(feeds, options), options.codes
     claims = _claims(feeds, codes.tenant, codes.domain_link_products)
     claims = claims.withColumn("prod_name", F.lower("product")).drop("product")
+    names = [F.lower(F.lit(code)) for code in codes.domain_link_products]
+    products = hub["product"].where(F.col("prod_name").isin(names))
     customers = _live_hub_customers(feeds, hub, codes.tenant)
-    links = resolve_held_claims(claims, hub["product"], hub, customers)
+    links = resolve_held_claims(claims, products, hub, customers)
 
     new, pair = new_links(links, hub, "cust_prod_domain"), HUB_COLUMNS["customer_domain"]
     linked = skew_join(new, hub["customer_domain"], pair, "left_semi", NO_HOT_KEYS)

@@ -105,7 +105,7 @@ def with_id(
     rows: DataFrame, hub: Hub, table: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Look up an entity by its natural key and add its id, once for each hub row with that key."""
-    return skew_join(rows, hub.names(table), ENTITIES[table].key, how, hot)
+    return skew_join(rows, hub.names(table), ENTITIES[table].key, how, hot, hub.hot_keys(table))
 
 
 def by_customer(rows: DataFrame, hub: Hub, *catalog_ids: str) -> DataFrame:
@@ -119,11 +119,14 @@ def by_customer(rows: DataFrame, hub: Hub, *catalog_ids: str) -> DataFrame:
 
 
 def resolve_claims(claims: DataFrame, hub: Hub, customers: DataFrame) -> DataFrame:
-    """Add `customer_id` and `domain_id` to rows in which one of `customers` claims an `fqdn`."""
+    """Add `customer_id` and `domain_id` to the distinct claims of `customers` to an `fqdn`."""
     named = claims.where(all_present([*CUSTOMER_KEY, "fqdn"]))
     hot = HotKeys(named, ["fqdn"], CUSTOMER_KEY, distinct=True)
     with_domain = with_id(named.distinct(), hub, "domain", hot=hot)
-    return skew_join(with_domain, customers, CUSTOMER_KEY, hot=hot)
+    if hub.hot_keys("domain").pieces(["fqdn"]) is not None:
+        # A name under a mass of ids makes its claimants hot, which the claims alone don't show.
+        hot = None
+    return skew_join(with_domain, customers, CUSTOMER_KEY, "inner", hot, hub.hot_keys("customer"))
 
 
 def resolve_held_claims(
@@ -131,15 +134,11 @@ def resolve_held_claims(
 ) -> DataFrame:
     """Resolve claims that also carry a `prod_name`, if the customer holds that one of `products`.
 
-    The products held are attached to the customers first. The claims, which are far more, then
-    meet customer and product in a single join.
+    `products` are the few that carry domains. Those held are attached to the customers first, so
+    that the claims, which are far more, meet customer and product in a single join.
     """
-    held = skew_join(hub["cust_prod"], products.select("product_id", "prod_name"), ["product_id"])
-    held = held.select("customer_id", "product_id", "prod_name").distinct()
-    holders = held.join(customers, "customer_id")
-
-    named = claims.where(all_present([*CUSTOMER_KEY, "fqdn"]))
-    named = skew_join(named, products, ["prod_name"], "left_semi")
-    holding = [*CUSTOMER_KEY, "prod_name"]
-    hot = HotKeys(named, ["fqdn"], holding, distinct=True)
-    return skew_join(with_id(named.distinct(), hub, "domain", hot=hot), holders, holding, hot=hot)
+    names = products.select("product_id", F.col("prod_name").alias("held_name"))
+    held = skew_join(hub["cust_prod"].drop("server_id"), names, ["product_id"]).distinct()
+    claims = skew_join(claims, products, ["prod_name"], "left_semi")
+    resolved = resolve_claims(claims, hub, customers.join(held, "customer_id"))
+    return resolved.where(F.col("prod_name") == F.col("held_name"))

@@ -15,7 +15,7 @@ from hubweave.operators.rows import all_present, union_all
 from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
 from hubweave.plans import feed_a
 from hubweave.plans.staging import Stager
-from hubweave.plans.steps import LoadOptions, with_id
+from hubweave.plans.steps import LoadOptions, resolve_claims
 from hubweave.settings import ACTIVE, DEFAULT_CODES, DEFAULT_RUN_TIME, LIVE_CUSTOMER, FeedBCodes
 from hubweave.sources.feeds import ACCOUNT_KEY, Feeds
 from hubweave.sources.files import scratch_folder
@@ -85,8 +85,7 @@ def links_missed_by_case(feeds: Feeds, hub: Hub) -> DataFrame:
     claims = spelt.select(*lowered, (F.struct(*lowered) == F.struct(*CLAIM)).alias("as_stored"))
     missed = claims.groupBy(CLAIM).agg(F.bool_or("as_stored").alias("found")).where("NOT found")
 
-    hot = HotKeys(claims.where("NOT as_stored"), ["fqdn"], CUSTOMER_KEY, distinct=True)
-    resolved = with_id(with_id(missed, hub, "domain", hot=hot), hub, "customer", hot=hot)
+    resolved = resolve_claims(missed.select(CLAIM), hub, hub.names("customer"))
     links = resolved.select("customer_id", "domain_id", "fqdn")
     return not_exists(links, hub["customer_domain"], ["customer_id", "domain_id"], NO_HOT_KEYS)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hubweave.functions.text import empty_text_as_null
 from hubweave.operators.rows import empty_table, union_all
+from hubweave.operators.skew import HotKeys
 from hubweave.sources.schemas import DELIVERED_SCHEMAS, scan_table
 from hubweave.sources.store import Table, TableStore, appended, open_store
 
@@ -91,6 +92,7 @@ class Hub:
         self.tables = tuple(dict.fromkeys(tables))
         self._read = cache(read)
         self._cleaned = cache(lambda table: empty_text_as_null(self.stored(table)))
+        self._hot_keys = cache(lambda table: HotKeys(self[table], ENTITIES[table].key))
         self._links = links or self._united_links
 
     @classmethod
@@ -142,6 +144,10 @@ class Hub:
         entity = ENTITIES[table]
         return self[table].select(entity.id, *entity.key)
 
+    def hot_keys(self, table: str) -> HotKeys:
+        """Return the natural keys of an entity table that a mass of copies share, if any do."""
+        return self._hot_keys(table)
+
     def highest_id(self, table: str) -> int:
         """Return the highest id ever used in an entity's sequence, or 0.
 

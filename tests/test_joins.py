@@ -92,6 +92,21 @@ def test_a_hot_key_is_spread_and_the_result_is_unchanged(spark, as_if_large, how
     assert max(Counter(row.task for row in found).values()) < 0.25 * len(found)
 
 
+def test_keys_that_are_hot_on_either_side_are_both_spread(spark, as_if_large):
+    rows, lookup = skewed(spark, 1), skewed(spark, 2).toDF("key", "detail")
+    joined = skew_join(rows, lookup, ["key"], lookup_hot=HotKeys(lookup, ["key"]))
+
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == bag(rows.join(lookup, "key"))
+    assert max(Counter(row.task for row in found).values()) < 0.25 * len(found)
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark, as_if_large):
+    rows, lookup = (spark.range(30).select(F.lit(1), "id").toDF("key", name) for name in "ab")
+    joined = skew_join(rows, lookup, ["key"], lookup_hot=HotKeys(lookup, ["key"]))
+    assert bag(joined) == Counter((1, a, b) for a in range(30) for b in range(30))
+
+
 def test_even_keys_are_not_split(spark, as_if_large):
     hot = HotKeys(spark.range(1000).withColumn("constant", F.lit(1)), ["id"], ["constant"])
     assert hot.pieces(["id"]) is None and hot.pieces(["constant"]) is not None
