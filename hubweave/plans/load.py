@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future
+from concurrent.futures import CancelledError, Future
+from contextlib import contextmanager
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,18 +59,10 @@ def load_hub(
             progress["done"] = [*progress["done"], step.name]
         staged.commit_to(store, marks={mark: dict(progress)}, note=entry)
 
-    stager = Stager(store, Hub.from_store(store), options)
-    started: dict[Step, Future[Staged]] = {}
-    with JobPool(store.spark) as pool:
-        for position, step in enumerate(waiting):
-            hub = Hub.from_store(store)
-            for ready in _independent(waiting[position:]):
-                if ready not in started:
-                    started[ready] = pool.submit(stager.step, ready, feeds, hub)
+    with _staging(store, feeds, waiting, options, before_commit) as outcomes:
+        for step, outcome in outcomes.items():
             try:
-                staged = started[step].result()
-                if before_commit:
-                    before_commit(step, staged)
+                staged = outcome.result()
             except Exception as error:
                 commit(step, Staged(), _summary(error))
                 if not options.keep_going:
@@ -106,13 +100,39 @@ def audit_entry(step: Step, staged: Staged, rows_before: int, error: str | None
     }
 
 
-def _independent(waiting: Sequence[Step]) -> Iterator[Step]:
-    """Yield the steps that use nothing that an earlier waiting step will change."""
-    changing: set[str] = set()
-    for step in waiting:
-        if changing.isdisjoint(step.tables):
-            yield step
-        changing.add(step.target)
+@contextmanager
+def _staging(
+    store: TableStore,
+    feeds: Feeds,
+    steps: Sequence[Step],
+    options: LoadOptions,
+    check: Callable[[Step, Staged], None] | None,
+) -> Iterator[dict[Step, Future[Staged]]]:
+    """Stage each step as soon as the earlier steps that change its tables are staged."""
+    committed, abandoned = store.tables, Event()
+    stager = Stager(store, Hub.from_store(store), options)
+
+    def stage(step: Step, earlier: list[Future[Staged]]) -> Staged:
+        tables = committed
+        for outcome in earlier:
+            if not (options.keep_going and outcome.exception()):
+                tables = outcome.result().applied_to(tables)
+        if abandoned.is_set():
+            raise CancelledError
+        staged = stager.step(step, feeds, Hub.from_store(store, tables))
+        if check:
+            check(step, staged)
+        return staged
+
+    outcomes: dict[Step, Future[Staged]] = {}
+    with JobPool(store.spark, threads=max(1, len(steps))) as pool:
+        for step in steps:
+            earlier = [outcomes[other] for other in outcomes if other.target in step.tables]
+            outcomes[step] = pool.submit(stage, step, earlier)
+        try:
+            yield outcomes
+        finally:
+            abandoned.set()
 
 
 def _summary(error: Exception) -> str:

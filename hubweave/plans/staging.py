@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from threading import Lock
 
@@ -16,7 +17,7 @@ from hubweave.session import in_parallel
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import scratch_folder
 from hubweave.sources.hub import ENTITIES, Hub, stored_name
-from hubweave.sources.store import Table, TableStore, columns_of, shaped_like
+from hubweave.sources.store import Table, TableStore, appended, columns_of, shaped_like
 
 QUARANTINE = "quarantine"
 
@@ -39,6 +40,10 @@ class Staged:
     rows_set_aside: int = 0
     rows_in_conflict: int = 0
 
+    def applied_to(self, tables: Mapping[str, Table]) -> dict[str, Table]:
+        """Return `tables` as they will be once this is committed."""
+        return appended({**tables, **self.replace}, self.append)
+
     def commit_to(self, store: TableStore, **journal) -> None:
         store.commit(replace=self.replace, append=self.append, **journal)
 

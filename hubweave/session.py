@@ -42,8 +42,8 @@ def build_session(
 class JobPool(ThreadPoolExecutor):
     """Threads whose Spark jobs stay in the caller's job group, so that they cancel with it."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(max_workers=MAX_CONCURRENT_JOBS)
+    def __init__(self, spark: SparkSession, threads: int = MAX_CONCURRENT_JOBS):
+        super().__init__(max_workers=threads)
         self._spark = spark
 
     def submit[T](self, job: Callable[..., T], /, *args, **kwargs) -> Future[T]:

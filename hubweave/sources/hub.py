@@ -17,7 +17,7 @@ from hubweave.functions.text import empty_text_as_null
 from hubweave.operators.rows import empty_table, union_all
 from hubweave.operators.skew import HotKeys
 from hubweave.sources.schemas import DELIVERED_SCHEMAS, scan_table
-from hubweave.sources.store import Table, TableStore, appended, open_store
+from hubweave.sources.store import Table, TableStore, open_store
 
 HUB_SCHEMA = "hub"
 
@@ -106,9 +106,9 @@ class Hub:
         return cls.from_delivery(partial(scan_table, spark, data_dir))
 
     @classmethod
-    def from_store(cls, store: TableStore, plus: Mapping[str, Table] | None = None) -> Hub:
-        """View the hub as committed now, `plus` any staged rows. Later commits don't show in it."""
-        state = appended(store.tables, plus or {})
+    def from_store(cls, store: TableStore, state: Mapping[str, Table] | None = None) -> Hub:
+        """View the hub in a given `state`, or as committed now. Later commits don't show in it."""
+        state = store.tables if state is None else state
         present = [table for table in HUB_COLUMNS if stored_name(table) in state]
         return cls(lambda table: store.read(state[stored_name(table)]), present)
 

@@ -47,7 +47,7 @@ def held_domain_stream(
         with scratch_folder(store.spark, "claims") as work:
             claims, _ = work.materialize(claims)
             staged = _stage_domains(store, claims.select("fqdn"))
-            links = _missing_links(claims, Hub.from_store(store, plus=staged.append))
+            links = _missing_links(claims, Hub.from_store(store, staged.applied_to(store.tables)))
             staged.append[LINKS] = store.stage(LINKS, links)
         return staged
 

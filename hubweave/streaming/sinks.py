@@ -26,7 +26,10 @@ def store_sink(
     def apply(batch: DataFrame, number: int) -> None:
         # A new checkpoint has a new id, and numbers its batches from 0 again.
         this_batch = [json.loads(checkpoint.read_text("metadata"))["id"], number]
-        if store.marks.get(name) != this_batch:
+        if store.marks.get(name) == this_batch:
+            # A stateful stream saves its state only as its batch is read, so read it all the same.
+            batch.write.format("noop").mode("append").save()
+        else:
             store.tidy()
             stage(batch).commit_to(store, marks={name: this_batch})
 

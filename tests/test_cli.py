@@ -2,6 +2,7 @@ import json
 import shutil
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -39,6 +40,30 @@ def test_a_stream_catches_up_with_its_landing_folder(spark, deliver, tmp_path):
     assert bag(counts, "change_day", "changes") == Counter([(date(2024, 1, 30), 2)])
 
 
+def test_upkeep_commands(spark, tmp_path, capsys):
+    store = open_store(spark, str(tmp_path))
+    store.create({"s.t": spark.range(2)})
+    store.append("s.t", spark.range(1))
+    cli.main(f"rewrite --store {tmp_path} --table s.t".split())
+    rewritten = open_store(spark, str(tmp_path)).tables["s.t"]
+    assert (len(rewritten.parts), rewritten.rows) == (1, 3)
+
+    cli.main(f"unused-folders --store {tmp_path}".split())
+    assert len(capsys.readouterr().out.split()) == 2
+    cli.main(f"expired-files --areas {tmp_path} --patterns %.json --run-time 9999-01-01".split())
+    assert capsys.readouterr().out.count(".json") == 3
+    cli.main(f"space-usage --areas {tmp_path} --quota-gib 0".split())
+    assert "true" in capsys.readouterr().out
+
+
+def test_a_load_that_kept_going_still_fails(spark, deliver, tmp_path):
+    data_dir = deliver()
+    Path(data_dir, "b_holdings.parquet").unlink()
+    load = f"load --data-dir {data_dir} --hub-dir {tmp_path / 'hub'} --run-time 2024-02-01"
+    with pytest.raises(RuntimeError, match="4 of 7 steps failed"):
+        cli.main(f"{load} --feeds b --keep-going".split())
+
+
 def test_load_then_export_then_import_under_another_name(spark, deliver, tmp_path, capsys):
     def run(command):
         cli.main(command.split())

@@ -1,7 +1,8 @@
 """Streams fed file by file: late rows, repeats, and a crash between the sink and the checkpoint."""
 
+import shutil
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -14,8 +15,10 @@ from hubweave.streaming import customers, domains, holdings, monitors, sql
 from hubweave.streaming.landing import catch_up, read_landing
 from hubweave.streaming.sinks import read_file_sink
 from tests.samples import (
+    CATALOG,
     ROUTE,
     account,
+    addon,
     client,
     domain_link,
     holding,
@@ -54,6 +57,12 @@ def store(spark, tmp_path):
     return open_store(spark, str(tmp_path / "store"))
 
 
+def crash_before_checkpoint(store):
+    """Make Spark forget that it finished its only batch, whose rows the store already has."""
+    for record in Path(store.folder.path).glob("streams/*/commits/*"):
+        record.unlink()
+
+
 def version(userid, company, day):
     return account(userid, company=company, upd_stamp=datetime(2024, 1, day))
 
@@ -91,8 +100,7 @@ def test_a_batch_that_spark_repeats_after_a_crash_counts_once(spark, deliver, la
         return domains.held_domain_stream(landing.stream("b_holdings"), feeds, reopened)
 
     landing.send(restarted(), b_holdings=[holding("C", "Linked"), holding("C", "New")])
-    for record in Path(store.folder.path).glob("streams/*/commits/*"):
-        record.unlink()
+    crash_before_checkpoint(store)
     landing.send(restarted(), b_holdings=[holding("C", "NEW"), holding("C", "next")])
 
     final = TableStore(store.folder)
@@ -102,6 +110,28 @@ def test_a_batch_that_spark_repeats_after_a_crash_counts_once(spark, deliver, la
     assert bag(final.read("hub.customer_domain")) == Counter([(1, 2), (1, 4), (1, 5)])
 
 
+def test_daily_counts_survive_a_crash_and_take_late_rows(landing, store):
+    job = monitors.daily_change_stream(landing.stream("a_users"), store)
+    landing.send(job, a_users=[version("u", None, 1), version("u", None, 30)])
+    crash_before_checkpoint(store)
+    landing.send(job, a_users=[version("late", None, 1)])
+
+    counts = bag(store.read(monitors.DAILY_CHANGES), "change_day", "changes")
+    assert counts == Counter([(date(2024, 1, 1), 2), (date(2024, 1, 30), 1)])
+
+
+def test_a_lost_checkpoint_does_not_make_the_store_skip_new_rows(spark, deliver, landing, store):
+    data_dir = deliver(gl_ref=CATALOG)
+    Hub.from_folder(spark, data_dir).only("domain").copy_to(store)
+    feeds = Feeds.from_folder(spark, data_dir)
+    job = domains.addon_domain_stream(landing.stream("a_user_products"), feeds, store)
+
+    landing.send(job, a_user_products=[addon("u", "first")])
+    shutil.rmtree(f"{store.folder.path}/streams")
+    landing.send(job, a_user_products=[addon("u", "second")])
+    assert bag(store.read("hub.domain")) == Counter([(1, "first"), (2, "second")])
+
+
 def test_holdings_meet_accounts_whichever_comes_first(landing, store):
     def held(recno, number):
         return holding("c", None, kind="acctprod", recno=recno, account=number)
