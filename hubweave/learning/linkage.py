@@ -142,7 +142,8 @@ def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
         ]
         return clues.select(f"{side}_id", F.explode(F.array(*keys)).alias("block")).dropna()
 
-    pairs = skew_join(blocks(left, "left"), blocks(right, "right"), ["block"])
+    # Spark's size estimates ignore that each profile is in many blocks, so rule out a broadcast.
+    pairs = skew_join(blocks(left, "left"), blocks(right, "right").hint("merge"), ["block"])
     return pairs.drop("block").distinct().join(left, "left_id").join(right, "right_id")
 
 

@@ -39,7 +39,8 @@ def similar_texts(left: DataFrame, right: DataFrame, block: str, text: str) -> D
 
     ours, theirs = signed(left, "left_text", edited=False), signed(right, "right_text", edited=True)
     distance = F.levenshtein("left_text", "right_text", MAX_EDITS)
-    pairs = ours.join(theirs, [block, "signature"]).drop("signature")
+    # Spark's size estimates ignore that each text has many signatures, so rule out a broadcast.
+    pairs = ours.join(theirs.hint("merge"), [block, "signature"]).drop("signature")
     return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
 
 

@@ -1,9 +1,9 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
-Nothing here asks for a broadcast. A side below Spark's broadcast threshold is broadcast by Spark,
-and then no key is shuffled at all. Beyond the threshold, hot keys are found in a sample and each is
-split into as many pieces as its share calls for. The sample only decides how the work is divided;
-every row is joined either way.
+Nothing here asks for a broadcast. A side whose source files are below Spark's broadcast threshold
+is left for Spark to broadcast, and then no key is shuffled at all. Beyond that, hot keys are found
+in a sample and each is split into as many pieces as its share calls for. The sample only decides
+how the work is divided; every row is joined either way.
 """
 
 from __future__ import annotations
@@ -104,6 +104,9 @@ def skew_join(
         return plain
     if only_filters:
         lookup = lookup.select(keys).distinct()
+    if not is_small(lookup) and not is_small(rows):
+        # Spark's estimate for a few columns of compressed files can be 20 times too low.
+        lookup = lookup.hint("merge")
 
     # Equal values of two different types hash differently, so they could not be split alike.
     if rows.isStreaming or rows.select(keys).dtypes != lookup.select(keys).dtypes:
@@ -136,7 +139,9 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def gets_broadcast(rows: DataFrame) -> bool:
-    """Tell whether Spark, by its own estimate, would plan to broadcast `rows` from the start."""
+    """Tell whether `rows` are small, and Spark knows so before it has run any stage."""
+    if not is_small(rows):
+        return False
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(estimate) <= _broadcast_threshold(rows)
 

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hubweave.operators.absence import flag_surely_absent, new_rows, not_exists, not_in
-from hubweave.operators.skew import HotKeys, skew_join
-from tests.support import bag, frame, physical_plan, session_settings, values
+from hubweave.operators.skew import HotKeys, input_bytes, skew_join
+from hubweave.sources.schemas import scan_table
+from tests.support import bag, frame, physical_plan, sample_data, session_settings, values
 
 KEYS = ["a", "b", "c"]
 TRIPLES = "a int, b int, c int"
@@ -107,6 +108,14 @@ def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark, as_if_larg
     assert bag(joined) == Counter((1, a, b) for a in range(30) for b in range(30))
 
 
+def test_a_narrow_column_of_a_large_table_is_not_broadcast(spark):
+    links = scan_table(spark, sample_data("sf0.01"), "hub_links")
+    ids = links.select("customer_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": input_bytes(links) // 2}):
+        assert "Broadcast" in physical_plan(links.join(ids, "customer_id"))
+        assert "Broadcast" not in physical_plan(skew_join(links, ids, ["customer_id"]))
+
+
 def test_even_keys_are_not_split(spark, as_if_large):
     hot = HotKeys(spark.range(1000).withColumn("constant", F.lit(1)), ["id"], ["constant"])
     assert hot.pieces(["id"]) is None and hot.pieces(["constant"]) is not None
