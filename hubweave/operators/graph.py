@@ -21,16 +21,21 @@ def connected_components(memberships: DataFrame, node: str, tie: str) -> DataFra
 
     Returns `node`, `component` (the lowest node in it) and `size`, for the nodes that have a
     neighbour. The result is stored, so it can be read many times.
-
-    In each pass, every node merges into a nearby node with a low hash. That shrinks the graph by a
-    constant factor in expectation, so the number of passes is logarithmic even for one long chain
-    (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
-    spark = memberships.sparkSession
     members = memberships.select(F.col(node).alias("a"), tie).dropna()
     lowest = members.groupBy(tie).agg(F.min("a").alias("b"), F.max("a").alias("highest"))
     pairs = skew_join(members, lowest.where(F.col("b") < F.col("highest")), [tie])
+    return linked_components(pairs, node)
+
 
+def linked_components(pairs: DataFrame, node: str) -> DataFrame:
+    """Return what `connected_components` does, for a graph given as pairs of nodes `a` and `b`.
+
+    In each pass, every node merges into a nearby node with a low hash. That shrinks the graph by a
+    constant factor in expectation, so the number of passes is logarithmic even for one long chain
+    (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    """
+    spark = pairs.sparkSession
     with scratch_folder(spark, "merging") as work:
         passes = []
         edges, seen = work.materialize(_edges(pairs))

@@ -32,6 +32,12 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        system, path = self._locate()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._locate()
         return system.exists(path)
