@@ -153,3 +153,17 @@ def hash_runs(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash consecutive, non-empty runs of bytes or code points to 64 bits each."""
     places = spread(sizes)[1].view(np.uint64)
     return np.add.reduceat(mix(places << 32 | symbols), offsets_of(sizes)[:-1])
+
+
+def from_code_points(points: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Undo `code_points`."""
+    data = points.astype(np.uint32).tobytes().decode("utf-32-le").encode()
+    widths = 1 + (points > 0x7F).astype(np.int8) + (points > 0x7FF) + (points > 0xFFFF)
+    offsets = offsets_of(widths)[offsets_of(sizes)].astype(np.int32)
+    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Return the distinct values in rising order. For integers this is faster than `np.unique`."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
