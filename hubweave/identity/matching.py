@@ -11,6 +11,7 @@ from hubweave.operators.similarity import similar_texts
 from hubweave.operators.skew import HotKeys, skew_join
 from hubweave.settings import ACTIVE
 from hubweave.sources.feeds import ACCOUNT_KEY, Feeds
+from hubweave.sources.files import scratch_folder
 
 PAIR = [*ACCOUNT_KEY, "customer"]
 
@@ -37,8 +38,9 @@ def contact_points(rows: DataFrame, *keys: str) -> DataFrame:
 def contact_matches(feeds: Feeds) -> DataFrame:
     """Return the pairs of an account and a customer that share an email or a phone."""
     ours = contact_points(feed_a_parties(feeds), *ACCOUNT_KEY)
-    theirs = contact_points(feed_b_parties(feeds), "customer").distinct()
-    shared = _distinct_join(ours, theirs, ["contact_point"])
+    theirs = contact_points(feed_b_parties(feeds), "customer")
+    key = ["contact_point"]
+    shared = _distinct_join(ours, theirs.distinct(), key, HotKeys(theirs, key, distinct=True))
     is_email = F.col("contact_point").contains("@")
     return shared.groupBy(PAIR).agg(
         F.bool_or(is_email).alias("same_email"), F.bool_or(~is_email).alias("same_phone")
@@ -52,12 +54,13 @@ def company_matches(feeds: Feeds) -> DataFrame:
     """
     ours = _labelled(feed_a_parties(feeds), "company", *ACCOUNT_KEY)
     theirs = _labelled(feed_b_parties(feeds), "name", "customer")
-    similar = similar_texts(ours, theirs, block="zip", text="label")
+    pairs = similar_texts(ours, theirs, block="zip", text="label")
 
-    ours = ours.withColumnRenamed("label", "left_text")
-    theirs = theirs.withColumnRenamed("label", "right_text")
-    offered = _distinct_join(theirs, similar, ["zip", "right_text"])
-    pairs = _distinct_join(ours, offered, ["zip", "left_text"])
+    work = scratch_folder(pairs.sparkSession, "companies")
+    for records, text in ((theirs, "right_text"), (ours, "left_text")):
+        (pairs, _), key = work.materialize(pairs), ["zip", text]
+        records = records.withColumnRenamed("label", text)
+        pairs = _distinct_join(records, pairs, key, HotKeys(pairs, key))
     return pairs.groupBy(PAIR).agg(F.min("distance").alias("distance"))
 
 
@@ -71,8 +74,12 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_matches(Feeds.from_folder(spark, data_dir))
 
 
-def _distinct_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    return skew_join(rows.distinct(), lookup, keys, hot=HotKeys(rows, keys, distinct=True))
+def _distinct_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], lookup_hot: HotKeys
+) -> DataFrame:
+    """Join the distinct `rows`, splitting a key whichever side it is hot on."""
+    hot = HotKeys(rows, keys, distinct=True)
+    return skew_join(rows.distinct(), lookup, keys, "inner", hot, lookup_hot)
 
 
 def _labelled(rows: DataFrame, company: str, *keys: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,8 +16,11 @@ from hubweave.operators.rows import union_all
 from hubweave.session import in_parallel
 from hubweave.sources.files import scratch_folder
 
+log = logging.getLogger(__name__)
+
 FOLDS = 4
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 100
+TOLERANCE = 1e-3
 
 # Values are hashed to features, so a model has the same size however many distinct values occur.
 ATTRIBUTE_FEATURES = 2**13
@@ -36,6 +40,7 @@ def cross_fit(
     codes: str,
     classes: int,
     penalty: float,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Return `keys`, `label`, and the `probabilities` of the classes, learned from other rows.
 
@@ -47,6 +52,7 @@ def cross_fit(
         codes: A further predictor, made by `code_set`.
         penalty: How strongly weights are pulled to zero, against the whole likelihood. So the more
             rows there are, the less it matters.
+        max_iterations: A fit that has not converged by then is used as it is, with a warning.
     """
     spark = examples.sparkSession
     fold = F.pmod(F.xxhash64(*keys), F.lit(FOLDS)).alias("fold")
@@ -64,11 +70,15 @@ def cross_fit(
             family="binomial" if classes == 2 else "multinomial",
             regParam=penalty / size,
             standardization=False,
-            maxIter=MAX_ITERATIONS,
+            maxIter=max_iterations,
+            tol=TOLERANCE,
         )
+        fitted = learner.fit(prepared.where(trains[held_out]))
+        if fitted.summary.totalIterations >= max_iterations:
+            log.warning("fold %d has not converged after %d iterations", held_out, max_iterations)
         # A model that is read back has no training summary, which cannot be sent to executors.
         stored = (work / f"without-fold-{held_out}").path
-        learner.fit(prepared.where(trains[held_out])).save(stored)
+        fitted.save(stored)
         model = LogisticRegressionModel.load(stored)
         return model.transform(scored).withColumn("probabilities", vector_to_array("probability"))
 

@@ -1,20 +1,20 @@
 """Probabilistic linkage of feed A's accounts with feed B's customers, learned without labels.
 
 This is the model of Fellegi and Sunter ("A theory for record linkage"). Each field of a pair is the
-same, near, different or missing. How often each level occurs by chance is measured on pairs drawn
-at random, and how often between records of one party is learned by expectation maximisation. The
-ratio of the two is the evidence that the level gives.
+same, near, different or missing. How often each level occurs between records of one party is
+learned by expectation maximisation, and set against how often it occurs by chance. For an equal
+value, that chance is the value's own frequency, so a placeholder proves next to nothing. For the
+other levels it is measured on pairs drawn at random.
 
-Candidates are the pairs that agree exactly on two identifying fields, or on one of them and on both
-postal area and the sound of the person's name. So a placeholder or a postal area that a large part
-of all records share pairs nothing by itself.
+Candidates agree on two leading clues. Where a crowd of records on both sides agrees on those, a pair
+must also agree on further clues, as many as it takes to stand out from the crowd.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,18 +22,28 @@ from pyspark.sql import functions as F
 
 from hubweave.functions.text import email_key, name_label, phone_key
 from hubweave.identity.matching import PAIR, feed_a_parties, feed_b_parties
-from hubweave.operators.rows import all_present
-from hubweave.operators.skew import skew_join
+from hubweave.operators.blocking import blocked_pairs
+from hubweave.operators.rows import union_all
+from hubweave.operators.skew import HotKeys, skew_join
 from hubweave.session import in_parallel
 from hubweave.sources.feeds import ACCOUNT_KEY, Feeds
-from hubweave.sources.files import Folder, scratch_folder
+from hubweave.sources.files import scratch_folder
 
-IDENTIFYING = ["email", "phone", "company", "person", "street"]
-FIELDS = [*IDENTIFYING, "zip", "city", "country"]
+log = logging.getLogger(__name__)
+
+IDENTIFYING = ["email", "phone", "fax", "company", "street", "person"]
+FIELDS = [*IDENTIFYING, "street2", "zip", "city", "state", "country"]
+
+LEADING_CLUES = ["email", "phone", "fax", "company", "street", "outer_names", "namesake_in_area"]
+CLUES = [*LEADING_CLUES, *(field for field in FIELDS if field not in LEADING_CLUES)]
 
 SAME, NEAR, DIFFERENT, MISSING = LEVELS = range(4)
 NEAR_EDITS = 2
-EM_ITERATIONS = 50
+# More different records than this do not share a value because they are one party.
+PRIVATE_HOLDERS = 8
+
+MAX_ITERATIONS = 100
+TOLERANCE = 0.01
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,107 +54,142 @@ class LinkageModel:
     weights: np.ndarray
 
     def probability(self) -> Column:
-        """Return the match probability of a pair that has a column of `levels`."""
+        """Return the match probability of a pair that has `levels` and a `rarity`."""
         levels = F.col("levels")
         evidence = sum(F.lit(row.tolist())[levels[i]] for i, row in enumerate(self.weights))
-        return 1 / (1 + F.exp(-(evidence + self.prior)))
+        return 1 / (1 + F.exp(-(self.prior + evidence + F.col("rarity"))))
 
 
-def link_parties(feeds: Feeds, min_probability: float = 0.5) -> DataFrame:
-    """Return the pairs of account and customer whose `match_probability` reaches the minimum."""
-    accounts, customers = feed_a_parties(feeds), feed_b_parties(feeds)
+def link_parties(
+    feeds: Feeds, min_probability: float = 0.5, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Return the pairs of account and customer whose `match_probability` reaches the minimum.
+
+    A minimum of 0 gives all candidates.
+    """
+    accounts = feed_a_parties(feeds).withColumnsRenamed({"add1": "address1", "add2": "address2"})
+    accounts = accounts.withColumn("contact", F.concat_ws(" ", "fname", "lname"))
+    customers = feed_b_parties(feeds).withColumnRenamed("name", "company")
     spark = accounts.sparkSession
     work = scratch_folder(spark, "linkage")
-    records = [
-        _records(accounts, ACCOUNT_KEY, "company", F.concat_ws(" ", "fname", "lname"), "add1"),
-        _records(customers, ["customer"], "name", F.col("contact"), "address1"),
-    ]
-    (ours, our_count), (theirs, their_count) = in_parallel(
-        spark, [partial(_stored, work, rows) for rows in records]
-    )
+    records = _records(accounts, ACCOUNT_KEY), _records(customers, ["customer"])
+    (ours, _), (theirs, _) = in_parallel(spark, [partial(work.materialize, r) for r in records])
 
     # Records with equal fields share a profile, and profiles are compared only once.
-    left, right = _profiles(ours, "left"), _profiles(theirs, "right")
-    candidates, _ = work.materialize(_compared(_candidates(left, right)))
-    random_pairs = _compared(_random_pairs(left, right, max(our_count, their_count, 1)))
-    patterns = in_parallel(spark, [partial(_patterns, p) for p in (candidates, random_pairs)])
-    model = fit_linkage(*patterns, possible_pairs=our_count * their_count)
+    profiles, seen = work.materialize(_profiles(ours, theirs), left=F.count_if("is_left"))
+    sizes = seen["left"], seen["rows"] - seen["left"]
+    left, right = _side(profiles, "left"), _side(profiles, "right")
+    pairs, _ = work.materialize(_candidates(profiles))
+    hot = HotKeys(pairs, ["left_id"], ["right_id"])
+    pairs = skew_join(skew_join(pairs, left, ["left_id"], hot=hot), right, ["right_id"], hot=hot)
+    candidates, _ = work.materialize(_compared(pairs, seen["rows"]))
+
+    random_pairs = _compared(_random_pairs(left, right, max(*sizes, 1)), seen["rows"])
+    model = fit_linkage(candidates, random_pairs, sizes[0] * sizes[1], max_iterations)
 
     matches = candidates.withColumn("match_probability", model.probability())
     matches = matches.where(F.col("match_probability") >= min_probability)
     for rows, keys, side in ((theirs, ["customer"], "right_id"), (ours, ACCOUNT_KEY, "left_id")):
         owners = rows.select(*keys, F.col("profile").alias(side))
-        matches = skew_join(owners, matches, [side])
+        matches = skew_join(owners, matches, [side], lookup_hot=hot)
     return matches.groupBy(PAIR).agg(F.max("match_probability").alias("match_probability"))
 
 
 def fit_linkage(
-    candidates: dict[tuple[int, ...], int],
-    random_pairs: dict[tuple[int, ...], int],
-    possible_pairs: int,
+    candidates: DataFrame, random_pairs: DataFrame, possible_pairs: int, max_iterations: int
 ) -> LinkageModel:
-    """Learn the model from how many pairs show each pattern of levels.
+    """Learn the model until no weight moves by `TOLERANCE`, or warn that this took too long.
 
     Pairs that are not candidates count as non-matches. A missing field gives no evidence.
     """
-    observed, counts = _indicators(candidates)
-    by_chance = _level_shares(*_indicators(random_pairs))
-    matching = counts / 2
-    for _ in range(EM_ITERATIONS):
-        weights = np.log(_level_shares(observed, matching) / by_chance)
-        prior = np.log((matching.sum() + 0.5) / (possible_pairs - matching.sum() + 0.5))
-        log_odds = prior + np.einsum("pfl,fl->p", observed, weights)
-        matching = counts / (1 + np.exp(-log_odds))
-    return LinkageModel(float(prior), np.pad(weights, ((0, 0), (0, 1))))
-
-
-def learn_customer_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    by_chance = _shares(_level_totals(random_pairs, F.lit(1.0)))
+    by_chance[:, SAME] = 1
+    model = LinkageModel(-np.log1p(possible_pairs) / 2, np.zeros((len(FIELDS), len(LEVELS))))
+    with scratch_folder(candidates.sparkSession, "patterns") as work:
+        patterns = candidates.groupBy("levels", F.round("rarity", 1).alias("rarity")).count()
+        patterns, _ = work.materialize(patterns)
+        for _ in range(max_iterations):
+            totals = _level_totals(patterns, F.col("count") * model.probability())
+            matches, earlier = totals[0].sum(), model
+            model = LinkageModel(
+                float(np.log((matches + 0.5) / (possible_pairs - matches + 0.5))),
+                np.pad(np.log(_shares(totals) / by_chance), ((0, 0), (0, 1))),
+            )
+            if np.abs(model.weights - earlier.weights).max() < TOLERANCE:
+                return model
+    log.warning("the linkage model has not converged after %d iterations", max_iterations)
+    return model
+
+
+def learn_customer_linkage(
+    spark: SparkSession, data_dir: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Find the accounts and customers that are probably one party, by all contact fields."""
-    return link_parties(Feeds.from_folder(spark, data_dir))
+    return link_parties(Feeds.from_folder(spark, data_dir), max_iterations=max_iterations)
 
 
-def _records(
-    rows: DataFrame, keys: list[str], company: str, person: Column, street: str
-) -> DataFrame:
-    """Return the distinct records in comparable form, with a digest of the fields as `profile`."""
-    first_and_last = (F.substring_index(F.trim(person), " ", end) for end in (1, -1))
+def _records(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Return the distinct records: `keys`, their comparable `fields`, and a digest as `profile`."""
+    first_and_last = (F.substring_index(F.trim("contact"), " ", end) for end in (1, -1))
     fields = {
         "email": email_key("email"),
         "phone": phone_key("phone"),
-        "company": name_label(company),
-        "person": name_label(F.concat(*first_and_last)),
-        "street": name_label(street),
-        "zip": name_label("zip"),
-        "city": name_label("city"),
-        "country": name_label("country"),
+        "fax": phone_key("fax"),
+        "street": name_label("address1"),
+        "street2": name_label("address2"),
+        "person": name_label("contact"),
+        "outer_names": name_label(F.concat(*first_and_last)),
     }
-    comparable = rows.select(*keys, *(fields[name].alias(name) for name in FIELDS)).distinct()
-    return comparable.withColumn("profile", F.unhex(F.md5(F.to_json(F.struct(*FIELDS)))))
-
-
-def _stored(work: Folder, records: DataFrame) -> tuple[DataFrame, int]:
-    stored, seen = work.materialize(records)
-    return stored, seen["rows"]
-
+    fields |= {name: name_label(name) for name in FIELDS if name not in fields}
+    comparable = F.struct(*(value.alias(name) for name, value in fields.items()))
+    records = rows.select(*keys, comparable.alias("fields")).distinct()
+    return records.withColumn("profile", F.unhex(F.md5(F.to_json("fields"))))
 
-def _profiles(records: DataFrame, side: str) -> DataFrame:
-    distinct = records.select("profile", *FIELDS).distinct()
-    return distinct.select(F.col("profile").alias(f"{side}_id"), F.struct(*FIELDS).alias(side))
 
+def _profiles(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Return each side's profiles, with how many profiles in all are `holders` of each value."""
+    profiles = union_all(
+        records.select("profile", F.lit(is_left).alias("is_left"), "fields").distinct()
+        for is_left, records in ((True, ours), (False, theirs))
+    )
+    listed = F.posexplode(F.array(*(f"fields.{field}" for field in FIELDS)))
+    values = profiles.select("profile", "is_left", listed.alias("field", "value")).dropna()
+    counts = values.groupBy("field", "value").count().hint("merge")
+    # An equal value has the same holders on both sides, so one side is enough.
+    counted = skew_join(values.where("is_left"), counts, ["field", "value"])
+    holders = F.map_from_entries(F.collect_list(F.struct("field", "count"))).alias("holders")
+    identity = ["profile", "is_left"]
+    return profiles.join(counted.groupBy(identity).agg(holders), identity, "left")
+
+
+def _side(profiles: DataFrame, side: str) -> DataFrame:
+    described = F.struct("fields.*", "holders").alias(side)
+    own = profiles.where(F.col("is_left") == (side == "left"))
+    return own.select(F.col("profile").alias(f"{side}_id"), described)
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    area = F.concat("fields.zip", F.soundex("fields.outer_names")).alias("namesake_in_area")
+    clues = F.array(*(F.when(F.isnotnull(clue), F.xxhash64(clue)) for clue in CLUES))
+    rows = profiles.select("profile", "is_left", "fields.*", area).select(
+        F.col("profile").alias("item"),
+        "is_left",
+        clues.alias("clues"),
+        F.lit(-1).alias("last"),
+        F.lit(0).alias("block"),
+        F.lit(True).alias("divisible"),
+    )
+    by_leading_clue = partial(_by_another_clue, clues=len(LEADING_CLUES))
+    pairs = blocked_pairs(by_leading_clue(by_leading_clue(rows)), _by_another_clue)
+    return pairs.toDF("left_id", "right_id").distinct()
 
-def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
-    def blocks(profiles: DataFrame, side: str) -> DataFrame:
-        area = F.concat(f"{side}.zip", F.soundex(f"{side}.person"))
-        clues = profiles.select(f"{side}_id", f"{side}.*", area.alias("namesake_in_area"))
-        keys = [
-            F.when(all_present(pair), F.xxhash64(F.lit(number), *pair))
-            for number, pair in enumerate(combinations([*IDENTIFYING, "namesake_in_area"], 2))
-        ]
-        return clues.select(f"{side}_id", F.explode(F.array(*keys)).alias("block")).dropna()
 
-    # Spark's size estimates ignore that each profile is in many blocks, so rule out a broadcast.
-    pairs = skew_join(blocks(left, "left"), blocks(right, "right").hint("merge"), ["block"])
-    return pairs.drop("block").distinct().join(left, "left_id").join(right, "right_id")
+def _by_another_clue(rows: DataFrame, clues: int = len(CLUES)) -> DataFrame:
+    """Divide blocks by each clue after the `last` one used, so that no set of clues comes twice."""
+    listed = rows.select("*", F.posexplode(F.slice("clues", 1, clues)).alias("next", "clue"))
+    usable = listed.where((F.col("next") > F.col("last")) & F.isnotnull("clue"))
+    finer = {"block": F.xxhash64("block", "next", "clue"), "last": F.col("next")}
+    return usable.withColumns(finer).select(rows.columns)
 
 
 def _random_pairs(left: DataFrame, right: DataFrame, slots: int) -> DataFrame:
@@ -155,33 +200,46 @@ def _random_pairs(left: DataFrame, right: DataFrame, slots: int) -> DataFrame:
     return left.join(right, left_slot == right_slot)
 
 
-def _compared(pairs: DataFrame) -> DataFrame:
-    def level(field: str) -> Column:
-        ours, theirs = F.col(f"left.{field}"), F.col(f"right.{field}")
-        return (
-            F.when(ours.isNull() | theirs.isNull(), MISSING)
-            .when(ours == theirs, SAME)
-            .when(F.levenshtein(ours, theirs, NEAR_EDITS) >= 0, NEAR)
-            .otherwise(DIFFERENT)
-        )
+def _compared(pairs: DataFrame, profiles: int) -> DataFrame:
+    """Return each pair's `levels`, and as `rarity` how unlikely its equal values are by chance."""
+    levels = F.array(*map(_level, FIELDS)).alias("levels")
+    compared = pairs.select("left_id", "right_id", levels, "left.holders")
+    equal = F.map_values(F.map_filter("holders", lambda field, _: F.col("levels")[field] == SAME))
+
+    def rarity(holders: Column) -> Column:
+        return F.aggregate(holders, F.lit(0.0), lambda total, n: total + F.log(profiles / n))
+
+    # Widely shared values, such as a reseller's email, phone and address, tend to come together.
+    # Where the records otherwise contradict each other, only the rarest of them counts.
+    shared = F.slice(F.sort_array(F.filter(equal, lambda n: n > PRIVATE_HOLDERS)), 1, 1)
+    doubted = F.concat(F.filter(equal, lambda n: n <= PRIVATE_HOLDERS), shared)
+    contradicted = F.array_contains(F.slice("levels", 1, len(IDENTIFYING)), DIFFERENT)
+    counted = F.when(contradicted, doubted).otherwise(equal)
+    return compared.withColumn("rarity", rarity(counted)).drop("holders")
 
-    return pairs.select("left_id", "right_id", F.array(*map(level, FIELDS)).alias("levels"))
 
+def _level(field: str) -> Column:
+    def is_near(name: str) -> Column:
+        ours, theirs = F.col(f"left.{name}"), F.col(f"right.{name}")
+        # Any two state or country codes are within two edits of each other.
+        long_enough = F.least(F.length(ours), F.length(theirs)) > 2 * NEAR_EDITS
+        return long_enough & (F.levenshtein(ours, theirs, NEAR_EDITS) >= 0)
 
-def _patterns(compared: DataFrame) -> dict[tuple[int, ...], int]:
-    """Count the pairs per pattern of levels, of which there are at most 4 ** len(FIELDS)."""
-    return {tuple(levels): count for levels, count in compared.groupBy("levels").count().collect()}
+    same = F.col(f"left.{field}") == F.col(f"right.{field}")
+    near = is_near(field) | is_near("outer_names") if field == "person" else is_near(field)
+    return F.when(same.isNull(), MISSING).when(same, SAME).when(near, NEAR).otherwise(DIFFERENT)
 
 
-def _indicators(patterns: dict[tuple[int, ...], int]) -> tuple[np.ndarray, np.ndarray]:
-    """Return patterns x fields x known levels as 0 or 1, and the number of pairs per pattern."""
-    ordered = sorted(patterns)
-    levels = np.array(ordered, dtype=int).reshape(-1, len(FIELDS))
-    counts = np.array([patterns[pattern] for pattern in ordered], dtype=float)
-    return np.eye(len(LEVELS))[levels][:, :, :MISSING], counts
+def _level_totals(pairs: DataFrame, weight: Column) -> np.ndarray:
+    """Return the summed weight of the pairs that have each level, by field and level."""
+    listed = pairs.select(weight.alias("weight"), F.posexplode("levels").alias("field", "level"))
+    totals = np.zeros((len(FIELDS), len(LEVELS)))
+    for field, level, total in listed.groupBy("field", "level").sum("weight").collect():
+        totals[field, level] = total
+    return totals
 
 
-def _level_shares(observed: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _shares(totals: np.ndarray) -> np.ndarray:
     """Return how often each field has each known level, smoothed so that none is impossible."""
-    totals = np.einsum("pfl,p->fl", observed, counts) + 0.5
-    return totals / totals.sum(axis=1, keepdims=True)
+    known = totals[:, :MISSING] + 0.5
+    return known / known.sum(axis=1, keepdims=True)

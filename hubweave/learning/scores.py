@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubweave.functions.codes import map_codes
-from hubweave.learning.cross_fit import code_set, cross_fit
+from hubweave.learning.cross_fit import MAX_ITERATIONS, code_set, cross_fit
 from hubweave.operators.rows import all_present
 from hubweave.settings import ACTIVE, CLOSED, DEFAULT_CODES, FeedBCodes
 from hubweave.sources.feeds import ACCOUNT_KEY, Feeds
@@ -15,7 +15,7 @@ PURGED = "D"
 PENALTY = 8.0
 
 
-def closure_risk(feeds: Feeds) -> DataFrame:
+def closure_risk(feeds: Feeds, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Return each account with whether it has `closed` and its learned `risk` of doing so.
 
     The predictors are tenant, reseller, plan, country and the add-ons ever held. Statuses, the
@@ -35,12 +35,15 @@ def closure_risk(feeds: Feeds) -> DataFrame:
     examples = accounts.join(addons, ACCOUNT_KEY, "left").fillna({"addons": 0})
     examples = examples.withColumn("tenant", F.lower("export_group_id"))
 
-    scored = cross_fit(examples, ACCOUNT_KEY, ["tenant", *details, "addons"], "codes", 2, PENALTY)
+    attributes = ["tenant", *details, "addons"]
+    scored = cross_fit(examples, ACCOUNT_KEY, attributes, "codes", 2, PENALTY, max_iterations)
     closed, risk = F.col("label") == 1, F.col("probabilities")[1]
     return scored.select(*ACCOUNT_KEY, closed.alias("closed"), risk.alias("risk"))
 
 
-def channel_predictions(feeds: Feeds, codes: FeedBCodes = DEFAULT_CODES) -> DataFrame:
+def channel_predictions(
+    feeds: Feeds, codes: FeedBCodes = DEFAULT_CODES, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Return each feed B customer with its known channel as `label`, and a `predicted` one.
 
     A channel is known if the customer's rows map to exactly one. The predictors are where the
@@ -68,7 +71,7 @@ def channel_predictions(feeds: Feeds, codes: FeedBCodes = DEFAULT_CODES) -> Data
     examples = examples.fillna({"accounts": 0, "holdings": 0})
 
     attributes, classes = [*details, "accounts", "holdings"], len(codes.channel_classes)
-    scored = cross_fit(examples, ["customer"], attributes, "codes", classes, PENALTY)
+    scored = cross_fit(examples, ["customer"], attributes, "codes", classes, PENALTY, max_iterations)
     likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
     return scored.select(
         "customer",
@@ -77,11 +80,15 @@ def channel_predictions(feeds: Feeds, codes: FeedBCodes = DEFAULT_CODES) -> Data
     )
 
 
-def learn_account_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_account_closure(
+    spark: SparkSession, data_dir: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Score each feed A account's risk of closing, learned from those that have closed."""
-    return closure_risk(Feeds.from_folder(spark, data_dir))
+    return closure_risk(Feeds.from_folder(spark, data_dir), max_iterations)
 
 
-def learn_customer_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_customer_channel(
+    spark: SparkSession, data_dir: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Predict the sales channel of feed B's customers, also of those that the load cannot map."""
-    return channel_predictions(Feeds.from_folder(spark, data_dir))
+    return channel_predictions(Feeds.from_folder(spark, data_dir), max_iterations=max_iterations)

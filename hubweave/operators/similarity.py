@@ -1,10 +1,13 @@
 """An exact join on texts at most two edits apart that does not compare all pairs of a block.
 
-The left text is cut into equal segments. Two edits damage at most two of them, so for some two
-segments all the rest is found unchanged in the right text: the head at its start, the tail at its
-end, and the part between the two shifted by at most one. Both sides emit hashes of such remainders,
-and only texts that share one are compared. They then agree on most of their length, so a common
-ending such as 'ltd' pairs nothing, however large the block. Small blocks skip most of this.
+A crowded block is divided by signatures. The left text is cut into equal segments. Two edits damage
+at most two of them, so for some two segments all the rest is found unchanged in the right text: the
+head at its start, the tail at its end, and the part between the two shifted by at most one. Both
+sides emit hashes of such remainders, and each hash is a finer block.
+
+Texts with a long common beginning or ending crowd that block again. They differ only in the two
+segments that it left open, so those are signed in the same way, and so on. What is open shrinks to
+a third each time.
 """
 
 from __future__ import annotations
@@ -14,41 +17,46 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubweave.operators.skew import HotKeys, skew_join
+from hubweave.operators.blocking import blocked_pairs
 
 MAX_EDITS = 2
 SEGMENTS = 6
 
-# A block with at most this many left rows is cheaper to compare than to sign finely. Its texts are
-# cut into two segments only, so that nothing but their length is signed.
-SMALL_BLOCK = 128
-
 
 def similar_texts(left: DataFrame, right: DataFrame, block: str, text: str) -> DataFrame:
     """Return the distinct (`block`, `left_text`, `right_text`, `distance`) within two edits.
 
     Texts are compared only within an equal, non-null `block`. No such pair is missed.
     """
-    segments = F.when(F.count("*") > SMALL_BLOCK, SEGMENTS).otherwise(MAX_EDITS)
-    blocks = left.groupBy(block).agg(segments.alias("segments"))
+    distance = F.levenshtein("left_text", "right_text", MAX_EDITS)
+    pairs = candidate_texts(left, right, block, text).withColumn("distance", distance)
+    return pairs.where(F.col("distance") >= 0).distinct()
 
-    def signed(rows: DataFrame, name: str, edited: bool) -> DataFrame:
-        texts = rows.select(block, F.col(text).alias(name)).dropna()
-        texts = skew_join(texts.distinct(), blocks, [block], hot=HotKeys(texts, [block]))
-        return _signed(texts, block, name, edited)
 
-    ours, theirs = signed(left, "left_text", edited=False), signed(right, "right_text", edited=True)
-    distance = F.levenshtein("left_text", "right_text", MAX_EDITS)
-    # Spark's size estimates ignore that each text has many signatures, so rule out a broadcast.
-    pairs = ours.join(theirs.hint("merge"), [block, "signature"]).drop("signature")
-    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+def candidate_texts(left: DataFrame, right: DataFrame, block: str, text: str) -> DataFrame:
+    """Return a row for each comparison that `similar_texts` makes."""
+
+    def unsigned(rows: DataFrame, is_left: bool) -> DataFrame:
+        texts = rows.select(block, text).toDF("group", "text").dropna().distinct()
+        texts = texts.select(F.struct("*").alias("item"), F.lit(is_left).alias("is_left"))
+        return _in_block(texts, F.xxhash64("item.group"), F.col("item.text"))
 
+    pairs = blocked_pairs(unsigned(left, True).union(unsigned(right, False)), _signed)
+    pairs = pairs.where(F.col("left.group") == F.col("right.group"))
+    return pairs["left.group", "left.text", "right.text"].toDF(block, "left_text", "right_text")
 
-def _cuts(segments: int, edited: bool) -> Column:
+
+def _in_block(rows: DataFrame, block: Column, open_text: Column) -> DataFrame:
+    """Once no left text has more than two characters open, two edits can change them all."""
+    rows = rows.select("item", "is_left", block.alias("block"), open_text.alias("open"))
+    return rows.withColumn("divisible", F.col("is_left") & (F.length("open") > MAX_EDITS))
+
+
+def _cuts(edited: bool) -> Column:
     """List every two segments that may be damaged, and for an edited text how much each grew."""
     cuts = [
         (i, j, *growth)
-        for i, j in combinations(range(segments), MAX_EDITS)
+        for i, j in combinations(range(SEGMENTS), MAX_EDITS)
         for growth in (_growths(adjacent=j == i + 1) if edited else [(0, 0)])
     ]
     return F.expr(f"array({', '.join(f'struct{cut}' for cut in cuts)})")
@@ -61,19 +69,21 @@ def _growths(adjacent: bool) -> list[tuple[int, int]]:
     return list(product((-1, 0, 1), repeat=2))
 
 
-def _signed(texts: DataFrame, block: str, text: str, edited: bool) -> DataFrame:
-    """Return each text once per cut, with the `signature` of what the cut leaves."""
-    fine = F.col("segments") == SEGMENTS
-    cuts = F.when(fine, _cuts(SEGMENTS, edited)).otherwise(_cuts(MAX_EDITS, edited))
-    cut = texts.select("*", F.inline(cuts).alias("i", "j", "growth_i", "growth_j"))
+def _signed(rows: DataFrame) -> DataFrame:
+    """Return each row once per cut of its open text, in the block of what the cut leaves."""
+    cuts = F.when(F.col("is_left"), _cuts(edited=False)).otherwise(_cuts(edited=True))
+    cut = rows.select("*", F.inline(cuts).alias("i", "j", "growth_i", "growth_j"))
 
     i, j, shift = F.col("i"), F.col("j"), F.col("growth_i")
-    length = F.length(text) - shift - F.col("growth_j")
+    growth = shift + F.col("growth_j")
+    length = F.length("open") - growth
 
     def start(segment: Column) -> Column:
-        return F.floor(length.cast("bigint") * segment / F.col("segments"))
-
-    head = F.left(text, start(i))
-    middle = F.substr(text, start(i + 1) + shift + 1, start(j) - start(i + 1))
-    tail = F.right(text, length - start(j + 1))
-    return cut.select(block, text, F.xxhash64(length, i, j, head, middle, tail).alias("signature"))
+        return F.floor(length.cast("bigint") * segment / SEGMENTS)
+
+    head = F.left("open", start(i))
+    middle = F.substr("open", start(i + 1) + shift + 1, start(j) - start(i + 1))
+    tail = F.right("open", length - start(j + 1))
+    between = F.substr("open", start(i) + 1, start(j + 1) + growth - start(i))
+    still_open = F.overlay(between, F.lit(""), start(i + 1) + shift - start(i) + 1, F.length(middle))
+    return _in_block(cut, F.xxhash64("block", length, i, j, head, middle, tail), still_open)

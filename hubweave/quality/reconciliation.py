@@ -34,7 +34,7 @@ def merge_problems(merge: Merge) -> DataFrame:
     """
     keys = list(merge.keys)
     loaded = merge.target.select(*keys, "customer_id", merge.loaded_at)
-    updates = skew_join(merge.updaters(), loaded, keys)
+    updates = skew_join(merge.updaters(), loaded, keys, lookup_hot=HotKeys(loaded, keys))
     updates = updates.where(F.col(merge.changed_at) > F.col(merge.loaded_at))
     rivals = union_all([updates, merge.inserts().where(all_present(keys))])
     problem = F.when(F.isnull("customer_id"), "double_insert").otherwise("update_conflict")

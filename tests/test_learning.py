@@ -8,8 +8,9 @@ from statistics import mean
 
 import pytest
 
-from hubweave.learning.linkage import learn_customer_linkage
+from hubweave.learning.linkage import learn_customer_linkage, link_parties
 from hubweave.learning.scores import learn_account_closure, learn_customer_channel
+from hubweave.sources.feeds import Feeds
 from tests.samples import account, client
 from tests.support import sample_data
 
@@ -21,11 +22,11 @@ def ranking_quality(scored):
     return mean(bisect_left(others, r) + bisect_right(others, r) for r in risks) / 2 / len(others)
 
 
-def test_closure_risk_ranks_accounts_and_is_calibrated(spark):
+def test_closure_risk_ranks_accounts_and_is_calibrated(spark, caplog):
     scored = learn_account_closure(spark, sample_data("sf0.01")).collect()
     assert len({row[:2] for row in scored}) == len(scored) > 1500
     assert all(0 <= row.risk <= 1 for row in scored)
-    assert ranking_quality(scored) >= 0.66
+    assert ranking_quality(scored) >= 0.66 and "not converged" not in caplog.text
     assert mean(r.risk for r in scored) == pytest.approx(mean(r.closed for r in scored), abs=0.03)
 
 
@@ -39,6 +40,11 @@ def test_an_account_is_never_scored_by_a_model_that_saw_it(spark, deliver):
     assert ranking_quality(scored) < 0.58
 
 
+def test_a_fit_that_is_cut_short_says_so(spark, caplog):
+    learn_account_closure(spark, sample_data("sf0.001"), max_iterations=1)
+    assert "has not converged after 1 iterations" in caplog.text
+
+
 def test_channel_predictions_beat_the_commonest_channel(spark):
     predictions = learn_customer_channel(spark, sample_data("sf0.01")).collect()
     labelled = [row for row in predictions if row.label]
@@ -62,24 +68,27 @@ def test_channels_are_predicted_even_with_next_to_nothing_to_learn_from(spark, d
     assert all(row.predicted for row in predictions)
 
 
-def test_linkage_recovers_parties_despite_changed_fields_and_a_placeholder(spark, deliver):
-    # All people, addresses and typing errors are made up.
+def parties(count, placeholders):
+    """Return tables in which the first third of `count` parties are in both feeds, with changes.
+
+    A third of all parties have the `placeholders`. All people, addresses and typos are made up.
+    """
     chance = random.Random(2)
 
     def word(letters=string.ascii_lowercase):
         return "".join(chance.choices(letters, k=9))
 
     def party():
-        email = "unknown@example.test" if chance.random() < 1 / 3 else f"{word()}@example.test"
-        shared = {"email": email, "phone": word(string.digits), "zip": str(chance.randrange(200))}
-        return shared | {"country": chance.choice("XY")}, word(), word(), word(), word()
+        shared = {"email": f"{word()}@example.test", "phone": word(string.digits)}
+        shared |= {"zip": str(chance.randrange(200)), "country": chance.choice("XY")}
+        return shared | (placeholders if chance.random() < 1 / 3 else {}), *(word() for _ in range(4))
 
     users, customers = [], []
-    for i in range(900):
+    for i in range(count):
         shared, company, first, last, street = party()
         names = {"company": company, "fname": first, "lname": last}
         users.append(account(f"{i}", add1=street, **names, **shared))
-        if i >= 300:
+        if i >= count // 3:
             shared, company, first, last, street = party()
         elif i % 3 == 0:
             shared, company = shared | {"email": None}, company[1:].upper()
@@ -87,13 +96,55 @@ def test_linkage_recovers_parties_despite_changed_fields_and_a_placeholder(spark
             shared, street = shared | {"phone": word(string.digits)}, word()
         contact = f"{first} M. {last}"
         customers.append(client(f"{i}", name=company, contact=contact, address1=street, **shared))
-
-    users += [users[0], account("blank")]
-    customers += [client("blank too")]
-    matches = learn_customer_linkage(spark, deliver(a_users=users, b_customers=customers)).collect()
-    right = sum(row.userid == row.customer and int(row.userid) < 300 for row in matches)
-    assert right >= 0.98 * 300 and right >= 0.98 * len(matches)
-    assert all(0.5 <= row.match_probability <= 1 for row in matches)
+    return {
+        "a_users": [*users, users[0], account("blank")],
+        "b_customers": [*customers, client("blank too")],
+    }
+
+
+EMAIL = {"email": "unknown@example.test"}
+RESELLER = EMAIL | {"phone": "555 0100", "fax": "555 0199", "zip": "7", "city": "Town", "state": "ST"}
+
+
+@pytest.mark.parametrize(
+    ("count", "placeholders"),
+    [(900, EMAIL), (900, EMAIL | {"phone": "000 0000"}), (9000, RESELLER)],
+    ids=["email", "email and phone", "all of a reseller's details"],
+)
+def test_linkage_recovers_parties_despite_changes_and_placeholders(
+    spark, deliver, count, placeholders
+):
+    feeds = Feeds.from_folder(spark, deliver(**parties(count, placeholders)))
+    candidates = link_parties(feeds, min_probability=0).collect()
+    assert len(candidates) < 2 * count and all(0 <= row[-1] <= 1 for row in candidates)
+
+    matches = [row for row in candidates if row.match_probability >= 0.5]
+    right = sum(row.userid == row.customer and int(row.userid) < count // 3 for row in matches)
+    assert right >= 0.98 * (count // 3) and right >= 0.98 * len(matches)
+
+
+def test_every_contact_field_counts_and_an_unfinished_fit_says_so(spark, deliver, caplog):
+    tables = parties(300, {})
+    fields = {"fax": "fax", "add2": "address2", "state": "state", "fname": "contact"}
+    for i, (ours, theirs) in enumerate(zip(tables["a_users"][:100], tables["b_customers"], strict=False)):
+        ours |= {"fax": f"555{i:04}", "add2": f"floor{i}", "state": f"S{i}", "fname": f"F{i} Middle"}
+        theirs |= {fields[name]: ours[name] for name in fields}
+        theirs["contact"] += f" {ours['lname']}"
+    changes = {"fax": "999 9999", "address2": "basement", "state": "XX", "contact": "F Other Last"}
+    base = {"fax": "777 0000", "address2": "attic", "state": "YY", "contact": "F Middle Last"}
+    ours = {"fax": "777 0000", "add2": "attic", "state": "YY", "fname": "F Middle", "lname": "Last"}
+    unlike = {"email": "b@example.test", "phone": "123 0000", "zip": "b", "city": "b", "name": "b"}
+    tables["a_users"].append(
+        account("u", add1="x", email="a@else.test", phone="888 8888", zip="a", company="a", **ours)
+    )
+    tables["b_customers"] += [
+        client(name, address1="x", **unlike, **base | ({name: changes[name]} if name in changes else {}))
+        for name in ("unchanged", *changes)
+    ]
+    linked = link_parties(Feeds.from_folder(spark, deliver(**tables)), 0, max_iterations=1)
+    chances = dict(linked.where("userid = 'u'").select("customer", "match_probability").collect())
+    assert all(chances[name] < chances["unchanged"] for name in changes)
+    assert "has not converged after 1 iterations" in caplog.text
 
 
 def test_linkage_of_empty_feeds(spark, deliver):

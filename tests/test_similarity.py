@@ -1,11 +1,13 @@
 import random
+import string
 from collections import Counter
 
 import pytest
 
 from hubweave.identity import sql
 from hubweave.identity.matching import similar_company_names
-from hubweave.operators.similarity import SMALL_BLOCK, similar_texts
+from hubweave.operators import blocking
+from hubweave.operators.similarity import candidate_texts, similar_texts
 from tests.support import bag, edit_distance, frame, run_sql, sample_data
 
 LETTERS = "abcé𝒜"
@@ -19,8 +21,11 @@ def with_typos(text, typos, chance):
     return text
 
 
-@pytest.mark.parametrize("copies", [1, 10], ids=["small blocks", "large blocks"])
-def test_every_pair_within_two_edits_is_found(spark, copies):
+@pytest.mark.parametrize("crowd", [0, 1, blocking.CROWD], ids=["all", "some", "no"])
+def test_every_pair_within_two_edits_is_found_however_many_blocks_are_crowded(
+    spark, monkeypatch, crowd
+):
+    monkeypatch.setattr(blocking, "CROWD", crowd)
     chance = random.Random(11)
     left = [
         (f"block{i % 12}", "".join(chance.choices(LETTERS, k=chance.choice([1, 4, 6, 7, 13, 40]))))
@@ -35,12 +40,23 @@ def test_every_pair_within_two_edits_is_found(spark, copies):
     }
 
     odd = [(None, "abcabc"), ("block0", None)]
-    left *= copies
-    assert (len(left) / 12 > SMALL_BLOCK) == (copies > 1)
     sides = (frame(spark, "block string, text string", rows + odd) for rows in (left, right))
     assert bag(similar_texts(*sides, "block", "text")) == Counter(expected)
 
 
+def test_long_shared_beginnings_and_endings_give_few_comparisons_per_name(spark):
+    chance, forms = random.Random(3), ["{}internationalholdingsltd", "thefirstnationalbankof{}"]
+    names = [
+        ("one zip", forms[i % 2].format("".join(chance.choices(string.ascii_lowercase, k=8))))
+        for i in range(20_000)
+    ]
+    planted = [(block, with_typos(name, 2, chance)) for block, name in names[:100]]
+    sides = [frame(spark, "zip string, name string", n) for n in (names[:10_000], names[10_000:] + planted)]
+    compared = bag(candidate_texts(*sides, "zip", "name"))
+    assert all((*ours, theirs) in compared for ours, (_, theirs) in zip(names, planted, strict=False))
+    assert compared.total() < 2 * len(names)
+
+
 def test_similar_companies_equal_a_comparison_of_all_pairs(spark):
     data_dir, expected = sample_data("sf0.01"), {}
     for *pair, ours, theirs in run_sql(data_dir, sql.COMPANY_LABEL_PAIRS)[1]:
