@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubweave.operators.rows import all_present, union_all
-from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, gets_broadcast, is_small, skew_join
+from hubweave.operators.sizes import gets_broadcast, is_small
+from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
 
 
 def not_exists(
@@ -28,19 +29,26 @@ def not_exists(
 
 
 def not_in(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys | None = None,
+    keyless: DataFrame | None = None,
 ) -> DataFrame:
     """Return the rows that differ from each row of `other` in a key column that both have filled.
 
     So an empty `other` keeps every row, and an all-null key in it keeps none.
+
+    Args:
+        keyless: For a key of one column, the rows of `other` where it is null. Pass them if that
+            column is computed, since a filter on it would then not reach the files' statistics.
     """
     if len(keys) > 1:
         return flag_surely_absent(rows, other, keys, "_absent").where("_absent").drop("_absent")
-    lowest = other.select(*keys).orderBy(F.asc_nulls_first(*keys)).first()
-    if lowest is None:
-        return rows
-    if lowest[0] is None:
+    if not (other.where(F.isnull(*keys)) if keyless is None else keyless).isEmpty():
         return rows.limit(0)
+    if other.isEmpty():
+        return rows
     return not_exists(rows.where(all_present(keys)), other, keys, hot)
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubweave.operators.absence import not_exists
 from hubweave.operators.rows import all_present, smallest_per_key
+from hubweave.operators.sizes import gets_broadcast
 from hubweave.operators.skew import skew_join
+from hubweave.sources.files import scratch_folder
 
 KEEP, UPDATE, CONFLICT, INSERT = "keep", "update", "conflict", "insert"
 
@@ -21,7 +24,7 @@ class MergeConflictError(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Merge:
-    """A merge of `source` into `target`. Its methods return the parts of the outcome, lazily.
+    """A merge of `source` into `target`. Its methods return the parts of the outcome.
 
     A source row matches the target rows with an equal key; null equals nothing. A match qualifies
     if the source row meets `update_if` and changed after the target row was loaded. One qualifying
@@ -62,7 +65,7 @@ class Merge:
             .when(F.col("offer")[self.changed_at] > loaded_at, UPDATE)
             .otherwise(KEEP)
         )
-        joined = skew_join(self.target, self._offers(), self.keys, "left")
+        joined = skew_join(self.target, self._offers, self.keys, "left")
         return joined.select(*self.target.columns, action.alias("action"), "offer")
 
     def applied(self) -> DataFrame:
@@ -98,6 +101,7 @@ class Merge:
         rivals = skew_join(self.updaters(), disputed, self.keys)
         return rivals.where(F.col(self.changed_at) > F.col("_loaded_at")).drop("_loaded_at")
 
+    @cached_property
     def _offers(self) -> DataFrame:
         """Reduce the source to one row per key: its latest row, and the time of the next one.
 
@@ -110,7 +114,12 @@ class Merge:
             rows = rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank <= 2")
             rival_at = F.when(F.count("*") > 1, F.min(self.changed_at))
         offer = F.max(F.struct(self.changed_at, *self.values))
-        return rows.groupBy(*self.keys).agg(offer.alias("offer"), rival_at.alias("_rival_at"))
+        offers = rows.groupBy(*self.keys).agg(offer.alias("offer"), rival_at.alias("_rival_at"))
+        if gets_broadcast(offers):
+            return offers
+        # A day's changes are few however large the source is. Once they are stored Spark knows so,
+        # and sends them to the target instead of shuffling that.
+        return scratch_folder(offers.sparkSession, "offers").materialize(offers)[0]
 
 
 def _where(rows: DataFrame, condition: Column | None) -> DataFrame:

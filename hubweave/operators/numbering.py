@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubweave.operators.skew import is_small, sort_evenly
+from hubweave.operators.sizes import is_small
+from hubweave.operators.skew import sort_evenly
 from hubweave.sources.files import OwnFolder
 
 # `monotonically_increasing_id` keeps the place within a partition in this many low bits.

@@ -9,17 +9,17 @@ how the work is divided; every row is joined either way.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_BYTES_PER_PARTITION = 2**20
+from hubweave.operators.sizes import UNKNOWN_SIZE, gets_broadcast, input_bytes, is_small
 
-# Spark reports about 2**63 bytes for a source whose size it does not know.
-_UNKNOWN_SIZE = 2**62
+SAMPLE_BYTES_PER_PARTITION = 2**20
 
 
 class HotKeys:
@@ -36,21 +36,26 @@ class HotKeys:
     def __init__(self, rows: DataFrame | None, *keys: Sequence[str], distinct: bool = False):
         self._rows, self._distinct = rows, distinct
         self._keys = [list(key) for key in keys]
+        self._lock = Lock()
+
+    def loads(self, key: Sequence[str]) -> dict[int, float]:
+        """Return the hashes of a key's hot values, and how many half partitions each fills."""
+        if self._rows is None:
+            return {}
+        with self._lock:
+            return self._loads[self._keys.index(list(key))]
 
     def pieces(self, key: Sequence[str]) -> Column | None:
         """Return an expression for the pieces that a row's value needs, or None if none is hot."""
-        if self._rows is None:
-            return None
         # Pieces are powers of two, so the expression is a few set lookups however many are hot.
         by_pieces = defaultdict(list)
-        for value, load in self._loads[self._keys.index(list(key))].items():
+        for value, load in self.loads(key).items():
             by_pieces[2 ** math.ceil(math.log2(2 * load))].append(value)
         cases = [F.when(F.xxhash64(*key).isin(hot), count) for count, hot in by_pieces.items()]
         return F.coalesce(*cases, F.lit(1)) if cases else None
 
     @cached_property
     def _loads(self) -> list[dict[int, float]]:
-        """For each key, the hashes of its hot values and how many half partitions each fills."""
         rows, loads = self._rows, [{} for _ in self._keys]
         if is_small(rows):
             return loads
@@ -68,13 +73,27 @@ class HotKeys:
 
     def _sample(self, wanted_bytes: int) -> DataFrame:
         rows, size = self._rows, input_bytes(self._rows)
-        one_in = max(1, size // wanted_bytes) if size < _UNKNOWN_SIZE else 1
+        one_in = max(1, size // wanted_bytes) if size < UNKNOWN_SIZE else 1
         if self._distinct:
             # Choosing by content gives every distinct row the same chance, however often it occurs.
             return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(one_in)) == 0).distinct()
         return rows.sample(1 / one_in, seed=0)
 
 
+class UnitedHotKeys(HotKeys):
+    """The hot values of a table, from those of its parts, each given with its number of rows."""
+
+    def __init__(self, parts: Mapping[HotKeys, int]):
+        super().__init__(None)
+        self._parts = parts
+
+    def loads(self, key: Sequence[str]) -> dict[int, float]:
+        total, loads = sum(self._parts.values()), Counter()
+        for part, rows in self._parts.items():
+            loads.update({value: load * rows / total for value, load in part.loads(key).items()})
+        return {value: load for value, load in loads.items() if load > 1}
+
+
 # For rows in which no key can be hot, such as rows that were just made distinct on it.
 NO_HOT_KEYS = HotKeys(None)
 
@@ -127,25 +146,6 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return tagged.orderBy(*order, "_source").drop("_source")
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """Return the size of the sources behind `rows`, from metadata and without running a job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether all sources behind `rows` together are within Spark's broadcast threshold."""
-    return input_bytes(rows) <= _broadcast_threshold(rows)
-
-
-def gets_broadcast(rows: DataFrame) -> bool:
-    """Tell whether `rows` are small, and Spark knows so before it has run any stage."""
-    if not is_small(rows):
-        return False
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_threshold(rows)
-
-
 def _salted(
     heavy: DataFrame, other: DataFrame, pieces: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -159,7 +159,3 @@ def _salted(
         heavy.withColumn(salt, F.when(pieces > 1, piece).otherwise(0)),
         other.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

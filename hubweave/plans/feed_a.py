@@ -13,7 +13,7 @@ from hubweave.functions.text import trim_blank
 from hubweave.functions.units import on_days
 from hubweave.operators.absence import new_rows, not_exists, not_in
 from hubweave.operators.merge import Merge
-from hubweave.operators.rows import all_present
+from hubweave.operators.rows import all_present, union_all
 from hubweave.operators.skew import NO_HOT_KEYS, skew_join
 from hubweave.plans.routes import with_channel
 from hubweave.plans.steps import (
@@ -25,8 +25,8 @@ from hubweave.plans.steps import (
     new_entities,
     new_links,
     one_per_new_key,
-    resolve_claims,
-    resolve_held_claims,
+    shared_claims,
+    through_held_products,
     with_id,
 )
 from hubweave.settings import ACTIVE, DOMAIN_DESCRIPTION
@@ -138,19 +138,15 @@ def new_product_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPT
 
 def new_domain_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Return the new links from customers to the domains of their accounts and add-ons."""
-    claims = domain_claims(_as_read(feeds, options))
-    return new_links(resolve_claims(claims, hub, hub.names("customer")), hub, "customer_domain")
+    return new_links(_resolved_claims(feeds, hub, options), hub, "customer_domain")
 
 
 def new_product_domain_links(
     feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Return through which domain product, of those they hold, customers have each domain."""
-    claims = _as_read(feeds, options).active_addons.select(
-        *_claim("virtkey"), F.lower("acct_code").alias("prod_name")
-    )
     products = hub["product"].where(F.col("prod_description") == DOMAIN_DESCRIPTION)
-    links = resolve_held_claims(claims, products, hub, hub.names("customer"))
+    links = through_held_products(_resolved_claims(feeds, hub, options), products, hub)
     return new_links(links, hub, "cust_prod_domain")
 
 
@@ -204,6 +200,13 @@ def _claim(name: str) -> list:
     return [*_account(), F.col(name).alias("fqdn")]
 
 
+def _resolved_claims(feeds: Feeds, hub: Hub, options: LoadOptions) -> DataFrame:
+    feeds = _as_read(feeds, options)
+    addons = feeds.active_addons.select(*_claim("virtkey"), F.col("acct_code").alias("product"))
+    claims = union_all([addons, feeds.active_users.select(_claim("domain"))])
+    return shared_claims("a", claims, hub, hub.names("customer"))
+
+
 def _base_plans(feeds: Feeds, hub: Hub) -> DataFrame:
     plans = feeds.active_users.select(
         F.lower("userid").alias("customer_userid"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hubweave.functions.codes import UNCLASSIFIED, fallback_value, is_linkable, map_codes, os_class
 from hubweave.functions.text import split_contact
-from hubweave.operators.absence import not_exists, not_in
+from hubweave.operators.absence import not_exists
 from hubweave.operators.skew import NO_HOT_KEYS, skew_join
 from hubweave.plans.steps import (
     DEFAULT_OPTIONS,
@@ -21,16 +21,17 @@ from hubweave.plans.steps import (
     Step,
     by_customer,
     catalog_products,
+    name_not_in,
     new_entities,
     new_links,
     one_per_new_key,
-    resolve_claims,
-    resolve_held_claims,
+    shared_claims,
+    through_held_products,
     with_id,
 )
 from hubweave.settings import FeedBCodes
 from hubweave.sources.feeds import Feeds
-from hubweave.sources.hub import HUB_COLUMNS, Hub
+from hubweave.sources.hub import CUSTOMER_KEY, HUB_COLUMNS, Hub
 
 SERVER_FUNCTION = 1
 NO_RESELLER = "n/a"
@@ -88,7 +89,7 @@ def new_customers(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS
     )
     if options.corrected:
         return one_per_new_key(customers, hub, "customer")
-    return not_in(customers, hub["customer"], ["customer_userid"])
+    return name_not_in(customers, hub, "customer")
 
 
 def new_products(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -140,9 +141,8 @@ def new_product_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPT
 
 def new_domain_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Return the new links from live customers to the domains they hold."""
-    feeds, codes = _as_read(feeds, options), options.codes
-    claims = _claims(feeds, codes.tenant, codes.domain_products).drop("product")
-    links = resolve_claims(claims, hub, _live_hub_customers(feeds, hub, codes.tenant))
+    claims = _resolved_claims(feeds, hub, options)
+    links = claims.where(F.col("product").isin(*options.codes.domain_products))
     return new_links(links, hub, "customer_domain")
 
 
@@ -150,13 +150,10 @@ def new_product_domain_links(
     feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Return through which product live customers hold each domain, if they are linked to both."""
-    feeds, codes = _as_read(feeds, options), options.codes
-    claims = _claims(feeds, codes.tenant, codes.domain_link_products)
-    claims = claims.withColumn("prod_name", F.lower("product")).drop("product")
-    names = [F.lower(F.lit(code)) for code in codes.domain_link_products]
-    products = hub["product"].where(F.col("prod_name").isin(names))
-    customers = _live_hub_customers(feeds, hub, codes.tenant)
-    links = resolve_held_claims(claims, products, hub, customers)
+    codes = options.codes.domain_link_products
+    claims = _resolved_claims(feeds, hub, options).where(F.col("product").isin(*codes))
+    products = hub["product"].where(F.col("prod_name").isin([F.lower(F.lit(c)) for c in codes]))
+    links = through_held_products(claims, products, hub)
 
     new, pair = new_links(links, hub, "cust_prod_domain"), HUB_COLUMNS["customer_domain"]
     linked = skew_join(new, hub["customer_domain"], pair, "left_semi", NO_HOT_KEYS)
@@ -190,10 +187,14 @@ def _live_ids(feeds: Feeds) -> DataFrame:
     return feeds.live_customers.select(F.col("customer").alias("customer_userid"))
 
 
-def _live_hub_customers(feeds: Feeds, hub: Hub, tenant: str) -> DataFrame:
-    """Testing the customers for being live saves a shuffle of their far more numerous holdings."""
-    customers = hub.names("customer").where(F.col("export_group_id") == tenant)
-    return skew_join(customers, _live_ids(feeds), ["customer_userid"], "left_semi")
+def _resolved_claims(feeds: Feeds, hub: Hub, options: LoadOptions) -> DataFrame:
+    feeds, codes = _as_read(feeds, options), options.codes
+    claims = _claims(feeds, codes.tenant, [*codes.domain_products, *codes.domain_link_products])
+    # Testing the customers for being live saves a shuffle of their far more numerous holdings.
+    customers = hub.names("customer").where(F.col("export_group_id") == codes.tenant)
+    live = _live_ids(feeds).withColumn("export_group_id", F.lit(codes.tenant))
+    customers = skew_join(customers, live, CUSTOMER_KEY, "left_semi", hub.hot_keys("customer"))
+    return shared_claims("b", claims, hub, customers)
 
 
 def _as_read(feeds: Feeds, options: LoadOptions) -> Feeds:

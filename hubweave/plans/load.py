@@ -11,10 +11,13 @@ from threading import Event
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubweave.plans.runs import Progress, run_name, step_basis
+from hubweave.plans.sharing import RunHub, SharedWork
 from hubweave.plans.staging import Staged, Stager
 from hubweave.plans.steps import DEFAULT_OPTIONS, LoadOptions, Step
 from hubweave.session import JobPool
 from hubweave.sources.feeds import Feeds
+from hubweave.sources.files import scratch_folder
 from hubweave.sources.hub import Hub, stored_name
 from hubweave.sources.store import TableStore
 
@@ -40,24 +43,27 @@ def load_hub(
 
     A step's rows, its audit entry and the fact that it is done are committed together. So a step
     that fails or is cut off adds nothing, and starting the same run again does only what is left.
+    If the run kept going after a failure, the steps after that are taken back and done again.
     Steps that don't depend on each other are computed side by side, but always committed in order.
 
     Args:
         run: Identifies the run across attempts. By default, the run time does.
         before_commit: Sees each step's rows once they are written, and can fail the step.
+
+    Raises:
+        RunConflictError: The run has finished a step with other input or other rules, or cannot
+            take back what it did after a failure.
     """
-    run = run or f"{options.run_time:%Y%m%d_%H%M%S}"
-    mark = stored_name(f"load {run}")
-    earlier = store.marks.get(mark, {"since": store.version, "attempt": 0, "done": []})
-    progress = earlier | {"attempt": earlier["attempt"] + 1}
-    waiting = [step for step in steps if step.name not in progress["done"]]
+    progress = Progress.of(store, run or run_name(options))
+    progress.begin_attempt(store, [step.name for step in steps], feeds, options)
+    waiting = [step for step in steps if step.name not in progress.done]
 
     def commit(step: Step, staged: Staged, error: str | None = None) -> None:
         entry = audit_entry(step, staged, store.tables[stored_name(step.target)].rows, error)
-        entry.update(run=run, attempt=progress["attempt"], step_no=steps.index(step) + 1)
-        if not error:
-            progress["done"] = [*progress["done"], step.name]
-        staged.commit_to(store, marks={mark: dict(progress)}, note=entry)
+        entry.update(run=progress.run, attempt=progress.attempt, step_no=steps.index(step) + 1)
+        basis = None if error else step_basis(feeds, staged.inputs, options)
+        progress.record(store.version + 1, step.name, basis)
+        staged.commit_to(store, marks=progress.marks, note=entry)
 
     with _staging(store, feeds, waiting, options, before_commit) as outcomes:
         for step, outcome in outcomes.items():
@@ -69,7 +75,8 @@ def load_hub(
                     raise
             else:
                 commit(step, staged)
-    return read_audit(store).where((F.col("run") == run) & (F.col("version") > progress["since"]))
+    standing = (F.col("version") > progress.since) & ~F.col("version").isin(progress.taken_back)
+    return read_audit(store).where((F.col("run") == progress.run) & standing)
 
 
 def read_audit(store: TableStore) -> DataFrame:
@@ -119,13 +126,17 @@ def _staging(
                 tables = outcome.result().applied_to(tables)
         if abandoned.is_set():
             raise CancelledError
-        staged = stager.step(step, feeds, Hub.from_store(store, tables))
+        staged = stager.step(step, feeds, RunHub(shared, tables))
         if check:
             check(step, staged)
         return staged
 
     outcomes: dict[Step, Future[Staged]] = {}
-    with JobPool(store.spark, threads=max(1, len(steps))) as pool:
+    with (
+        scratch_folder(store.spark, "load") as work,
+        JobPool(store.spark, threads=max(1, len(steps))) as pool,
+    ):
+        shared = SharedWork(store, work)
         for step in steps:
             earlier = [outcomes[other] for other in outcomes if other.target in step.tables]
             outcomes[step] = pool.submit(stage, step, earlier)

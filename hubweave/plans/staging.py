@@ -16,7 +16,7 @@ from hubweave.plans.steps import DEFAULT_OPTIONS, LoadOptions, Step
 from hubweave.session import in_parallel
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import scratch_folder
-from hubweave.sources.hub import ENTITIES, Hub, stored_name
+from hubweave.sources.hub import ENTITIES, PENDING_CHANGES, Hub, stored_name
 from hubweave.sources.store import Table, TableStore, appended, columns_of, shaped_like
 
 QUARANTINE = "quarantine"
@@ -30,11 +30,13 @@ class Staged:
         append: Rows to add, by table: the target's new rows, and any that go to quarantine.
         replace: After a merge, the former rows of the target as merged.
         merged: The same rows, read with the `action` that the merge took on each.
+        inputs: The feed tables that the step read.
     """
 
     append: dict[str, Table] = field(default_factory=dict)
     replace: dict[str, Table] = field(default_factory=dict)
     merged: Table | None = None
+    inputs: set[str] = field(default_factory=set)
     rows_inserted: int = 0
     rows_updated: int = 0
     rows_set_aside: int = 0
@@ -61,13 +63,16 @@ class Stager:
 
     def step(self, step: Step, feeds: Feeds, hub: Hub) -> Staged:
         """Compute a step against `hub`, as earlier steps have left it, and write the outcome."""
-        outcome = step.compute(feeds, hub.only(*step.tables), self._options)
+        inputs: set[str] = set()
+        outcome = step.compute(feeds.watched(inputs), hub.only(*step.tables), self._options)
         if isinstance(outcome, Merge):
-            return self.merge(step.target, outcome)
-        if step.target in ENTITIES:
-            return self.entities(step.target, outcome)
-        links = self._store.stage(stored_name(step.target), outcome)
-        return Staged({stored_name(step.target): links}, rows_inserted=links.rows)
+            staged = self.merge(step.target, outcome)
+        elif step.target in ENTITIES:
+            staged = self.entities(step.target, outcome)
+        else:
+            links = self._store.stage(stored_name(step.target), outcome)
+            staged = Staged({stored_name(step.target): links}, rows_inserted=links.rows)
+        return replace(staged, inputs=inputs)
 
     def entities(self, table: str, rows: DataFrame) -> Staged:
         """Write new entities with consecutive unused ids in name order; customers get `ins_dt`."""
@@ -116,13 +121,16 @@ class Stager:
             rows_updated=seen["updated"],
             rows_in_conflict=seen["conflicts"],
         )
+        if table == "customer" and PENDING_CHANGES in store.tables:
+            # The target was read with these changes on top, so they are now part of the table.
+            staged.replace[PENDING_CHANGES] = store.tables[PENDING_CHANGES].emptied()
         if seen["conflicts"]:
             name = f"{QUARANTINE}.conflicting_{table}"
             staged.append[name] = store.stage(name, merge.conflicting_sources(store.read(merged)))
         return staged
 
     def _reserve_ids(self, table: str, count: int) -> int:
-        """Reserve the `count` ids after the one returned. The hub is read once per sequence."""
+        """Reserve the `count` ids after the one returned."""
         sequence = ENTITIES[table].sequence
         with self._id_locks[sequence]:
             if sequence not in self._highest_ids:

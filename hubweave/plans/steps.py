@@ -81,7 +81,14 @@ def new_entities(rows: DataFrame, hub: Hub, table: str, options: LoadOptions) ->
     """Return the distinct rows whose name is `NOT IN` the hub, or follow the corrected rule."""
     if options.corrected:
         return one_per_new_key(rows, hub, table)
-    return not_in(rows.distinct(), hub[table], [ENTITIES[table].name], NO_HOT_KEYS)
+    return name_not_in(rows.distinct(), hub, table, NO_HOT_KEYS)
+
+
+def name_not_in(rows: DataFrame, hub: Hub, table: str, hot: HotKeys | None = None) -> DataFrame:
+    """The legacy rule for entities: the rows whose name is `NOT IN` the hub's."""
+    name = ENTITIES[table].name
+    nameless = hub.stored(table).where(F.isnull(name) | (F.col(name) == ""))
+    return not_in(rows, hub[table], [name], hot, nameless)
 
 
 def new_links(rows: DataFrame, hub: Hub, table: str) -> DataFrame:
@@ -129,16 +136,18 @@ def resolve_claims(claims: DataFrame, hub: Hub, customers: DataFrame) -> DataFra
     return skew_join(with_domain, customers, CUSTOMER_KEY, "inner", hot, hub.hot_keys("customer"))
 
 
-def resolve_held_claims(
-    claims: DataFrame, products: DataFrame, hub: Hub, customers: DataFrame
-) -> DataFrame:
-    """Resolve claims that also carry a `prod_name`, if the customer holds that one of `products`.
+def shared_claims(feed: str, claims: DataFrame, hub: Hub, customers: DataFrame) -> DataFrame:
+    """Resolve a feed's claims, which have a `product`, once for both of its domain link steps."""
 
-    `products` are the few that carry domains. Those held are attached to the customers first, so
-    that the claims, which are far more, meet customer and product in a single join.
-    """
-    names = products.select("product_id", F.col("prod_name").alias("held_name"))
-    held = skew_join(hub["cust_prod"].drop("server_id"), names, ["product_id"]).distinct()
-    claims = skew_join(claims, products, ["prod_name"], "left_semi")
-    resolved = resolve_claims(claims, hub, customers.join(held, "customer_id"))
-    return resolved.where(F.col("prod_name") == F.col("held_name"))
+    def resolved() -> DataFrame:
+        return resolve_claims(claims, hub, customers).select("customer_id", "domain_id", "product")
+
+    return hub.shared(f"claims of feed {feed}", ["customer", "domain"], resolved)
+
+
+def through_held_products(claims: DataFrame, products: DataFrame, hub: Hub) -> DataFrame:
+    """Add the `product_id` among `products` to resolved claims, if the customer holds that one."""
+    named = claims.withColumn("prod_name", F.lower("product"))
+    triples = skew_join(named, products.select("product_id", "prod_name"), ["prod_name"])
+    held = skew_join(hub["cust_prod"], products, ["product_id"], "left_semi")
+    return skew_join(triples, held, ["customer_id", "product_id"], "left_semi")

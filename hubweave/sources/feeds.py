@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubweave.functions.text import empty_text_as_null
+from hubweave.operators.rows import union_all
 from hubweave.settings import ACTIVE, DOMAIN_FAMILY, LIVE_CUSTOMER, LIVE_HOLDING
+from hubweave.sources.files import Folder
 from hubweave.sources.schemas import scan_table
 
 # A feed A account is a user id within a tenant.
@@ -23,16 +25,24 @@ CODE_COLUMNS = ("kind", "feed", "status", "status_rec", "acct_status", "product_
 class Feeds:
     """Views of the feed tables in which empty text is null, as it is in the source systems.
 
-    `delivered` returns a table by name. It may come from Parquet, a database or a stream.
+    `delivered` returns a table by name. It may come from Parquet, a database or a stream. `origin`
+    describes which delivery a table is from, where that can be told.
     """
 
-    def __init__(self, delivered: Callable[[str], DataFrame]):
-        self.delivered = cache(delivered)
+    def __init__(
+        self,
+        delivered: Callable[[str], DataFrame],
+        origin: Callable[[str], str | None] = lambda name: None,
+    ):
+        self.delivered, self.origin = cache(delivered), cache(origin)
         self.table = cache(lambda name: empty_text_as_null(self.delivered(name), CODE_COLUMNS))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Feeds:
-        return cls(partial(scan_table, spark, data_dir))
+        def origin(name: str) -> str | None:
+            return (Folder(spark, data_dir) / f"{name}.parquet").fingerprint()
+
+        return cls(partial(scan_table, spark, data_dir), origin)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Feeds:
@@ -41,7 +51,25 @@ class Feeds:
 
     def replacing(self, **tables: DataFrame) -> Feeds:
         """Return feeds that take the given tables from elsewhere."""
-        return Feeds(lambda name: tables[name] if name in tables else self.delivered(name))
+        return Feeds(
+            lambda name: tables[name] if name in tables else self.delivered(name),
+            lambda name: None if name in tables else self.origin(name),
+        )
+
+    def with_dealers(self, dealers: DataFrame) -> Feeds:
+        """Return feeds that take the dealers from elsewhere, and the other partners as before."""
+        others = self.delivered("partners").where(F.col("kind") != "dealer")
+        partners = union_all([others, dealers.withColumn("kind", F.lit("dealer"))])
+        return Feeds(self.replacing(partners=partners).delivered, self.origin)
+
+    def watched(self, read: set[str]) -> Feeds:
+        """Return the same feeds, which add the name of each table that is asked for to `read`."""
+
+        def delivered(name: str) -> DataFrame:
+            read.add(name)
+            return self.delivered(name)
+
+        return Feeds(delivered, self.origin)
 
     def lowercased(self, columns: Mapping[str, Sequence[str]]) -> Feeds:
         """Return feeds in which the given columns of each table are lower-cased."""

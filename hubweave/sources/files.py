@@ -49,6 +49,18 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def fingerprint(self) -> str | None:
+        """Describe the file or folder here, such that a new delivery looks different."""
+        system, path = self._locate()
+        if not system.exists(path):
+            return None
+        status = system.getFileStatus(path)
+        if status.isFile():
+            return f"{self.uri}, {status.getLen()} bytes, of {status.getModificationTime()}"
+        # Object stores keep no time for a folder.
+        summary = system.getContentSummary(path)
+        return f"{self.uri}, {summary.getLength()} bytes in {summary.getFileCount()} files"
+
     def read_text(self, name: str) -> str:
         """Return the content of a small metadata file."""
         system, path = (self / name)._locate()

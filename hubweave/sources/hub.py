@@ -6,7 +6,8 @@ tables in the schema `hub` of a `TableStore`. `Hub` reads either form.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from hubweave.functions.text import empty_text_as_null
 from hubweave.operators.rows import empty_table, union_all
 from hubweave.operators.skew import HotKeys
+from hubweave.sources.files import scratch_folder
 from hubweave.sources.schemas import DELIVERED_SCHEMAS, scan_table
 from hubweave.sources.store import Table, TableStore, open_store
 
@@ -26,6 +28,11 @@ CUSTOMER_DETAILS = (
     "status company first_name last_name address1 address2 city state country zip phone fax email"
     " id_channel id_subchannel reseller"
 ).split()
+# Of two versions of a customer, the greater by these columns wins, whichever arrived first.
+CUSTOMER_VERSION = ["upd_stamp", *CUSTOMER_DETAILS]
+# Streamed details (`customer_id`, `version`) that are not yet folded into the stored customers.
+PENDING_CHANGES = f"{HUB_SCHEMA}.pending_changes"
+
 LINK_IDS = ["customer_id", "product_id", "server_id", "domain_id"]
 
 HUB_COLUMNS = {
@@ -91,7 +98,7 @@ class Hub:
     ):
         self.tables = tuple(dict.fromkeys(tables))
         self._read = cache(read)
-        self._cleaned = cache(lambda table: empty_text_as_null(self.stored(table)))
+        self._cleaned = cache(lambda table: empty_text_as_null(self._read(table)))
         self._hot_keys = cache(lambda table: HotKeys(self[table], ENTITIES[table].key))
         self._links = links or self._united_links
 
@@ -108,9 +115,7 @@ class Hub:
     @classmethod
     def from_store(cls, store: TableStore, state: Mapping[str, Table] | None = None) -> Hub:
         """View the hub in a given `state`, or as committed now. Later commits don't show in it."""
-        state = store.tables if state is None else state
-        present = [table for table in HUB_COLUMNS if stored_name(table) in state]
-        return cls(lambda table: store.read(state[stored_name(table)]), present)
+        return StoredHub(store, store.tables if state is None else state)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, hub_dir: str | None = None) -> Hub:
@@ -124,15 +129,15 @@ class Hub:
         return cls.from_delivery(lambda name: empty_table(spark, DELIVERED_SCHEMAS[name]))
 
     def only(self, *tables: str) -> Hub:
-        return Hub(self.stored, tables)
+        view = copy(self)
+        view.tables = tuple(table for table in self.tables if table in tables)
+        return view
 
     def stored(self, table: str) -> DataFrame:
-        if table not in self.tables:
-            raise LookupError(f"this view of the hub has no table {table}")
-        return self._read(table)
+        return self._read(self._visible(table))
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._cleaned(table)
+        return self._cleaned(self._visible(table))
 
     @property
     def links(self) -> DataFrame:
@@ -148,16 +153,19 @@ class Hub:
         """Return the natural keys of an entity table that a mass of copies share, if any do."""
         return self._hot_keys(table)
 
+    def shared(self, name: str, tables: Sequence[str], rows: Callable[[], DataFrame]) -> DataFrame:
+        """Store `rows`, which derive from `tables`. Within a run, each `name` is computed once."""
+        computed = rows()
+        return scratch_folder(computed.sparkSession, "shared").materialize(computed)[0]
+
     def highest_id(self, table: str) -> int:
         """Return the highest id ever used in an entity's sequence, or 0.
 
         Links count too. They outlive purged entities, and a new entity must not inherit them.
         """
-        ids = {ENTITIES[name].id for name in sharing_ids(table)}
         used = union_all(
-            self.stored(name).select(F.greatest(F.lit(0), *sorted(columns)).alias("id"))
-            for name in self.tables
-            if (columns := ids.intersection(HUB_COLUMNS[name]))
+            self.stored(name).select(F.greatest(F.lit(0), *columns).alias("id"))
+            for name, columns in self._id_columns(table).items()
         )
         return used.agg(F.max("id")).first()[0] or 0
 
@@ -165,10 +173,50 @@ class Hub:
         """Write the tables to a store that does not have them yet."""
         store.create({stored_name(table): self.stored(table) for table in self.tables})
 
+    def _visible(self, table: str) -> str:
+        if table not in self.tables:
+            raise LookupError(f"this view of the hub has no table {table}")
+        return table
+
+    def _id_columns(self, entity: str) -> dict[str, list[str]]:
+        """Return, by table, the columns that hold ids of an entity's sequence."""
+        ids = {ENTITIES[name].id for name in sharing_ids(entity)}
+        columns = {name: sorted(ids.intersection(HUB_COLUMNS[name])) for name in self.tables}
+        return {name: found for name, found in columns.items() if found}
+
     def _united_links(self) -> DataFrame:
         return union_all(self.stored(kind).withColumn("kind", F.lit(kind)) for kind in LINK_TABLES)
 
 
+class StoredHub(Hub):
+    """The hub in one `state` of a store."""
+
+    def __init__(self, store: TableStore, state: Mapping[str, Table]):
+        present = [table for table in HUB_COLUMNS if stored_name(table) in state]
+        super().__init__(self._current, present)
+        self.state, self._store = state, store
+
+    def highest_id(self, table: str) -> int:
+        recorded = [
+            self.state[stored_name(name)].highest.get(column)
+            for name, columns in self._id_columns(table).items()
+            for column in columns
+        ]
+        return super().highest_id(table) if None in recorded else max(recorded)
+
+    def _current(self, table: str) -> DataFrame:
+        rows = self._store.read(self.state[stored_name(table)])
+        pending = self.state.get(PENDING_CHANGES)
+        if table != "customer" or not pending or not pending.rows:
+            return rows
+        changes = self._store.read(pending).groupBy("customer_id").agg(F.max("version").alias("new"))
+        details = {
+            name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col(f"new.{name}"))
+            for name in CUSTOMER_DETAILS
+        }
+        return rows.join(changes, "customer_id", "left").withColumns(details).select(rows.columns)
+
+
 def _unpack(delivered: Callable[[str], DataFrame], table: str) -> DataFrame:
     if table in LINK_TABLES:
         rows = delivered("hub_links")

@@ -14,12 +14,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hubweave.functions.text import quoted
 from hubweave.operators.rows import empty_table
 from hubweave.session import in_parallel
 from hubweave.sources.files import Folder, OwnFolder, output_folder, unique_name
@@ -30,11 +32,19 @@ _JOURNAL_ENTRY = re.compile(r"\d+\.json")
 
 @dataclass(frozen=True)
 class Table:
-    """Written rows: their columns as DDL, their folders below the root, and their number."""
+    """Written rows: their columns as DDL, their folders below the root, and their number.
+
+    `highest` has the greatest value, or at least 0, of each `bigint` column for which it is known.
+    It is measured while writing, so that new ids can be handed out without a scan.
+    """
 
     columns: str
     parts: list[str]
     rows: int
+    highest: dict[str, int] = field(default_factory=dict, compare=False)
+
+    def emptied(self) -> Table:
+        return Table(self.columns, [], 0, dict.fromkeys(self.highest, 0))
 
     def since(self, earlier: Table) -> Table:
         """Return the rows that were appended after an earlier state of the same table."""
@@ -78,10 +88,8 @@ class TableStore:
 
         entries = [name for name in self._journal.names() if _JOURNAL_ENTRY.fullmatch(name)]
         if entries:
-            latest = json.loads(self._journal.read_text(entries[-1]))
-            self.version = latest["version"]
-            self.tables = {name: Table(**table) for name, table in latest["tables"].items()}
-            self.marks = latest["marks"]
+            self.version = int(entries[-1].removesuffix(".json"))
+            self.tables, self.marks = self._read_entry(self.version)
 
     def read(self, table: str | Table) -> DataFrame:
         """Read a committed table by name, or rows that were only staged."""
@@ -114,8 +122,11 @@ class TableStore:
             raise ValueError(f"{name!r} is not of the form schema.table")
         part = f"tables/{name.replace('.', '/')}/{unique_name('part')}"
         folder = self._written[part] = self.folder.create(part)
-        seen = folder.write(rows, compression, **measures)
-        return Table(columns_of(rows), [part], seen["rows"]), seen
+        numbers = [column for column, data_type in rows.dtypes if data_type == "bigint"]
+        maxima = F.expr(f"array({', '.join(f'greatest(max({quoted(c)}), 0)' for c in numbers)})")
+        seen = folder.write(rows, compression, maxima=maxima, **measures)
+        highest = dict(zip(numbers, seen.pop("maxima"), strict=True))
+        return Table(columns_of(rows), [part], seen["rows"], highest), seen
 
     def stage_all(
         self, tables: Mapping[str, DataFrame], compression: str | None = None
@@ -146,6 +157,16 @@ class TableStore:
         self._journal.publish_text(f"{version:010d}.json", json.dumps(entry))
         self.version, self.tables, self.marks = version, tables, marks
 
+    def revert(self, version: int, marks: Mapping[str, Any]) -> None:
+        """Commit the tables as they were at `version`, with `marks`. Later ones become empty."""
+        earlier, _ = self._read_entry(version)
+        used = {part for table in self.tables.values() for part in table.parts}
+        for part in {part for table in earlier.values() for part in table.parts} - used:
+            if not (self.folder / part).exists():
+                raise FileNotFoundError(f"version {version} needs {part}, which was removed")
+        emptied = {name: table.emptied() for name, table in self.tables.items()}
+        self.commit(replace=emptied | earlier, marks=marks)
+
     def create(self, tables: Mapping[str, DataFrame]) -> None:
         """Write new tables."""
         taken = sorted(tables.keys() & self.tables.keys())
@@ -177,6 +198,10 @@ class TableStore:
             parts = [f"{path}/{name}" for path in parts for name in (self.folder / path).names()]
         return [(self.folder / part).path for part in parts if part not in used]
 
+    def _read_entry(self, version: int) -> tuple[dict[str, Table], dict[str, Any]]:
+        entry = json.loads(self._journal.read_text(f"{version:010d}.json"))
+        return {name: Table(**table) for name, table in entry["tables"].items()}, entry["marks"]
+
 
 def open_store(spark: SparkSession, path: str | None, label: str = "tables") -> TableStore:
     """Open the store at `path`, or a new one in the scratch folder if there is no path."""
@@ -206,4 +231,6 @@ def _extended(name: str, table: Table | None, added: Table) -> Table:
         raise ValueError(f"{name} has columns ({table.columns}), not ({added.columns})")
     if not added.rows:
         return table
-    return Table(table.columns, table.parts + added.parts, table.rows + added.rows)
+    known = table.highest.keys() & added.highest.keys()
+    highest = {column: max(table.highest[column], added.highest[column]) for column in known}
+    return Table(table.columns, table.parts + added.parts, table.rows + added.rows, highest)

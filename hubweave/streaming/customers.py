@@ -1,8 +1,8 @@
-"""Keeping a copy of the hub's customers current from account changes that arrive in any order.
+"""Keeping the stored hub's customers current from account changes that arrive in any order.
 
-Rewriting every customer for every batch would cost far more than the batch. So a batch appends only
-the rows it changes or inserts to a table of recent versions, which take precedence over the base
-table. The two are folded into one once the recent versions outnumber the base.
+New customers are appended to the hub at once. Rewriting every customer for every batch would cost
+far more than the batch, so changed details are appended to the hub's pending changes, which `Hub`
+reads on top of the table. They are folded into it once they are many, or by the next merge.
 """
 
 from __future__ import annotations
@@ -14,104 +14,122 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hubweave.functions.units import instant
-from hubweave.operators.absence import not_exists
+from hubweave.operators.lookup import rows_with_keys
 from hubweave.operators.merge import INSERT, KEEP, UPDATE
-from hubweave.operators.numbering import number_rows
-from hubweave.operators.rows import all_present, union_all
-from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
+from hubweave.operators.rows import all_present
+from hubweave.operators.skew import skew_join, sort_evenly
 from hubweave.plans.feed_a import customer_rows
-from hubweave.plans.staging import Staged
+from hubweave.plans.feed_loads import working_hub
+from hubweave.plans.staging import Staged, Stager
+from hubweave.plans.steps import LoadOptions
+from hubweave.session import in_parallel
 from hubweave.settings import DEFAULT_RUN_TIME
 from hubweave.sources.feeds import Feeds
-from hubweave.sources.files import scratch_folder
-from hubweave.sources.hub import CUSTOMER_DETAILS, CUSTOMER_KEY, Hub
-from hubweave.sources.store import Table, TableStore
+from hubweave.sources.files import Folder, scratch_folder
+from hubweave.sources.hub import (
+    CUSTOMER_DETAILS,
+    CUSTOMER_KEY,
+    CUSTOMER_VERSION,
+    PENDING_CHANGES,
+    Hub,
+    stored_name,
+)
+from hubweave.sources.store import TableStore
 from hubweave.streaming.landing import replay
 from hubweave.streaming.sinks import store_sink
 
-BASE, RECENT = "live.customer_base", "live.customer_recent"
-
-# Of two versions of a customer, the greater by these columns wins, whichever arrived first.
-VERSION = ["upd_stamp", *CUSTOMER_DETAILS]
-
-
-def seed_live_customers(customers: DataFrame, store: TableStore) -> None:
-    """Start the copy from the hub's customers, none of which has a streamed version yet."""
-    base = customers.withColumns(
-        {"upd_stamp": F.lit(None).cast("timestamp_ntz"), "action": F.lit(KEEP)}
-    )
-    store.create({BASE: base, RECENT: base.limit(0)})
-
-
-def live_customers(store: TableStore) -> DataFrame:
-    """Return every customer once, with the `action` the stream took and the winning `upd_stamp`."""
-    base, recent = store.read(BASE), store.read(RECENT)
-    version = F.struct(*VERSION, *(name for name in base.columns if name not in VERSION))
-    newest = recent.groupBy("customer_id").agg(F.max(version).alias("row")).select("row.*")
-    return base.join(recent, "customer_id", "left_anti").unionByName(newest)
+CUSTOMERS = stored_name("customer")
+# Each `version` that was the greatest of its key when it came, and whether the stream `inserted`
+# that key. Late versions are held against it.
+STREAMED = stored_name("streamed_versions")
 
 
 def customer_stream(
     accounts: DataFrame, feeds: Feeds, store: TableStore, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataStreamWriter:
-    """Upsert a stream of account versions. New customers get lasting ids, and `run_time`."""
+    """Upsert a stream of account versions into the hub in `store`.
+
+    New customers get `run_time`, and ids above all that a customer or a link has.
+    """
 
     def stage(batch: DataFrame) -> Staged:
-        if store.tables[RECENT].rows > store.tables[BASE].rows:
-            fold_recent_versions(store)
         versions = customer_rows(feeds.replacing(a_users=batch))
-        return Staged({RECENT: _stage_upsert(store, versions, run_time)})
+        with scratch_folder(store.spark, "upsert") as work:
+            return _folded_if_due(store, _stage_upsert(store, versions, run_time, work))
 
-    return store_sink(accounts, store, "live.customers", stage)
+    return store_sink(accounts, store, stored_name("customers"), stage)
 
 
-def fold_recent_versions(store: TableStore) -> None:
-    """Rewrite the base table with the recent versions in it. No customer changes by this."""
-    base = store.stage(BASE, live_customers(store))
-    store.commit(replace={BASE: base, RECENT: Table(base.columns, [], 0)})
+def streamed_customers(store: TableStore) -> DataFrame:
+    """Return every customer of the hub, with the `action` that the stream has taken on it."""
+    customers = Hub.from_store(store)["customer"]
+    if STREAMED not in store.tables:
+        return customers.withColumn("action", F.lit(KEEP))
+    newer = F.col("version.upd_stamp") > F.col("ins_dt")
+    action = F.when(F.col("inserted"), INSERT).when(newer, UPDATE).otherwise(KEEP)
+    joined = skew_join(customers, _greatest(store.read(STREAMED)), CUSTOMER_KEY, "left")
+    return joined.select(*customers.columns, action.alias("action"))
 
 
 def stream_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the account versions into a copy of the customers, and return the final table.
+    """Replay the account versions into a copy of the hub, and return the final customers.
 
     Inserted rows are returned without their stored id, which depends on the order of arrival.
     """
-    feeds, store = Feeds.from_folder(spark, data_dir), TableStore(scratch_folder(spark, "live"))
-    seed_live_customers(Hub.from_folder(spark, data_dir)["customer"], store)
+    feeds, store = Feeds.from_folder(spark, data_dir), working_hub(spark, data_dir)
     replay(feeds, ["a_users"], partial(customer_stream, feeds=feeds, store=store))
     shown_id = F.when(F.col("action") != INSERT, F.col("customer_id")).alias("customer_id")
-    return live_customers(store).select(shown_id, *CUSTOMER_KEY, *CUSTOMER_DETAILS, "action")
-
-
-def _stage_upsert(store: TableStore, versions: DataFrame, run_time: datetime) -> Table:
-    current, offer = live_customers(store), F.col("offer")
-    # Keys and ids never change, so these need not be settled between the two tables.
-    known = store.read(BASE).union(store.read(RECENT))
-    with scratch_folder(store.spark, "upsert") as work:
-        usable = versions.where(all_present([*CUSTOMER_KEY, "upd_stamp"]))
-        offers = usable.groupBy(CUSTOMER_KEY).agg(F.max(F.struct(*VERSION)).alias("offer"))
-        offers, _ = work.materialize(offers)
-
-        wins = F.when(F.col("action") == KEEP, offer["upd_stamp"] > F.col("ins_dt")).otherwise(
-            offer > F.struct(*VERSION)
-        )
-        action = F.when(F.col("action") == INSERT, INSERT).otherwise(UPDATE)
-        hot = HotKeys(known, CUSTOMER_KEY)
-        updates = skew_join(current, offers, CUSTOMER_KEY, hot=hot).where(wins)
-
-        new = not_exists(offers, known, CUSTOMER_KEY, NO_HOT_KEYS)
-        new, _ = number_rows(new, CUSTOMER_KEY, "customer_id", work)
-        highest = known.agg(F.greatest(F.max("customer_id"), F.lit(0))).scalar()
-        inserts = new.withColumns(
-            {
-                "customer_id": highest + F.col("customer_id"),
-                "ins_dt": instant(run_time),
-                "action": F.lit(INSERT),
-            }
-        )
-        changed = union_all(
-            rows.select("customer_id", *CUSTOMER_KEY, "offer.*", "ins_dt", action.alias("action"))
-            for rows in (updates, inserts)
-        )
-        return store.stage(RECENT, changed.select(current.columns))
+    return streamed_customers(store).select(shown_id, *CUSTOMER_KEY, *CUSTOMER_DETAILS, "action")
+
+
+def _greatest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(CUSTOMER_KEY).agg(
+        F.max("version").alias("version"), F.bool_or("inserted").alias("inserted")
+    )
+
+
+def _stage_upsert(
+    store: TableStore, versions: DataFrame, run_time: datetime, work: Folder
+) -> Staged:
+    usable = versions.where(all_present([*CUSTOMER_KEY, "upd_stamp"]))
+    usable = usable.withColumns({"version": F.struct(*CUSTOMER_VERSION), "inserted": F.lit(False)})
+    offers, _ = work.materialize(_greatest(usable))
+
+    # Keys, ids and load times never change, so pending changes don't matter here.
+    customers = store.read(CUSTOMERS).select("customer_id", *CUSTOMER_KEY, "ins_dt")
+    history = store.read(STREAMED) if STREAMED in store.tables else offers.limit(0)
+    fetch = partial(rows_with_keys, keys=offers.select(CUSTOMER_KEY), work=work)
+    known, earlier = in_parallel(store.spark, [partial(fetch, t) for t in (customers, history)])
+
+    earlier = _greatest(earlier).toDF(*CUSTOMER_KEY, "rival", "was_inserted")
+    present = known.groupBy(CUSTOMER_KEY).agg(F.count("*").alias("stored_rows"))
+    winners = offers.join(earlier, CUSTOMER_KEY, "left").join(present, CUSTOMER_KEY, "left")
+    winners = winners.where(F.isnull("rival") | (F.col("version") > F.col("rival")))
+    is_new = F.isnull("stored_rows")
+    winners = winners.withColumn("inserted", is_new | F.col("was_inserted").eqNullSafe(True))
+    winners, _ = work.materialize(winners.drop("rival", "was_inserted"))
+
+    new = winners.where(is_new).select(*CUSTOMER_KEY, "version.*").drop("upd_stamp")
+    applies = F.col("inserted") | (F.col("version.upd_stamp") > F.col("ins_dt"))
+    changes = skew_join(known, winners, CUSTOMER_KEY).where(applies)
+    staged = Stager(store, Hub.from_store(store), LoadOptions(run_time)).entities("customer", new)
+    staged.append |= store.stage_all(
+        {
+            STREAMED: winners.select(offers.columns).sortWithinPartitions(CUSTOMER_KEY),
+            PENDING_CHANGES: changes.select("customer_id", "version"),
+        }
+    )
+    return staged
+
+
+def _folded_if_due(store: TableStore, staged: Staged) -> Staged:
+    """Rewrite the customers once a quarter as many changes are pending: four rows per change."""
+    tables = staged.applied_to(store.tables)
+    if 4 * tables[PENDING_CHANGES].rows <= tables[CUSTOMERS].rows:
+        return staged
+    current = {
+        CUSTOMERS: Hub.from_store(store, tables).stored("customer"),
+        STREAMED: _greatest(store.read(tables[STREAMED])),
+    }
+    folded = store.stage_all({name: sort_evenly(t, CUSTOMER_KEY) for name, t in current.items()})
+    return Staged(replace=folded | {PENDING_CHANGES: tables[PENDING_CHANGES].emptied()})

@@ -1,4 +1,7 @@
-"""Adding domains and their customer links to a stored hub as feed rows arrive."""
+"""Adding domains and their customer links to a stored hub as feed rows arrive.
+
+A batch first fetches the stored rows that it refers to, and is then worked out against those alone.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hubweave.operators.absence import not_exists
+from hubweave.operators.lookup import rows_with_keys
 from hubweave.operators.rows import union_all
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import NO_HOT_KEYS, skew_join
 from hubweave.plans import feed_a, feed_b
 from hubweave.plans.staging import Staged, Stager
-from hubweave.plans.steps import one_per_new_key, resolve_claims
+from hubweave.plans.steps import resolve_claims
 from hubweave.settings import DEFAULT_CODES, FeedBCodes
 from hubweave.sources.feeds import Feeds
-from hubweave.sources.files import scratch_folder
-from hubweave.sources.hub import HUB_COLUMNS, Hub, stored_name
+from hubweave.sources.files import Folder, scratch_folder
+from hubweave.sources.hub import CUSTOMER_KEY, HUB_COLUMNS, Hub, stored_name
 from hubweave.sources.store import TableStore
 from hubweave.streaming.landing import replay
 from hubweave.streaming.sinks import store_sink
@@ -31,7 +36,9 @@ def addon_domain_stream(addons: DataFrame, feeds: Feeds, store: TableStore) -> D
     """
 
     def stage(batch: DataFrame) -> Staged:
-        return _stage_domains(store, feed_a.addon_domains(feeds.replacing(a_user_products=batch)))
+        names = feed_a.addon_domains(feeds.replacing(a_user_products=batch))
+        with scratch_folder(store.spark, "names") as work:
+            return _stage_domains(store, work.materialize(names.distinct())[0], work)[0]
 
     return store_sink(addons, store, stored_name("addon_domains"), stage)
 
@@ -45,10 +52,9 @@ def held_domain_stream(
         claims = feed_b.domain_claims(feeds.replacing(b_holdings=batch), codes).drop("product")
         claims = claims.withColumns({name: F.lower(name) for name in ("customer_userid", "fqdn")})
         with scratch_folder(store.spark, "claims") as work:
-            claims, _ = work.materialize(claims)
-            staged = _stage_domains(store, claims.select("fqdn"))
-            links = _missing_links(claims, Hub.from_store(store, staged.applied_to(store.tables)))
-            staged.append[LINKS] = store.stage(LINKS, links)
+            claims, _ = work.materialize(claims.distinct())
+            staged, named = _stage_domains(store, claims.select("fqdn"), work)
+            staged.append[LINKS] = store.stage(LINKS, _missing_links(store, claims, named, work))
         return staged
 
     return store_sink(holdings, store, stored_name("held_domains"), stage)
@@ -78,20 +84,30 @@ def stream_domain_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_join(added[LINKS], domains, ["domain_id"]).drop("domain_id")
 
 
-def _stage_domains(store: TableStore, names: DataFrame) -> Staged:
-    hub = Hub.from_store(store)
-    return Stager(store, hub).entities("domain", one_per_new_key(names, hub, "domain"))
+def _stage_domains(store: TableStore, names: DataFrame, work: Folder) -> tuple[Staged, DataFrame]:
+    """Stage the unknown among the stored `names`, and return all domains that have one of them."""
+    known = rows_with_keys(store.read(DOMAINS), names, work)
+    new = not_exists(names.dropna().distinct(), known, ["fqdn"], NO_HOT_KEYS)
+    staged = Stager(store, Hub.from_store(store)).entities("domain", new)
+    return staged, union_all([known, *map(store.read, staged.append.values())])
 
 
-def _missing_links(claims: DataFrame, hub: Hub) -> DataFrame:
+def _missing_links(
+    store: TableStore, claims: DataFrame, domains: DataFrame, work: Folder
+) -> DataFrame:
     """Link a customer to the lowest id of a name, unless it is linked to any id of that name."""
-    ids = HUB_COLUMNS["customer_domain"]
-    linked = hub["customer_domain"].distinct().withColumn("linked", F.lit(True))
+    customers = store.read(stored_name("customer")).select("customer_id", *CUSTOMER_KEY)
+    customers = rows_with_keys(customers, claims.select(CUSTOMER_KEY), work)
+    fetched = {"customer": customers, "domain": domains}
+    resolved, _ = work.materialize(resolve_claims(claims, Hub(fetched.get, fetched), customers))
+
+    ids = ["domain_id", "customer_id"]
+    linked = rows_with_keys(store.read(LINKS), resolved.select(ids), work)
     return (
-        resolve_claims(claims, hub, hub.names("customer"))
-        .join(linked, ids, "left")
+        resolved.join(linked.distinct().withColumn("linked", F.lit(True)), ids, "left")
         .groupBy("customer_id", "fqdn")
         .agg(F.min("domain_id").alias("domain_id"), F.count("linked").alias("links"))
         .where(F.col("links") == 0)
-        .select(ids)
+        .select(HUB_COLUMNS["customer_domain"])
+        .sortWithinPartitions(ids)
     )

@@ -2,7 +2,8 @@
 
 A match counts however far apart its sides arrive, so neither side can ever be forgotten. Spark's
 stream-stream join would keep both whole in executor state, with all holdings of an account under
-one key. Here they are kept as tables, and a batch adds only the matches that involve its own rows.
+one key. Here they are kept as tables. A batch fetches from them only the rows that equal or match its
+own, and adds only the matches that involve its own rows.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hubweave.operators.absence import new_rows
+from hubweave.operators.lookup import rows_with_keys
 from hubweave.operators.rows import union_all
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import HotKeys, skew_join
 from hubweave.plans.staging import Staged
+from hubweave.session import in_parallel
 from hubweave.sources.feeds import Feeds
-from hubweave.sources.files import scratch_folder
+from hubweave.sources.files import Folder, scratch_folder
 from hubweave.sources.store import Table, TableStore
 from hubweave.streaming.landing import replay
 from hubweave.streaming.sinks import store_sink
@@ -29,6 +32,7 @@ COLUMNS = {
     ACCOUNTS: "account BIGINT,customer STRING,server STRING",
     MATCHES: "recno BIGINT,account BIGINT,product STRING,customer STRING,server STRING",
 }
+_OPPOSITES = (HOLDINGS, ACCOUNTS), (ACCOUNTS, HOLDINGS)
 
 
 def holding_account_stream(
@@ -61,16 +65,26 @@ def stream_holdings_with_accounts(spark: SparkSession, data_dir: str) -> DataFra
 
 def _stage_matches(store: TableStore, batch: DataFrame) -> Staged:
     """Store the rows not seen before. Every match with such a row is then new by construction."""
-    old = {name: store.read(name) for name in (HOLDINGS, ACCOUNTS)}
-    written = store.stage_all(
-        {name: new_rows(batch.where(F.col("side") == name), seen) for name, seen in old.items()}
-    )
-    new = {name: store.read(table) for name, table in written.items()}
-    matches = union_all(
-        [
-            skew_join(new[HOLDINGS], old[ACCOUNTS].union(new[ACCOUNTS]), ["account"]),
-            skew_join(old[HOLDINGS], new[ACCOUNTS], ["account"]),
-        ]
-    )
-    written[MATCHES] = store.stage(MATCHES, matches.select(store.read(MATCHES).columns))
-    return Staged(written)
+    with scratch_folder(store.spark, "arrivals") as work:
+        batch, _ = work.materialize(batch.distinct())
+        sides = [partial(_stage_side, store, batch, work, *names) for names in _OPPOSITES]
+        (holdings, old_accounts), (accounts, old_holdings) = in_parallel(store.spark, sides)
+        new_holdings, new_accounts = store.read(holdings), store.read(accounts)
+        pairings = (new_holdings, old_accounts.union(new_accounts)), (old_holdings, new_accounts)
+        matches = union_all(
+            skew_join(held, owners, ["account"], lookup_hot=HotKeys(owners, ["account"]))
+            for held, owners in pairings
+        )
+        matches = store.stage(MATCHES, matches.select(store.read(MATCHES).columns))
+    return Staged({HOLDINGS: holdings, ACCOUNTS: accounts, MATCHES: matches})
+
+
+def _stage_side(
+    store: TableStore, batch: DataFrame, work: Folder, side: str, opposite: str
+) -> tuple[Table, DataFrame]:
+    """Stage one side's new rows, and fetch the stored rows of the opposite side that they match."""
+    stored = store.read(side)
+    arrived = batch.where(F.col("side") == side).select("account", *stored.drop("account").columns)
+    new = new_rows(arrived, rows_with_keys(stored, arrived, work))
+    added = store.stage(side, new.sortWithinPartitions("account"))
+    return added, rows_with_keys(store.read(opposite), store.read(added).select("account"), work)

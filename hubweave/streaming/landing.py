@@ -7,21 +7,18 @@ on a schedule.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from hubweave.operators.skew import input_bytes
 from hubweave.session import in_parallel
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import Folder, scratch_folder
 from hubweave.sources.schemas import DELIVERED_SCHEMAS
 
 REPLAY_DELIVERIES = 3
-BYTES_PER_PARTITION = 16 * 2**20
 
 
 def read_landing(landing: Folder, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,29 +49,7 @@ def replay(
     shares = {name: rows.randomSplit([1.0] * deliveries, seed=0) for name, rows in whole.items()}
     with scratch_folder(spark, "landing") as landing:
         folders = {name: landing.create(name) for name in tables}
-        writer = job(*(read_landing(landing, name) for name in tables)).trigger(availableNow=True)
+        writer = job(*(read_landing(landing, name) for name in tables))
         for i in range(deliveries):
             in_parallel(spark, [partial(folders[name].write, shares[name][i]) for name in tables])
-            with _partitions_sized_for(spark, sum(map(input_bytes, whole.values()))):
-                running = writer.start()
-            running.awaitTermination()
-
-
-@contextmanager
-def _partitions_sized_for(spark: SparkSession, size: int) -> Iterator[None]:
-    """Let streams that start now use no more shuffle partitions than `size` bytes call for.
-
-    Spark never merges the partitions of a stateful stream, and each writes its own state files in
-    every batch. A replay knows how much is coming.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    needed = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_PARTITION)
-    if needed >= int(configured):
-        yield
-        return
-    spark.conf.set(setting, needed)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+            catch_up(writer)

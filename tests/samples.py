@@ -27,6 +27,15 @@ def holding(customer, name, **changes):
     return row | {"customer": customer, "name": name} | changes
 
 
+def b_account(number, customer, server=None, status="A"):
+    return {"account": number, "customer": customer, "server": server, "status": status}
+
+
+def account_holding(number, **changes):
+    row = {"kind": "acctprod", "product": "Web", "prod_version": 1, "segment": "linux"}
+    return row | {"account": number, "status": "N", "status_history": ["N"]} | changes
+
+
 def hub_customer(customer_id, userid, **changes):
     row = {"export_group_id": "t1", "ins_dt": LONG_AGO}
     return row | {"customer_id": customer_id, "customer_userid": userid} | changes
@@ -36,6 +45,25 @@ def hub_domain(domain_id, fqdn):
     return {"domain_id": domain_id, "fqdn": fqdn}
 
 
+def hub_product(product_id, name, description=None):
+    row = {"kind": "product", "prod_name": name, "prod_description": description}
+    return row | {"entity_id": product_id}
+
+
+def hub_server(server_id, name):
+    return {"kind": "server", "entity_id": server_id, "server_name": name}
+
+
+def product_link(customer_id, product_id, server_id=None):
+    row = {"customer_id": customer_id, "product_id": product_id, "server_id": server_id}
+    return row | {"kind": "cust_prod"}
+
+
+def product_domain_link(customer_id, domain_id, product_id):
+    row = {"customer_id": customer_id, "domain_id": domain_id, "product_id": product_id}
+    return row | {"kind": "cust_prod_domain"}
+
+
 def domain_link(customer_id, domain_id):
     return {"kind": "customer_domain", "customer_id": customer_id, "domain_id": domain_id}
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hubweave.session import build_session
+from hubweave.sources.files import OwnFolder
 from hubweave.sources.schemas import DELIVERED_SCHEMAS
 
 NEVER_NULL = {"kind", "feed", "customer_id", "entity_id"}
@@ -107,8 +109,26 @@ def assert_matches_sql(rows: DataFrame, data_dir: str, query: str) -> None:
     assert expected, "the input gives no rows to compare"
     assert rows.columns == columns
     assert bag(rows) == Counter(expected)
+    assert_scalable(rows)
+
+
+def assert_scalable(rows: DataFrame) -> DataFrame:
     plan = physical_plan(rows)
-    assert not [operator for operator in ALL_PAIRS_OR_PYTHON if operator in plan]
+    assert not [operator for operator in ALL_PAIRS_OR_PYTHON if operator in plan], plan
+    return rows
+
+
+@contextmanager
+def before_each_write(look: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show `look` every table that is written. What a job returns is often only their read-back."""
+    write = OwnFolder.write
+
+    def watched(folder: OwnFolder, rows: DataFrame, *options, **measures) -> dict:
+        look(rows)
+        return write(folder, rows, *options, **measures)
+
+    with patch.object(OwnFolder, "write", watched):
+        yield
 
 
 def physical_plan(rows: DataFrame) -> str:

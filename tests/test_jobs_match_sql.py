@@ -8,7 +8,7 @@ from importlib.util import find_spec
 import pytest
 
 from hubweave import cli
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scalable, before_each_write
 
 
 def stated_sql(job) -> str | None:
@@ -25,7 +25,7 @@ def results(spark, messy_dir, request):
         for test in request.session.items
         if test.function is test_job_matches_its_sql
     ]
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with before_each_write(assert_scalable), ThreadPoolExecutor(max_workers=3) as pool:
         yield {job: pool.submit(job, spark, messy_dir) for job in selected}
         pool.shutdown(cancel_futures=True)
 

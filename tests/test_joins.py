@@ -1,6 +1,7 @@
 """Skew-splitting joins and anti joins, against Spark's plain join and against brute force."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
@@ -8,9 +9,21 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hubweave.operators.absence import flag_surely_absent, new_rows, not_exists, not_in
-from hubweave.operators.skew import HotKeys, input_bytes, skew_join
+from hubweave.operators.lookup import rows_with_keys
+from hubweave.operators.sizes import gets_broadcast, input_bytes, is_small
+from hubweave.operators.skew import HotKeys, UnitedHotKeys, skew_join
+from hubweave.sources.files import scratch_folder
 from hubweave.sources.schemas import scan_table
-from tests.support import bag, frame, physical_plan, sample_data, session_settings, values
+from tests.support import (
+    assert_scalable,
+    bag,
+    before_each_write,
+    frame,
+    physical_plan,
+    sample_data,
+    session_settings,
+    values,
+)
 
 KEYS = ["a", "b", "c"]
 TRIPLES = "a int, b int, c int"
@@ -116,6 +129,35 @@ def test_a_narrow_column_of_a_large_table_is_not_broadcast(spark):
         assert "Broadcast" not in physical_plan(skew_join(links, ids, ["customer_id"]))
 
 
+def test_sizes_are_those_of_the_source_files(spark):
+    size = Path(sample_data("sf0.01"), "hub_links.parquet").stat().st_size
+    few = scan_table(spark, sample_data("sf0.01"), "hub_links").where("customer_id = 1")
+    assert (input_bytes(few), input_bytes(few.union(few))) == (size, 2 * size)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 2 * size}):
+        joined = few.join(few, "customer_id")
+        assert gets_broadcast(few) and is_small(joined) and not gets_broadcast(joined)
+        assert not is_small(joined.join(few, "customer_id"))
+
+
+def test_the_plan_check_sees_what_a_job_only_writes(spark):
+    with before_each_write(assert_scalable), pytest.raises(AssertionError, match="NestedLoop"):
+        scratch_folder(spark, "test").materialize(spark.range(2).crossJoin(spark.range(2).toDF("n")))
+
+
+@pytest.mark.parametrize("wanted", [0, 25, 300])
+def test_fetching_by_key_gives_each_stored_row_once(spark, wanted):
+    stored = [(a, b, 0) for a in (None, *range(0, 400, 2)) for b in (None, 1, 1, 2)]
+    keys = frame(spark, "a int, b int", [(a, b) for a in (None, *range(wanted)) for b in (None, 1, 1)])
+    found = rows_with_keys(frame(spark, TRIPLES, stored), keys, scratch_folder(spark, "test"))
+    assert bag(found) == Counter(row for row in stored if row[0] in range(wanted) and row[1] != 2)
+
+
+def test_a_key_is_hot_by_its_share_of_all_parts(spark, as_if_large):
+    even, copies = HotKeys(spark.range(900), ["id"]), HotKeys(skewed(spark, 7).toDF("id", "_"), ["id"])
+    assert UnitedHotKeys({even: 1, copies: 1}).pieces(["id"]) is not None
+    assert UnitedHotKeys({even: 100, copies: 1}).pieces(["id"]) is None
+
+
 def test_even_keys_are_not_split(spark, as_if_large):
     hot = HotKeys(spark.range(1000).withColumn("constant", F.lit(1)), ["id"], ["constant"])
     assert hot.pieces(["id"]) is None and hot.pieces(["constant"]) is not None

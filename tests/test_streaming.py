@@ -7,9 +7,12 @@ from pathlib import Path
 
 import pytest
 
+from hubweave.plans import feed_a
+from hubweave.plans.feed_loads import working_hub
+from hubweave.plans.load import load_hub
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import Folder
-from hubweave.sources.hub import Hub
+from hubweave.sources.hub import PENDING_CHANGES, Hub
 from hubweave.sources.store import TableStore, open_store
 from hubweave.streaming import customers, domains, holdings, monitors, sql
 from hubweave.streaming.landing import catch_up, read_landing
@@ -18,7 +21,9 @@ from tests.samples import (
     CATALOG,
     ROUTE,
     account,
+    account_holding,
     addon,
+    b_account,
     client,
     domain_link,
     holding,
@@ -26,7 +31,14 @@ from tests.samples import (
     hub_domain,
     price,
 )
-from tests.support import assert_matches_sql, bag, values
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    before_each_write,
+    physical_plan,
+    session_settings,
+    values,
+)
 
 
 class Landing:
@@ -67,23 +79,87 @@ def version(userid, company, day):
     return account(userid, company=company, upd_stamp=datetime(2024, 1, day))
 
 
-def test_late_versions_lose_and_ids_last(spark, deliver, landing, store):
-    data_dir = deliver(partners=ROUTE, hub_customer=[hub_customer(4, "known", company="old")])
-    customers.seed_live_customers(Hub.from_folder(spark, data_dir)["customer"], store)
-    feeds = Feeds.from_folder(spark, data_dir)
+def test_late_versions_lose_and_ids_last_and_are_not_those_of_purged_customers(
+    spark, deliver, landing
+):
+    data_dir = deliver(
+        partners=ROUTE,
+        hub_customer=[hub_customer(4, "known", company="old")],
+        hub_links=[domain_link(5, 1)],
+    )
+    feeds, store = Feeds.from_folder(spark, data_dir), working_hub(spark, data_dir)
     job = customers.customer_stream(landing.stream("a_users"), feeds, store)
 
     landing.send(job, a_users=[version("known", "newest", 20), version("new", "first", 5)])
     late = [version("known", "late", 10), version("NEW", "second", 6), version("added", None, 1)]
     landing.send(job, a_users=[*late, version(None, "keyless", 1)])
 
-    assert store.tables[customers.BASE].rows == 2
     columns = "customer_id", "customer_userid", "company", "action"
-    assert sorted(bag(customers.live_customers(store), *columns).elements()) == [
+    assert sorted(bag(customers.streamed_customers(store), *columns).elements()) == [
         (4, "known", "newest", "update"),
-        (5, "new", "second", "insert"),
-        (6, "added", None, "insert"),
+        (6, "new", "second", "insert"),
+        (7, "added", None, "insert"),
     ]
+    assert values(store.read("hub.customer"), "company") == Counter(["newest", "second", None])
+
+
+def test_a_load_sees_what_was_streamed_and_folds_it_in(spark, deliver, landing):
+    data_dir = deliver(
+        partners=ROUTE,
+        hub_customer=[hub_customer(i, f"u{i}") for i in range(1, 10)],
+        a_users=[account("u2", company="loaded"), account("streamed", domain="d"), account("next")],
+    )
+    feeds, store = Feeds.from_folder(spark, data_dir), working_hub(spark, data_dir)
+    job = customers.customer_stream(landing.stream("a_users"), feeds, store)
+    landing.send(job, a_users=[version(name, "live", 5) for name in ("u1", "u2", "streamed")])
+    assert store.tables[PENDING_CHANGES].rows == 2
+    assert values(Hub.from_store(store)["customer"], "company")["live"] == 3
+
+    load_hub(store, feeds, [feed_a.BASE_DOMAINS, feed_a.CUSTOMERS, feed_a.DOMAIN_LINKS])
+    named = Hub.from_store(store)["customer"].where("company IS NOT NULL OR customer_id > 9")
+    expected = [(1, "live"), (2, "loaded"), (10, "live"), (11, None)]
+    assert bag(named, "customer_id", "company") == Counter(expected)
+    assert store.tables[PENDING_CHANGES].rows == 0
+    assert values(store.read("hub.customer_domain"), "customer_id") == Counter([10])
+
+
+def test_a_small_batch_only_filters_the_stored_tables(spark, deliver, landing, monkeypatch):
+    many = range(20_000)
+    data_dir = deliver(
+        partners=ROUTE,
+        gl_ref=CATALOG,
+        b_customers=[client("u1")],
+        hub_customer=[hub_customer(i, f"u{i}", export_group_id="feed_b") for i in many],
+        hub_domain=[hub_domain(i, f"d{i}") for i in many],
+        hub_links=[domain_link(i, i) for i in many],
+    )
+    feeds, store = Feeds.from_folder(spark, data_dir), working_hub(spark, data_dir)
+    sides = landing.stream("b_holdings"), landing.stream("b_accounts")
+    matching = holdings.holding_account_stream(*sides, store)
+    history = {"b_holdings": list(map(account_holding, many))}
+    landing.send(matching, b_accounts=[b_account(i, f"u{i}") for i in many], **history)
+    stored = {file for rows in store.read_all().values() for file in rows.inputFiles()}
+
+    plans = []
+    monkeypatch.delattr(Hub, "highest_id")
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}),
+        before_each_write(
+            lambda rows: stored.intersection(rows.inputFiles()) and plans.append(physical_plan(rows))
+        ),
+    ):
+        job = customers.customer_stream(landing.stream("a_users"), feeds, store)
+        landing.send(job, a_users=[version("new", None, 1)])
+        job = domains.addon_domain_stream(landing.stream("a_user_products"), feeds, store)
+        landing.send(job, a_user_products=[addon("u", "new")])
+        job = domains.held_domain_stream(sides[0], feeds, store)
+        landing.send(job, b_holdings=[holding("u1", "d2"), account_holding(5, recno=1)])
+        landing.send(matching, b_accounts=[b_account(6, "second owner")])
+
+    grown = [store.tables[name].rows - len(many) for name in ("hub.customer", domains.DOMAINS)]
+    grown += [store.tables[name].rows - len(many) for name in (domains.LINKS, holdings.MATCHES)]
+    assert grown == [1, 1, 1, 2]
+    assert plans and all("EqualTo(" in plan and "hashpartitioning" not in plan for plan in plans)
 
 
 def test_a_batch_that_spark_repeats_after_a_crash_counts_once(spark, deliver, landing, store):
