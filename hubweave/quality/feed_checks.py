@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hubweave.functions.codes import first_match, is_linkable
 from hubweave.operators.absence import flag_surely_absent, not_exists
 from hubweave.operators.checks import check_not_empty, check_rows, profile_text
-from hubweave.operators.rows import all_present
+from hubweave.operators.rows import all_present, union_all
 from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
-from hubweave.plans.feed_b import PROVISIONED, listed_versions
+from hubweave.plans.feed_b import PROVISIONED, listed_versions, new_customers, new_products
 from hubweave.plans.routes import (
     earns_nothing,
     no_revenue_message,
@@ -18,9 +18,11 @@ from hubweave.plans.routes import (
     with_channel,
     with_price,
 )
-from hubweave.settings import ACTIVE, LIVE_CUSTOMER
+from hubweave.plans.steps import LoadOptions
+from hubweave.settings import ACTIVE, DEFAULT_CODES, LIVE_CUSTOMER, FeedBCodes
 from hubweave.sources.feeds import ACCOUNT_KEY, Feeds
 from hubweave.sources.files import scratch_folder
+from hubweave.sources.hub import Hub
 from hubweave.sources.store import publish
 
 LARGE_FEED_TABLES = ("a_users", "a_user_products", "b_customers", "b_accounts", "b_holdings")
@@ -50,18 +52,21 @@ def rejected_accounts(feeds: Feeds) -> DataFrame:
     return checked.select(*accounts.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
-def rejected_holdings(feeds: Feeds) -> DataFrame:
-    """Return the live account holdings that feed B's product links would skip, with a `reason`."""
+def rejected_holdings(feeds: Feeds, hub: Hub, codes: FeedBCodes = DEFAULT_CODES) -> DataFrame:
+    """Return the live account holdings that feed B's load would not link, with a `reason`.
+
+    Customers and products count if the hub has them, or if the same load would add them.
+    """
     holdings = feeds.live_holdings.where(F.col("kind") == "acctprod")
     named = holdings.withColumn("prod_name", F.lower("product"))
-    version = ["prod_name", "prod_version"]
+    version, options = ["prod_name", "prod_version"], LoadOptions(codes=codes)
+    products = union_all([hub["product"], new_products(feeds, hub, options)])
+    products = products.groupBy("prod_name").agg(F.count("*").alias("products"))
     versions = listed_versions(feeds).distinct().withColumn("listed", F.lit(True))
-    live = F.count_if(F.col("status").isin(LIVE_CUSTOMER)).alias("live_accounts")
-    accounts = feeds.table("b_accounts").groupBy("account").agg(live)
 
     hot = HotKeys(named, version, ["account"])
-    checked = skew_join(named, versions, version, "left", hot)
-    checked = skew_join(checked, accounts, ["account"], "left", hot)
+    checked = skew_join(named, versions.join(products, "prod_name", "left"), version, "left", hot)
+    checked = skew_join(checked, _account_owners(feeds, hub, options), ["account"], "left", hot)
     reason = first_match(
         [
             (~F.array_contains("status_history", PROVISIONED).eqNullSafe(True), "not_provisioned"),
@@ -69,6 +74,8 @@ def rejected_holdings(feeds: Feeds) -> DataFrame:
             (F.isnull("listed"), "unlisted_version"),
             (F.isnull("live_accounts"), "no_account"),
             (F.col("live_accounts") == 0, "account_ended"),
+            (F.col("owners") == 0, "no_customer"),
+            (F.isnull("products"), "no_product"),
         ]
     )
     return checked.select(*holdings.columns, reason.alias("reason")).where(F.isnotnull("reason"))
@@ -143,11 +150,15 @@ def account_load_rejects(
 
 
 def holding_load_rejects(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    hub_dir: str | None = None,
+    codes: FeedBCodes = DEFAULT_CODES,
 ) -> DataFrame:
     """Write the live holdings that would get no product link to `quarantine.holdings`."""
-    rejects = rejected_holdings(Feeds.from_folder(spark, data_dir))
-    stored = publish(rejects, "quarantine.holdings", out_dir)
+    feeds, hub = Feeds.from_folder(spark, data_dir), Hub.open(spark, data_dir, hub_dir)
+    stored = publish(rejected_holdings(feeds, hub, codes), "quarantine.holdings", out_dir)
     return stored.select("recno", "account", "customer", "product", "reason")
 
 
@@ -162,6 +173,17 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text({name: feeds.delivered(name) for name in LARGE_FEED_TABLES})
 
 
+def _account_owners(feeds: Feeds, hub: Hub, options: LoadOptions) -> DataFrame:
+    """Count each account's live rows, and those among them whose owner the hub has or will get."""
+    customers = union_all([hub.names("customer"), new_customers(feeds, hub, options)])
+    owners = customers.where(F.col("export_group_id") == options.codes.tenant)
+    owners = owners.select("customer_userid", F.lit(True).alias("loaded")).distinct()
+    accounts = feeds.table("b_accounts").withColumn("customer_userid", F.lower("customer"))
+    live = F.col("status").isin(LIVE_CUSTOMER)
+    counts = F.count_if(live).alias("live_accounts"), F.count_if(live & F.col("loaded")).alias("owners")
+    return skew_join(accounts, owners, ["customer_userid"], "left").groupBy("account").agg(*counts)
+
+
 def _reseller_routes(feeds: Feeds) -> DataFrame:
     """Count, for each known reseller, its active dealer rows and its routes to a channel."""
     partner, active = ["export_group_id", "ppid"], F.col("status_rec") == ACTIVE

@@ -54,7 +54,20 @@ FROM users LEFT JOIN resellers USING (export_group_id, reseller)
 WHERE acct_status = 'A' AND status = 'A' AND reason IS NOT NULL
 """
 
-HOLDING_LOAD_REJECTS = f"""{CLEAN_TABLES}
+HOLDING_LOAD_REJECTS = f"""{CLEAN_TABLES},
+owners AS (
+    SELECT customer_userid AS owner FROM h_customer WHERE export_group_id = 'feed_b'
+    UNION ALL
+    SELECT lower(customer) FROM clients
+    WHERE status IN ('A', 'D') AND customer <> 'house'
+        AND lower(customer) NOT IN (SELECT customer_userid FROM h_customer)
+),
+goods AS (
+    SELECT prod_name FROM h_product
+    UNION ALL
+    SELECT lower(acct_code) FROM ledger
+    WHERE status_rec = 'A' AND lower(acct_code) NOT IN (SELECT prod_name FROM h_product)
+)
 FROM (
     SELECT recno, account, customer, product,
         CASE WHEN list_contains(status_history, 'N') IS NOT TRUE THEN 'not_provisioned'
@@ -66,7 +79,13 @@ FROM (
             ) THEN 'unlisted_version'
             WHEN NOT EXISTS (FROM accounts a WHERE a.account = k.account) THEN 'no_account'
             WHEN NOT EXISTS (FROM accounts a WHERE a.account = k.account AND a.status IN ('A', 'D'))
-                THEN 'account_ended' END AS reason
+                THEN 'account_ended'
+            WHEN account NOT IN (
+                SELECT account FROM accounts SEMI JOIN owners ON lower(customer) = owner
+                WHERE status IN ('A', 'D') AND account IS NOT NULL
+            ) THEN 'no_customer'
+            WHEN NOT EXISTS (FROM goods WHERE prod_name = lower(product)) THEN 'no_product'
+        END AS reason
     FROM holdings k WHERE kind = 'acctprod' AND status IN ('N', 'M', 'I')
 )
 WHERE reason IS NOT NULL

@@ -3,35 +3,53 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hubweave.operators.merge import MergeConflictError
-from hubweave.plans import feed_a, sql
+from hubweave.operators.skew import HotKeys
+from hubweave.plans import feed_a, feed_b, sql
 from hubweave.plans.catch_up import backfill_missed_updates
 from hubweave.plans.drills import hub_load_keep_going
 from hubweave.plans.feed_loads import hub_nightly_refresh, working_hub
 from hubweave.plans.load import load_hub, read_audit
 from hubweave.plans.steps import LoadOptions
+from hubweave.quality.feed_checks import rejected_holdings
 from hubweave.quality.hub_audit import hub_compact_duplicates, hub_duplicate_keys
 from hubweave.settings import DEFAULT_RUN_TIME
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import Folder
+from hubweave.sources.hub import ENTITIES, HUB_COLUMNS, Hub
 from hubweave.sources.store import TableStore, open_store
 from hubweave.transfer.exports import ExportFolder
 from hubweave.transfer.imports import restore_schema
 from tests.samples import (
+    CATALOG,
     LONG_AGO,
     ROUTE,
     YESTERDAY,
     account,
+    account_holding,
+    b_account,
+    catalog_entry,
+    client,
     domain_link,
     hub_customer,
     hub_domain,
 )
-from tests.support import assert_matches_sql, bag, values
+from tests.support import (
+    assert_matches_sql,
+    assert_scalable,
+    bag,
+    before_each_write,
+    physical_plan,
+    sample_data,
+    session_settings,
+    values,
+)
 
 
 @pytest.fixture
@@ -46,15 +64,71 @@ def start(spark, deliver):
 
 
 def test_the_nightly_run_on_the_paths_of_large_tables(spark, messy_dir, as_if_large, tmp_path):
-    links = hub_nightly_refresh(spark, messy_dir, str(tmp_path))
+    written, sample = [], HotKeys._sample
+    with (
+        before_each_write(lambda rows: written.append(assert_scalable(rows).columns)),
+        patch.object(HotKeys, "_sample", autospec=True, side_effect=sample) as sampling,
+    ):
+        links = hub_nightly_refresh(spark, messy_dir, str(tmp_path), DEFAULT_RUN_TIME)
     assert_matches_sql(links, messy_dir, sql.HUB_NIGHTLY_REFRESH)
 
+    assert written.count(["customer_id", "domain_id", "product"]) == 2
+    sampled = [call.args[0]._rows for call in sampling.call_args_list]
+    entities = [rows for rows in sampled if rows.columns in [HUB_COLUMNS[e] for e in ENTITIES]]
+    assert set(Counter(file for rows in entities for file in rows.inputFiles()).values()) == {1}
+
     store = open_store(spark, str(tmp_path))
     for sequence in (["server", "product"], ["domain"], ["customer"]):
         ids = sum((values(store.read(f"hub.{t}"), f"{t}_id") for t in sequence), Counter())
         assert max(ids.values()) == 1 and None not in ids
 
 
+def test_a_small_days_merge_does_not_shuffle_the_customers(spark):
+    data_dir = sample_data("sf0.1")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        feeds, hub = Feeds.from_folder(spark, data_dir), Hub.from_folder(spark, data_dir)
+        plan = physical_plan(feed_a.customer_merge(feeds, hub).applied())
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_every_live_account_holding_is_either_linked_or_rejected(spark):
+    data_dir = sample_data("sf0.01")
+    store, feeds = working_hub(spark, data_dir), Feeds.from_folder(spark, data_dir)
+    rejects = rejected_holdings(feeds, Hub.from_store(store)).collect()
+    load_hub(store, feeds, [feed_b.CUSTOMERS, feed_b.PRODUCTS, feed_b.PRODUCT_LINKS])
+
+    hub = Hub.from_store(store)
+    links = hub["cust_prod"].join(hub["customer"], "customer_id").join(hub["product"], "product_id")
+    owns = (F.lower("customer") == F.col("customer_userid")) & (F.col("export_group_id") == "feed_b")
+    linked = bag(feeds.live_accounts.join(links, owns), "account", "prod_name")
+    holdings = bag(feeds.live_holdings.where("kind = 'acctprod'"), "account", F.lower("product"))
+    keys = [((row.account, row.product and row.product.lower()), row.reason) for row in rejects]
+    assert (holdings - Counter(key for key, _ in keys)).keys() <= linked.keys()
+    hopeless = {key for key, reason in keys if reason in ("no_customer", "no_product")}
+    assert hopeless and not hopeless & linked.keys()
+
+
+def test_each_reason_for_rejecting_a_holding(start):
+    changes = {
+        "not_provisioned": {"status_history": []},
+        "excluded_segment": {"segment": None},
+        "unlisted_version": {"prod_version": 2},
+        "no_account": {"account": 9},
+        "account_ended": {"account": 2},
+        "no_customer": {"account": 3},
+        "no_product": {"product": "Old"},
+        "none": {},
+    }
+    store, feeds = start(
+        gl_ref=[*CATALOG, catalog_entry("Old", None, None) | {"status_rec": "I"}],
+        b_customers=[client("new"), client("house")],
+        b_accounts=[b_account(1, "NEW"), b_account(2, "new", status="X"), b_account(3, "house")],
+        b_holdings=[account_holding(1, name=name, **change) for name, change in changes.items()],
+    )
+    rejects = bag(rejected_holdings(feeds, Hub.from_store(store)), "name", "reason")
+    assert rejects == Counter((reason, reason) for reason in changes if reason != "none")
+
+
 def test_a_new_entity_does_not_inherit_the_links_of_a_purged_one(start):
     store, feeds = start(
         hub_domain=[hub_domain(1, "old.example")],
