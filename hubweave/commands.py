@@ -9,20 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hubweave.functions.units import GIB
+from hubweave.operators.skew import sort_evenly
 from hubweave.plans.feed_loads import ALL_STEPS, working_hub
 from hubweave.plans.load import load_hub, read_audit
+from hubweave.plans.runs import Progress, run_name
 from hubweave.plans.steps import LoadOptions
 from hubweave.reports import storage
 from hubweave.settings import DEFAULT_CODES, FeedBCodes
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import Folder
-from hubweave.sources.hub import Hub
-from hubweave.sources.remote import RemoteDatabase, remote_table
+from hubweave.sources.listing import file_inventory
+from hubweave.sources.remote import RemoteDatabase, with_remote_tables
 from hubweave.sources.store import open_store, publish
 from hubweave.streaming import customers, domains, holdings, monitors
 from hubweave.streaming.landing import catch_up, read_landing
 from hubweave.transfer.database import VERSIONED, read_database
-from hubweave.transfer.exports import FULL_EXPORT, RETENTION_DAYS, ExportFolder, as_of
+from hubweave.transfer.exports import (
+    FULL_EXPORT,
+    RETENTION_DAYS,
+    ExportFolder,
+    as_of,
+    log_retention,
+)
 from hubweave.transfer.imports import Selection, import_snapshot, preview_import, replace_schemas
 
 
@@ -37,25 +45,23 @@ def load(
     set_aside_nameless: bool = True,
     strict: bool = False,
     keep_going: bool = False,
-    database: RemoteDatabase | None = None,
-    remote_tables: Sequence[str] = (),
+    databases: Sequence[RemoteDatabase] = (),
 ) -> DataFrame:
     """Load feeds into the stored hub; with the run time of a stopped run, finish that run.
 
-    The remote tables are read from the database instead of the delivery. A load that kept going
-    after a failed step still ends in an error, so that it does not pass unnoticed.
+    The tables that each database names are read from it instead of the delivery. A load that kept
+    going after a failed step still ends in an error, so that it does not pass unnoticed.
     """
-    if remote_tables and not database:
-        raise ValueError("remote tables need a database")
     if unknown := set(feeds) - {step.feed for step in ALL_STEPS}:
         raise ValueError(f"there is no feed {', '.join(sorted(unknown))}")
     steps = [step for step in ALL_STEPS if step.feed in feeds]
     options = LoadOptions(run_time, codes, corrected, set_aside_nameless, strict, keep_going)
-    remote = {table: remote_table(spark, database, table) for table in remote_tables}
-    sources = Feeds.from_folder(spark, data_dir).replacing(**remote)
-    entries = load_hub(working_hub(spark, data_dir, hub_dir), sources, steps, options)
-    if keep_going and (failed := len(steps) - entries.where("ok").count()) > 0:
-        raise RuntimeError(f"{failed} of {len(steps)} steps failed; the audit has their errors")
+    sources = with_remote_tables(spark, Feeds.from_folder(spark, data_dir), databases)
+    store = working_hub(spark, data_dir, hub_dir)
+    entries = load_hub(store, sources, steps, options)
+    done = Progress.of(store, run_name(options)).done
+    if failed := [step.name for step in steps if step.name not in done]:
+        raise RuntimeError(f"{len(failed)} of {len(steps)} steps failed: {', '.join(failed)}")
     return _readable(entries)
 
 
@@ -88,7 +94,8 @@ def export(
     lines = [f"exported {snapshot.folder.path}"]
     if retention_days is not None:
         expired = exports.expire(schema or FULL_EXPORT, run_time, retention_days)
-        lines += [f"expired {old.path}" for old in expired]
+        log_retention(snapshot, expired)
+        lines += map(str, expired)
     return lines
 
 
@@ -112,14 +119,18 @@ def import_(
     return [f"{name} ({table.columns}): {table.rows} rows" for name, table in planned.items()]
 
 
-def rewrite(spark: SparkSession, store: str, table: str) -> None:
-    """Gather the many small parts that loads and streams have appended to a table into one."""
-    publish(open_store(spark, store).read(table), table, store)
+def rewrite(spark: SparkSession, store: str, table: str, sort_by: Sequence[str] = ()) -> None:
+    """Gather the many small parts that loads and streams have appended to a table into one.
+
+    Sorted by the column by which a stream looks rows up, most of it is skipped by a small batch.
+    """
+    rows = open_store(spark, store).read(table)
+    publish(sort_evenly(rows, sort_by) if sort_by else rows, table, store)
 
 
 def space_usage(spark: SparkSession, areas: Sequence[str], quota_gib: int = 20) -> DataFrame:
     """Show the used and the allowed space of each of the given folders."""
-    files = storage.file_inventory(spark, {area: area for area in areas})
+    files = file_inventory(spark, {area: area for area in areas})
     return storage.space_usage(files, default_quota=quota_gib * GIB)
 
 
@@ -131,7 +142,7 @@ def expired_files(
     days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """List the files in the given folders that are past retention. Nothing is deleted."""
-    files = storage.file_inventory(spark, {area: area for area in areas})
+    files = file_inventory(spark, {area: area for area in areas})
     return storage.expired_files(files, run_time, patterns, days)
 
 
@@ -152,11 +163,11 @@ def stream(
 ) -> None:
     """Run a stream on a landing folder until it has caught up, or at an interval like '1 minute'.
 
-    The jobs addon-domains and held-domains take the stored hub as their target. The jobs customers,
+    The jobs customers, addon-domains and held-domains take the stored hub as their target. The jobs
     holdings, zero-prices and daily-changes each need a folder of their own.
     """
     feeds, store = Feeds.from_folder(spark, data_dir), open_store(spark, target)
-    if job.endswith("-domains"):
+    if job in ("customers", "addon-domains", "held-domains"):
         store = working_hub(spark, data_dir, target)
 
     def arriving(table: str) -> DataFrame:
@@ -165,8 +176,6 @@ def stream(
     writer: DataStreamWriter
     match job:
         case "customers":
-            if customers.BASE not in store.tables:
-                customers.seed_live_customers(Hub.from_folder(spark, data_dir)["customer"], store)
             writer = customers.customer_stream(arriving("a_users"), feeds, store, run_time)
         case "addon-domains":
             writer = domains.addon_domain_stream(arriving("a_user_products"), feeds, store)

@@ -10,7 +10,7 @@ from hubweave.operators.rows import take_until
 from hubweave.operators.skew import sort_evenly
 from hubweave.plans.routes import earns_nothing, no_revenue_message, with_price
 from hubweave.sources.feeds import Feeds
-from hubweave.sources.files import output_folder
+from hubweave.sources.files import output_folder, scratch_folder
 
 LISTED = ["export_group_id", "userid", "plancode", "reseller", "pr_month"]
 REPORT_ORDER = ["userid", "plancode", "reseller", "pr_month"]
@@ -89,7 +89,8 @@ def plan_price_report(
     The lines are written to `<out_dir>/lines` as text files that, by name, are in report order.
     """
     feeds, out = Feeds.from_folder(spark, data_dir), output_folder(spark, out_dir, "price-report")
-    report, _ = out.materialize(tenant_price_lines(feeds, tenant, prefix))
+    lines = tenant_price_lines(feeds, tenant, prefix)
+    report, _ = scratch_folder(spark, "price-lines").materialize(lines)
     sort_evenly(report, REPORT_ORDER).select("line").write.text((out / "lines").path)
     return report
 

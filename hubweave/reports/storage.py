@@ -1,7 +1,7 @@
 """Space and retention reports over a file inventory. They only list; nothing is deleted.
 
 An inventory has one row per file: its storage `area`, `path`, `length` and `modified` time. It can
-be an object store's inventory export, or come from `file_inventory`.
+be an object store's inventory export, or come from `sources.listing.file_inventory`.
 """
 
 from __future__ import annotations
@@ -11,26 +11,15 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubweave.functions.codes import first_match
 from hubweave.functions.units import GIB, bytes_to_gib, instant, whole_days
-from hubweave.operators.rows import union_all
-from hubweave.transfer.exports import RETENTION_DAYS
+from hubweave.transfer.exports import RETENTION_DAYS, SNAPSHOT_FILES
 
 DEFAULT_QUOTA = 20 * GIB
-EXPORT_FILES = ("%.dmp.gz", "%.log")
-
-
-def file_inventory(spark: SparkSession, areas: Mapping[str, str]) -> DataFrame:
-    """List all files below each area's folder without opening any. Times are the session's."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    modified = F.col("modificationTime").cast("timestamp_ntz").alias("modified")
-    return union_all(
-        reader.load(folder).select(F.lit(area).alias("area"), "path", "length", modified)
-        for area, folder in areas.items()
-    )
+EXPORT_FILES = ("%.dmp.gz", "%.log", SNAPSHOT_FILES)
 
 
 def space_usage(

@@ -59,7 +59,10 @@ def schema_export_with_retention(
     folder: str | None = None,
     run_times: Sequence[datetime] = BACKUP_TIMES,
 ) -> DataFrame:
-    """Back one schema up at each of `run_times`, and tally the snapshots that remain."""
+    """Back one schema up at each of `run_times`, and tally the snapshots that remain.
+
+    Each snapshot has a `retention.log` of the older ones that its run removed or marked.
+    """
     tables = read_database(spark, data_dir, schema)
     exports = ExportFolder(output_folder(spark, folder, "exports"))
     for run_time in run_times:

@@ -24,7 +24,10 @@ log = logging.getLogger(__name__)
 
 FULL_EXPORT = "full"
 STAMP_FORMAT = "%Y%m%d_%H%M"
+# A LIKE pattern for every file inside a snapshot.
+SNAPSHOT_FILES = rf"%\_exp\_{'_' * 8}\_{'_' * 4}/%"
 EXPORT_LOG = "export.log"
+RETENTION_LOG = "retention.log"
 EXPIRED_MARKER = "EXPIRED"
 
 # An export is kept until it is more than this many whole days old.
@@ -46,6 +49,9 @@ class Expired:
     path: str
     removed: bool
 
+    def __str__(self) -> str:
+        return f"{'removed' if self.removed else 'marked as expired, still on disk:'} {self.path}"
+
 
 def as_of(
     tables: Mapping[str, DataFrame], versioned: Mapping[str, Versioning], moment: datetime
@@ -105,8 +111,8 @@ class ExportFolder:
                 own.remove()
             elif not (snapshot / EXPIRED_MARKER).exists():
                 snapshot.publish_text(EXPIRED_MARKER, f"{now.isoformat()}\n")
-            log.info("%s expired and %s", snapshot.path, "was removed" if own else "can be removed")
             expired.append(Expired(snapshot.path, removed=own is not None))
+            log.info("%s", expired[-1])
         return expired
 
     def _export(
@@ -144,6 +150,15 @@ def export_with_retention(
     run_time: datetime,
     days: int = RETENTION_DAYS,
 ) -> list[Expired]:
-    """The nightly backup: export one schema gzip-compressed, and only then retire old exports."""
-    exports.export_schema(tables, schema, run_time, compression="gzip")
-    return exports.expire(schema, run_time, days)
+    """The nightly backup: export one schema gzip-compressed, and only then retire old exports.
+
+    The new snapshot's retention log says which were removed and which only marked.
+    """
+    snapshot = exports.export_schema(tables, schema, run_time, compression="gzip")
+    expired = exports.expire(schema, run_time, days)
+    log_retention(snapshot, expired)
+    return expired
+
+
+def log_retention(snapshot: TableStore, expired: Sequence[Expired]) -> None:
+    snapshot.folder.publish_text(RETENTION_LOG, "".join(f"{old}\n" for old in expired))

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from hubweave import commands
 from hubweave.functions.units import GIB
 from hubweave.operators.checks import NoDataError
 from hubweave.quality.feed_checks import account_load_rejects
@@ -13,6 +14,7 @@ from hubweave.reports.channels import channel_report
 from hubweave.reports.estate import server_outage_impact
 from hubweave.reports.prices import plan_price_report, tenant_price_lines
 from hubweave.sources.feeds import Feeds
+from hubweave.sources.listing import file_inventory
 from hubweave.sources.store import open_store
 from tests.samples import ROUTE, account, domain_link, hub_customer, partner, price
 from tests.support import bag, frame, physical_plan
@@ -37,6 +39,7 @@ def test_price_report_is_in_order_up_to_the_free_plan(spark, deliver, tmp_path,
         "t1 - w2,Open,",
         "Plancode Free has no MRR",
     ]
+    assert not list(tmp_path.glob("rows-*"))
 
 
 def test_tenant_and_prefix_reach_the_scan(spark, deliver):
@@ -106,9 +109,23 @@ def test_space_usage_against_quotas(spark):
     assert bag(usage) == Counter([("full", 2, 1.5, 1.0, True), (None, 1, 20.0, 20.0, False)])
 
 
-def test_inventory_lists_real_files(spark, tmp_path):
-    (tmp_path / "nested").mkdir()
-    (tmp_path / "nested" / "run.log").write_text("12345")
-    inventory = storage.file_inventory(spark, {"exports": str(tmp_path)})
-    assert bag(inventory, "area", "length") == Counter([("exports", 5)])
-    assert "content" not in physical_plan(inventory)
+def test_the_inventory_has_hidden_and_empty_files(spark, tmp_path):
+    sizes = {"a 5%/run.log": 10, "a 5%/empty": 0, "_temporary/0/part": 1000, ".hidden": 100}
+    for name, size in sizes.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(bytes(size))
+    assert bag(file_inventory(spark, {"x": str(tmp_path)}), "area", "path", "length") == Counter(
+        ("x", f"file:{tmp_path}/{name}", size) for name, size in sizes.items()
+    )
+
+
+def test_a_later_run_says_that_an_old_snapshot_stays_and_lists_its_files(spark, deliver, tmp_path):
+    data_dir, backup = deliver(), tmp_path / "backup"
+    commands.export(spark, data_dir, str(backup), datetime(2024, 1, 1), "feed_a", retention_days=7)
+    said = commands.export(spark, data_dir, str(backup), NOW, "feed_a", retention_days=7)
+    assert said[1:] == [f"marked as expired, still on disk: {backup}/feed_a_exp_20240101_0000"]
+    assert (backup / "feed_a_exp_20240130_1200/retention.log").read_text().splitlines() == said[1:]
+
+    listed = commands.expired_files(spark, [str(backup)], datetime(9999, 1, 1))
+    files = [(f"file:{path}",) for path in backup.rglob("*") if path.is_file()]
+    assert bag(listed, "path") == Counter(files)
