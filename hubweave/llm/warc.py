@@ -4,8 +4,6 @@ An archive that was compressed as one gzip stream can only be read from its star
 `normalise_archives` inflates each such file once and rewrites it with a gzip member per record, as
 the standard recommends, beside an index of the members' offsets. After that any record can be
 fetched alone, and `read_records` divides even one large archive among many tasks.
-
-Tasks reach the files through PyArrow, which reads shared mounts, HDFS, S3, GCS and Azure.
 """
 
 from __future__ import annotations
@@ -21,15 +19,14 @@ from functools import partial
 from io import BufferedReader, BytesIO
 from itertools import groupby
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubweave.llm.batches import Columns, map_batches, numbers, portions
 from hubweave.sources.files import Folder, OwnFolder, scratch_folder
+from hubweave.sources.listing import arrow_location
 
 RECORD_END = "\r\n\r\n"
 INDEX_SUFFIX = ".idx"
@@ -88,7 +85,7 @@ def _normalised(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
 
 
 def _rewrite(source: str, target: str, name: str) -> tuple[int, str | None]:
-    system, path = _locate(source)
+    system, path = arrow_location(source)
     records = offset = 0
     with (
         system.open_input_stream(path, compression=None, buffer_size=_CHUNK_BYTES) as packed,
@@ -156,7 +153,7 @@ def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             headers, blocks = [], []
             entries = batch.slice(first, end - first).to_pylist()
             for archive, wanted in groupby(entries, lambda entry: entry["archive"]):
-                system, path = _locate(archive)
+                system, path = arrow_location(archive)
                 with system.open_input_file(path) as file:
                     buffered = BufferedReader(file, _CHUNK_BYTES)
                     for entry in wanted:
@@ -167,18 +164,10 @@ def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield {"headers": headers, "block": blocks}
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Return PyArrow's file system and path for a path as Hadoop spells it."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}"
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 @contextmanager
 def _published(uri: str) -> Iterator[BinaryIO]:
     """Write a file under a hidden name of this attempt's own, and rename it once it is whole."""
-    system, path = _locate(uri)
+    system, path = arrow_location(uri)
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES) as file:
         yield file
