@@ -69,13 +69,14 @@ def jobs() -> list[Callable[..., DataFrame]]:
     ]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hubweave", description="Master-data jobs on Spark.")
+def build_parser(functions: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """Return a parser with a command for each function; by default, for those of the hub."""
+    parser = argparse.ArgumentParser(prog="hubweave", description="Data jobs on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for function in (*OPERATIONS, *jobs()):
+    for function in functions or (*OPERATIONS, *jobs()):
         text = inspect.getdoc(function)
         name = function.__name__.strip("_").replace("_", "-")
         command = choices.add_parser(name, help=text.splitlines()[0], description=text)
@@ -86,8 +87,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, functions: Sequence[Callable] = ()) -> None:
+    arguments = vars(build_parser(functions).parse_args(argv))
     function, master, save, show = map(arguments.pop, ("function", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hubweave").setLevel(logging.INFO)
