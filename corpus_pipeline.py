@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubweave.llm.corpus import read_table
+from hubweave.llm.corpus import BLANKS, read_table
 from hubweave.llm.decontamination import drop_contaminated
 from hubweave.llm.language_id import keep_identified, train_language_model
 from hubweave.llm.line_dedup import apply_bitmaps, keep_bitmaps
@@ -32,9 +32,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove long lines that three or more documents have, except from the highest id among them.
 
-    Every row stays, even with no text left, and `n_chars` follows the text. Null stays null.
+    `n_chars` follows the text. A row goes if its text is null, or no word of it is left.
     """
-    return apply_bitmaps(docs.select(COLUMNS), keep_bitmaps(docs))
+    trimmed = apply_bitmaps(docs.select(COLUMNS), keep_bitmaps(docs))
+    return trimmed.where(trimmed["text"].rlike(f"[^{BLANKS}]"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
