@@ -36,7 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(column, F.lit("")).alias(column)
+    """Read null as empty text, and bytes that are not UTF-8 as the replacement character."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias(column)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -175,7 +175,7 @@ def _kept_text(text: Column, keep: Column) -> Column:
         return pa.array(map(_kept_lines, texts, bitmaps), pa.string(), size=len(texts))
 
     # Texts that lose nothing are not sent to Python.
-    return F.coalesce(kept_lines(F.when(keep.isNotNull(), text), keep), text)
+    return F.coalesce(kept_lines(F.when(keep.isNotNull(), F.make_valid_utf8(text)), keep), text)
 
 
 def _kept_lines(text: pa.Scalar, bitmap: pa.Scalar) -> str | None:

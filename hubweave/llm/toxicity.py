@@ -51,14 +51,16 @@ def train_toxicity_model(
         max_examples: The classifier is fitted on at most this many labelled ids, picked by hash.
         max_cues: The size of the model: only this many of the most telling cues are weighed.
 
-    Labels with a null id or value are ignored, and an id with both labels is toxic. Copies of a
-    text count once. Without any toxic example, the model has no cues.
+    Labels with a null id or value are ignored, and an id with both labels is toxic. An id gives
+    one example, its greatest text, and copies of a text count once. Without any toxic example, the
+    model has no cues.
     """
     characters = train_character_model(docs)
     known = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = as_lookup(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = docs.select("doc_id", text_or_empty()).join(sample, "doc_id").drop("doc_id")
+    examples = docs.select("doc_id", text_or_empty()).join(sample, "doc_id")
+    examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id")
 
     def restored(part: pa.RecordBatch) -> Columns:
         return {"toxic": part["toxic"], "text": restore(part["text"], characters.value)}

@@ -2,52 +2,46 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hubweave.llm.decontamination import benchmark_leaks
-from hubweave.llm.exact_dedup import exact_duplicates
-from hubweave.llm.language_id import document_languages
-from hubweave.llm.licenses import license_scan
-from hubweave.llm.line_dedup import repeated_lines
-from hubweave.llm.lm_scoring import document_likelihoods
-from hubweave.llm.mixing import source_mix
-from hubweave.llm.near_dedup import near_duplicates
-from hubweave.llm.page_archives import archived_pages
-from hubweave.llm.toxicity import document_toxicity
+from hubweave import cli
+from hubweave.llm.__main__ import JOBS
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import bag
 
-JOBS = [
-    document_likelihoods,
-    near_duplicates,
-    license_scan,
-    source_mix,
-    archived_pages,
-    document_toxicity,
-    repeated_lines,
-    exact_duplicates,
-    document_languages,
-    benchmark_leaks,
-    corpus_pipeline.run,
-]
-
-
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+
+@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, corpus, job):
     assert job(spark, corpus()).collect() == []
 
 
+def test_a_job_runs_from_the_command_line(spark, corpus, capsys):
+    cli.main(["license-scan", "--data-dir", corpus(documents=[(1, "CC BY-NC")])], JOBS)
+    assert "cc-by,cc-by-nc" in capsys.readouterr().out
+
+
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    broken = F.lit(b"a line with \xff\xfe in the middle\nend\xc3").cast("string")
+    docs = documents(spark, [(doc_id, "", "xx") for doc_id in range(3)]).withColumn("text", broken)
+    assert corpus_pipeline.identify_language(spark, docs, "").count() == 3
+    trimmed = corpus_pipeline.remove_repeated_lines(spark, docs, "").where("doc_id = 0")
+    assert trimmed.first().text == "end\N{REPLACEMENT CHARACTER}"
+
+
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus):
     chance = random.Random(1)
     footer, question = prose(chance, 8), prose(chance, 20)
     clean = {doc_id: prose(chance, 100) for doc_id in range(6)}
     texts = clean | {doc_id: f"{clean[doc_id]}\n{footer}" for doc_id in (1, 2, 3)}
-    texts |= {10: f"{clean[0]} more", 11: f"{prose(chance, 50)} {question}"}
+    texts |= {10: f"{clean[0]} more", 11: f"{prose(chance, 50)} {question}", -1: footer}
     data_dir = corpus(benchmark=[(1, question)])
 
     with_letters = [row for row in ODD_ROWS if any(c.isalpha() for c in row[1] or "")]
     identified = Counter([*texts.items(), *with_letters])
     trimmed = Counter([*(texts | {1: clean[1], 2: clean[2]}).items(), *with_letters])
+    del trimmed[-1, footer]
     unique = Counter(row for row in trimmed if row[0] != 10)
     safe = Counter(row for row in unique if row[0] != 11)
 
