@@ -23,7 +23,7 @@ from hubweave.estimates import screening, sizing
 from hubweave.identity import clusters, matching
 from hubweave.learning import linkage, scores
 from hubweave.plans import catch_up, drills, feed_loads, single_steps
-from hubweave.quality import feed_checks, hub_audit, reconciliation
+from hubweave.quality import feed_checks, hub_audit, reconciliation, upkeep
 from hubweave.reports import accounts, channels, estate, prices
 from hubweave.session import build_session
 from hubweave.settings import FeedBCodes
@@ -44,7 +44,7 @@ OPERATIONS = (
 )
 JOB_MODULES = (
     *(feed_loads, single_steps, catch_up, drills, database),
-    *(prices, channels, accounts, estate, feed_checks, hub_audit, reconciliation),
+    *(prices, channels, accounts, estate, feed_checks, hub_audit, reconciliation, upkeep),
     *(matching, clusters, sizing, screening, scores, linkage),
     *(customers, domains, holdings, monitors),
 )

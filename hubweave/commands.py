@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hubweave.functions.units import GIB
 from hubweave.operators.skew import sort_evenly
-from hubweave.plans.feed_loads import ALL_STEPS, working_hub
+from hubweave.plans.feed_loads import ALL_STEPS, feeds_by_step, working_hub
 from hubweave.plans.load import load_hub, read_audit
 from hubweave.plans.runs import Progress, run_name
 from hubweave.plans.steps import LoadOptions
@@ -19,7 +19,7 @@ from hubweave.settings import DEFAULT_CODES, FeedBCodes
 from hubweave.sources.feeds import Feeds
 from hubweave.sources.files import Folder
 from hubweave.sources.listing import file_inventory
-from hubweave.sources.remote import RemoteDatabase, with_remote_tables
+from hubweave.sources.remote import RemoteDatabase
 from hubweave.sources.store import open_store, publish
 from hubweave.streaming import customers, domains, holdings, monitors
 from hubweave.streaming.landing import catch_up, read_landing
@@ -56,7 +56,7 @@ def load(
         raise ValueError(f"there is no feed {', '.join(sorted(unknown))}")
     steps = [step for step in ALL_STEPS if step.feed in feeds]
     options = LoadOptions(run_time, codes, corrected, set_aside_nameless, strict, keep_going)
-    sources = with_remote_tables(spark, Feeds.from_folder(spark, data_dir), databases)
+    sources = feeds_by_step(spark, data_dir, databases)
     store = working_hub(spark, data_dir, hub_dir)
     entries = load_hub(store, sources, steps, options)
     done = Progress.of(store, run_name(options)).done

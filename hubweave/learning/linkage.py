@@ -6,8 +6,8 @@ learned by expectation maximisation, and set against how often it occurs by chan
 value, that chance is the value's own frequency, so a placeholder proves next to nothing. For the
 other levels it is measured on pairs drawn at random.
 
-Candidates agree on two leading clues. Where a crowd of records on both sides agrees on those, a pair
-must also agree on further clues, as many as it takes to stand out from the crowd.
+Candidates agree on two leading clues. Where a crowd of records on both sides agrees on those, a
+pair must also agree on further clues, as many as it takes to stand out from the crowd.
 """
 
 from __future__ import annotations

@@ -71,7 +71,9 @@ def channel_predictions(
     examples = examples.fillna({"accounts": 0, "holdings": 0})
 
     attributes, classes = [*details, "accounts", "holdings"], len(codes.channel_classes)
-    scored = cross_fit(examples, ["customer"], attributes, "codes", classes, PENALTY, max_iterations)
+    scored = cross_fit(
+        examples, ["customer"], attributes, "codes", classes, PENALTY, max_iterations
+    )
     likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
     return scored.select(
         "customer",

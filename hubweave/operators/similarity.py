@@ -85,5 +85,6 @@ def _signed(rows: DataFrame) -> DataFrame:
     middle = F.substr("open", start(i + 1) + shift + 1, start(j) - start(i + 1))
     tail = F.right("open", length - start(j + 1))
     between = F.substr("open", start(i) + 1, start(j + 1) + growth - start(i))
-    still_open = F.overlay(between, F.lit(""), start(i + 1) + shift - start(i) + 1, F.length(middle))
+    middle_at = start(i + 1) + shift - start(i) + 1
+    still_open = F.overlay(between, F.lit(""), middle_at, F.length(middle))
     return _in_block(cut, F.xxhash64("block", length, i, j, head, middle, tail), still_open)

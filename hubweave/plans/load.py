@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import CancelledError, Future
 from contextlib import contextmanager
 from threading import Event
@@ -32,7 +32,7 @@ AUDIT_COLUMNS = (
 
 def load_hub(
     store: TableStore,
-    feeds: Feeds,
+    feeds: Feeds | Mapping[Step, Feeds],
     steps: Sequence[Step],
     options: LoadOptions = DEFAULT_OPTIONS,
     *,
@@ -47,6 +47,7 @@ def load_hub(
     Steps that don't depend on each other are computed side by side, but always committed in order.
 
     Args:
+        feeds: What all steps read, or what each of them does.
         run: Identifies the run across attempts. By default, the run time does.
         before_commit: Sees each step's rows once they are written, and can fail the step.
 
@@ -54,18 +55,19 @@ def load_hub(
         RunConflictError: The run has finished a step with other input or other rules, or cannot
             take back what it did after a failure.
     """
+    sources = {step.name: feeds if isinstance(feeds, Feeds) else feeds[step] for step in steps}
     progress = Progress.of(store, run or run_name(options))
-    progress.begin_attempt(store, [step.name for step in steps], feeds, options)
+    progress.begin_attempt(store, sources, options)
     waiting = [step for step in steps if step.name not in progress.done]
 
     def commit(step: Step, staged: Staged, error: str | None = None) -> None:
         entry = audit_entry(step, staged, store.tables[stored_name(step.target)].rows, error)
         entry.update(run=progress.run, attempt=progress.attempt, step_no=steps.index(step) + 1)
-        basis = None if error else step_basis(feeds, staged.inputs, options)
+        basis = None if error else step_basis(sources[step.name], staged.inputs, options)
         progress.record(store.version + 1, step.name, basis)
         staged.commit_to(store, marks=progress.marks, note=entry)
 
-    with _staging(store, feeds, waiting, options, before_commit) as outcomes:
+    with _staging(store, sources, waiting, options, before_commit) as outcomes:
         for step, outcome in outcomes.items():
             try:
                 staged = outcome.result()
@@ -110,7 +112,7 @@ def audit_entry(step: Step, staged: Staged, rows_before: int, error: str | None
 @contextmanager
 def _staging(
     store: TableStore,
-    feeds: Feeds,
+    sources: Mapping[str, Feeds],
     steps: Sequence[Step],
     options: LoadOptions,
     check: Callable[[Step, Staged], None] | None,
@@ -126,7 +128,7 @@ def _staging(
                 tables = outcome.result().applied_to(tables)
         if abandoned.is_set():
             raise CancelledError
-        staged = stager.step(step, feeds, RunHub(shared, tables))
+        staged = stager.step(step, sources[step.name], RunHub(shared, tables))
         if check:
             check(step, staged)
         return staged

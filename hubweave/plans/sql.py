@@ -460,6 +460,10 @@ FROM (
 
 HUB_NIGHTLY_REFRESH = _links_added(corrected=False)
 
+HUB_LOAD_FEDERATED = f"""{CLEAN_TABLES}{_load("run", _FEED_A + _FEED_B, set_aside=True)}
+SELECT {_STEP}, rows_inserted, rows_updated, rows_set_aside, rows_after FROM run_audit
+"""
+
 CORRECTED_RULES_IMPACT = f"""
 SELECT * EXCLUDE (feed, legacy),
     count(*) FILTER (legacy) AS legacy_rows, count(*) FILTER (NOT legacy) AS corrected_rows

@@ -180,8 +180,10 @@ def _account_owners(feeds: Feeds, hub: Hub, options: LoadOptions) -> DataFrame:
     owners = owners.select("customer_userid", F.lit(True).alias("loaded")).distinct()
     accounts = feeds.table("b_accounts").withColumn("customer_userid", F.lower("customer"))
     live = F.col("status").isin(LIVE_CUSTOMER)
-    counts = F.count_if(live).alias("live_accounts"), F.count_if(live & F.col("loaded")).alias("owners")
-    return skew_join(accounts, owners, ["customer_userid"], "left").groupBy("account").agg(*counts)
+    accounts = skew_join(accounts, owners, ["customer_userid"], "left")
+    return accounts.groupBy("account").agg(
+        F.count_if(live).alias("live_accounts"), F.count_if(live & F.col("loaded")).alias("owners")
+    )
 
 
 def _reseller_routes(feeds: Feeds) -> DataFrame:

@@ -16,6 +16,11 @@ from hubweave.sources.hub import ENTITIES, HUB_COLUMNS, LINK_IDS, LINK_TABLES, H
 from hubweave.sources.store import TableStore, open_store
 
 LINK = ["kind", *LINK_IDS]
+# The links on which a link of all three rests, and the ids that it shares with each.
+BASE_LINKS = {
+    "cust_prod": ["customer_id", "product_id"],
+    "customer_domain": ["customer_id", "domain_id"],
+}
 MERGED_LINKS = "reports.merged_links"
 
 
@@ -24,8 +29,7 @@ def broken_links(hub: Hub) -> DataFrame:
     links, triples = hub.links, hub.links.where(F.col("kind") == "cust_prod_domain")
     rules = {
         **{name: (links.where(F.isnotnull(e.id)), [e.id]) for name, e in ENTITIES.items()},
-        "cust_prod": (triples, ["customer_id", "product_id"]),
-        "customer_domain": (triples, ["customer_id", "domain_id"]),
+        **{kind: (triples, ids) for kind, ids in BASE_LINKS.items()},
     }
     hot = HotKeys(links, *(ids for _, ids in rules.values()))
     dangling = union_all(
@@ -75,6 +79,14 @@ def unused_entities(hub: Hub) -> DataFrame:
     )
 
 
+def link_tables(links: DataFrame) -> dict[str, DataFrame]:
+    """Divide links of all kinds into the three tables of a stored hub."""
+    return {
+        stored_name(kind): links.where(F.col("kind") == kind).select(HUB_COLUMNS[kind])
+        for kind in LINK_TABLES
+    }
+
+
 def compact_hub(hub: Hub, store: TableStore) -> DataFrame:
     """Keep the lowest id of each natural key, repoint the links, and commit the result to `store`.
 
@@ -95,12 +107,7 @@ def compact_hub(hub: Hub, store: TableStore) -> DataFrame:
         written = store.stage_all(tables)
 
     merged = store.read(written[MERGED_LINKS])
-    written |= store.stage_all(
-        {
-            stored_name(kind): merged.where(F.col("kind") == kind).select(HUB_COLUMNS[kind])
-            for kind in LINK_TABLES
-        }
-    )
+    written |= store.stage_all(link_tables(merged))
     store.commit(replace=written)
     return merged
 

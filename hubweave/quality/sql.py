@@ -260,3 +260,34 @@ SELECT DISTINCT customer_id, domain_id, customer_userid, export_group_id, fqdn
 FROM h_customer_domain JOIN h_customer USING (customer_id) JOIN h_domain USING (domain_id)
 ANTI JOIN claims USING (customer_userid, export_group_id, fqdn)
 """
+
+HUB_REPAIR_LINKS = f"""{CLEAN_TABLES},
+resolved AS (
+    SELECT *, server_id NOTNULL AND server_id NOT IN (SELECT server_id FROM h_server) AS repointed
+    FROM hub_links SEMI JOIN h_customer USING (customer_id)
+    WHERE (product_id ISNULL OR product_id IN (SELECT product_id FROM h_product))
+        AND (domain_id ISNULL OR domain_id IN (SELECT domain_id FROM h_domain))
+)
+SELECT kind, customer_id, product_id, if(repointed, NULL, server_id) AS server_id, domain_id,
+    count(*) AS source_rows, count(*) FILTER (repointed) AS repointed_rows
+FROM resolved l
+WHERE kind <> 'cust_prod_domain' OR EXISTS (
+    FROM resolved p JOIN resolved d USING (customer_id)
+    WHERE p.customer_id = l.customer_id AND p.kind = 'cust_prod' AND p.product_id = l.product_id
+        AND d.kind = 'customer_domain' AND d.domain_id = l.domain_id
+)
+GROUP BY ALL
+"""
+
+HUB_ARCHIVE_ENDED_CUSTOMERS = f"""
+WITH ended AS (
+    SELECT customer_id
+    FROM hub_customer
+    SEMI JOIN ({HUB_SOURCE_RECONCILIATION}) USING (customer_userid, export_group_id)
+),
+links AS (SELECT *, customer_id IN (FROM ended) AS archived FROM hub_links)
+SELECT kind AS target, customer_id, product_id, server_id, domain_id FROM links WHERE archived
+UNION ALL BY NAME SELECT 'customer' AS target, customer_id FROM ended
+UNION ALL BY NAME SELECT 'domain' AS target, domain_id
+FROM links SEMI JOIN hub_domain USING (domain_id) GROUP BY ALL HAVING bool_and(archived)
+"""

@@ -21,6 +21,12 @@ ACCOUNT_KEY = ["userid", "export_group_id"]
 # filter on a rewritten column would not reach the Parquet or JDBC scan.
 CODE_COLUMNS = ("kind", "feed", "status", "status_rec", "acct_status", "product_family_desc")
 
+# Source tables that a delivery has inside another: its name, and the value that marks their rows.
+TABLE_PARTS = {
+    "dealers": ("partners", "kind", "dealer"),
+    "b_servers": ("feed_servers", "feed", "b"),
+}
+
 
 class Feeds:
     """Views of the feed tables in which empty text is null, as it is in the source systems.
@@ -50,17 +56,17 @@ class Feeds:
         return cls(lambda name: tables[name])
 
     def replacing(self, **tables: DataFrame) -> Feeds:
-        """Return feeds that take the given tables from elsewhere."""
-        return Feeds(
-            lambda name: tables[name] if name in tables else self.delivered(name),
-            lambda name: None if name in tables else self.origin(name),
-        )
-
-    def with_dealers(self, dealers: DataFrame) -> Feeds:
-        """Return feeds that take the dealers from elsewhere, and the other partners as before."""
-        others = self.delivered("partners").where(F.col("kind") != "dealer")
-        partners = union_all([others, dealers.withColumn("kind", F.lit("dealer"))])
-        return Feeds(self.replacing(partners=partners).delivered, self.origin)
+        """Return feeds that take the given tables, or `TABLE_PARTS`, from elsewhere."""
+
+        def delivered(name: str) -> DataFrame:
+            rows = tables[name] if name in tables else self.delivered(name)
+            for part, (table, column, value) in TABLE_PARTS.items():
+                if table == name and part in tables:
+                    others = rows.where(F.col(column) != value)
+                    rows = union_all([others, tables[part].withColumn(column, F.lit(value))])
+            return rows
+
+        return Feeds(delivered, lambda name: None if name in tables else self.origin(name))
 
     def watched(self, read: set[str]) -> Feeds:
         """Return the same feeds, which add the name of each table that is asked for to `read`."""

@@ -209,7 +209,8 @@ class StoredHub(Hub):
         pending = self.state.get(PENDING_CHANGES)
         if table != "customer" or not pending or not pending.rows:
             return rows
-        changes = self._store.read(pending).groupBy("customer_id").agg(F.max("version").alias("new"))
+        changes = self._store.read(pending).groupBy("customer_id")
+        changes = changes.agg(F.max("version").alias("new"))
         details = {
             name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col(f"new.{name}"))
             for name in CUSTOMER_DETAILS

@@ -35,7 +35,8 @@ class Table:
     """Written rows: their columns as DDL, their folders below the root, and their number.
 
     `highest` has the greatest value, or at least 0, of each `bigint` column for which it is known.
-    It is measured while writing, so that new ids can be handed out without a scan.
+    It is measured while writing and survives the removal of rows, so that ids that were never used
+    can be handed out without a scan.
     """
 
     columns: str
@@ -46,6 +47,12 @@ class Table:
     def emptied(self) -> Table:
         return Table(self.columns, [], 0, dict.fromkeys(self.highest, 0))
 
+    def following(self, earlier: Table | None) -> Table:
+        """Return these rows with highest values that are at least those of `earlier`."""
+        before = earlier.highest if earlier else {}
+        highest = {name: max(value, before.get(name, 0)) for name, value in self.highest.items()}
+        return Table(self.columns, self.parts, self.rows, highest)
+
     def since(self, earlier: Table) -> Table:
         """Return the rows that were appended after an earlier state of the same table."""
         if self.parts[: len(earlier.parts)] != earlier.parts:
@@ -145,17 +152,10 @@ class TableStore:
         note: Mapping[str, Any] | None = None,
     ) -> None:
         """Drop schemas, then replace tables, then append to tables, all in one step."""
-        tables = appended(_outside(drop_schemas, self.tables) | dict(replace or {}), append or {})
+        tables = _outside(drop_schemas, self.tables)
+        tables |= {name: new.following(tables.get(name)) for name, new in (replace or {}).items()}
         marks = _outside(drop_schemas, self.marks) | dict(marks or {})
-        version = self.version + 1
-        entry = {
-            "version": version,
-            "note": note,
-            "marks": marks,
-            "tables": {name: asdict(table) for name, table in tables.items()},
-        }
-        self._journal.publish_text(f"{version:010d}.json", json.dumps(entry))
-        self.version, self.tables, self.marks = version, tables, marks
+        self._write_entry(appended(tables, append or {}), marks, note)
 
     def revert(self, version: int, marks: Mapping[str, Any]) -> None:
         """Commit the tables as they were at `version`, with `marks`. Later ones become empty."""
@@ -165,7 +165,7 @@ class TableStore:
             if not (self.folder / part).exists():
                 raise FileNotFoundError(f"version {version} needs {part}, which was removed")
         emptied = {name: table.emptied() for name, table in self.tables.items()}
-        self.commit(replace=emptied | earlier, marks=marks)
+        self._write_entry(emptied | earlier, self.marks | dict(marks))
 
     def create(self, tables: Mapping[str, DataFrame]) -> None:
         """Write new tables."""
@@ -198,6 +198,19 @@ class TableStore:
             parts = [f"{path}/{name}" for path in parts for name in (self.folder / path).names()]
         return [(self.folder / part).path for part in parts if part not in used]
 
+    def _write_entry(
+        self, tables: dict[str, Table], marks: dict[str, Any], note: Mapping[str, Any] | None = None
+    ) -> None:
+        version = self.version + 1
+        entry = {
+            "version": version,
+            "note": note,
+            "marks": marks,
+            "tables": {name: asdict(table) for name, table in tables.items()},
+        }
+        self._journal.publish_text(f"{version:010d}.json", json.dumps(entry))
+        self.version, self.tables, self.marks = version, tables, marks
+
     def _read_entry(self, version: int) -> tuple[dict[str, Table], dict[str, Any]]:
         entry = json.loads(self._journal.read_text(f"{version:010d}.json"))
         return {name: Table(**table) for name, table in entry["tables"].items()}, entry["marks"]

@@ -2,8 +2,8 @@
 
 A match counts however far apart its sides arrive, so neither side can ever be forgotten. Spark's
 stream-stream join would keep both whole in executor state, with all holdings of an account under
-one key. Here they are kept as tables. A batch fetches from them only the rows that equal or match its
-own, and adds only the matches that involve its own rows.
+one key. Here they are kept as tables. A batch fetches from them only the rows that equal or match
+its own, and adds only the matches that involve its own rows.
 """
 
 from __future__ import annotations

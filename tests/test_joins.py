@@ -1,6 +1,7 @@
 """Skew-splitting joins and anti joins, against Spark's plain join and against brute force."""
 
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -140,20 +141,22 @@ def test_sizes_are_those_of_the_source_files(spark):
 
 
 def test_the_plan_check_sees_what_a_job_only_writes(spark):
+    all_pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
     with before_each_write(assert_scalable), pytest.raises(AssertionError, match="NestedLoop"):
-        scratch_folder(spark, "test").materialize(spark.range(2).crossJoin(spark.range(2).toDF("n")))
+        scratch_folder(spark, "test").materialize(all_pairs)
 
 
 @pytest.mark.parametrize("wanted", [0, 25, 300])
 def test_fetching_by_key_gives_each_stored_row_once(spark, wanted):
     stored = [(a, b, 0) for a in (None, *range(0, 400, 2)) for b in (None, 1, 1, 2)]
-    keys = frame(spark, "a int, b int", [(a, b) for a in (None, *range(wanted)) for b in (None, 1, 1)])
+    keys = frame(spark, "a int, b int", product([None, *range(wanted)], [None, 1, 1]))
     found = rows_with_keys(frame(spark, TRIPLES, stored), keys, scratch_folder(spark, "test"))
     assert bag(found) == Counter(row for row in stored if row[0] in range(wanted) and row[1] != 2)
 
 
 def test_a_key_is_hot_by_its_share_of_all_parts(spark, as_if_large):
-    even, copies = HotKeys(spark.range(900), ["id"]), HotKeys(skewed(spark, 7).toDF("id", "_"), ["id"])
+    even = HotKeys(spark.range(900), ["id"])
+    copies = HotKeys(skewed(spark, 7).toDF("id", "payload"), ["id"])
     assert UnitedHotKeys({even: 1, copies: 1}).pieces(["id"]) is not None
     assert UnitedHotKeys({even: 100, copies: 1}).pieces(["id"]) is None
 

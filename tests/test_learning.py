@@ -81,7 +81,8 @@ def parties(count, placeholders):
     def party():
         shared = {"email": f"{word()}@example.test", "phone": word(string.digits)}
         shared |= {"zip": str(chance.randrange(200)), "country": chance.choice("XY")}
-        return shared | (placeholders if chance.random() < 1 / 3 else {}), *(word() for _ in range(4))
+        shared |= placeholders if chance.random() < 1 / 3 else {}
+        return shared, word(), word(), word(), word()
 
     users, customers = [], []
     for i in range(count):
@@ -103,7 +104,7 @@ def parties(count, placeholders):
 
 
 EMAIL = {"email": "unknown@example.test"}
-RESELLER = EMAIL | {"phone": "555 0100", "fax": "555 0199", "zip": "7", "city": "Town", "state": "ST"}
+RESELLER = EMAIL | {"phone": "555 0100", "fax": "555 0199", "zip": "7", "city": "C", "state": "S"}
 
 
 @pytest.mark.parametrize(
@@ -124,23 +125,22 @@ def test_linkage_recovers_parties_despite_changes_and_placeholders(
 
 
 def test_every_contact_field_counts_and_an_unfinished_fit_says_so(spark, deliver, caplog):
+    def details(number):
+        return {"fax": f"555{number:04}", "state": f"S{number}"}
+
     tables = parties(300, {})
-    fields = {"fax": "fax", "add2": "address2", "state": "state", "fname": "contact"}
-    for i, (ours, theirs) in enumerate(zip(tables["a_users"][:100], tables["b_customers"], strict=False)):
-        ours |= {"fax": f"555{i:04}", "add2": f"floor{i}", "state": f"S{i}", "fname": f"F{i} Middle"}
-        theirs |= {fields[name]: ours[name] for name in fields}
-        theirs["contact"] += f" {ours['lname']}"
-    changes = {"fax": "999 9999", "address2": "basement", "state": "XX", "contact": "F Other Last"}
-    base = {"fax": "777 0000", "address2": "attic", "state": "YY", "contact": "F Middle Last"}
-    ours = {"fax": "777 0000", "add2": "attic", "state": "YY", "fname": "F Middle", "lname": "Last"}
-    unlike = {"email": "b@example.test", "phone": "123 0000", "zip": "b", "city": "b", "name": "b"}
-    tables["a_users"].append(
-        account("u", add1="x", email="a@else.test", phone="888 8888", zip="a", company="a", **ours)
-    )
-    tables["b_customers"] += [
-        client(name, address1="x", **unlike, **base | ({name: changes[name]} if name in changes else {}))
-        for name in ("unchanged", *changes)
-    ]
+    users, customers = tables["a_users"], tables["b_customers"]
+    for i, (ours, theirs) in enumerate(zip(users[:100], customers[:100], strict=True)):
+        ours |= details(i) | {"add2": f"floor {i}"}
+        theirs |= details(i) | {"address2": f"floor {i}", "contact": ours["fname"] + ours["lname"]}
+
+    name = {"fname": "First Middle", "lname": "Last"}
+    users.append(account("u", add1="x", add2="attic", zip="a", company="a", **name, **details(777)))
+    twin = {"address1": "x", "address2": "attic", "zip": "b", "name": "b", **details(777)}
+    twin["contact"] = "First Middle Last"
+    changes = {"fax": "999 9999", "address2": "hut", "state": "X", "contact": "First Other Last"}
+    customers.append(client("unchanged", **twin))
+    customers += [client(field, **twin | {field: value}) for field, value in changes.items()]
     linked = link_parties(Feeds.from_folder(spark, deliver(**tables)), 0, max_iterations=1)
     chances = dict(linked.where("userid = 'u'").select("customer", "match_probability").collect())
     assert all(chances[name] < chances["unchanged"] for name in changes)

@@ -133,7 +133,8 @@ def test_a_stopped_initial_load_resumes(spark, deliver, tmp_path):
         hub_initial_load(spark, data_dir, hub_dir, NIGHT)
 
     aside.rename(late)
-    assert values(hub_initial_load(spark, data_dir, hub_dir, NIGHT), "step_no") == Counter(range(1, 16))
+    audit = hub_initial_load(spark, data_dir, hub_dir, NIGHT)
+    assert values(audit, "step_no") == Counter(range(1, 16))
     assert open_store(spark, hub_dir).tables["hub.customer_domain"].rows == 3
     with pytest.raises(FileExistsError):
         hub_initial_load(spark, data_dir, hub_dir, datetime(2024, 2, 2))

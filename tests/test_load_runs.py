@@ -99,7 +99,7 @@ def test_every_live_account_holding_is_either_linked_or_rejected(spark):
 
     hub = Hub.from_store(store)
     links = hub["cust_prod"].join(hub["customer"], "customer_id").join(hub["product"], "product_id")
-    owns = (F.lower("customer") == F.col("customer_userid")) & (F.col("export_group_id") == "feed_b")
+    owns = F.expr("lower(customer) = customer_userid AND export_group_id = 'feed_b'")
     linked = bag(feeds.live_accounts.join(links, owns), "account", "prod_name")
     holdings = bag(feeds.live_holdings.where("kind = 'acctprod'"), "account", F.lower("product"))
     keys = [((row.account, row.product and row.product.lower()), row.reason) for row in rejects]

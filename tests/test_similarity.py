@@ -51,9 +51,10 @@ def test_long_shared_beginnings_and_endings_give_few_comparisons_per_name(spark)
         for i in range(20_000)
     ]
     planted = [(block, with_typos(name, 2, chance)) for block, name in names[:100]]
-    sides = [frame(spark, "zip string, name string", n) for n in (names[:10_000], names[10_000:] + planted)]
+    halves = names[:10_000], names[10_000:] + planted
+    sides = [frame(spark, "zip string, name string", half) for half in halves]
     compared = bag(candidate_texts(*sides, "zip", "name"))
-    assert all((*ours, theirs) in compared for ours, (_, theirs) in zip(names, planted, strict=False))
+    assert all((*names[i], edited) in compared for i, (_, edited) in enumerate(planted))
     assert compared.total() < 2 * len(names)
 
 

@@ -141,13 +141,15 @@ def test_a_small_batch_only_filters_the_stored_tables(spark, deliver, landing, m
     stored = {file for rows in store.read_all().values() for file in rows.inputFiles()}
 
     plans = []
+
+    def note_plan(rows):
+        if stored.intersection(rows.inputFiles()):
+            plans.append(physical_plan(rows))
+
+    # Without the method that scans for the highest id, only the journal can supply it.
     monkeypatch.delattr(Hub, "highest_id")
-    with (
-        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}),
-        before_each_write(
-            lambda rows: stored.intersection(rows.inputFiles()) and plans.append(physical_plan(rows))
-        ),
-    ):
+    too_large_to_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "50k"}
+    with session_settings(spark, too_large_to_broadcast), before_each_write(note_plan):
         job = customers.customer_stream(landing.stream("a_users"), feeds, store)
         landing.send(job, a_users=[version("new", None, 1)])
         job = domains.addon_domain_stream(landing.stream("a_user_products"), feeds, store)

@@ -1,4 +1,4 @@
-"""Jobs on a few made-up rows whose results were worked out by hand, on the plans of large tables."""
+"""Results worked out by hand for a few made-up rows, computed with the plans of large tables."""
 
 from collections import Counter
 from datetime import datetime
@@ -120,7 +120,7 @@ def test_feed_b_links_a_domain_through_a_product_if_both_are_linked(run):
         hub_customer=[in_feed_b(1, "c"), in_feed_b(2, "ended")],
         hub_domain=[hub_domain(10, "linked"), hub_domain(11, "unlinked")],
         hub_catalog=[hub_product(20, "domregvps"), hub_product(21, "domreg")],
-        hub_links=[product_link(1, 20), product_link(2, 20), domain_link(1, 10), domain_link(2, 10)],
+        hub_links=[link for i in (1, 2) for link in (product_link(i, 20), domain_link(i, 10))],
         b_holdings=[
             holding("c", "linked", product="DomRegVps"),
             holding("c", "unlinked", product="DomRegVps"),
@@ -233,7 +233,7 @@ def test_customers_on_which_the_hub_and_the_feeds_disagree(run):
 CLAIMED = {
     "hub_customer": [hub_customer(1, "u"), in_feed_b(2, "c")],
     "hub_domain": [hub_domain(i, name) for i, name in enumerate(["lost", "both", "held", "ended"])],
-    "hub_links": [domain_link(1, 2), domain_link(2, 2), *[domain_link(1, 3)] * 2, domain_link(1, 9)],
+    "hub_links": [domain_link(2, 2), *(domain_link(1, domain) for domain in (2, 3, 3, 9))],
     "a_users": [account("U", domain="both"), account("u", domain="ended", status="I")],
     "a_user_products": [
         *(addon("u", name) for name in ("LOST", "both", "Held")),
@@ -249,7 +249,8 @@ def test_a_link_is_lost_to_case_only_if_nothing_else_gives_it(run):
 
 
 def test_a_link_is_stale_if_only_a_replaced_row_claims_it(run):
-    assert run(reconciliation.stale_domain_links, **CLAIMED) == Counter([(1, 3, "u", "t1", "ended")])
+    stale = run(reconciliation.stale_domain_links, **CLAIMED)
+    assert stale == Counter([(1, 3, "u", "t1", "ended")])
 
 
 def test_where_each_domain_is_known(run):
@@ -265,7 +266,7 @@ def test_where_each_domain_is_known(run):
 
 ESTATE = {
     "hub_customer": [hub_customer(1, "u"), in_feed_b(2, "c"), hub_customer(3, "idle")],
-    "hub_domain": [hub_domain(10, "b"), hub_domain(11, "b"), hub_domain(12, "a"), hub_domain(13, "z")],
+    "hub_domain": [hub_domain(10 + i, name) for i, name in enumerate("bbaz")],
     "hub_catalog": [
         *(hub_product(20 + i, name) for i, name in enumerate(["web", "web", "mail", "unsold"])),
         *(hub_server(30 + i, name) for i, name in enumerate(["x", "x", "y", "spare"])),
@@ -314,7 +315,12 @@ def test_customers_chain_servers_into_a_group(run):
 
 def test_entities_without_any_link(run):
     assert run(hub_audit.hub_unused_entities, **ESTATE) == Counter(
-        [("customer", 3, "idle"), ("domain", 13, "z"), ("product", 23, "unsold"), ("server", 33, "spare")]
+        [
+            ("customer", 3, "idle"),
+            ("domain", 13, "z"),
+            ("product", 23, "unsold"),
+            ("server", 33, "spare"),
+        ]
     )
 
 
@@ -341,7 +347,7 @@ def test_a_golden_record_takes_each_value_from_the_latest_member_that_has_one(ru
     records = run(
         clusters.golden_customer_records,
         hub_customer=[
-            hub_customer(1, "a", email="A@example.test", company="undated", country="no", ins_dt=None),
+            hub_customer(1, "a", email="A@example.test", company="x", country="no", ins_dt=None),
             hub_customer(2, "b", email="a@example.test", phone="555 0100", company="early"),
             hub_customer(3, "c", phone="555-0100", company="tied", ins_dt=later),
             in_feed_b(4, "d") | {"phone": "5550100", "company": "", "ins_dt": later},
