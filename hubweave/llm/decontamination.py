@@ -29,9 +29,7 @@ from hubweave.sources.files import scratch_folder
 MAX_FILTER_BITS = 2**28
 _BITS_PER_WINDOW = 2**12
 
-_WINDOW = (
-    f"{KEY_FIELD}, length int, place int, hash bigint, values array<bigint>, slots array<int>"
-)
+_WINDOW = f"{KEY_FIELD}, length int, place int, hash long, values array<long>, slots array<int>"
 
 
 @dataclass(frozen=True)
@@ -60,8 +58,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     The other columns are `item_id`, `first_token` (from 0), `coverage` (the share of the item that
     matched) and `reparameterised` (whether some slot has another value). Case and punctuation make
-    no difference. Null and empty texts match nothing, on either side. Ids may be null or repeat, and
-    repeated rows are reported once. Other columns are ignored; an empty table gives no leaks.
+    no difference. Null and empty texts match nothing, on either side. Ids may be null or repeat,
+    and repeated rows are reported once. Other columns are ignored; an empty table gives no leaks.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
@@ -126,11 +124,12 @@ def _window_rows(
 
 
 def _item_windows(rule: LeakRule, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    widths = range(rule.min_item_tokens, rule.window + 1)
     for items in batches.text_slices(parts):
         tokens = tokenise(items["text"])
         own_width = np.minimum(np.diff(tokens.bounds), rule.window)
         plain = batches.offsets_of(tokens.kinds == WORD)
-        for width, written, template in tokens.windows(range(rule.min_item_tokens, rule.window + 1)):
+        for width, written, template in tokens.windows(widths):
             starts = np.flatnonzero(own_width[tokens.rows_at(np.arange(len(written)))] == width)
             yield _window_rows(items["key"], tokens, starts, width, written)
             words = plain[starts + width] - plain[starts]

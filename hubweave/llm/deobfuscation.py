@@ -131,8 +131,9 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     lengths = np.diff(starts, append=len(codes))
     starts, lengths = (values[lengths >= _MIN_SPACED_LETTERS] for values in (starts, lengths))
     run, place = batches.spread(lengths)
-    spaced = pc.binary_join(batches.lists_of(words.take(starts[run] + place), run, len(starts)), " ")
-    codes[starts[run] + place] = _NOTHING
+    members = starts[run] + place
+    spaced = pc.binary_join(batches.lists_of(words.take(members), run, len(starts)), " ")
+    codes[members] = _NOTHING
     codes[starts] = len(coded.dictionary) + np.arange(len(starts))
     stays = codes != _NOTHING
     return pa.concat_arrays([coded.dictionary, spaced]), codes[stays], rows[stays]

@@ -78,7 +78,7 @@ class MinHash:
         }
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Estimate the similarity of packed signatures, row by row, corrected for chance matches."""
+        """Estimate the similarity of packed signatures, row by row, corrected for collisions."""
         differing = (left ^ right).view(np.uint64)
         for shift in (1, 2, 4)[: self.bits.bit_length() - 1]:
             differing |= differing >> shift

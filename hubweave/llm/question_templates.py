@@ -52,7 +52,8 @@ class Tokens:
         hashes = np.ones((2, tokens.shape[1] + 1), np.uint64)
         for width in range(1, max(widths, default=0) + 1):
             hashes = hashes[:, :-1]
-            hashes = (hashes ^ hashes >> 32) * np.uint64(0x9E3779B97F4A7C15) + tokens[:, width - 1 :]
+            hashes = (hashes ^ hashes >> 32) * np.uint64(0x9E3779B97F4A7C15)
+            hashes += tokens[:, width - 1 :]
             if width in widths:
                 yield width, *hashes
 

@@ -68,7 +68,7 @@ def test_only_the_rows_that_leak_are_dropped(spark):
 def test_the_sample_equals_a_search_for_every_item_in_every_text(spark):
     data_dir = sample_data("sf0.01")
     items = [row.text.upper() for row in read_table(spark, data_dir, "benchmark").collect()]
-    texts = {row.doc_id: row.text.upper() for row in read_table(spark, data_dir, "documents").collect()}
-    expected = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
+    docs = read_table(spark, data_dir, "documents").collect()
+    expected = {doc.doc_id for doc in docs if any(item in doc.text.upper() for item in items)}
     found = benchmark_leaks(spark, data_dir).where("contaminated").collect()
     assert expected and {row.doc_id for row in found} == expected

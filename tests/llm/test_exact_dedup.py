@@ -52,5 +52,5 @@ def test_the_state_outlasts_calls_and_crashes(spark, corpus, tmp_path):
     for record in state.glob("commits/*"):
         record.unlink()
     verdicts = deliver("dated long ago.parquet", [(2, "x\ny"), (9, "x  y"), (7, "z")], 10**8)
-    assert verdicts == Counter([(2, 2, 3, True), (5, 2, 3, False), (9, 2, 3, False), (7, 7, 1, True)])
+    assert verdicts == Counter([*((i, 2, 3, i == 2) for i in (2, 5, 9)), (7, 7, 1, True)])
     assert list(state.glob("state/0/*/SSTs/*.sst"))

@@ -20,8 +20,8 @@ ALPHABETS = {"el": "αβγδεζ", "first": "abcdefgh", "second": "efghijkl"}
 
 
 def texts(chance, count, words):
-    drawn = [(prose(chance, words, letters), lang) for lang, letters in [*ALPHABETS.items()] * count]
-    return [(doc_id, *row) for doc_id, row in enumerate(drawn)]
+    languages = enumerate(list(ALPHABETS) * count)
+    return [(doc_id, prose(chance, words, ALPHABETS[lang]), lang) for doc_id, lang in languages]
 
 
 def has_letter(text):
@@ -32,7 +32,9 @@ def test_counts_are_those_of_the_character_grams_within_words():
     samples = ["Abba, ab!", "", "12", "é"]
     rows, _, counts = language_id._sparse_counts(pa.array(samples))
     for row, words in enumerate([[" abba ", " ab "], [], [], [" é "]]):
-        grams = Counter(w[i : i + n] for w in words for n in range(1, 5) for i in range(len(w) - n + 1))
+        grams = Counter(
+            word[i : i + n] for word in words for n in range(1, 5) for i in range(len(word) - n + 1)
+        )
         del grams[" "]
         assert sorted(counts[rows == row]) == sorted(grams.values())
 
@@ -69,4 +71,5 @@ def test_held_out_accuracy(spark):
     data_dir = sample_data("sf0.01")
     found = document_languages(spark, data_dir).where("held_out")
     pairs = bag(found.join(read_table(spark, data_dir, "documents"), "doc_id"), "lang", "lang_pred")
-    assert sum(n for (lang, predicted), n in pairs.items() if lang == predicted) >= 0.98 * pairs.total()
+    right = sum(count for (lang, predicted), count in pairs.items() if lang == predicted)
+    assert right >= 0.98 * pairs.total()

@@ -83,7 +83,10 @@ def test_scores_equal_a_plain_count(spark, as_if_huge, broadcast_bytes):
         for (doc_id, _), out, text in zip(rows, held_out, tokens, strict=True)
     ]
     scored = score_texts(documents(spark, rows), VOCABULARY, in_fold(0, 10), broadcast_bytes)
-    found = [(*r[:5], round(r.base_score, 6), round(r.vocabulary_score, 6)) for r in scored.collect()]
+    found = [
+        (*row[:5], round(row.base_score, 6), round(row.vocabulary_score, 6))
+        for row in scored.collect()
+    ]
     assert any(held_out) and Counter(found) == Counter(expected)
 
 

@@ -51,7 +51,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, corpus):
     assert bag(near_duplicates(spark, corpus(documents=rows))) == compare_all_pairs(rows)
 
 
-def test_the_second_pass_alone_finds_every_link_in_tiny_tiles(spark, corpus, as_if_huge, monkeypatch):
+def test_the_second_pass_alone_finds_every_link_in_tiny_tiles(
+    spark, corpus, as_if_huge, monkeypatch
+):
     first_pass = near_dedup._likeliest_pairs
     monkeypatch.setattr(near_dedup, "_likeliest_pairs", lambda *given: first_pass(*given).limit(0))
     monkeypatch.setattr(near_dedup, "TILE_NODES", 16)

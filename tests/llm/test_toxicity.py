@@ -97,6 +97,7 @@ def test_held_out_labels_change_no_score(spark, corpus):
 def test_held_out_accuracy(spark):
     data_dir = sample_data("sf0.01")
     scored = document_toxicity(spark, data_dir).where("held_out")
-    outcomes = bag(scored.join(read_table(spark, data_dir, "labels"), "doc_id"), "toxic", "predicted")
+    labelled = scored.join(read_table(spark, data_dir, "labels"), "doc_id")
+    outcomes = bag(labelled, "toxic", "predicted")
     assert outcomes[1, 1] >= 0.7 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]

@@ -34,7 +34,8 @@ def record(name, block):
 
 
 def test_every_record_becomes_a_member_that_the_index_points_to(spark, tmp_path):
-    blocks = {"binary": random.Random(1).randbytes(3_000_000), "empty": b"", "inner": record(0, b"")}
+    noise = random.Random(1).randbytes(3_000_000)
+    blocks = {"binary": noise, "empty": b"", "inner": record(0, b"")}
     records = [record(name, block) for name, block in blocks.items()]
     source, target = tmp_path / "one stream", tmp_path / "50% done"
     source.mkdir()
