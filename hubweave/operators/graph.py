@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubweave.operators.skew import HotKeys, skew_join
-from hubweave.sources.files import scratch_folder
+from hubweave.sources.files import Folder, scratch_folder
 
 
 def connected_components(memberships: DataFrame, node: str, tie: str) -> DataFrame:
@@ -25,37 +25,36 @@ def connected_components(memberships: DataFrame, node: str, tie: str) -> DataFra
     members = memberships.select(F.col(node).alias("a"), tie).dropna()
     lowest = members.groupBy(tie).agg(F.min("a").alias("b"), F.max("a").alias("highest"))
     pairs = skew_join(members, lowest.where(F.col("b") < F.col("highest")), [tie])
-    return linked_components(pairs, node)
+    with scratch_folder(memberships.sparkSession, "merging") as work:
+        final = merge_linked(pairs, work)
+        groups = final.groupBy("target").agg(
+            F.min("node").alias("component"), F.count("*").alias("size")
+        )
+        labelled = skew_join(final, groups, ["target"])
+        labelled = labelled.select(F.col("node").alias(node), "component", "size")
+        return scratch_folder(work.spark, "components").materialize(labelled)[0]
 
 
-def linked_components(pairs: DataFrame, node: str) -> DataFrame:
-    """Return what `connected_components` does, for a graph given as pairs of nodes `a` and `b`.
+def merge_linked(pairs: DataFrame, work: Folder) -> DataFrame:
+    """Give each `node` of the pairs `a` and `b` a `target` that its whole component shares.
 
     In each pass, every node merges into a nearby node with a low hash. That shrinks the graph by a
     constant factor in expectation, so the number of passes is logarithmic even for one long chain
-    (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    (Bögeholz, Brand and Todor, "In-database connected component analysis"). The passes and the
+    result are stored in `work`.
     """
-    spark = pairs.sparkSession
-    with scratch_folder(spark, "merging") as work:
-        passes = []
-        edges, seen = work.materialize(_edges(pairs))
-        while seen["rows"] or not passes:
-            merges, _ = work.materialize(_merge_targets(edges, seed=len(passes)))
-            edges, seen = work.materialize(_edges(_moved(edges, merges, "a", "b")))
-            passes.append(merges)
-
-        # From the smallest graph back to the largest, so that all nodes are joined only once.
-        final = passes.pop()
-        for earlier in reversed(passes):
-            final = _moved(earlier, final, "target")
-        if passes:
-            final, _ = work.materialize(final)
-        groups = final.groupBy("target").agg(
-            F.min("node").alias("component"), F.count("*").alias("size")
-        )
-        labelled = skew_join(final, groups, ["target"])
-        labelled = labelled.select(F.col("node").alias(node), "component", "size")
-        return scratch_folder(spark, "components").materialize(labelled)[0]
+    passes = []
+    edges, seen = work.materialize(_edges(pairs))
+    while seen["rows"] or not passes:
+        merges, _ = work.materialize(_merge_targets(edges, seed=len(passes)))
+        edges, seen = work.materialize(_edges(_moved(edges, merges, "a", "b")))
+        passes.append(merges)
+
+    # From the smallest graph back to the largest, so that all nodes are joined only once.
+    final = passes.pop()
+    for earlier in reversed(passes):
+        final = _moved(earlier, final, "target")
+    return work.materialize(final)[0] if passes else final
 
 
 def hop_distances(memberships: DataFrame, node: str, tie: str, start: DataFrame) -> DataFrame:
