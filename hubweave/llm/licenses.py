@@ -3,7 +3,8 @@
 Every run of k words in a document is hashed and joined to the places where templates have it. A
 match votes for its diagonal: the place in the document minus the place in the template. An added or
 missing word shifts the diagonal by one, so neighbouring diagonals are merged. Spans with enough
-votes are then cut out of the text and verified by their edit distance in words.
+votes are then verified by their edit distance in words. Each diagonal brings the words for that
+along, so no text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -14,18 +15,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hubweave.llm.corpus import as_lookup, ascii_lower, document_key, read_table, text_or_empty
+from hubweave.llm.corpus import ascii_lower, document_key, read_table, text_or_empty
 from hubweave.llm.license_texts import BASE_NAMES, KNOWN_LICENSES, Template
+from hubweave.operators.skew import skew_join
+from hubweave.sources.files import scratch_folder
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java looks single characters up in a table, but tests ranges
+# one after the other, so they are spelt out.
+SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 GRAM_WORDS = 3
-# Templates are part of the plan and their grams are broadcast, so their size is bounded.
+# Templates are part of the plan and are broadcast, so their size is bounded.
 MAX_TEMPLATE_WORDS = 50_000
 
-_CANDIDATE_BYTES = 48
-
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = KNOWN_LICENSES) -> DataFrame:
     """Return `doc_id`, `n_words` and the verified `spans` for each row of `docs`.
@@ -37,26 +39,25 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = KNOWN_LICENSE
     Null and empty texts have no words and no spans. Rows with null or repeated ids each get the
     result of their own text. Other columns are ignored, and an empty table gives an empty result.
     """
-    lengths = [len(re.findall(WORD, template.text)) for template in templates]
+    lengths = [len(re.findall(f"[^{SEPARATORS}]+", template.text)) for template in templates]
     if not lengths or not all(lengths) or sum(lengths) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates need a word each, and at most {MAX_TEMPLATE_WORDS} in all")
-    catalog = F.array(*map(_catalog_entry, templates, lengths))
+    entries = F.posexplode(F.array(*map(_catalog_entry, templates, lengths)))
+    catalog = docs.sparkSession.range(1).select(entries.alias("template", "entry"))
+    catalog = catalog.select("template", "entry.*")
     sizes = sorted({min(length, GRAM_WORDS) for length in lengths})
 
     texts = docs.select(document_key(), text_or_empty())
-    listed = docs.sparkSession.range(1).select(F.posexplode(catalog).alias("template", "entry"))
-    votes = _grams(texts.select("key", _words(F.col("text")).alias("words")), sizes).join(
-        F.broadcast(_template_grams(listed.select("template", "entry.*"), sizes)), "gram"
-    )
-    candidates = as_lookup(_candidates(votes), _CANDIDATE_BYTES * F.size("candidates"))
+    grams = _grams(texts.select("key", _words(F.col("text")).alias("words")), "words", sizes)
+    votes = grams.drop("size").join(F.broadcast(_template_grams(catalog, sizes)), "gram")
+    candidates = _candidates(votes).join(F.broadcast(catalog), "template")
 
-    words = F.regexp_extract_all("text", F.lit(WORD), 0).alias("words")
-    found = texts.join(candidates, "key", "left").select("key.doc_id", "candidates", words)
-    return found.select(
-        "doc_id",
-        F.size("words").cast("bigint").alias("n_words"),
-        _verified(catalog, max(lengths)).alias("spans"),
-    )
+    work = scratch_folder(docs.sparkSession, "licenses")
+    spans, _ = work.materialize(_verified(candidates, max(lengths)))
+    n_words = F.size(_split(F.col("text"))).cast("bigint").alias("n_words")
+    counted, _ = work.materialize(texts.select("key", n_words))
+    found = skew_join(counted, spans, ["key"], "left")
+    return found.select("key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,86 +81,87 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{SEPARATORS}]"), "")
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
+    return _split(ascii_lower(text))
 
 
 def _catalog_entry(template: Template, length: int) -> Column:
     return F.struct(
         F.lit(template.label).alias("label"),
-        _words(F.lit(template.text)).alias("words"),
+        _words(F.lit(template.text)).alias("wording"),
         F.lit(length).alias("length"),
         F.lit(int(length * template.tolerance)).alias("max_edits"),
         F.array_join(_words(F.lit(template.required)), " ").alias("required"),
     )
 
 
-def _grams(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Replace `words` by a row for each `place` and `size`, with the hash of that `gram`."""
-    shifted = [F.slice("words", i + 1, F.size("words")).alias(f"w{i}") for i in range(max(sizes))]
-    others = [column for column in rows.columns if column != "words"]
-    runs = rows.select(*others, F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "run"))
+def _grams(rows: DataFrame, words: str, sizes: Sequence[int]) -> DataFrame:
+    """Repeat rows for each `place` in their `words` and each `size`, with that `gram`'s hash.
+
+    In generated code the repeats only point to the words, which are not copied.
+    """
+    shifted = [F.slice(words, i + 1, F.size(words)).alias(f"w{i}") for i in range(max(sizes))]
+    runs = rows.select("*", F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "run"))
     runs = runs.withColumn("size", F.explode(F.lit(list(sizes))))
     # The hash skips nulls. With the size in it, a run cut short by the text's end equals no other.
     taken = [F.when(F.col("size") > i, F.col(f"run.w{i}")) for i in range(max(sizes))]
-    return runs.select(*others, "place", "size", F.xxhash64("size", *taken).alias("gram"))
+    return runs.withColumn("gram", F.xxhash64("size", *taken)).drop("run")
 
 
 def _template_grams(templates: DataFrame, sizes: Sequence[int]) -> DataFrame:
     length, size, place = F.col("length"), F.col("size"), F.col("place")
     own_size = size == F.least(length, F.lit(GRAM_WORDS))
-    grams = _grams(templates, sizes).where(own_size & (place + size <= length))
+    grams = _grams(templates, "wording", sizes).where(own_size & (place + size <= length))
     # An edit spoils at most `size` grams, so a span with fewer votes cannot pass the verification.
     quorum = (length - size + 1 - size * F.col("max_edits")).alias("quorum")
     return grams.select("gram", "template", place.alias("offset"), "length", "max_edits", quorum)
 
 
 def _candidates(votes: DataFrame) -> DataFrame:
-    """Return per `key` the spans whose merged diagonals have their template's quorum."""
+    """Return the `first_word` and `span` of merged diagonals that have their template's quorum."""
     pairing = ["key", "template", "length", "max_edits", "quorum"]
-    vote = F.struct("place", "offset")
-    diagonals = votes.groupBy(*pairing, (F.col("place") - F.col("offset")).alias("diagonal")).agg(
-        F.count_distinct("offset").alias("votes"),
-        F.min(vote).alias("first"),
-        F.max(vote).alias("last"),
+    diagonal = F.col("place") - F.col("offset")
+    start = F.greatest(diagonal, F.lit(0))
+    # No longer span can be within the tolerance.
+    reach = F.slice("words", start + 1, F.col("length") + F.col("max_edits"))
+    votes = votes.select(*pairing, "place", diagonal.alias("diagonal"), reach.alias("reach"))
+    diagonals = votes.groupBy(*pairing, "diagonal", "reach").agg(
+        F.size(F.collect_set("place")).alias("votes"),
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
     )
+
     in_order = Window.partitionBy(*pairing).orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("max_edits")
     bands = diagonals.withColumn("apart", apart)
     bands = bands.withColumn("band", F.count_if("apart").over(in_order)).groupBy(*pairing, "band")
     bands = bands.agg(
-        F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last")
+        F.sum("votes").alias("votes"),
+        F.min(F.struct("first", "diagonal", "reach")).alias("first"),
+        F.max(F.struct("last", "diagonal")).alias("last"),
     )
-    start = F.greatest(F.col("first.place") - F.col("first.offset"), F.lit(0))
-    end = F.col("last.place") - F.col("last.offset") + F.col("length")
-    span = F.struct("template", start.alias("start"), (end - start).alias("length"))
+    first_word = F.greatest("first.diagonal", F.lit(0))
+    span = F.slice("first.reach", 1, F.col("last.diagonal") + F.col("length") - first_word)
     elected = bands.where(F.col("votes") >= F.col("quorum"))
-    return elected.groupBy("key").agg(F.collect_list(span).alias("candidates"))
+    return elected.select("key", "template", first_word.alias("first_word"), span.alias("span"))
 
 
-def _verified(catalog: Column, longest: int) -> Column:
-    """Cut the `candidates` out of `words`, and keep those within their template's tolerance."""
+def _verified(candidates: DataFrame, longest: int) -> DataFrame:
+    """Return per `key` the `spans` that are within their template's tolerance."""
     alphabet = F.split(F.lit(" ".join(chr(0x100 + i) for i in range(longest + 1))), " ")
 
-    def checked(candidate: Column) -> Column:
-        template = catalog[candidate.template]
-        words = F.transform(F.slice("words", candidate.start + 1, candidate.length), ascii_lower)
-
-        def spelt(run: Column) -> Column:
-            """Write a character per word, so that the edit distance counts words."""
-            places = F.transform(run, lambda word: F.array_position(template.words, word))
-            return F.array_join(F.transform(places, lambda place: alphabet[place]), "")
-
-        edits = F.levenshtein(spelt(words), spelt(template.words))
-        span = F.struct(
-            candidate.start.alias("first_word"),
-            F.size(words).alias("n_words"),
-            candidate.template.alias("template"),
-            template.label.alias("label"),
-            (1 - edits / template.length).alias("similarity"),
-        )
-        has_required = F.contains(F.array_join(words, " "), template.required)
-        return F.when((edits <= template.max_edits) & has_required, span)
-
-    spans = F.transform(F.coalesce("candidates", F.array()), checked)
-    return F.sort_array(F.array_compact(spans))
+    def spelt(words: str) -> Column:
+        """Write a character per word, so that the edit distance counts words."""
+        letters = F.transform(words, lambda word: alphabet[F.array_position("wording", word)])
+        return F.array_join(letters, "")
+
+    compared = candidates.withColumn("edits", F.levenshtein(spelt("span"), spelt("wording")))
+    has_required = F.contains(F.array_join("span", " "), "required")
+    verified = compared.where((F.col("edits") <= F.col("max_edits")) & has_required)
+    similarity = (1 - F.col("edits") / F.col("length")).alias("similarity")
+    span = F.struct("first_word", F.size("span").alias("n_words"), "template", "label", similarity)
+    return verified.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
