@@ -15,19 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubweave.llm import batches
-from hubweave.llm.batches import KEY_FIELD, Columns, map_batches, map_texts, numbers
-from hubweave.llm.corpus import (
-    as_lookup,
-    document_key,
-    in_fold,
-    keyed_rows,
-    read_table,
-    text_or_empty,
-)
+from hubweave.llm.batches import Columns, map_batches, numbers
+from hubweave.llm.corpus import in_fold, read_table, text_or_empty
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -70,29 +63,25 @@ def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageMod
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Return `key`, `lang_pred` and its posterior probability `score` for each row of `docs`.
+    """Return `doc_id`, `lang_pred` and its posterior probability `score` for each row of `docs`.
 
     Only the text decides. A text that is null or has no letter is `und` with score 0, and so is
     every text if the model learned no language. A tie goes to the language that sorts first. Ids
     may be null or repeat, other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(document_key(), text_or_empty())
-    schema = f"{KEY_FIELD}, lang_pred string, score double"
-    return map_texts(texts, partial(_predicted, model), schema)
+    return docs.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Return the rows, unchanged, whose language is determined with at least `min_score`."""
-    unsure = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
-    rejected = as_lookup(identify_languages(docs, model).where(unsure).select("key").distinct())
-    return keyed_rows(docs, document_key()).join(rejected, "key", "left_anti").select("row.*")
+    found = _prediction(model)
+    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that a third of them are held out from."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
     predictions = identify_languages(docs, train_language_model(docs.where(~held_out)))
-    predictions = predictions.select("key.doc_id", "lang_pred", "score")
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -133,7 +122,16 @@ def _counted(languages: Sequence[str], labelled: Iterator[pa.RecordBatch]) -> It
     yield {"cell": filled, "n": totals[filled]}
 
 
-def _predicted(model: LanguageModel, docs: pa.RecordBatch) -> Columns:
+def _prediction(model: LanguageModel) -> Column:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        slices = batches.text_slices([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([_predicted(model, docs) for docs in slices])
+
+    return predict(text_or_empty())
+
+
+def _predicted(model: LanguageModel, docs: pa.RecordBatch) -> pa.StructArray:
     names = pa.array([*model.languages, UNDETERMINED])
     best, score = np.full(docs.num_rows, len(model.languages)), np.zeros(docs.num_rows)
     if model.languages:
@@ -144,4 +142,4 @@ def _predicted(model: LanguageModel, docs: pa.RecordBatch) -> Columns:
         joint = sums.T + model.log_priors
         best[rows[first]] = joint.argmax(axis=1)
         score[rows[first]] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    return {"key": docs["key"], "lang_pred": names.take(best), "score": score}
+    return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])

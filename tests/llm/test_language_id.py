@@ -50,8 +50,8 @@ def test_unseen_texts_and_odd_rows(spark, as_if_huge):
     docs = documents(spark, rows + ODD_ROWS)
     found = identify_languages(docs, model).collect()
     assert len(found) == len(rows + ODD_ROWS) and all(0 <= row.score <= 1 for row in found)
-    assert {(r.key.doc_id, r.lang_pred) for r in found} >= {(i, lang) for i, _, lang in rows}
-    undetermined = Counter(row.key.doc_id for row in found if row.lang_pred == "und")
+    assert {(r.doc_id, r.lang_pred) for r in found} >= {(i, lang) for i, _, lang in rows}
+    undetermined = Counter(row.doc_id for row in found if row.lang_pred == "und")
     assert undetermined == Counter(doc_id for doc_id, text in ODD_ROWS if not has_letter(text))
 
     kept = keep_identified(docs, model, min_score=0)
