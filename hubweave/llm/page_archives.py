@@ -44,7 +44,9 @@ def archive_pages(
         revisits = _revisits(described.where(F.col("size") >= min_revisit_bytes), work)
         records = described.join(revisits, "record_id", "left").select(_record(date))
         streams = (work / "streams").path
-        records.write.text(streams, compression="gzip", lineSep=warc.RECORD_END)
+        # These files are inflated again at once, so speed matters more than their size.
+        writer = records.write.option("zlib.compress.level", "BEST_SPEED")
+        writer.text(streams, compression="gzip", lineSep=warc.RECORD_END)
         return warc.normalise_archives(pages.sparkSession, streams, target)
 
 
