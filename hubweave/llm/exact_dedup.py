@@ -75,12 +75,9 @@ def deduplicate_files(
             "digest",
             "keeper.locator",
         )
-        stored = _described(spark.read.schema(_COLUMNS).parquet(source), digest)
-        hit = index.where(F.col("seen") > 1)
-        sizes = F.octet_length("digest") + F.octet_length("keeper.locator.file")
-        hits, _ = work.materialize(stored.join(as_lookup(hit, 2 * sizes), "digest"))
-        verdicts = unique.unionByName(_checked(hits, work))
-        verdicts, _ = scratch_folder(spark, "duplicates").materialize(verdicts)
+        stored = _located(spark.read.schema(_COLUMNS).parquet(source))
+        checked = _checked(stored, index.where(F.col("seen") > 1), digest, work)
+        verdicts, _ = scratch_folder(spark, "duplicates").materialize(unique.unionByName(checked))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return verdicts.select("doc_id", "keep_id", "group_size", kept, "digest", "locator")
 
@@ -91,13 +88,14 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.drop("locator").withColumnRenamed("digest", "text_sha256")
 
 
-def _described(files: DataFrame, digest: Digest) -> DataFrame:
-    locator = F.struct(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-    )
-    text = F.regexp_replace(text_or_empty(), f"[{BLANKS}]+", " ")
-    rows = files.select("doc_id", locator.alias("locator"), text.alias("text"))
-    return rows.withColumn("digest", digest(F.col("text")))
+def _located(files: DataFrame) -> DataFrame:
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    return files.withColumn("locator", F.struct(file.alias("file"), row.alias("row")))
+
+
+def _digested(rows: DataFrame, digest: Digest) -> DataFrame:
+    normalised = rows.withColumn("text", F.regexp_replace(text_or_empty(), f"[{BLANKS}]+", " "))
+    return normalised.withColumn("digest", digest(F.col("text")))
 
 
 def _advance_index(source: str, state: Folder, digest: Digest, work: OwnFolder) -> DataFrame:
@@ -114,7 +112,7 @@ def _advance_index(source: str, state: Folder, digest: Digest, work: OwnFolder)
         .parquet(f"{folder}{slash}{{{name}}}")
     )
     index = (
-        _described(arrivals, digest)
+        _digested(_located(arrivals), digest)
         .groupBy("digest")
         .agg(lowest_id("doc_id", "locator").alias("keeper"), F.count("*").alias("seen"))
     )
@@ -137,14 +135,23 @@ def _session_with_disk_state(spark: SparkSession) -> SparkSession:
     return session
 
 
-def _checked(hits: DataFrame, work: OwnFolder) -> DataFrame:
-    """Compare each hit with the text at its locator. Those that differ are grouped by their own."""
-    originals = hits.where(F.col("locator") == F.col("keeper.locator"))
-    originals = originals.select("digest", F.col("text").alias("original"))
+def _checked(stored: DataFrame, hit: DataFrame, digest: Digest, work: OwnFolder) -> DataFrame:
+    """Compare the rows whose digest was `hit` with the text at its locator.
+
+    Rows that differ from that text are grouped by their own. Texts are fetched by locator, which no
+    two rows share, so a mass of copies meets only in joins that split it.
+    """
+    digests, _ = work.materialize(_digested(stored, digest).select("digest", "locator"))
+    wanted = skew_join(digests, hit, ["digest"], "left_semi").select("locator")
+    wanted = as_lookup(wanted, F.octet_length("locator.file"))
+    hits, _ = work.materialize(_digested(stored.join(wanted, "locator", "left_semi"), digest))
+
+    texts = hits.select("locator", F.col("text").alias("original"))
+    originals = hit.join(texts, F.col("locator") == F.col("keeper.locator")).drop("locator")
     # A text is carried further only where its digest collided. In a struct, null equals null.
     variant = F.struct(F.nullif("text", "original").alias("text")).alias("variant")
-    compared = skew_join(hits, originals, ["digest"], "left")
-    compared, _ = work.materialize(compared.select("doc_id", "locator", "digest", "keeper", variant))
+    compared = skew_join(hits, originals, ["digest"])
+    compared, _ = work.materialize(compared["doc_id", "locator", "digest", "keeper", variant])
 
     same_text = ["digest", "variant"]
     claim = F.when(F.isnull("variant.text"), F.col("keeper.doc_id")).otherwise(F.col("doc_id"))
