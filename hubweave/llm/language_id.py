@@ -28,6 +28,9 @@ BUCKET_BITS = 16
 BUCKETS = 2**BUCKET_BITS
 # Bounds the broadcast matrix at 128 MB.
 MAX_LANGUAGES = 512
+# Overlapping grams are far from independent, so plain posteriors are all but 1 even for a mixture
+# of languages. For the score, a text weighs as much as this many of its average grams at most.
+INDEPENDENT_GRAMS = 16
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageMod
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Return `doc_id`, `lang_pred` and its posterior probability `score` for each row of `docs`.
+    """Return `doc_id`, `lang_pred` and its probability `score` for each row of `docs`.
 
     Only the text decides. A text that is null or has no letter is `und` with score 0, and so is
     every text if the model learned no language. A tie goes to the language that sorts first. Ids
@@ -141,5 +144,6 @@ def _predicted(model: LanguageModel, docs: pa.RecordBatch) -> pa.StructArray:
         sums = np.array([np.add.reduceat(row[buckets] * counts, first) for row in matrix])
         joint = sums.T + model.log_priors
         best[rows[first]] = joint.argmax(axis=1)
+        joint *= np.minimum(INDEPENDENT_GRAMS / np.add.reduceat(counts, first), 1)[:, None]
         score[rows[first]] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
     return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])

@@ -59,6 +59,14 @@ def test_unseen_texts_and_odd_rows(spark, as_if_huge):
     assert values(kept, "text") == Counter(row[1] for row in rows + ODD_ROWS if has_letter(row[1]))
 
 
+def test_an_even_mixture_of_languages_is_rejected(spark):
+    chance = random.Random(2)
+    scripts = {"x": "abcdef", "y": "ghijkl", "z": "mnopqr"}
+    rows = [(i, prose(chance, 3000, scripts[lang]), lang) for i, lang in enumerate(scripts)]
+    docs = documents(spark, [*rows, (3, " ".join(text for _, text, _ in rows))])
+    assert values(keep_identified(docs, train_language_model(docs)), "doc_id") == Counter([0, 1, 2])
+
+
 def test_a_tie_goes_to_the_first_language_and_held_out_rows_teach_nothing(spark, corpus):
     ids = [doc_id for doc_id in range(20) if not is_in_fold(doc_id, 1, 3)]
     held_out = next(doc_id for doc_id in range(20) if is_in_fold(doc_id, 1, 3))
