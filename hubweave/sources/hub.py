@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hubweave.functions.text import empty_text_as_null
 from hubweave.operators.rows import empty_table, union_all
+from hubweave.operators.sizes import is_small
 from hubweave.operators.skew import HotKeys
 from hubweave.sources.files import scratch_folder
 from hubweave.sources.schemas import DELIVERED_SCHEMAS, scan_table
@@ -154,8 +155,13 @@ class Hub:
         return self._hot_keys(table)
 
     def shared(self, name: str, tables: Sequence[str], rows: Callable[[], DataFrame]) -> DataFrame:
-        """Store `rows`, which derive from `tables`. Within a run, each `name` is computed once."""
+        """Return `rows`, which derive from `tables`, in a form that is cheap to read again.
+
+        Within a run, each `name` is computed once.
+        """
         computed = rows()
+        if is_small(computed):
+            return computed
         return scratch_folder(computed.sparkSession, "shared").materialize(computed)[0]
 
     def highest_id(self, table: str) -> int:
