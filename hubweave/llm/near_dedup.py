@@ -16,7 +16,7 @@ of bounded size, which any task can take, however large a bucket is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 from itertools import pairwise
 
@@ -30,7 +30,7 @@ from hubweave.llm import batches
 from hubweave.llm.batches import KEY_FIELD, Columns, map_batches, map_texts, numbers
 from hubweave.llm.corpus import as_lookup, document_key, read_table, text_or_empty, with_copies
 from hubweave.llm.minhash import SKETCH_FIELDS, MinHash, as_matrix
-from hubweave.operators.graph import linked_components
+from hubweave.operators.graph import merge_linked
 from hubweave.operators.skew import HotKeys, skew_join
 from hubweave.sources.files import OwnFolder, scratch_folder
 
@@ -56,12 +56,11 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         sketches = map_texts(texts, partial(_sketched, minhash), f"{KEY_FIELD}, {SKETCH_FIELDS}")
         sketches, _ = work.materialize(sketches)
         nodes, _ = work.materialize(_distinct_sets(sketches))
-        components = _components(nodes, texts, minhash, work)
+        linked = _components(nodes, texts, minhash, work)
 
-        linked = nodes.select("node", "digest", "first").join(components, "node")
         firsts = linked.groupBy("component").agg(_lowest_key("first").alias("group_first"))
-        hot = HotKeys(components, ["component"])
-        linked = skew_join(linked, firsts, ["component"], hot=hot).select("digest", "group_first")
+        linked = skew_join(linked, work.materialize(firsts)[0], ["component"])
+        linked = linked.select("digest", "group_first")
         groups = nodes.select("digest", "first").join(linked, "digest", "left")
         rows = skew_join(sketches.select("key", "n_shingles", "digest"), groups, ["digest"], "left")
         rows = rows.withColumn("first", F.coalesce("group_first", "first", "key"))
@@ -103,22 +102,22 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash, work: OwnFolder) -> DataFrame:
-    """Return `node` and `component` for all nodes that share a bucket with another."""
+    """Return `node`, `digest`, `first` and `component` for all nodes that share a bucket."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members, _ = work.materialize(skew_join(banded, shared, ["bucket"]))
 
-    candidates = nodes.join(members.select("node").distinct(), "node").drop("digest", "bands")
+    candidates = nodes.join(members.select("node").distinct(), "node").drop("bands")
     candidates, _ = work.materialize(candidates)
     wanted = as_lookup(candidates.select(F.col("first").alias("key"), "node"))
     texts = texts.join(wanted, "key").select("node", F.col("text").cast("binary"))
     texts, _ = work.materialize(texts.dropDuplicates(["node"]))
 
     tried, _ = work.materialize(_likeliest_pairs(members.join(candidates, "node"), minhash))
-    labels = candidates.select("node", F.col("node").alias("component"))
+    labels = candidates.select("node", "digest", "first", F.col("node").alias("component"))
     labels = _merged(labels, _confirmed(tried, texts, minhash), work)
 
-    members, _ = work.materialize(members.join(labels, "node"))
+    members, _ = work.materialize(members.join(labels["node", "component"], "node"))
     contested, _ = work.materialize(_contested(members, candidates, minhash))
     evidence = candidates.select("node", "signature").join(texts, "node")
     return _merged(labels, _bridges(contested, evidence, minhash), work)
@@ -171,7 +170,7 @@ def _contested(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> D
                 paired[ours] = paired[theirs] = True
             yield {column: tiles[column].filter(paired) for column in columns}
 
-    tiled = _strays_against_all(rows.join(candidates.drop("first"), "node"), TILE_NODES)
+    tiled = _strays_against_all(rows.join(candidates.drop("digest", "first"), "node"), TILE_NODES)
     return map_batches(tiled, involved, ", ".join(f"{c} bigint" for c in columns)).distinct()
 
 
@@ -195,14 +194,11 @@ def _bridges(contested: DataFrame, evidence: DataFrame, minhash: MinHash) -> Dat
 
 
 def _merged(labels: DataFrame, bridges: DataFrame, work: OwnFolder) -> DataFrame:
-    """Return `labels` (`node`, `component`) with the components that `bridges` join made one."""
-    bridges, seen = work.materialize(bridges)
-    if not seen["rows"]:
-        return labels
-    merges = linked_components(bridges, "old").select("old", "component")
-    moved = skew_join(labels.toDF("node", "old"), merges, ["old"], "left")
-    moved = moved.select("node", F.coalesce("component", "old").alias("component"))
-    return work.materialize(moved)[0]
+    """Return `labels` with one `component` for all those that `bridges` join."""
+    merges = merge_linked(bridges, work).toDF("old", "component")
+    moved = skew_join(labels.withColumnRenamed("component", "old"), merges, ["old"], "left")
+    moved = moved.withColumn("component", F.coalesce("component", "old"))
+    return work.materialize(moved.select(labels.columns))[0]
 
 
 def _block(amount: str, side: int) -> Column:
@@ -213,17 +209,17 @@ def _block(amount: str, side: int) -> Column:
 def _strays_against_all(rows: DataFrame, side: int) -> DataFrame:
     """Sort rows into tiles, in which each block of a bucket's strays probes each of its blocks."""
 
-    def every_block(amount: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(amount) / side) - 1))
-
-    probes = rows.where(F.col("component") != F.col("anchor")).withColumns(
-        {"probe": F.lit(True), "down": _block("strays", side), "across": every_block("size")}
-    )
-    targets = rows.withColumns(
-        {"probe": F.lit(False), "down": every_block("strays"), "across": _block("size", side)}
-    )
-    tiled = probes.union(targets).withColumn("tile", F.xxhash64("bucket", "down", "across"))
-    tiled = tiled.drop("bucket", "down", "across", "size", "strays")
+    def seats(amount: str, probe: bool, place: Callable[[Column], tuple[Column, Column]]) -> Column:
+        blocks = F.sequence(F.lit(0), F.ceil(F.col(amount) / side) - 1)
+        tiles = F.transform(blocks, lambda block: F.xxhash64("bucket", *place(block)))
+        return F.transform(tiles, lambda tile: F.struct(tile.alias("tile"), F.lit(probe)))
+
+    as_target = seats("strays", False, lambda down: (down, _block("size", side)))
+    as_probe = seats("size", True, lambda across: (_block("strays", side), across))
+    is_stray = F.col("component") != F.col("anchor")
+    taken = F.when(is_stray, F.concat(as_target, as_probe)).otherwise(as_target)
+    tiled = rows.select("*", F.inline(taken).alias("tile", "probe"))
+    tiled = tiled.drop("bucket", "size", "strays")
     return tiled.repartition("tile").sortWithinPartitions("tile", "probe")
 
 
