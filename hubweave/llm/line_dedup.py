@@ -38,7 +38,7 @@ WITH split AS (
     SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
     FROM lines
-), judged AS (
+), marked AS (
     SELECT *, length(key) >= 20 AND count(DISTINCT [doc_id]) OVER same >= 3
               AND doc_id IS DISTINCT FROM max(doc_id) OVER same AS dropped
     FROM keyed WINDOW same AS (PARTITION BY key)
@@ -46,7 +46,7 @@ WITH split AS (
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), ''))
            AS kept_sha256
-FROM judged GROUP BY row, doc_id
+FROM marked GROUP BY row, doc_id
 """
 
 _OCCURRENCE = f"line binary, {KEY_FIELD}, position int, n_lines int"
@@ -72,8 +72,8 @@ def keep_bitmaps(
         hashed = map_texts(texts, partial(_occurrences, min_characters), _OCCURRENCE)
         hashed, _ = work.materialize(hashed)
         ordered = hashed.repartitionByRange(*order).sortWithinPartitions(*order)
-        judge = partial(_later_occurrences, min_documents)
-        streamed, _ = work.materialize(map_batches(ordered, judge, f"{_OCCURRENCE}, cut boolean"))
+        later = partial(_later_occurrences, min_documents)
+        streamed, _ = work.materialize(map_batches(ordered, later, f"{_OCCURRENCE}, cut boolean"))
         dropped = streamed.where(~F.col("cut")).unionByName(
             _settle_cut_runs(streamed.where("cut"), min_documents, work)
         )
@@ -174,8 +174,10 @@ def _kept_text(text: Column, keep: Column) -> Column:
     def kept_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
         return pa.array(map(_kept_lines, texts, bitmaps), pa.string(), size=len(texts))
 
-    # Texts that lose nothing are not sent to Python.
-    return F.coalesce(kept_lines(F.when(keep.isNotNull(), F.make_valid_utf8(text)), keep), text)
+    # Texts that lose nothing are not sent to Python. Spark would run a deterministic function a
+    # second time for any filter on its result.
+    losing = F.when(keep.isNotNull(), F.make_valid_utf8(text))
+    return F.coalesce(kept_lines.asNondeterministic()(losing, keep), text)
 
 
 def _kept_lines(text: pa.Scalar, bitmap: pa.Scalar) -> str | None:
