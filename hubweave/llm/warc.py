@@ -71,7 +71,9 @@ def read_records(index: DataFrame) -> DataFrame:
     Returns `headers`, a map with lower-cased names, and the record's content `block`.
     """
     stretch = F.floor(F.col("offset") / TASK_BYTES)
-    wanted = index.select("archive", "offset", "length").repartition("archive", stretch)
+    # Index rows are tiny beside their records. Unless given a number, Spark would merge the tasks.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = index.select("archive", "offset", "length").repartition(tasks, "archive", stretch)
     wanted = wanted.sortWithinPartitions("archive", "offset")
     return map_batches(wanted, _fetched, "headers map<string, string>, block binary")
 
