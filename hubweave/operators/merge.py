@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hubweave.operators.absence import not_exists
 from hubweave.operators.rows import all_present, smallest_per_key
-from hubweave.operators.sizes import gets_broadcast
+from hubweave.operators.sizes import is_small
 from hubweave.operators.skew import skew_join
 from hubweave.sources.files import scratch_folder
 
@@ -115,7 +115,7 @@ class Merge:
             rival_at = F.when(F.count("*") > 1, F.min(self.changed_at))
         offer = F.max(F.struct(self.changed_at, *self.values))
         offers = rows.groupBy(*self.keys).agg(offer.alias("offer"), rival_at.alias("_rival_at"))
-        if gets_broadcast(offers):
+        if is_small(offers):
             return offers
         # A day's changes are few however large the source is. Once they are stored Spark knows so,
         # and sends them to the target instead of shuffling that.
