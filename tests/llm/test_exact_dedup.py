@@ -9,7 +9,7 @@ from hubweave.llm.exact_dedup import EXACT_DUPLICATES_SQL, deduplicate_files, ex
 from tests.llm.corpora import ODD_ROWS
 from tests.support import bag, run_sql
 
-VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
+DECISION = ["doc_id", "keep_id", "group_size", "kept"]
 
 
 def copies():
@@ -34,7 +34,7 @@ def test_colliding_digests_do_not_merge_different_texts(spark, corpus, as_if_hug
         spark, f"{data_dir}/documents.parquet", digest=lambda text: F.substring(F.md5(text), 1, 1)
     )
     expected = run_sql(data_dir, EXACT_DUPLICATES_SQL)[1]
-    assert bag(found, *VERDICT) == Counter(row[:4] for row in expected)
+    assert bag(found, *DECISION) == Counter(row[:4] for row in expected)
 
 
 def test_the_state_outlasts_calls_and_crashes(spark, corpus, tmp_path):
@@ -44,13 +44,13 @@ def test_the_state_outlasts_calls_and_crashes(spark, corpus, tmp_path):
     def deliver(name, rows, modified):
         shutil.copy(f"{corpus(documents=rows)}/documents.parquet", landing / name)
         os.utime(landing / name, (modified, modified))
-        return bag(deduplicate_files(spark, str(landing), str(state)), *VERDICT)
+        return bag(deduplicate_files(spark, str(landing), str(state)), *DECISION)
 
     assert deduplicate_files(spark, str(landing), str(state)).count() == 0
     assert deliver("first.parquet", [(5, "x y")], 10**9) == Counter([(5, 5, 1, True)])
     # Spark now forgets that it finished the first batch.
     for record in state.glob("commits/*"):
         record.unlink()
-    verdicts = deliver("dated long ago.parquet", [(2, "x\ny"), (9, "x  y"), (7, "z")], 10**8)
-    assert verdicts == Counter([*((i, 2, 3, i == 2) for i in (2, 5, 9)), (7, 7, 1, True)])
+    decisions = deliver("dated long ago.parquet", [(2, "x\ny"), (9, "x  y"), (7, "z")], 10**8)
+    assert decisions == Counter([*((i, 2, 3, i == 2) for i in (2, 5, 9)), (7, 7, 1, True)])
     assert list(state.glob("state/0/*/SSTs/*.sst"))
