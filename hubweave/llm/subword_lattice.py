@@ -84,59 +84,75 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 class Lattice:
-    """The pieces that occur in a batch of tokens. Its recursions advance in all tokens at once."""
+    """The pieces that occur in a batch of tokens.
+
+    Every segmentation has a cut wherever no piece reaches across, so the stretches between such
+    places are independent. The recursions advance in all stretches at once, and take only as many
+    steps as the longest one has bytes, even in scripts that are written without spaces.
+    """
 
     def __init__(self, tokens: pa.Array, vocabulary: Vocabulary):
         # No piece holds a line feed, so none reaches from one token into the next.
-        data, self._sizes = utf8_bytes(enclosed(" ", tokens, "\n"))
-        bounds = offsets_of(self._sizes)
-        self._starts, self._ends = bounds[:-1], bounds[1:] - 1
-
-        by_length = []
+        data, sizes = utf8_bytes(enclosed(" ", tokens, "\n"))
+        by_length, reach = [], np.zeros(len(data), np.int64)
         at, node = np.arange(len(data)), np.zeros(len(data), np.int64)
         while len(at):
             node = vocabulary.branches.get_indexer(256 * node + data[at + len(by_length)]) + 1
             at, node = at[node > 0], node[node > 0]
             by_length.append(np.full(len(data), _NO_PIECE, np.int32))
             by_length[-1][at] = vocabulary.piece_at[node]
+            found = at[vocabulary.piece_at[node] != _NO_PIECE]
+            reach[found] = found + len(by_length)
         # Row i, column j: the piece that starts at byte i and is j + 1 bytes long.
         self._pieces = np.stack(by_length[:-1], axis=1)
         self._lengths = np.arange(1, len(by_length))
 
+        spanned = np.maximum.accumulate(reach)[:-1] > np.arange(1, len(data))
+        self._spanned = np.concatenate([[False], spanned])
+        cuts = np.flatnonzero(~self._spanned)
+        in_token = data[cuts[:-1]] != ord("\n")
+        self._starts, self._ends = cuts[:-1][in_token], cuts[1:][in_token]
+        self._tokens = np.searchsorted(offsets_of(sizes), self._starts, side="right") - 1
+
     def log_likelihoods(self, scores: np.ndarray) -> np.ndarray:
         """Return each token's natural log-probability, summed over its segmentations."""
-        return self._forward(np.append(scores, -np.inf))[self._ends]
+        return np.bincount(self._tokens, self._forward(np.append(scores, -np.inf))[1])
 
     def expected_counts(self, scores: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
         """Return how often each piece is expected to be used, if tokens are this frequent."""
         padded = np.append(scores, -np.inf)
-        forward, backward = self._forward(padded), self._backward(padded)
-        weight = np.repeat(np.log(frequencies) - forward[self._ends], self._sizes)
+        (forward, likelihoods), backward = self._forward(padded), self._backward(padded)
+        weights = np.log(frequencies)[self._tokens] - likelihoods
         at, column = np.nonzero(self._pieces != _NO_PIECE)
+        weight = np.repeat(weights, np.diff(self._starts, append=len(forward)))[at]
         pieces = self._pieces[at, column]
-        used = np.exp(forward[at] + scores[pieces] + backward[at + column + 1] + weight[at])
+        used = np.exp(forward[at] + scores[pieces] + backward[at + column + 1] + weight)
         return np.bincount(pieces, used, minlength=len(scores))
 
-    def _forward(self, scores: np.ndarray) -> np.ndarray:
-        totals, columns = np.zeros(len(self._pieces)), self._lengths - 1
+    def _forward(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the log-probability of each stretch up to each byte, and of each in full."""
+        (totals, arriving), columns = np.zeros((2, len(self._pieces))), self._lengths - 1
         for at in self._walk(self._starts, 1):
             sources = at[:, None] - self._lengths
             paths = totals[sources] + scores[self._pieces[sources, columns]]
-            totals[at] = np.logaddexp.reduce(paths, axis=1)
-        return totals
+            arriving[at] = sums = np.logaddexp.reduce(paths, axis=1)
+            totals[at] = np.where(self._spanned[at], sums, 0)
+        return totals, arriving[self._ends]
 
     def _backward(self, scores: np.ndarray) -> np.ndarray:
+        """Return the log-probability of what is left of a stretch at each byte inside it."""
         totals = np.zeros(len(self._pieces) + len(self._lengths))
         for at in self._walk(self._ends, -1):
             paths = totals[at[:, None] + self._lengths] + scores[self._pieces[at]]
-            totals[at] = np.logaddexp.reduce(paths, axis=1)
+            totals[at] = np.where(self._spanned[at], np.logaddexp.reduce(paths, axis=1), 0)
         return totals
 
     def _walk(self, origins: np.ndarray, direction: int) -> Iterator[np.ndarray]:
-        """Yield the positions 1, 2, ... bytes from `origins`, in the tokens that are so long."""
-        order = np.argsort(self._sizes)
-        origins, steps = origins[order], np.arange(1, self._sizes.max())
-        finished = np.searchsorted(self._sizes[order], steps, side="right")
+        """Yield the positions 1, 2, ... bytes from `origins`, in the stretches that are so long."""
+        sizes = self._ends - self._starts
+        order = np.argsort(sizes, kind="stable")
+        origins, steps = origins[order], np.arange(1, sizes.max() + 1)
+        finished = np.searchsorted(sizes[order], steps)
         for step, done in zip(steps * direction, finished, strict=True):
             yield origins[done:] + step
 

@@ -68,6 +68,14 @@ def test_a_very_long_word_does_not_underflow():
     assert lattice.log_likelihoods(VOCABULARY.scores) == pytest.approx([space + 50_000 * letter])
 
 
+def test_text_without_spaces_takes_as_many_steps_as_its_longest_stretch():
+    lattice = Lattice(pa.array(["ababé" * 100_000]), VOCABULARY)
+    inner = sum(math.exp(VOCABULARY.scores[cut].sum()) for cut in segmentations("ababé".encode()))
+    expected = math.log(probability("ababé")) + 99_999 * math.log(inner)
+    assert lattice.log_likelihoods(VOCABULARY.scores) == pytest.approx([expected])
+    assert len(list(lattice._walk(lattice._starts, 1))) == len(" abab")
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2_000], ids=["all joined", "some broadcast"])
 def test_scores_equal_a_plain_count(spark, as_if_huge, broadcast_bytes):
     chance = random.Random(1)
