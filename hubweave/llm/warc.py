@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from hashlib import blake2b
 from io import BufferedReader, BytesIO
 from itertools import groupby
 from typing import BinaryIO
@@ -32,7 +33,12 @@ RECORD_END = "\r\n\r\n"
 INDEX_SUFFIX = ".idx"
 INDEX_SCHEMA = "archive string, offset bigint, length bigint, record_id string, uri string"
 
+_OUTCOME = "source string, archive string, records bigint, error string"
+_SUFFIX = ".warc.gz"
+
 TASK_BYTES = 64 * 2**20
+# Headers that have not ended after this many bytes are taken for damage.
+MAX_HEAD_BYTES = 16 * 2**20
 _CHUNK_BYTES = 2**20
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 
@@ -42,18 +48,23 @@ class DamagedArchive(ValueError):
 
 
 def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite each `*.gz` archive in `source` into the new folder `target`, with an index.
+    """Rewrite each `*.gz` archive below `source` into the new folder `target`, with an index.
 
     Records keep their bytes and their order. A task holds one compressed record at a time, and its
     files appear under their names only when whole, so it can be run again. An index has a line of
     JSON per record, as in `INDEX_SCHEMA`.
 
-    Returns `archive`, `records` and `error` per file. A damaged file keeps the records before the
-    damage, and `error` says what was wrong; otherwise that is null. Files of no bytes are skipped.
+    A `*.warc.gz` file directly in `source` keeps its name. Any other gets a hash of its path added,
+    so that files of one name in several folders do not replace each other.
+
+    Returns `source`, `archive`, `records` and `error` per file. A damaged file keeps the records
+    before the damage, and `error` says what was wrong; otherwise that is null. Files of no bytes
+    are skipped.
     """
-    files = spark.read.format("binaryFile").load(source, pathGlobFilter="*.gz").select("path")
-    rewrite = partial(_normalised, OwnFolder(spark, target).uri)
-    outcomes = map_batches(files, rewrite, "archive string, records bigint, error string")
+    reader = spark.read.format("binaryFile")
+    files = reader.load(source, pathGlobFilter="*.gz", recursiveFileLookup=True).select("path")
+    rewrite = partial(_normalised, Folder(spark, source).uri, OwnFolder(spark, target).uri)
+    outcomes = map_batches(files, rewrite, _OUTCOME)
     return scratch_folder(spark, "normalised").materialize(outcomes)[0]
 
 
@@ -78,12 +89,19 @@ def read_records(index: DataFrame) -> DataFrame:
     return map_batches(wanted, _fetched, "headers map<string, string>, block binary")
 
 
-def _normalised(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _normalised(root: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for source in (path for batch in batches for path in batch["path"].to_pylist()):
-        name = source.rpartition("/")[2]
-        name = name if name.endswith(".warc.gz") else f"{name.removesuffix('.gz')}.warc.gz"
+        name = _archive_name(source, root)
         records, error = _rewrite(source, target, name)
-        yield {"archive": [name], "records": [records], "error": [error]}
+        yield {"source": [source], "archive": [name], "records": [records], "error": [error]}
+
+
+def _archive_name(source: str, root: str) -> str:
+    folder, _, name = source.rpartition("/")
+    if root in (folder, source) and name.endswith(_SUFFIX):
+        return name
+    place = blake2b(source.removeprefix(root).encode(), digest_size=8).hexdigest()
+    return f"{name.removesuffix('.gz').removesuffix('.warc')}-{place}{_SUFFIX}"
 
 
 def _rewrite(source: str, target: str, name: str) -> tuple[int, str | None]:
@@ -111,7 +129,7 @@ def _rewrite(source: str, target: str, name: str) -> tuple[int, str | None]:
     return records, None
 
 
-def _members(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+def _members(stream: gzip.GzipFile) -> Iterator[tuple[dict[str, str], bytes]]:
     """Yield each record's headers, and the record as a gzip member of its own."""
     while head := _read_head(stream):
         headers = _parse_head(head)
@@ -125,6 +143,8 @@ def _members(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 raise DamagedArchive("the archive ends inside a record")
             parts.append(packer.compress(chunk))
             missing -= len(chunk)
+        if stream.peek(1)[:1] not in (b"", b"\r", b"\n"):
+            raise DamagedArchive("a record goes on beyond its Content-Length")
         yield headers, b"".join([*parts, packer.compress(RECORD_END.encode()), packer.flush()])
 
 
@@ -139,6 +159,8 @@ def _read_head(stream: BinaryIO) -> bytes:
     while head and not head.endswith((b"\n\r\n", b"\n\n")):
         if not (line := stream.readline(_CHUNK_BYTES)):
             raise DamagedArchive("the archive ends inside a record's headers")
+        if len(head) > MAX_HEAD_BYTES:
+            raise DamagedArchive("a record's headers do not end")
         head += line
     return bytes(head)
 

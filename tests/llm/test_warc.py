@@ -5,13 +5,14 @@ import random
 import zlib
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from hubweave.llm.corpus import SCHEMAS
 from hubweave.llm.page_archives import archive_pages, archived_pages, read_pages
-from hubweave.llm.warc import normalise_archives, read_index, read_records
+from hubweave.llm.warc import MAX_HEAD_BYTES, normalise_archives, read_index, read_records
 from tests.llm.corpora import lowest
 from tests.support import bag, frame
 
@@ -45,11 +46,12 @@ def test_every_record_becomes_a_member_that_the_index_points_to(spark, tmp_path)
     (source / "other.gz").write_bytes(gzip.compress(b"not an archive"))
 
     outcomes = normalise_archives(spark, str(source), str(target)).collect()
-    assert {row.archive: (row.records, bool(row.error)) for row in outcomes} == {
+    assert {Path(row.source).name: (row.records, bool(row.error)) for row in outcomes} == {
         "whole.warc.gz": (3, False),
         "cut.warc.gz": (1, True),
-        "other.warc.gz": (0, True),
+        "other.gz": (0, True),
     }
+    assert {row.archive for row in outcomes} == {file.name for file in target.glob("*.warc.gz")}
     index, written = read_index(spark, str(target)), (target / "whole.warc.gz").read_bytes()
     entries = index.where("archive LIKE '%whole.warc.gz'").orderBy("offset").collect()
     members = [written[entry.offset : entry.offset + entry.length] for entry in entries]
@@ -63,6 +65,34 @@ def test_every_record_becomes_a_member_that_the_index_points_to(spark, tmp_path)
         normalise_archives(spark, str(source), str(target))
 
 
+def test_files_of_one_name_do_not_replace_each_other(spark, tmp_path):
+    names = ["a.warc.gz", "a.gz", "day=1/a.warc.gz", "day=2/a.warc.gz", "deep/down/a.warc.gz"]
+    source, target = tmp_path / "crawl", str(tmp_path / "seekable")
+    for name in names:
+        (source / name).parent.mkdir(parents=True, exist_ok=True)
+        (source / name).write_bytes(gzip.compress(record(name, name.encode())))
+    normalise_archives(spark, str(source), target)
+    fetched = read_records(read_index(spark, target)).collect()
+    assert Counter(row.block.decode() for row in fetched) == Counter(names)
+
+
+def test_a_wrong_length_and_endless_headers_are_damage(spark, tmp_path):
+    # The second record of each file is damaged on purpose.
+    damaged = {
+        "short.warc.gz": record("short", b"0123456789").replace(b"Length: 10", b"Length: 4"),
+        "endless.warc.gz": b"WARC/1.0\r\n" + b"x" * (2 * MAX_HEAD_BYTES),
+    }
+    source = tmp_path / "crawl"
+    source.mkdir()
+    for name, second in damaged.items():
+        (source / name).write_bytes(gzip.compress(record("sound", b"x") + second))
+    outcomes = normalise_archives(spark, str(source), str(tmp_path / "seekable")).collect()
+    assert {row.archive: (row.records, row.error) for row in outcomes} == {
+        "short.warc.gz": (1, "a record goes on beyond its Content-Length"),
+        "endless.warc.gz": (1, "a record's headers do not end"),
+    }
+
+
 def test_pages_come_back_as_responses_and_revisits(spark, corpus, as_if_huge):
     expected = []
     for page_id, _, html in PAGES:
