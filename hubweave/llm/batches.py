@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
@@ -20,6 +21,11 @@ SLICE_BYTES = 2**17
 WIDE_SLICE_BYTES = 2**22
 # Each row counts as this much more than its text, which bounds the rows of a slice.
 ROW_BYTES = 64
+# Work by character takes some fifty times a text's size, so long texts are read in excerpts.
+EXCERPT_BYTES = 2 * SLICE_BYTES
+
+# In UTF-8: the end of a word of two or more characters, with white space after it.
+_WORD_END = re.compile(rb"\S[^\s\x80-\xBF][\x80-\xBF]*(?=\s)")
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -61,6 +67,29 @@ def text_slices(
             yield batch.slice(first, end - first)
 
 
+def excerpts(texts: pa.Array, size: int | None = None) -> Iterator[tuple[int, pa.Array]]:
+    """Yield all of `texts`, about `size` bytes at a time, as a row and the texts from that row on.
+
+    A text that is cut goes on in the next excerpt, so only its first and last text can be partial.
+    Cuts follow a word of several characters: they divide neither words nor s p a c e d letters.
+    """
+    data, sizes = utf8_bytes(texts)
+    bounds, start, row = offsets_of(sizes), 0, 0
+
+    def up_to(end: int, last_row: int) -> pa.Array:
+        offsets = (bounds[row : last_row + 2].clip(start, end) - start).astype(np.int32)
+        buffers = pa.py_buffer(offsets), pa.py_buffer(data[start:end])
+        return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
+
+    while word := _WORD_END.search(data, start + (size or EXCERPT_BYTES)):
+        cut_row = int(np.searchsorted(bounds, word.end(), side="right")) - 1
+        # What looks like one word may be the end of one text and the start of the next.
+        cut = word.end() if bounds[cut_row] <= word.start() else int(bounds[cut_row])
+        yield row, up_to(cut, cut_row)
+        start, row = cut, cut_row
+    yield row, up_to(len(data), len(texts) - 1)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut sorted batches anew, so that no group is divided. Groups must be of bounded size."""
     held = []

@@ -44,6 +44,7 @@ STRETCH = 256
 _STATES = SYMBOLS ** (ORDER - 1)
 _NOTHING = -1
 _MIN_SPACED_LETTERS = 3
+_DECODED_BYTES = 2**20
 
 
 def train_character_model(docs: DataFrame) -> Broadcast:
@@ -81,6 +82,17 @@ def deobfuscate(docs: DataFrame, character_model: Broadcast) -> DataFrame:
 
 def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     """Return the likeliest original of each text."""
+    parts, rows = [], []
+    for first_row, excerpt in batches.excerpts(texts, _DECODED_BYTES):
+        decoded = _decoded(excerpt, model)
+        filled = np.flatnonzero(numbers(pc.binary_length(decoded)))
+        parts.append(decoded.take(filled))
+        rows.append(first_row + filled)
+    by_text = batches.lists_of(pa.concat_arrays(parts), np.concatenate(rows), len(texts))
+    return pc.binary_join(by_text, " ")
+
+
+def _decoded(texts: pa.Array, model: np.ndarray) -> pa.Array:
     units, codes, rows = _units(pc.utf8_lower(texts).cast(pa.string()))
     points, sizes = batches.code_points(units)
     unit, place = batches.spread(sizes)
@@ -103,17 +115,23 @@ def _symbols(points: np.ndarray) -> np.ndarray:
 def _counted(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     totals = np.zeros(SYMBOLS**ORDER, np.int64)
     for part in batches.text_slices(parts):
-        padded = batches.enclosed(" " * (ORDER - 1), pc.utf8_lower(part["text"]), " ")
-        symbols = _symbols(batches.code_points(padded)[0])
-        grams, in_word = symbols[ORDER - 1 :].copy(), True
-        for back in range(1, ORDER):
-            earlier = symbols[ORDER - 1 - back : -back] * in_word
-            grams += earlier * SYMBOLS**back
-            in_word = earlier > 0
-        np.add.at(totals, grams[grams > 0], 1)
+        for _, excerpt in batches.excerpts(part["text"]):
+            np.add.at(totals, _grams(excerpt), 1)
     yield {"gram": np.flatnonzero(totals), "n": totals[totals > 0]}
 
 
+def _grams(texts: pa.Array) -> np.ndarray:
+    """Return the model's entry for every letter and every end of a word."""
+    padded = batches.enclosed(" " * (ORDER - 1), pc.utf8_lower(texts), " ")
+    symbols = _symbols(batches.code_points(padded)[0])
+    grams, in_word = symbols[ORDER - 1 :].copy(), True
+    for back in range(1, ORDER):
+        earlier = symbols[ORDER - 1 - back : -back] * in_word
+        grams += earlier * SYMBOLS**back
+        in_word = earlier > 0
+    return grams[grams > 0]
+
+
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut texts at white space, but keep s p a c e d characters together.
 

@@ -112,15 +112,24 @@ def _sparse_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return cells >> BUCKET_BITS, cells & (BUCKETS - 1), counts
 
 
+def _excerpt_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield sparse counts that add up to those of `texts`, for one excerpt at a time."""
+    for first_row, excerpt in batches.excerpts(texts):
+        rows, buckets, counts = _sparse_counts(excerpt)
+        yield first_row + rows, buckets, counts
+
+
 def _counted(languages: Sequence[str], labelled: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Yield a partition's filled cells of the count matrix. Its last column counts documents."""
     totals = np.zeros(len(languages) * (BUCKETS + 1), np.int64)
     for docs in batches.text_slices(labelled):
         language = numbers(pc.index_in(docs["lang"], pa.array(languages, docs["lang"].type)))
         first_cell = language.astype(np.intp) * (BUCKETS + 1)
-        rows, buckets, counts = _sparse_counts(docs["text"])
-        np.add.at(totals, first_cell[rows] + buckets, counts)
-        np.add.at(totals, first_cell[rows[batches.run_starts(rows)]] + BUCKETS, 1)
+        has_letter = np.zeros(docs.num_rows, bool)
+        for rows, buckets, counts in _excerpt_counts(docs["text"]):
+            np.add.at(totals, first_cell[rows] + buckets, counts)
+            has_letter[rows] = True
+        np.add.at(totals, first_cell[has_letter] + BUCKETS, 1)
     filled = np.flatnonzero(totals)
     yield {"cell": filled, "n": totals[filled]}
 
@@ -138,12 +147,22 @@ def _predicted(model: LanguageModel, docs: pa.RecordBatch) -> pa.StructArray:
     names = pa.array([*model.languages, UNDETERMINED])
     best, score = np.full(docs.num_rows, len(model.languages)), np.zeros(docs.num_rows)
     if model.languages:
-        rows, buckets, counts = _sparse_counts(docs["text"])
-        first = batches.run_starts(rows)
-        matrix = model.log_probabilities.value
-        sums = np.array([np.add.reduceat(row[buckets] * counts, first) for row in matrix])
-        joint = sums.T + model.log_priors
-        best[rows[first]] = joint.argmax(axis=1)
-        joint *= np.minimum(INDEPENDENT_GRAMS / np.add.reduceat(counts, first), 1)[:, None]
-        score[rows[first]] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        joint, grams = _log_joint(model, docs["text"])
+        lettered = grams > 0
+        joint = joint[lettered]
+        best[lettered] = joint.argmax(axis=1)
+        joint *= np.minimum(INDEPENDENT_GRAMS / grams[lettered], 1)[:, None]
+        score[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
     return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
+
+
+def _log_joint(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the log-probability of each text and language, and each text's number of grams."""
+    matrix = model.log_probabilities.value
+    joint, grams = np.tile(model.log_priors, (len(texts), 1)), np.zeros(len(texts), np.int64)
+    for rows, buckets, counts in _excerpt_counts(texts):
+        first = batches.run_starts(rows)
+        sums = [np.add.reduceat(language[buckets] * counts, first) for language in matrix]
+        joint[rows[first]] += np.transpose(sums)
+        grams[rows[first]] += np.add.reduceat(counts, first)
+    return joint, grams

@@ -107,9 +107,7 @@ class MinHash:
 
     def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the hashes of all shingles, text after text, and how many each text has."""
-        words, rows = batches.split_words(pc.ascii_lower(texts))
-        word_hashes = batches.hash_runs(*batches.utf8_bytes(words))
-        n_words = np.bincount(rows, minlength=len(texts))
+        word_hashes, n_words = _word_hashes(texts)
         width = np.clip(n_words, 1, self.shingle_words)
         counts = n_words - width + 1
         rows, places = batches.spread(counts)
@@ -125,6 +123,16 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
     return batches.numbers(lists.flatten()).reshape(len(lists), -1)
 
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes of all words, text after text, and how many each text has."""
+    hashes, n_words = [], np.zeros(len(texts), np.int64)
+    for first_row, excerpt in batches.excerpts(texts):
+        words, rows = batches.split_words(pc.ascii_lower(excerpt))
+        hashes.append(batches.hash_runs(*batches.utf8_bytes(words)))
+        n_words += np.bincount(first_row + rows, minlength=len(texts))
+    return np.concatenate(hashes), n_words
+
+
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], np.int32)
     return pa.ListArray.from_arrays(offsets, matrix.view(np.int64).ravel())

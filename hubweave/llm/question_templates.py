@@ -63,6 +63,22 @@ class Tokens:
 
 def tokenise(texts: pa.Array) -> Tokens:
     """Split and type the texts. Any capitalised word may be a name; punctuation is skipped."""
+    values, kinds, counts = [], [], np.zeros(len(texts), np.int64)
+    for first_row, excerpt in batches.excerpts(texts):
+        tokens = _typed_one_by_one(excerpt)
+        values.append(tokens.values)
+        kinds.append(tokens.kinds)
+        counts[first_row : first_row + len(excerpt)] += np.diff(tokens.bounds)
+    kinds, bounds = np.concatenate(kinds), batches.offsets_of(counts)
+
+    after_number = np.concatenate([[False], kinds == NUMBER])
+    after_number[bounds] = False
+    is_unit = (kinds >= _UNIT_SYMBOL) & after_number[:-1]
+    return Tokens(np.concatenate(values), np.where(is_unit, UNIT, kinds % _UNIT_SYMBOL), bounds)
+
+
+def _typed_one_by_one(texts: pa.Array) -> Tokens:
+    """Type each token by itself. Those that are units after a number have `_UNIT_SYMBOL` added."""
     # In capitals the sharp s is written as two letters.
     texts = batches.enclosed("", pc.replace_substring(texts, "ß", "ss"), " ")
     written, sizes = batches.code_points(texts)
@@ -79,10 +95,9 @@ def tokenise(texts: pa.Array) -> Tokens:
 
     kinds = _LISTED_KINDS[_LISTED.get_indexer(values)]
     kinds[digit[starts]] = NUMBER
-    symbol = kinds == _UNIT_SYMBOL
-    kinds[symbol] = np.where(np.roll(kinds, 1)[symbol] == NUMBER, UNIT, WORD)
     capital = written != folded
-    kinds[(kinds == WORD) & capital[starts] & letter[starts + 1] & ~capital[starts + 1]] = NAME
+    capitalised = capital[starts] & letter[starts + 1] & ~capital[starts + 1]
+    kinds[(kinds % _UNIT_SYMBOL == WORD) & capitalised] += NAME
     return Tokens(values, kinds, np.searchsorted(starts, batches.offsets_of(sizes)))
 
 

@@ -103,11 +103,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Return the batch's words, which are runs of letters, and each pair of a row and a word."""
-    points, sizes = batches.code_points(texts)
-    letters = np.where(batches.is_letter(points), points, np.uint32(ord(" ")))
-    words, rows = batches.split_words(batches.from_code_points(letters, sizes))
-    coded = words.dictionary_encode()
-    return coded.dictionary, *_distinct_pairs(rows, numbers(coded.indices))
+    words, rows = [], []
+    for first_row, excerpt in batches.excerpts(texts):
+        points, sizes = batches.code_points(excerpt)
+        letters = np.where(batches.is_letter(points), points, np.uint32(ord(" ")))
+        found, places = batches.split_words(batches.from_code_points(letters, sizes))
+        words.append(found)
+        rows.append(first_row + places)
+    coded = pa.concat_arrays(words).dictionary_encode()
+    return coded.dictionary, *_distinct_pairs(np.concatenate(rows), numbers(coded.indices))
 
 
 def _distinct_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
