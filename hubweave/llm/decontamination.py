@@ -4,6 +4,9 @@ Both sides are turned into templates, and their windows of a few tokens are join
 set of bounded size first discards the windows that surely match nothing, so few are shuffled. The
 matches of one passage must then fill the slots consistently: where the question uses a value twice,
 the passage has to use one value twice as well. Windows that match as written need no such check.
+
+A stock phrase such as "which of the following" stands in many items and many documents. It is
+looked up only for the pairs that some other window has brought together, which loses no leak.
 """
 
 from __future__ import annotations
@@ -23,11 +26,13 @@ from hubweave.llm.batches import KEY_FIELD, Columns, map_batches
 from hubweave.llm.corpus import as_lookup, document_key, keyed_rows, read_table, text_or_empty
 from hubweave.llm.question_templates import WORD, Tokens, tokenise
 from hubweave.operators.skew import HotKeys, skew_join
-from hubweave.sources.files import scratch_folder
+from hubweave.sources.files import OwnFolder, scratch_folder
 
 # The bit set takes at most 32 MB. A larger benchmark only lets more windows through to the join.
 MAX_FILTER_BITS = 2**28
 _BITS_PER_WINDOW = 2**12
+# A window that the benchmark has more often than this is a stock phrase. This changes no result.
+STOCK_USES = 16
 
 _WINDOW = f"{KEY_FIELD}, length int, place int, hash long, values array<long>, slots array<int>"
 
@@ -75,8 +80,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         found, _ = work.materialize(found.select("key", "place", "hash", "values"))
 
         wanted = wanted.withColumnsRenamed({"key": "item", "place": "offset", "values": "asked"})
-        matches = skew_join(found, wanted, ["hash"], lookup_hot=HotKeys(wanted, ["hash"]))
-        return scratch_folder(spark, "leaks").materialize(_leaks(_passages(matches, rule), rule))[0]
+        passages = _passages(_matches(found, wanted, rule, work), rule)
+        return scratch_folder(spark, "leaks").materialize(_leaks(passages, rule))[0]
 
 
 def drop_contaminated(
@@ -168,10 +173,41 @@ def _union(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
+def _span() -> Column:
+    """The places of the item's tokens that a window covers."""
+    return F.sequence("offset", F.col("offset") + F.size("asked") - 1)
+
+
+def _is_leak(longest: Column, coverage: Column, rule: LeakRule) -> Column:
+    return (longest >= rule.passage_tokens) | (coverage >= rule.coverage)
+
+
+def _matches(found: DataFrame, wanted: DataFrame, rule: LeakRule, work: OwnFolder) -> DataFrame:
+    """Return all equal windows of each document and item that could amount to a leak."""
+
+    def joined(windows: DataFrame) -> DataFrame:
+        return skew_join(found, windows, ["hash"], lookup_hot=HotKeys(windows, ["hash"]))
+
+    uses = wanted.groupBy("hash").count()
+    phrases, seen = work.materialize(uses.where(F.col("count") > STOCK_USES))
+    if not seen["rows"]:
+        return joined(wanted)
+
+    stock = skew_join(wanted, phrases, ["hash"], "left_semi")
+    items = stock.groupBy("item", "length").agg(F.size(_union(_span())).alias("tokens"))
+    # If all of an item's stock phrases together are no leak, any leak of it has another window.
+    items = items.where(~_is_leak(F.col("tokens"), F.col("tokens") / F.col("length"), rule))
+    deferred, _ = work.materialize(stock.join(items, "item", "left_semi"))
+    telling, _ = work.materialize(wanted.join(deferred, ["item", "hash"], "left_anti"))
+
+    direct, _ = work.materialize(joined(telling))
+    suspects, _ = work.materialize(direct.select("key", "item").distinct())
+    return direct.unionByName(skew_join(suspects, deferred, ["item"]).join(found, ["key", "hash"]))
+
+
 def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """Gather the matches on one diagonal, and return the item's tokens that they `matched`."""
-    offset, asked, values = F.col("offset"), F.col("asked"), F.col("values")
-    span = F.sequence(offset, offset + F.size(asked) - 1)
+    offset, asked, values, span = F.col("offset"), F.col("asked"), F.col("values"), _span()
     fillings = F.transform(
         "slots", lambda i: F.struct(offset + i, asked[i].alias("asked"), values[i].alias("given"))
     )
@@ -199,6 +235,6 @@ def _leaks(passages: DataFrame, rule: LeakRule) -> DataFrame:
         (F.size(_union("matched")) / F.col("length")).alias("coverage"),
         F.max("reparameterised").alias("reparameterised"),
     )
-    enough = (F.col("longest") >= rule.passage_tokens) | (F.col("coverage") >= rule.coverage)
+    enough = _is_leak(F.col("longest"), F.col("coverage"), rule)
     item_id = F.col("item.doc_id").alias("item_id")
     return leaks.where(enough).select("key", item_id, "first_token", "coverage", "reparameterised")

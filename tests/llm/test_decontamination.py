@@ -5,8 +5,9 @@ from collections import Counter
 
 import pyarrow as pa
 
+from hubweave.llm import decontamination
 from hubweave.llm.corpus import SCHEMAS, read_table
-from hubweave.llm.decontamination import benchmark_leaks, drop_contaminated
+from hubweave.llm.decontamination import benchmark_leaks, drop_contaminated, find_leaks
 from hubweave.llm.question_templates import NAME, NUMBER, UNIT, WORD, tokenise
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import bag, frame, sample_data
@@ -59,6 +60,30 @@ def test_questions_are_found_with_other_values_if_those_are_consistent(spark, co
     )
 
 
+def test_a_stock_phrase_pairs_nothing_by_itself_but_counts_in_a_leak(
+    spark, as_if_large, monkeypatch
+):
+    chance = random.Random(3)
+    phrase, prompt = "which of the following statements is true about the", prose(chance, 13)
+    items = [(i, f"{phrase} {prose(chance, 21)}") for i in range(200)]
+    items += [(i, f"{prompt} {prose(chance, 13)}") for i in range(200, 220)]
+    rows = [(i, f"{phrase} {prose(chance, 20)}") for i in range(200)]
+    rows += [(200, items[7][1]), (201, " ".join(items[8][1].split()[:15])), (202, prompt)]
+
+    compared, passages = [], decontamination._passages
+
+    def counting(matches, rule):
+        compared.append(matches.count())
+        return passages(matches, rule)
+
+    monkeypatch.setattr(decontamination, "_passages", counting)
+    leaks = find_leaks(documents(spark, rows), frame(spark, SCHEMAS["benchmark"], items))
+    expected = [(200, 7, 1.0), (201, 8, 0.5), *((202, item, 0.5) for item in range(200, 220))]
+    assert bag(leaks, "key.doc_id", "item_id", "coverage") == Counter(expected)
+    # A passage of n tokens has n - 7 windows.
+    assert compared == [(30 - 7) + (15 - 7) + 20 * (13 - 7)]
+
+
 def test_only_the_rows_that_leak_are_dropped(spark):
     docs = documents(spark, [(9006, QUESTION), (None, f"So: {QUESTION}"), *ODD_ROWS])
     kept = drop_contaminated(docs, frame(spark, SCHEMAS["benchmark"], BENCHMARK))
