@@ -3,7 +3,8 @@
 Each written character may stand for itself, for a letter that it looks like, or for nothing, if it
 only separates or repeats letters. These readings form a lattice. The Viterbi algorithm finds the
 path with the lowest sum of channel costs and costs under a character language model. That model
-starts afresh at each word, so every distinct word of a batch is decoded just once.
+starts afresh at each word, so every distinct word of a batch is decoded just once. Then each space
+between two words is weighed under the same model, in case it only splits one word in two.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ LOOKALIKE_COST = 0.5  # A sign stands for a letter.
 LITERAL_COST = 2.0  # A sign that could stand for a letter does not.
 SEPARATOR_COST = 2.0  # A lone separator between two letters stands for nothing.
 BREAK_COST = 5.0  # One of a run of separators, as in w.o.r.d, is a real boundary.
+SPLIT_COST = 12.0  # A space between two runs of letters stands for nothing.
 DOUBLED_COST = 9.0  # The second of two equal letters stands for nothing.
 STRETCHED_COST = 0.3  # One of three or more does.
 
@@ -82,18 +84,46 @@ def deobfuscate(docs: DataFrame, character_model: Broadcast) -> DataFrame:
 
 def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     """Return the likeliest original of each text."""
-    parts, rows = [], []
+    words, edges, rows = [], [], []
     for first_row, excerpt in batches.excerpts(texts, _DECODED_BYTES):
-        decoded = _decoded(excerpt, model)
-        filled = np.flatnonzero(numbers(pc.binary_length(decoded)))
-        parts.append(decoded.take(filled))
-        rows.append(first_row + filled)
-    by_text = batches.lists_of(pa.concat_arrays(parts), np.concatenate(rows), len(texts))
-    return pc.binary_join(by_text, " ")
+        units, codes, places = _units(pc.utf8_lower(excerpt))
+        units = _decoded(units, model)
+        words.append(units.take(codes))
+        edges.append(_edges(units)[codes])
+        rows.append(first_row + places)
+    words, rows = pa.concat_arrays(words), np.concatenate(rows)
 
+    opens = np.ones(len(rows), bool)
+    opens[1:] = (rows[1:] != rows[:-1]) | (_space_costs(np.concatenate(edges), model) <= SPLIT_COST)
+    words = pc.binary_join(batches.lists_of(words, np.cumsum(opens) - 1, opens.sum()), "")
+    return pc.binary_join(batches.lists_of(words, rows[opens], len(texts)), " ")
 
-def _decoded(texts: pa.Array, model: np.ndarray) -> pa.Array:
-    units, codes, rows = _units(pc.utf8_lower(texts).cast(pa.string()))
+
+def _edges(words: pa.Array) -> np.ndarray:
+    """Return each word's first and last `ORDER - 1` symbols, from the outside up to a boundary."""
+    sides = []
+    for inwards in (words, pc.utf8_reverse(words)):
+        outermost = pc.utf8_rpad(pc.utf8_slice_codeunits(inwards, 0, ORDER - 1), ORDER - 1)
+        symbols = _symbols(batches.code_points(outermost)[0]).reshape(-1, ORDER - 1)
+        sides.append(symbols * np.logical_and.accumulate(symbols > 0, axis=1))
+    return np.stack(sides, axis=1).astype(np.uint8)
+
+
+def _space_costs(edges: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """Return how much more each two neighbouring words cost apart than written as one."""
+
+    def opening(state: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(state), np.float32)
+        for symbol in edges[1:, 0].T:
+            gram = state * SYMBOLS + symbol
+            total, state = total + model[gram], gram % _STATES * (symbol > 0)
+        return total
+
+    ending = edges[:-1, 1] @ SYMBOLS ** np.arange(ORDER - 1, dtype=np.int32)
+    return model[ending * SYMBOLS] + opening(np.zeros_like(ending)) - opening(ending)
+
+
+def _decoded(units: pa.Array, model: np.ndarray) -> pa.Array:
     points, sizes = batches.code_points(units)
     unit, place = batches.spread(sizes)
     doubtful, readings, costs = _lattice(points, unit, place)
@@ -102,8 +132,7 @@ def _decoded(texts: pa.Array, model: np.ndarray) -> pa.Array:
     points = points.astype(np.int32)
     points[doubtful] = _viterbi(readings, costs, stretches, model)
     kept = points != _NOTHING
-    units = batches.from_code_points(points[kept], np.bincount(unit[kept], minlength=len(units)))
-    return pc.binary_join(batches.lists_of(units.take(codes), rows, len(texts)), " ")
+    return batches.from_code_points(points[kept], np.bincount(unit[kept], minlength=len(units)))
 
 
 def _symbols(points: np.ndarray) -> np.ndarray:

@@ -42,6 +42,7 @@ def model(spark):
         ("$TUP!D  l0$3r.", "stupid loser."),
         ("you are a l o s e r, neighbour", "you are a loser, neighbour"),
         ("s.t.u.p.i.d i-d-1-o-t", "stupid idiot"),
+        ("you are a stu pid 1d iot", "you are a stupid idiot"),
         ("loooooser stuuuuup1111d", "loser stupid"),
         ("goooood littttle ÉTÉÉÉ", "good little été"),
         ("good apples, 2024 or 1 0 5!", "good apples, 2024 or 1 0 5!"),
