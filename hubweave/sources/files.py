@@ -57,9 +57,11 @@ class Folder:
         status = system.getFileStatus(path)
         if status.isFile():
             return f"{self.uri}, {status.getLen()} bytes, of {status.getModificationTime()}"
-        # Object stores keep no time for a folder.
-        summary = system.getContentSummary(path)
-        return f"{self.uri}, {summary.getLength()} bytes in {summary.getFileCount()} files"
+        # Object stores keep no time for a folder, so its data files are listed. None is opened.
+        files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        count, digest = files.agg(F.count("*"), listing).first()
+        return f"{self.uri}, {count} files, listed as {digest}"
 
     def read_text(self, name: str) -> str:
         """Return the content of a small metadata file."""

@@ -1,5 +1,7 @@
 """A load that is started again either ends as one clean run would, or is refused."""
 
+import os
+import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
@@ -138,3 +140,25 @@ def test_a_stopped_initial_load_resumes(spark, deliver, tmp_path):
     assert open_store(spark, hub_dir).tables["hub.customer_domain"].rows == 3
     with pytest.raises(FileExistsError):
         hub_initial_load(spark, data_dir, hub_dir, datetime(2024, 2, 2))
+
+
+def test_a_folder_that_is_delivered_again_at_the_same_size_is_refused(spark, deliver, tmp_path):
+    folder, store = tmp_path / "landing" / "b_customers.parquet", working_hub(spark, deliver())
+    folder.mkdir(parents=True)
+
+    def land(customer, modified):
+        delivered = Path(deliver(b_customers=[client(customer)])) / folder.name
+        part = shutil.copy(delivered, folder / "part-0.parquet")
+        os.utime(part, (modified, modified))
+        return os.path.getsize(part)
+
+    def load():
+        return load_hub(store, Feeds.from_folder(spark, str(folder.parent)), [feed_b.CUSTOMERS])
+
+    size = land("c", 10**9)
+    audit = load().collect()
+    (folder / "_SUCCESS").touch()
+    assert load().collect() == audit
+    assert land("d", 10**9 + 60) == size
+    with pytest.raises(RunConflictError, match="other input"):
+        load()
