@@ -6,8 +6,10 @@ learned by expectation maximisation, and set against how often it occurs by chan
 value, that chance is the value's own frequency, so a placeholder proves next to nothing. For the
 other levels it is measured on pairs drawn at random.
 
-Candidates agree on two leading clues. Where a crowd of records on both sides agrees on those, a
-pair must also agree on further clues, as many as it takes to stand out from the crowd.
+Candidates agree on two leading clues. A crowd of records that agree on those is searched, not paired
+off: for pairs that stand out by further clues, that are near in an identifying field, or that no
+such field contradicts. The fitted model bounds the odds of all its other pairs, and they are scored
+wherever that bound allows a match. So no match is lost to the size of a crowd.
 """
 
 from __future__ import annotations
@@ -24,10 +26,11 @@ from hubweave.functions.text import email_key, name_label, phone_key
 from hubweave.identity.matching import PAIR, feed_a_parties, feed_b_parties
 from hubweave.operators.blocking import blocked_pairs
 from hubweave.operators.rows import union_all
+from hubweave.operators.similarity import similar_texts
 from hubweave.operators.skew import HotKeys, skew_join
 from hubweave.session import in_parallel
 from hubweave.sources.feeds import ACCOUNT_KEY, Feeds
-from hubweave.sources.files import scratch_folder
+from hubweave.sources.files import OwnFolder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +45,7 @@ NEAR_EDITS = 2
 # More different records than this do not share a value because they are one party.
 PRIVATE_HOLDERS = 8
 
+MIN_PROBABILITY = 0.5
 MAX_ITERATIONS = 100
 TOLERANCE = 0.01
 
@@ -61,11 +65,11 @@ class LinkageModel:
 
 
 def link_parties(
-    feeds: Feeds, min_probability: float = 0.5, max_iterations: int = MAX_ITERATIONS
+    feeds: Feeds, min_probability: float = MIN_PROBABILITY, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """Return the pairs of account and customer whose `match_probability` reaches the minimum.
 
-    A minimum of 0 gives all candidates.
+    A minimum of 0 gives all candidates: every pair that is scored under the default minimum.
     """
     accounts = feed_a_parties(feeds).withColumnsRenamed({"add1": "address1", "add2": "address2"})
     accounts = accounts.withColumn("contact", F.concat_ws(" ", "fname", "lname"))
@@ -79,14 +83,24 @@ def link_parties(
     profiles, seen = work.materialize(_profiles(ours, theirs), left=F.count_if("is_left"))
     sizes = seen["left"], seen["rows"] - seen["left"]
     left, right = _side(profiles, "left"), _side(profiles, "right")
-    pairs, _ = work.materialize(_candidates(profiles))
-    hot = HotKeys(pairs, ["left_id"], ["right_id"])
-    pairs = skew_join(skew_join(pairs, left, ["left_id"], hot=hot), right, ["right_id"], hot=hot)
-    candidates, _ = work.materialize(_compared(pairs, seen["rows"]))
 
+    def compare(pairs: DataFrame) -> DataFrame:
+        pairs, _ = work.materialize(pairs.toDF("left_id", "right_id").distinct())
+        hot = HotKeys(pairs, ["left_id"], ["right_id"])
+        for side, key in ((left, "left_id"), (right, "right_id")):
+            pairs = skew_join(pairs, side, [key], hot=hot)
+        return work.materialize(_compared(pairs, seen["rows"]))[0]
+
+    pairs, crowds = _candidates(profiles, work)
+    candidates = compare(pairs)
     random_pairs = _compared(_random_pairs(left, right, max(*sizes, 1)), seen["rows"])
     model = fit_linkage(candidates, random_pairs, sizes[0] * sizes[1], max_iterations)
+    if crowds:
+        minimum = min_probability or MIN_PROBABILITY
+        rest = _within_reach(union_all(crowds), left, seen["rows"], model, minimum, work)
+        candidates = candidates.unionByName(compare(rest))
 
+    hot = HotKeys(candidates, ["left_id"], ["right_id"])
     matches = candidates.withColumn("match_probability", model.probability())
     matches = matches.where(F.col("match_probability") >= min_probability)
     for rows, keys, side in ((theirs, ["customer"], "right_id"), (ours, ACCOUNT_KEY, "left_id")):
@@ -168,7 +182,8 @@ def _side(profiles: DataFrame, side: str) -> DataFrame:
     return own.select(F.col("profile").alias(f"{side}_id"), described)
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
+def _candidates(profiles: DataFrame, work: OwnFolder) -> tuple[DataFrame, list[DataFrame]]:
+    """Return the pairs to learn from, and the rows of the crowded blocks of 2, 3, ... clues."""
     area = F.concat("fields.zip", F.soundex("fields.outer_names")).alias("namesake_in_area")
     clues = F.array(*(F.when(F.isnotnull(clue), F.xxhash64(clue)) for clue in CLUES))
     rows = profiles.select("profile", "is_left", "fields.*", area).select(
@@ -176,12 +191,22 @@ def _candidates(profiles: DataFrame) -> DataFrame:
         "is_left",
         clues.alias("clues"),
         F.lit(-1).alias("last"),
+        F.lit(0).alias("used"),
         F.lit(0).alias("block"),
         F.lit(True).alias("divisible"),
     )
+    crowds = []
+
+    def divide(crowded: DataFrame) -> DataFrame:
+        crowds.append(crowded)
+        return _by_another_clue(crowded)
+
     by_leading_clue = partial(_by_another_clue, clues=len(LEADING_CLUES))
-    pairs = blocked_pairs(by_leading_clue(by_leading_clue(rows)), _by_another_clue)
-    return pairs.toDF("left_id", "right_id").distinct()
+    pairs = [blocked_pairs(by_leading_clue(by_leading_clue(rows)), divide)]
+    if crowds:
+        searches = partial(_near, profiles), _uncontradicted
+        pairs += in_parallel(rows.sparkSession, [partial(s, crowds[0], work) for s in searches])
+    return union_all(pairs), crowds
 
 
 def _by_another_clue(rows: DataFrame, clues: int = len(CLUES)) -> DataFrame:
@@ -189,9 +214,110 @@ def _by_another_clue(rows: DataFrame, clues: int = len(CLUES)) -> DataFrame:
     listed = rows.select("*", F.posexplode(F.slice("clues", 1, clues)).alias("next", "clue"))
     usable = listed.where((F.col("next") > F.col("last")) & F.isnotnull("clue"))
     finer = {"block": F.xxhash64("block", "next", "clue"), "last": F.col("next")}
+    finer["used"] = F.col("used") + F.call_function("shiftleft", F.lit(1), F.col("next"))
     return usable.withColumns(finer).select(rows.columns)
 
 
+def _near(profiles: DataFrame, crowds: DataFrame, work: OwnFolder) -> DataFrame:
+    """Pair the rows of a block that have an identifying value one or two edits apart."""
+    texts = F.array(*(f"fields.{field}" for field in [*IDENTIFYING, "outer_names"]))
+    profiles = profiles.withColumnRenamed("profile", "item").hint("merge")
+    values = crowds.join(profiles, ["item", "is_left"])
+    values = values.select("*", F.posexplode(texts).alias("field", "text"))
+    values = values.select("item", "is_left", F.xxhash64("block", "field").alias("block"), "text")
+    values, _ = work.materialize(values.where(_can_be_near(F.col("text"))))
+    ours, theirs = values.where("is_left"), values.where(~F.col("is_left"))
+    pairs = similar_texts(ours, theirs, "block", "text").where(F.col("distance") > 0)
+    for side, rows in (("left", ours), ("right", theirs)):
+        keys = ["block", f"{side}_text"]
+        pairs, _ = work.materialize(pairs)
+        owners = rows.select("item", "block", "text").toDF(side, *keys)
+        pairs = skew_join(owners, pairs, keys, lookup_hot=HotKeys(pairs, keys))
+    return pairs.select("left", "right")
+
+
+def _uncontradicted(crowds: DataFrame, work: OwnFolder) -> DataFrame:
+    """Pair the rows of a block that are equal in all identifying fields that both of them have."""
+    rows = _facing_gaps(crowds, IDENTIFYING)
+    gaps = F.array("gaps", "their_gaps")
+    gaps = F.when(F.col("is_left"), gaps).otherwise(F.reverse(gaps))
+
+    def block(person: str) -> Column:
+        clues = {field: _clue(field) for field in IDENTIFYING} | {"person": _clue(person)}
+        common = (F.when(~_is_missing(field), clue) for field, clue in clues.items())
+        return F.xxhash64("block", gaps, *common)
+
+    blocks = F.explode(F.array_distinct(F.array(block("person"), block("outer_names"))))
+    return _paired_off(work.materialize(rows.select("item", "is_left", blocks.alias("block")))[0])
+
+
+def _within_reach(
+    crowds: DataFrame,
+    left: DataFrame,
+    profiles: int,
+    model: LinkageModel,
+    minimum: float,
+    work: OwnFolder,
+) -> DataFrame:
+    """Pair off each left row with its block, unless no pair yet unscored could reach `minimum`.
+
+    Such a pair is contradicted, and lies in the crowded block of just the clues that it agrees on.
+    That block fixes its equal fields and its rarity; each other field is given its best level.
+    """
+
+    def best_level(field: str) -> Column:
+        weights = model.weights[FIELDS.index(field)]
+        level = F.when(_has("used", field), SAME).when(_is_missing(field), MISSING)
+        if weights[NEAR] > weights[DIFFERENT]:
+            if field == "person":
+                level = level.when(_has("used", "outer_names"), NEAR)
+            elif field not in IDENTIFYING:
+                level = level.when(_can_be_near(F.col(f"left.{field}")), NEAR)
+        return level.otherwise(DIFFERENT)
+
+    rows = _facing_gaps(crowds, FIELDS).where("is_left").withColumnRenamed("item", "left_id")
+    levels = F.array(*map(best_level, FIELDS)).alias("levels")
+    best = rows.join(left.hint("merge"), "left_id")
+    best, _ = work.materialize(best.select("left_id", "block", levels, "left.holders"))
+    best = best.withColumn("rarity", _rarity(profiles, contradicted=F.lit(True)))
+    hopeful = best.where(model.probability() >= minimum)
+    hopeful = hopeful.select(F.col("left_id").alias("item"), F.lit(True).alias("is_left"), "block")
+    hopeful, _ = work.materialize(hopeful.distinct())
+    return _paired_off(hopeful.union(crowds.where(~F.col("is_left")).select(hopeful.columns)))
+
+
+def _facing_gaps(crowds: DataFrame, fields: list[str]) -> DataFrame:
+    """Add the `fields` that a row lacks as `gaps`, and repeat it for each of `their_gaps`.
+
+    Those are the gaps that occur on the other side of its block.
+    """
+    gaps = sum(_clue(field).isNull().cast("int") * 2 ** CLUES.index(field) for field in fields)
+    theirs = crowds.select("block", (~F.col("is_left")).alias("is_left"), gaps.alias("their_gaps"))
+    theirs = theirs.distinct().hint("merge")
+    return skew_join(crowds.withColumn("gaps", gaps), theirs, ["block", "is_left"])
+
+
+def _paired_off(rows: DataFrame) -> DataFrame:
+    left, right = (
+        rows.where(side).select("block", F.col("item").alias(name))
+        for name, side in (("left", F.col("is_left")), ("right", ~F.col("is_left")))
+    )
+    return skew_join(left, right, ["block"], lookup_hot=HotKeys(right, ["block"])).drop("block")
+
+
+def _clue(name: str) -> Column:
+    return F.col("clues")[CLUES.index(name)]
+
+
+def _has(bits: str, clue: str) -> Column:
+    """Tell whether a set of clues, given as one bit for each, holds this one."""
+    return F.col(bits).bitwiseAND(2 ** CLUES.index(clue)) != 0
+
+
+def _is_missing(field: str) -> Column:
+    return _has("gaps", field) | _has("their_gaps", field)
+
+
 def _random_pairs(left: DataFrame, right: DataFrame, slots: int) -> DataFrame:
     """Pair profiles that hash to the same of `slots` slots: about one pair per profile."""
     left_slot, right_slot = (
@@ -204,6 +330,11 @@ def _compared(pairs: DataFrame, profiles: int) -> DataFrame:
     """Return each pair's `levels`, and as `rarity` how unlikely its equal values are by chance."""
     levels = F.array(*map(_level, FIELDS)).alias("levels")
     compared = pairs.select("left_id", "right_id", levels, "left.holders")
+    contradicted = F.array_contains(F.slice("levels", 1, len(IDENTIFYING)), DIFFERENT)
+    return compared.withColumn("rarity", _rarity(profiles, contradicted)).drop("holders")
+
+
+def _rarity(profiles: int, contradicted: Column) -> Column:
     equal = F.map_values(F.map_filter("holders", lambda field, _: F.col("levels")[field] == SAME))
 
     def rarity(holders: Column) -> Column:
@@ -213,16 +344,18 @@ def _compared(pairs: DataFrame, profiles: int) -> DataFrame:
     # Where the records otherwise contradict each other, only the rarest of them counts.
     shared = F.slice(F.sort_array(F.filter(equal, lambda n: n > PRIVATE_HOLDERS)), 1, 1)
     doubted = F.concat(F.filter(equal, lambda n: n <= PRIVATE_HOLDERS), shared)
-    contradicted = F.array_contains(F.slice("levels", 1, len(IDENTIFYING)), DIFFERENT)
-    counted = F.when(contradicted, doubted).otherwise(equal)
-    return compared.withColumn("rarity", rarity(counted)).drop("holders")
+    return rarity(F.when(contradicted, doubted).otherwise(equal))
+
+
+def _can_be_near(text: Column) -> Column:
+    # Any two state or country codes are within two edits of each other.
+    return F.length(text) > 2 * NEAR_EDITS
 
 
 def _level(field: str) -> Column:
     def is_near(name: str) -> Column:
         ours, theirs = F.col(f"left.{name}"), F.col(f"right.{name}")
-        # Any two state or country codes are within two edits of each other.
-        long_enough = F.least(F.length(ours), F.length(theirs)) > 2 * NEAR_EDITS
+        long_enough = _can_be_near(ours) & _can_be_near(theirs)
         return long_enough & (F.levenshtein(ours, theirs, NEAR_EDITS) >= 0)
 
     same = F.col(f"left.{field}") == F.col(f"right.{field}")

@@ -6,10 +6,13 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from statistics import mean
 
+import numpy as np
 import pytest
 
+from hubweave.learning import linkage
 from hubweave.learning.linkage import learn_customer_linkage, link_parties
 from hubweave.learning.scores import learn_account_closure, learn_customer_channel
+from hubweave.operators import blocking
 from hubweave.sources.feeds import Feeds
 from tests.samples import account, client
 from tests.support import sample_data
@@ -147,5 +150,51 @@ def test_every_contact_field_counts_and_an_unfinished_fit_says_so(spark, deliver
     assert "has not converged after 1 iterations" in caplog.text
 
 
+def crowded_parties(size):
+    """Return tables with three crowds of `size` profiles a side, all made up for the test."""
+    chance, tables = random.Random(3), parties(900, {})
+
+    def word():
+        return "".join(chance.choices(string.ascii_lowercase, k=9))
+
+    def add(key, crowd, ours, theirs):
+        shared = {"email": f"{crowd * 5}@example.test", "phone": crowd * 9}
+        ours = dict(zip(["company", "add1", "add2", "lname"], ours, strict=True))
+        theirs = dict(zip(["name", "address1", "address2", "contact"], theirs, strict=True))
+        tables["a_users"].append(account(key, fname=None, **ours, **shared))
+        tables["b_customers"].append(client(key, **theirs, **shared))
+
+    add("firm", "1", *[("firm", None, None, None)] * 2)
+    typed = word(), word(), None, word()
+    add("typos", "2", typed, [text and text[1:] for text in typed])
+    for i in range(size - 1):
+        add(f"colleague {i}", "1", *[("firm", None, None, word())] * 2)
+        add(f"client {i}", "2", *[(word(), word(), None, word())] * 2)
+    for i in range(size):
+        add(f"office {i}", "3", ("chain", None, word(), "boss"), ("chain", None, word(), None))
+    return tables
+
+
+@pytest.mark.parametrize("size", [blocking.CROWD, blocking.CROWD + 1])
+def test_parties_in_a_crowd_keep_their_links(spark, deliver, size):
+    linked = learn_customer_linkage(spark, deliver(**crowded_parties(size)))
+    found = {(row.userid, row.customer) for row in linked.collect()}
+    wanted = {(f"office {i}", f"office {j}") for i in range(size) for j in range(size)}
+    wanted |= {("firm", "firm"), ("typos", "typos")}
+    assert len(wanted & found) == len(wanted)
+    assert all(ours == theirs for ours, theirs in found if ours.startswith(("client", "typos")))
+
+
+def test_searching_crowds_gives_the_matches_of_pairing_them_off(spark, deliver, monkeypatch):
+    # Odds so generous that one widely shared value outweighs a contradiction, but not three.
+    weights = np.tile([0.0, 1.0, -0.5, 0.0], (len(linkage.FIELDS), 1))
+    monkeypatch.setattr(linkage, "fit_linkage", lambda *_: linkage.LinkageModel(-2.0, weights))
+    folder = deliver(**crowded_parties(40))
+    searched = sorted(learn_customer_linkage(spark, folder).collect())
+    monkeypatch.setattr(blocking, "CROWD", 40)
+    assert searched == sorted(learn_customer_linkage(spark, folder).collect())
+    assert ("colleague 0", "colleague 1") in {(row.userid, row.customer) for row in searched}
+
+
 def test_linkage_of_empty_feeds(spark, deliver):
     assert learn_customer_linkage(spark, deliver()).count() == 0
