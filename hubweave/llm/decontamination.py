@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hubweave.llm import batches
 from hubweave.llm.batches import KEY_FIELD, Columns, map_batches
 from hubweave.llm.corpus import as_lookup, document_key, keyed_rows, read_table, text_or_empty
-from hubweave.llm.question_templates import WORD, Tokens, tokenise
+from hubweave.llm.question_templates import WORD, WORD_WEIGHT, Tokens, tokenise
 from hubweave.operators.skew import HotKeys, skew_join
 from hubweave.sources.files import OwnFolder, scratch_folder
 
@@ -34,7 +34,10 @@ _BITS_PER_WINDOW = 2**12
 # A window that the benchmark has more often than this is a stock phrase. This changes no result.
 STOCK_USES = 16
 
-_WINDOW = f"{KEY_FIELD}, length int, place int, hash long, values array<long>, slots array<int>"
+_WINDOW = (
+    f"{KEY_FIELD}, length int, place int, hash long,"
+    " values array<long>, weights array<int>, slots array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,8 @@ class LeakRule:
         min_item_tokens: Shorter items are too common to prove anything, and match nothing.
         min_plain_words: A window with fewer words besides placeholders matches only as written.
         min_consistency: The share of an item's repeated values that a passage must repeat too.
-        passage_tokens: One passage that matches this many of an item's tokens is a leak.
+        passage_tokens: One passage that matches this many of an item's tokens is a leak. Here a
+            letter of a script without spaces counts only as its share of a word.
         coverage: So are passages that together match this share of an item's tokens.
     """
 
@@ -118,12 +122,14 @@ def _window_rows(
     window, place = batches.spread(np.full(len(starts), width))
     slot = tokens.kinds[starts[window] + place] != WORD
     values = tokens.values[starts[window] + place].view(np.int64)
+    weights = tokens.weights[starts[window] + place].astype(np.int32)
     return {
         "key": keys.take(rows),
         "length": np.diff(tokens.bounds)[rows],
         "place": starts - tokens.bounds[rows],
         "hash": hashes[starts].view(np.int64),
         "values": batches.lists_of(values, window, len(starts)),
+        "weights": batches.lists_of(weights, window, len(starts)),
         "slots": batches.lists_of(place[slot].astype(np.int32), window[slot], len(starts)),
     }
 
@@ -174,8 +180,15 @@ def _union(arrays: Column | str) -> Column:
 
 
 def _span() -> Column:
-    """The places of the item's tokens that a window covers."""
-    return F.sequence("offset", F.col("offset") + F.size("asked") - 1)
+    """The place and `weight` of each of the item's tokens that a window covers."""
+    return F.transform(
+        "weights", lambda weight, i: F.struct(F.col("offset") + i, weight.alias("weight"))
+    )
+
+
+def _words(span: str) -> Column:
+    """How many words the tokens of a span amount to."""
+    return F.aggregate(f"{span}.weight", F.lit(0), lambda total, n: total + n) / WORD_WEIGHT
 
 
 def _is_leak(longest: Column, coverage: Column, rule: LeakRule) -> Column:
@@ -194,9 +207,9 @@ def _matches(found: DataFrame, wanted: DataFrame, rule: LeakRule, work: OwnFolde
         return joined(wanted)
 
     stock = skew_join(wanted, phrases, ["hash"], "left_semi")
-    items = stock.groupBy("item", "length").agg(F.size(_union(_span())).alias("tokens"))
+    items = stock.groupBy("item", "length").agg(_union(_span()).alias("tokens"))
     # If all of an item's stock phrases together are no leak, any leak of it has another window.
-    items = items.where(~_is_leak(F.col("tokens"), F.col("tokens") / F.col("length"), rule))
+    items = items.where(~_is_leak(_words("tokens"), F.size("tokens") / F.col("length"), rule))
     deferred, _ = work.materialize(stock.join(items, "item", "left_semi"))
     telling, _ = work.materialize(wanted.join(deferred, ["item", "hash"], "left_anti"))
 
@@ -231,7 +244,7 @@ def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
 def _leaks(passages: DataFrame, rule: LeakRule) -> DataFrame:
     leaks = passages.groupBy("key", "item", "length").agg(
         F.min("first_token").alias("first_token"),
-        F.max(F.size("matched")).alias("longest"),
+        F.max(_words("matched")).alias("longest"),
         (F.size(_union("matched")) / F.col("length")).alias("coverage"),
         F.max("reparameterised").alias("reparameterised"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -30,19 +31,34 @@ UNIT_SYMBOLS = "mm cm m km ft yd mi mg g kg oz lb lbs ml l s sec min h hr hrs mp
 
 _UNIT_SYMBOL = 4
 
+WORD_WEIGHT = 8
+# In scripts without spaces each letter is a token, which weighs roughly its share of a word.
+_UNSPACED_WEIGHTS = {
+    # Han and Yi
+    6: [(0x3005, 0x3007), (0x3400, 0xA48F), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)],
+    # Kana, Bopomofo and Tibetan
+    3: [(0x3031, 0x312F), (0x31A0, 0x31FF), (0xFF66, 0xFF9F), (0x0F00, 0x0FFF)],
+    # Thai, Lao, Myanmar, Khmer, the Tai scripts, Balinese and Javanese
+    2: [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x1B7F), (0xA980, 0xAADF)],
+}
+
 
 @dataclass(frozen=True)
 class Tokens:
     """The runs of letters and the numbers of a batch of texts, end to end.
 
+    In a script that is written without spaces, each letter is a token.
+
     Attributes:
         values: The hash of each token, whatever its case.
         kinds: `WORD`, or the type of placeholder that the token fills.
+        weights: `WORD_WEIGHT`, or less for a token that only continues a run of letters.
         bounds: Where each text's tokens start, followed by where the last text's end.
     """
 
     values: np.ndarray
     kinds: np.ndarray
+    weights: np.ndarray
     bounds: np.ndarray
 
     def windows(self, widths: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -63,18 +79,20 @@ class Tokens:
 
 def tokenise(texts: pa.Array) -> Tokens:
     """Split and type the texts. Any capitalised word may be a name; punctuation is skipped."""
-    values, kinds, counts = [], [], np.zeros(len(texts), np.int64)
+    values, kinds, weights, counts = [], [], [], np.zeros(len(texts), np.int64)
     for first_row, excerpt in batches.excerpts(texts):
         tokens = _typed_one_by_one(excerpt)
         values.append(tokens.values)
         kinds.append(tokens.kinds)
+        weights.append(tokens.weights)
         counts[first_row : first_row + len(excerpt)] += np.diff(tokens.bounds)
     kinds, bounds = np.concatenate(kinds), batches.offsets_of(counts)
 
     after_number = np.concatenate([[False], kinds == NUMBER])
     after_number[bounds] = False
     is_unit = (kinds >= _UNIT_SYMBOL) & after_number[:-1]
-    return Tokens(np.concatenate(values), np.where(is_unit, UNIT, kinds % _UNIT_SYMBOL), bounds)
+    kinds = np.where(is_unit, UNIT, kinds % _UNIT_SYMBOL)
+    return Tokens(np.concatenate(values), kinds, np.concatenate(weights), bounds)
 
 
 def _typed_one_by_one(texts: pa.Array) -> Tokens:
@@ -88,7 +106,11 @@ def _typed_one_by_one(texts: pa.Array) -> Tokens:
     digit[1:-1] |= mark[1:-1] & digit[:-2] & digit[2:]
 
     in_token = letter | digit
-    starts = batches.run_starts(letter.view(np.int8) - digit.view(np.int8))
+    unspaced = letter & (_LETTER_WEIGHTS[folded] < WORD_WEIGHT)
+    classes = letter.view(np.int8) - digit.view(np.int8)
+    # Unspaced letters take turns in two classes of their own, so that each is a run.
+    classes[unspaced] = 2 + np.flatnonzero(unspaced) % 2
+    starts = batches.run_starts(classes)
     lengths = np.diff(starts, append=len(folded))[in_token[starts]]
     starts = starts[in_token[starts]]
     values = batches.hash_runs(folded[in_token], lengths)
@@ -96,9 +118,19 @@ def _typed_one_by_one(texts: pa.Array) -> Tokens:
     kinds = _LISTED_KINDS[_LISTED.get_indexer(values)]
     kinds[digit[starts]] = NUMBER
     capital = written != folded
-    capitalised = capital[starts] & letter[starts + 1] & ~capital[starts + 1]
+    capitalised = capital[starts] & (lengths > 1) & ~capital[starts + 1]
     kinds[(kinds % _UNIT_SYMBOL == WORD) & capitalised] += NAME
-    return Tokens(values, kinds, np.searchsorted(starts, batches.offsets_of(sizes)))
+    weights = np.where(letter[starts - 1], _LETTER_WEIGHTS[folded[starts]], WORD_WEIGHT)
+    return Tokens(values, kinds, weights, np.searchsorted(starts, batches.offsets_of(sizes)))
+
+
+def _letter_weights() -> np.ndarray:
+    """Return, by code point, the weight of a token that starts there right after a letter."""
+    weights = np.full(sys.maxunicode + 1, WORD_WEIGHT, np.uint8)
+    for weight, ranges in _UNSPACED_WEIGHTS.items():
+        for first, last in ranges:
+            weights[first : last + 1] = weight
+    return weights
 
 
 def _listed_words() -> tuple[pd.Index, np.ndarray]:
@@ -110,3 +142,4 @@ def _listed_words() -> tuple[pd.Index, np.ndarray]:
 
 
 _LISTED, _LISTED_KINDS = _listed_words()
+_LETTER_WEIGHTS = _letter_weights()

@@ -60,6 +60,26 @@ def test_questions_are_found_with_other_values_if_those_are_consistent(spark, co
     )
 
 
+def test_questions_without_spaces_are_found_inside_other_text(spark, corpus):
+    apples = "小明有{}个苹果，他吃掉了{}个之后还剩下多少个苹果？"
+    phrase = "次のうち正しいものはどれですか"
+    items = [
+        (1, "为什么夏天的白天比冬天的白天更长"),
+        (2, f"江戸時代の農村における年貢の仕組みについて{phrase}"),
+        (3, apples.format(12, 5)),
+        (4, "ประเทศไทยมีกี่ภาค"),
+    ]
+    rows = [(i, f"今天的问题是{text}请回答") for i, text in items]
+    rows += [(5, apples.format(30, 7)), (6, f"犬の飼い方として{phrase}"), (7, "夏天的白天很热")]
+    folder = corpus(documents=rows, benchmark=items)
+    found = benchmark_leaks(spark, folder).where("contaminated")
+    assert bag(found, "doc_id", "item_id", "coverage", "reparameterised") == Counter(
+        [*((i, i, 1.0, False) for i, _ in items), (5, 3, 1.0, True)]
+    )
+    kept = drop_contaminated(documents(spark, rows), read_table(spark, folder, "benchmark"))
+    assert {row.doc_id for row in kept.collect()} == {6, 7}
+
+
 def test_a_stock_phrase_pairs_nothing_by_itself_but_counts_in_a_leak(
     spark, as_if_large, monkeypatch
 ):
