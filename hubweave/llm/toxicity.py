@@ -43,13 +43,12 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 2_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Learn spelling from all `docs`, and cues from those that `labels` (`doc_id`, `toxic`) has.
 
     Args:
         max_examples: The classifier is fitted on at most this many labelled ids, picked by hash.
-        max_cues: The size of the model: only this many of the most telling cues are weighed.
 
     Labels with a null id or value are ignored, and an id with both labels is toxic. An id gives
     one example, its greatest text, and copies of a text count once. Without any toxic example, the
@@ -71,7 +70,7 @@ def train_toxicity_model(
             map_texts(examples.distinct(), restored, schema, WIDE_SLICE_BYTES),
             clean=F.count_if(~F.col("toxic")),
         )
-        telling = _telling_cues(examples, max_cues, work)
+        telling = _telling_cues(examples, work)
         cues = telling["cue"].combine_chunks()
         found = map_texts(examples.where("toxic"), partial(_listed, cues), "cues array<int>")
         found = found.toArrow()["cues"].combine_chunks()
@@ -169,8 +168,8 @@ def _cue_counts(examples: pa.RecordBatch) -> Columns:
     return {name.removesuffix("_sum"): sums[name].combine_chunks() for name in sums.column_names}
 
 
-def _telling_cues(examples: DataFrame, max_cues: int, work: OwnFolder) -> pa.Table:
-    """Return the cues that lean most surely towards toxic texts, each with its `doubt`.
+def _telling_cues(examples: DataFrame, work: OwnFolder) -> pa.Table:
+    """Return all cues that recur in toxic texts and lean towards them, each with its `doubt`.
 
     The doubt is how often the cue was seen in clean texts, plus how many of all cues would look as
     telling by chance.
@@ -187,7 +186,7 @@ def _telling_cues(examples: DataFrame, max_cues: int, work: OwnFolder) -> pa.Tab
     evidence += F.when(clean > 0, clean * F.log((1 - share) / (1 - usual))).otherwise(0)
     doubt = clean + _LEAST_DOUBT + seen["rows"] * F.exp(-evidence)
     telling = counts.where(share > max(usual, 0.5)).orderBy(evidence.desc(), F.desc("cue"))
-    return telling.limit(max_cues).select("cue", doubt.alias("doubt")).toArrow()
+    return telling.select("cue", doubt.alias("doubt")).toArrow()
 
 
 def _fit_odds(found: pa.ListArray, doubts: np.ndarray) -> list[float]:

@@ -1,6 +1,7 @@
 """All insults here, and their disguises, are made up for the tests."""
 
 import random
+import string
 from itertools import product
 
 import numpy as np
@@ -88,6 +89,19 @@ def test_disguised_insults_score_high_and_odd_rows_low(spark, model):
     assert (restored[1], restored[9001]) == ("you idiot", "")
 
 
+def test_every_insult_is_learned_however_many_there_are(spark):
+    chance = random.Random(2)
+    insults = ["".join(chance.sample(string.ascii_lowercase, 9)) for _ in range(1000)]
+    endings = insults * 6 + [""] * 12_000
+    rows = [(i, " ".join([*chance.choices(HARMLESS, k=12), end])) for i, end in enumerate(endings)]
+    labels = [(i, int(bool(end))) for i, end in enumerate(endings)]
+    model = train_toxicity_model(
+        documents(spark, rows), frame(spark, "doc_id bigint, toxic int", labels)
+    )
+    scored = score_toxicity(documents(spark, list(enumerate(insults))), model).collect()
+    assert sum(bool(row.cues) for row in scored) == len(insults)
+
+
 def test_held_out_labels_change_no_score(spark, corpus):
     rows, labels = examples(200)
     flipped = [(i, None, toxic ^ is_in_fold(i, 1, 3)) for i, _, toxic in labels]
