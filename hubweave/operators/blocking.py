@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubweave.operators.rows import union_all
@@ -16,7 +16,9 @@ from hubweave.sources.files import scratch_folder
 CROWD = 32
 
 
-def blocked_pairs(rows: DataFrame, divide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def blocked_pairs(
+    rows: DataFrame, divide: Callable[[DataFrame], DataFrame], screened: Column | None = None
+) -> DataFrame:
     """Return the items `left` and `right` once for each final block that they share.
 
     Blocks are counted before anything is paired. The rows of crowded ones go through `divide`, and
@@ -26,10 +28,13 @@ def blocked_pairs(rows: DataFrame, divide: Callable[[DataFrame], DataFrame]) ->
         rows: With the columns `item`, `is_left`, `block` (a hash) and `divisible`, and any others
             that `divide` needs. A block is divisible if any of its rows says so.
         divide: Returns the same columns, with each row in any number of finer blocks.
+        screened: Marks the rows of blocks where the caller rules out most pairs by a cheap test
+            within the join. Such a block may be `CROWD` times larger before it is crowded.
     """
     work, is_left = scratch_folder(rows.sparkSession, "blocks"), F.col("is_left")
     fewer = F.least(F.count_if(is_left), F.count_if(~is_left))
-    crowded = (fewer > CROWD) & F.bool_or("divisible")
+    room = CROWD if screened is None else F.when(F.bool_and(screened), CROWD**2).otherwise(CROWD)
+    crowded = (fewer > room) & F.bool_or("divisible")
     settled = []
     while True:
         blocks = rows.groupBy("block").agg((fewer > 0).alias("met"), crowded.alias("crowded"))

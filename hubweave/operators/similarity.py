@@ -1,9 +1,15 @@
 """An exact join on texts at most two edits apart that does not compare all pairs of a block.
 
-A crowded block is divided by signatures. The left text is cut into equal segments. Two edits damage
+Each text has a mask of 64 bits for its pairs of neighbouring letters. An edit removes at most two
+such pairs, so the masks rule out nearly all unrelated texts of a block without copying any row.
+
+A block that is too crowded even for that is divided by signatures. Two edits leave one third of the
+left text unchanged. Both sides emit hashes of their thirds, and each hash is a finer block.
+
+Where that is not enough, the rest of the left text is cut into equal segments. Two edits damage
 at most two of them, so for some two segments all the rest is found unchanged in the right text: the
-head at its start, the tail at its end, and the part between the two shifted by at most one. Both
-sides emit hashes of such remainders, and each hash is a finer block.
+head at its start, the tail at its end, and the part between the two shifted by at most one. Such
+remainders divide far more finely than thirds, but take many more copies of a row.
 
 Texts with a long common beginning or ending crowd that block again. They differ only in the two
 segments that it left open, so those are signed in the same way, and so on. What is open shrinks to
@@ -22,36 +28,100 @@ from hubweave.operators.blocking import blocked_pairs
 MAX_EDITS = 2
 SEGMENTS = 6
 
+_PAIR = ["left.group", "left.text", "right.text"]
+
 
 def similar_texts(left: DataFrame, right: DataFrame, block: str, text: str) -> DataFrame:
     """Return the distinct (`block`, `left_text`, `right_text`, `distance`) within two edits.
 
     Texts are compared only within an equal, non-null `block`. No such pair is missed.
     """
-    distance = F.levenshtein("left_text", "right_text", MAX_EDITS)
-    pairs = candidate_texts(left, right, block, text).withColumn("distance", distance)
+    # Spark may reorder the conditions of a join, and would then test the masks last.
+    distance = F.when(_masks_agree(), F.levenshtein("left.text", "right.text", MAX_EDITS))
+    pairs = _candidates(left, right, block, text).select(*_PAIR, distance)
+    pairs = pairs.toDF(block, "left_text", "right_text", "distance")
     return pairs.where(F.col("distance") >= 0).distinct()
 
 
 def candidate_texts(left: DataFrame, right: DataFrame, block: str, text: str) -> DataFrame:
     """Return a row for each comparison that `similar_texts` makes."""
+    return _candidates(left, right, block, text)[_PAIR].toDF(block, "left_text", "right_text")
 
+
+def _candidates(left: DataFrame, right: DataFrame, block: str, text: str) -> DataFrame:
     def unsigned(rows: DataFrame, is_left: bool) -> DataFrame:
         texts = rows.select(block, text).toDF("group", "text").dropna().distinct()
-        texts = texts.select(F.struct("*").alias("item"), F.lit(is_left).alias("is_left"))
-        return _in_block(texts, F.xxhash64("item.group"), F.col("item.text"))
+        item = F.struct("group", "text", _mask(F.col("text")).alias("mask"))
+        texts = texts.select(item.alias("item"), F.lit(is_left).alias("is_left"))
+        unknown = F.lit(None).cast("int")
+        return _in_block(texts, F.xxhash64("item.group"), F.col("item.text"), unknown)
+
+    rows = unsigned(left, True).union(unsigned(right, False))
+    pairs = blocked_pairs(rows, _divided, screened=F.col("screened")).where(_masks_agree())
+    return pairs.where(F.col("left.group") == F.col("right.group"))
+
 
-    pairs = blocked_pairs(unsigned(left, True).union(unsigned(right, False)), _signed)
-    pairs = pairs.where(F.col("left.group") == F.col("right.group"))
-    return pairs["left.group", "left.text", "right.text"].toDF(block, "left_text", "right_text")
+def _masks_agree() -> Column:
+    ours, theirs = F.col("left.mask"), F.col("right.mask")
+    lost = F.greatest(F.bit_count(ours), F.bit_count(theirs)) - F.bit_count(ours.bitwiseAND(theirs))
+    return lost <= 2 * MAX_EDITS
 
 
-def _in_block(rows: DataFrame, block: Column, open_text: Column) -> DataFrame:
-    """Once no left text has more than two characters open, two edits can change them all."""
-    rows = rows.select("item", "is_left", block.alias("block"), open_text.alias("open"))
+def _mask(text: Column) -> Column:
+    """Set one bit for each letter together with what follows it."""
+    letters, one = F.split(text, ""), F.lit(1).cast("bigint")
+    bits = F.zip_with(
+        letters,
+        F.slice(letters, 2, F.length(text)),
+        lambda letter, following: F.call_function("shiftleft", one, F.hash(letter, following)),
+    )
+    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda mask, bit: mask.bitwiseOR(bit))
+
+
+def _in_block(
+    rows: DataFrame, block: Column, open_text: Column, growth: Column, screened: bool = True
+) -> DataFrame:
+    """Once no left text has more than two characters open, two edits can change them all.
+
+    The left texts of a signed block have one length; `growth` is by how much a text is longer.
+    """
+    placed = block.alias("block"), open_text.alias("open"), growth.alias("growth")
+    rows = rows.select("item", "is_left", *placed, F.lit(screened).alias("screened"))
     return rows.withColumn("divisible", F.col("is_left") & (F.length("open") > MAX_EDITS))
 
 
+def _divided(rows: DataFrame) -> DataFrame:
+    unsigned = F.isnull("growth")
+    return _by_thirds(rows.where(unsigned)).union(_signed(rows.where(~unsigned)))
+
+
+def _by_thirds(rows: DataFrame) -> DataFrame:
+    """Return each row once per third that may be unchanged, in the block of that third.
+
+    The middle is needed only if the head and the tail have one edit each.
+    """
+
+    def places(edited: bool) -> Column:
+        """List a third, and how much the text grew before it and after it."""
+        totals = range(-MAX_EDITS, MAX_EDITS + 1) if edited else [0]
+        middles = [(1, *growth) for growth in (_growths(adjacent=False) if edited else [(0, 0)])]
+        return _structs([*((0, 0, n) for n in totals), *middles, *((2, n, 0) for n in totals)])
+
+    listed = F.when(F.col("is_left"), places(edited=False)).otherwise(places(edited=True))
+    cut = rows.select("*", F.inline(listed).alias("third", "before", "after"))
+
+    third, growth = F.col("third"), F.col("before") + F.col("after")
+    length = F.length("open") - growth
+    start, end = (F.floor(length.cast("bigint") * edge / 3) for edge in (third, third + 1))
+    at, size = start + F.col("before") + 1, end - start
+    block = F.xxhash64("block", length, third, F.substr("open", at, size))
+    return _in_block(cut, block, F.overlay("open", F.lit(""), at, size), growth)
+
+
+def _structs(values: list[tuple[int, ...]]) -> Column:
+    return F.expr(f"array({', '.join(f'struct{value}' for value in values)})")
+
+
 def _cuts(edited: bool) -> Column:
     """List every two segments that may be damaged, and for an edited text how much each grew."""
     cuts = [
@@ -59,7 +129,7 @@ def _cuts(edited: bool) -> Column:
         for i, j in combinations(range(SEGMENTS), MAX_EDITS)
         for growth in (_growths(adjacent=j == i + 1) if edited else [(0, 0)])
     ]
-    return F.expr(f"array({', '.join(f'struct{cut}' for cut in cuts)})")
+    return _structs(cuts)
 
 
 def _growths(adjacent: bool) -> list[tuple[int, int]]:
@@ -76,7 +146,7 @@ def _signed(rows: DataFrame) -> DataFrame:
 
     i, j, shift = F.col("i"), F.col("j"), F.col("growth_i")
     growth = shift + F.col("growth_j")
-    length = F.length("open") - growth
+    cut, length = cut.where(growth == F.col("growth")), F.length("open") - growth
 
     def start(segment: Column) -> Column:
         return F.floor(length.cast("bigint") * segment / SEGMENTS)
@@ -87,4 +157,6 @@ def _signed(rows: DataFrame) -> DataFrame:
     between = F.substr("open", start(i) + 1, start(j + 1) + growth - start(i))
     middle_at = start(i + 1) + shift - start(i) + 1
     still_open = F.overlay(between, F.lit(""), middle_at, F.length(middle))
-    return _in_block(cut, F.xxhash64("block", length, i, j, head, middle, tail), still_open)
+    block = F.xxhash64("block", length, i, j, head, middle, tail)
+    # The texts of such a block have too much in common for their masks to tell them apart.
+    return _in_block(cut, block, still_open, growth, screened=False)

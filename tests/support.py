@@ -131,6 +131,25 @@ def before_each_write(look: Callable[[DataFrame], object]) -> Iterator[None]:
         yield
 
 
+def shuffled_values(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[DataFrame, Counter]:
+    """Return a job's result, and by column name how many values it and its writes shuffle."""
+    counts = Counter()
+
+    def count(rows: DataFrame) -> None:
+        rows = rows.select("*")
+        rows.collect()
+        nodes = [rows._jdf.queryExecution().executedPlan()]
+        for node in nodes:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+            if node.nodeName() == "Exchange":
+                written = node.metrics().apply("shuffleRecordsWritten").value()
+                counts.update(dict.fromkeys(node.schema().fieldNames(), written))
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}), before_each_write(count):
+        count(result := job())
+    return result, counts
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(
         rows._jdf.queryExecution(), "formatted"

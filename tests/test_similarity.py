@@ -8,7 +8,7 @@ from hubweave.identity import sql
 from hubweave.identity.matching import similar_company_names
 from hubweave.operators import blocking
 from hubweave.operators.similarity import candidate_texts, similar_texts
-from tests.support import bag, edit_distance, frame, run_sql, sample_data
+from tests.support import bag, edit_distance, frame, run_sql, sample_data, shuffled_values
 
 LETTERS = "abcé𝒜"
 
@@ -58,6 +58,20 @@ def test_long_shared_beginnings_and_endings_give_few_comparisons_per_name(spark)
     assert compared.total() < 2 * len(names)
 
 
+@pytest.mark.parametrize(("size", "copies"), [(200, 4), (1500, 15)])
+def test_a_busy_postal_area_shuffles_few_copies_of_each_name(spark, size, copies):
+    chance = random.Random(5)
+    names = ["".join(chance.choices(string.ascii_lowercase, k=18)) for _ in range(size)]
+    edited = [with_typos(name, 2, chance) for name in names]
+    sides = [
+        frame(spark, "zip string, name string", [("one zip", name) for name in side])
+        for side in (names, edited)
+    ]
+    pairs, shuffled = shuffled_values(spark, lambda: similar_texts(*sides, "zip", "name"))
+    assert bag(pairs, "left_text", "right_text") == Counter(zip(names, edited, strict=True))
+    assert 0 < shuffled["item"] < copies * 2 * size
+
+
 def test_similar_companies_equal_a_comparison_of_all_pairs(spark):
     data_dir, expected = sample_data("sf0.01"), {}
     for *pair, ours, theirs in run_sql(data_dir, sql.COMPANY_LABEL_PAIRS)[1]:
