@@ -13,18 +13,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubweave.operators.lookup import narrowed
 from hubweave.operators.rows import all_present, union_all
 from hubweave.operators.sizes import gets_broadcast, is_small
 from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
 
 
 def not_exists(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Return the rows whose key equals no key of `other`; null equals nothing."""
+    """Return the rows whose key equals no key of `other`; null equals nothing.
+
+    Args:
+        origin: A table that is cheap to read and has every key that `rows` has. With it, the rest
+            of `other` is not shuffled.
+    """
     if not is_small(other) and gets_broadcast(rows):
         # Spark cannot broadcast the left side of an anti join, and would shuffle all of `other`.
         other = other.join(rows, list(keys), "left_semi")
+    elif origin is not None:
+        other = narrowed(other, origin.select(*keys))
     return skew_join(rows, other, keys, "left_anti", hot).select(rows.columns)
 
 
@@ -34,6 +46,7 @@ def not_in(
     keys: Sequence[str],
     hot: HotKeys | None = None,
     keyless: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Return the rows that differ from each row of `other` in a key column that both have filled.
 
@@ -42,6 +55,7 @@ def not_in(
     Args:
         keyless: For a key of one column, the rows of `other` where it is null. Pass them if that
             column is computed, since a filter on it would then not reach the files' statistics.
+        origin: For a key of one column, that of `not_exists`.
     """
     if len(keys) > 1:
         return flag_surely_absent(rows, other, keys, "_absent").where("_absent").drop("_absent")
@@ -49,7 +63,7 @@ def not_in(
         return rows.limit(0)
     if other.isEmpty():
         return rows
-    return not_exists(rows.where(all_present(keys)), other, keys, hot)
+    return not_exists(rows.where(all_present(keys)), other, keys, hot, origin)
 
 
 def flag_surely_absent(

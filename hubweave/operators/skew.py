@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from hubweave.operators.sizes import UNKNOWN_SIZE, gets_broadcast, input_bytes, is_small
 
 SAMPLE_BYTES_PER_PARTITION = 2**20
+_BUCKETS_PER_SLOT = 8
 
 
 class HotKeys:
-    """The hot values of one or more keys of a table, found in one pass when first asked for.
+    """The hot values of one or more keys of a table, found in one sample when first asked for.
 
     A value is hot if its rows would fill more than half of an average shuffle partition. Null is a
     value like any other. With P partitions a key has fewer than 2P hot values, and only their
@@ -62,13 +63,12 @@ class HotKeys:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sample = self._sample(SAMPLE_BYTES_PER_PARTITION * partitions)
         hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in self._keys))))
-        counts = hashes.select(F.struct("*").alias("value")).rollup("value").count()
-        slots = 2 * partitions * len(self._keys)
-        largest = dict(counts.orderBy(F.desc("count"), "value").limit(slots + 1).collect())
-        total = largest.pop(None, 0)
-        for (position, value), count in largest.items():
-            if count > 1 and count * slots > total:
-                loads[position][value] = count * slots / total
+        hashes = hashes.toDF("position", "value").persist()
+        try:
+            for position, value, load in _frequent(hashes, 2 * partitions * len(self._keys)):
+                loads[position][value] = load
+        finally:
+            hashes.unpersist()
         return loads
 
     def _sample(self, wanted_bytes: int) -> DataFrame:
@@ -105,6 +105,7 @@ def skew_join(
     how: str = "inner",
     hot: HotKeys | None = None,
     lookup_hot: HotKeys = NO_HOT_KEYS,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Return `rows.join(lookup, keys, how)`, splitting the keys that are hot.
 
@@ -114,11 +115,14 @@ def skew_join(
             `rows`, which is then computed twice; so pass it unless `rows` is a plain scan.
         lookup_hot: The hot keys of `lookup`, if it can have any. Only an inner join splits them;
             semi and anti joins drop the repeats instead.
+        drop_repeats: Drop repeated `rows` within the join's own shuffle. A row with a hot key can
+            remain once in each piece of that key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be split on its left side")
     keys, only_filters = list(keys), how in ("left_semi", "left_anti")
-    plain = rows.join(lookup, keys, how)
+    unsplit = rows.distinct() if drop_repeats else rows
+    plain = unsplit.join(lookup, keys, how)
     if is_small(plain) or gets_broadcast(lookup.select(keys) if only_filters else lookup):
         return plain
     if only_filters:
@@ -129,7 +133,7 @@ def skew_join(
 
     # Equal values of two different types hash differently, so they could not be split alike.
     if rows.isStreaming or rows.select(keys).dtypes != lookup.select(keys).dtypes:
-        return rows.join(lookup, keys, how)
+        return unsplit.join(lookup, keys, how)
     salts = []
     if (pieces := (hot or HotKeys(rows, keys)).pieces(keys)) is not None:
         salts.append("_salt")
@@ -137,6 +141,8 @@ def skew_join(
     if how == "inner" and (pieces := lookup_hot.pieces(keys)) is not None:
         salts.append("_lookup_salt")
         lookup, rows = _salted(lookup, rows, pieces, salts[-1])
+    if drop_repeats:
+        rows = rows.repartition(*keys, *salts).distinct()
     return rows.join(lookup, keys + salts, how).drop(*salts)
 
 
@@ -146,6 +152,24 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return tagged.orderBy(*order, "_source").drop("_source")
 
 
+def _frequent(hashes: DataFrame, slots: int) -> list[tuple[int, int, float]]:
+    """Return each `position` and `value` that fills over one of `slots` equal shares, and how many.
+
+    Such a value overfills its bucket too. So buckets are counted first, which keeps the mass of
+    rare values out of the shuffle.
+    """
+    bucket = F.pmod("value", F.lit(_BUCKETS_PER_SLOT * slots))
+    sizes = dict(hashes.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    least = max(1, total // slots) + 1
+    full = [number for number, size in sizes.items() if size >= least]
+    if not full:
+        return []
+    counts = hashes.where(bucket.isin(full)).groupBy("position", "value").count()
+    found = sorted(counts.where(F.col("count") >= least).collect())
+    return [(position, value, count * slots / total) for position, value, count in found]
+
+
 def _salted(
     heavy: DataFrame, other: DataFrame, pieces: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -25,6 +25,7 @@ from hubweave.plans.steps import (
     new_entities,
     new_links,
     one_per_new_key,
+    set_per_customer,
     shared_claims,
     through_held_products,
     with_id,
@@ -96,8 +97,8 @@ def new_base_domains(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTI
     """
     names = feeds.active_users.select(F.lower("domain").alias("fqdn"))
     if options.corrected:
-        return one_per_new_key(names, hub, "domain")
-    return not_exists(names.distinct(), hub["domain"], ["fqdn"], NO_HOT_KEYS)
+        return one_per_new_key(names, hub, "domain", origin=names)
+    return not_exists(names.distinct(), hub["domain"], ["fqdn"], NO_HOT_KEYS, origin=names)
 
 
 def customer_merge(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS) -> Merge:
@@ -230,13 +231,18 @@ def _new_addons(feeds: Feeds, hub: Hub) -> DataFrame:
     addons = skew_join(addons, feeds.active_partners("tenant"), ["export_group_id"], "left_semi")
     addons = skew_join(addons, products, ["prod_name"])
     addons = skew_join(addons, on_sale, on_sale.columns, "left_semi")
-    held = by_customer(addons, hub, "product_id")
-    unlinked = not_exists(held, hub["cust_prod"], ["customer_id", "product_id"], NO_HOT_KEYS)
+    held = set_per_customer(addons, "product_id", "held")
 
     usable = F.col("acct_status").isin(ACTIVE, "") | F.isnull("acct_status")
     hosts = feeds.users.where(usable).select(*_account(), F.col("wserver").alias("server_name"))
-    hosts = with_id(hosts, hub, "server", "left").select(*CUSTOMER_KEY, "server_id").distinct()
-    return skew_join(unlinked, hosts, CUSTOMER_KEY, hot=hub.hot_keys("customer"))
+    hosts = set_per_customer(with_id(hosts, hub, "server", "left"), F.struct("server_id"), "hosts")
+    accounts = skew_join(held, hosts, CUSTOMER_KEY, hot=NO_HOT_KEYS)
+    customers = with_id(accounts, hub, "customer", hot=NO_HOT_KEYS)
+
+    linked = hub["cust_prod"].groupBy("customer_id").agg(F.collect_set("product_id").alias("old"))
+    customers = skew_join(customers, linked, ["customer_id"], "left", NO_HOT_KEYS)
+    unlinked = F.explode(F.coalesce(F.array_except("held", "old"), "held"))
+    return customers.withColumn("product_id", unlinked).select("*", F.inline("hosts"))
 
 
 SERVERS = Step("a", "a_load_servers", "server", new_servers)

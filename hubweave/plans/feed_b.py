@@ -104,13 +104,15 @@ def new_domains(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS)
     The legacy rule tests a name as spelt but stores it lower-cased, so a name with capitals is
     added again on every run.
     """
-    claims = domain_claims(_as_read(feeds, options), options.codes)
+    as_read, codes = _as_read(feeds, options), options.codes
+    claims = domain_claims(as_read, codes)
+    origin = _claims(as_read, codes.tenant, codes.domain_products)
     on_sale = feeds.domain_catalog.select(F.col("acct_code").alias("product"))
     names = skew_join(claims, on_sale, ["product"], "left_semi").select("fqdn")
     lowered = F.lower("fqdn").alias("fqdn")
     if options.corrected:
-        return one_per_new_key(names.select(lowered), hub, "domain")
-    return new_entities(names, hub, "domain", options).select(lowered).distinct()
+        return one_per_new_key(names.select(lowered), hub, "domain", origin.select(lowered))
+    return new_entities(names, hub, "domain", options, origin).select(lowered).distinct()
 
 
 def new_product_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -119,7 +121,7 @@ def new_product_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPT
     A holding counts if it was ever provisioned, in a listed version, outside the test and
     monitoring segments. It is new unless the owner has that product on any server.
     """
-    feeds = _as_read(feeds, options)
+    feeds, hub = _as_read(feeds, options), hub.for_tenant(options.codes.tenant)
     versions = listed_versions(feeds)
     holdings = (
         feeds.holdings("acctprod")
@@ -144,14 +146,14 @@ def new_domain_links(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTI
     """Return the new links from live customers to the domains they hold."""
     claims = _resolved_claims(feeds, hub, options)
     links = claims.where(F.col("product").isin(*options.codes.domain_products))
-    return new_links(links, hub, "customer_domain")
+    return new_links(links, hub.for_tenant(options.codes.tenant), "customer_domain")
 
 
 def new_product_domain_links(
     feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Return through which product live customers hold each domain, if they are linked to both."""
-    codes = options.codes.domain_link_products
+    codes, hub = options.codes.domain_link_products, hub.for_tenant(options.codes.tenant)
     claims = _resolved_claims(feeds, hub, options).where(F.col("product").isin(*codes))
     products = hub["product"].where(F.col("prod_name").isin([F.lower(F.lit(c)) for c in codes]))
     links = through_held_products(claims, products, hub)
@@ -195,7 +197,7 @@ def _resolved_claims(feeds: Feeds, hub: Hub, options: LoadOptions) -> DataFrame:
     customers = hub.names("customer").where(F.col("export_group_id") == codes.tenant)
     live = _live_ids(feeds).withColumn("export_group_id", F.lit(codes.tenant))
     customers = skew_join(customers, live, CUSTOMER_KEY, "left_semi", hub.hot_keys("customer"))
-    return shared_claims("b", claims, hub, customers)
+    return shared_claims("b", claims, hub, customers, sparse=True)
 
 
 def _as_read(feeds: Feeds, options: LoadOptions) -> Feeds:

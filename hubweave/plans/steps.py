@@ -6,11 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubweave.operators.absence import not_exists, not_in
-from hubweave.operators.lookup import chosen_by_key
+from hubweave.operators.lookup import chosen_by_key, narrowed
 from hubweave.operators.merge import Merge
 from hubweave.operators.rows import all_present, smallest_per_key
 from hubweave.operators.skew import NO_HOT_KEYS, HotKeys, skew_join
@@ -70,28 +70,41 @@ class Step:
         return [self.target, *self.needs, *sharing_ids(self.target)]
 
 
-def one_per_new_key(rows: DataFrame, hub: Hub, table: str) -> DataFrame:
+def one_per_new_key(
+    rows: DataFrame, hub: Hub, table: str, origin: DataFrame | None = None
+) -> DataFrame:
     """The corrected rule for entities: the smallest row of each complete key that the hub lacks."""
     key = ENTITIES[table].key
     complete = rows.where(all_present(key))
     if rows.columns == key:
-        return not_exists(complete.distinct(), hub[table], key, NO_HOT_KEYS)
+        return not_exists(complete.distinct(), hub[table], key, NO_HOT_KEYS, origin)
     new = chosen_by_key(complete, key, lambda ours: not_exists(ours, hub[table], key))
     return smallest_per_key(new, key)
 
 
-def new_entities(rows: DataFrame, hub: Hub, table: str, options: LoadOptions) -> DataFrame:
-    """Return the distinct rows whose name is `NOT IN` the hub, or follow the corrected rule."""
+def new_entities(
+    rows: DataFrame, hub: Hub, table: str, options: LoadOptions, origin: DataFrame | None = None
+) -> DataFrame:
+    """Return the distinct rows whose name is `NOT IN` the hub, or follow the corrected rule.
+
+    Under both rules, `origin` is that of `not_exists`.
+    """
     if options.corrected:
-        return one_per_new_key(rows, hub, table)
-    return name_not_in(rows.distinct(), hub, table, NO_HOT_KEYS)
+        return one_per_new_key(rows, hub, table, origin)
+    return name_not_in(rows.distinct(), hub, table, NO_HOT_KEYS, origin)
 
 
-def name_not_in(rows: DataFrame, hub: Hub, table: str, hot: HotKeys | None = None) -> DataFrame:
+def name_not_in(
+    rows: DataFrame,
+    hub: Hub,
+    table: str,
+    hot: HotKeys | None = None,
+    origin: DataFrame | None = None,
+) -> DataFrame:
     """The legacy rule for entities: the rows whose name is `NOT IN` the hub's."""
     name = ENTITIES[table].name
     nameless = hub.stored(table).where(F.isnull(name) | (F.col(name) == ""))
-    return not_in(rows, hub[table], [name], hot, nameless)
+    return not_in(rows, hub[table], [name], hot, nameless, origin)
 
 
 def new_links(rows: DataFrame, hub: Hub, table: str) -> DataFrame:
@@ -124,26 +137,49 @@ def by_customer(rows: DataFrame, hub: Hub, *catalog_ids: str) -> DataFrame:
     The rows are reduced before they meet the customers. The catalog bounds how many of them one
     customer can have left, so none is hot in this join or after it.
     """
-    reduced = rows.select(*CUSTOMER_KEY, *catalog_ids).distinct()
-    return with_id(reduced, hub, "customer", hot=NO_HOT_KEYS)
+    reduced = set_per_customer(rows, F.struct(*catalog_ids), "_ids")
+    customers = with_id(reduced, hub, "customer", hot=NO_HOT_KEYS)
+    return customers.select(*CUSTOMER_KEY, F.inline("_ids"), "customer_id")
+
+
+def set_per_customer(rows: DataFrame, catalog_id: Column | str, name: str) -> DataFrame:
+    """Gather each customer key's distinct ids. A join on that key then needs no further shuffle."""
+    return rows.groupBy(*CUSTOMER_KEY).agg(F.collect_set(catalog_id).alias(name))
 
 
 def resolve_claims(claims: DataFrame, hub: Hub, customers: DataFrame) -> DataFrame:
     """Add `customer_id` and `domain_id` to the distinct claims of `customers` to an `fqdn`."""
     named = claims.where(all_present([*CUSTOMER_KEY, "fqdn"]))
     hot = HotKeys(named, ["fqdn"], CUSTOMER_KEY, distinct=True)
-    with_domain = with_id(named.distinct(), hub, "domain", hot=hot)
+    return _with_claimant(with_id(named.distinct(), hub, "domain", hot=hot), hub, customers, hot)
+
+
+def _with_claimant(claims: DataFrame, hub: Hub, customers: DataFrame, hot: HotKeys) -> DataFrame:
     if hub.hot_keys("domain").pieces(["fqdn"]) is not None:
         # A name under a mass of ids makes its claimants hot, which the claims alone don't show.
         hot = None
-    return skew_join(with_domain, customers, CUSTOMER_KEY, "inner", hot, hub.hot_keys("customer"))
+    return skew_join(claims, customers, CUSTOMER_KEY, "inner", hot, hub.hot_keys("customer"))
+
 
+def shared_claims(
+    feed: str, claims: DataFrame, hub: Hub, customers: DataFrame, sparse: bool = False
+) -> DataFrame:
+    """Resolve a feed's claims, which have a `product`, once for both of its domain link steps.
+
+    A claim that the feed repeats very often can remain several times.
 
-def shared_claims(feed: str, claims: DataFrame, hub: Hub, customers: DataFrame) -> DataFrame:
-    """Resolve a feed's claims, which have a `product`, once for both of its domain link steps."""
+    Args:
+        sparse: Most of the hub's domains are not claimed, so it pays to drop those first.
+    """
 
     def resolved() -> DataFrame:
-        return resolve_claims(claims, hub, customers).select("customer_id", "domain_id", "product")
+        named = claims.where(all_present([*CUSTOMER_KEY, "fqdn"]))
+        hot, hot_domains = HotKeys(named, ["fqdn"], CUSTOMER_KEY), hub.hot_keys("domain")
+        domains = hub.names("domain")
+        if sparse:
+            domains = narrowed(domains, named.select("fqdn"))
+        known = skew_join(named, domains, ["fqdn"], "inner", hot, hot_domains, drop_repeats=True)
+        return _with_claimant(known, hub, customers, hot)["customer_id", "domain_id", "product"]
 
     return hub.shared(f"claims of feed {feed}", ["customer", "domain"], resolved)
 

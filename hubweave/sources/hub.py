@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubweave.functions.text import empty_text_as_null
+from hubweave.operators.lookup import narrowed
 from hubweave.operators.rows import empty_table, union_all
 from hubweave.operators.sizes import is_small
 from hubweave.operators.skew import HotKeys
@@ -134,6 +135,17 @@ class Hub:
         view.tables = tuple(table for table in self.tables if table in tables)
         return view
 
+    def for_tenant(self, tenant: str) -> Hub:
+        """Return a view in which `hub[table]` may lack the links of other tenants' customers."""
+        own = self["customer"].where(F.col("export_group_id") == tenant).select("customer_id")
+
+        def cleaned(table: str) -> DataFrame:
+            return narrowed(self[table], own) if table in LINK_TABLES else self[table]
+
+        view = copy(self)
+        view._cleaned = cache(cleaned)
+        return view
+
     def stored(self, table: str) -> DataFrame:
         return self._read(self._visible(table))
 
