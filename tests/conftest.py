@@ -33,3 +33,10 @@ def as_if_large(spark):
     }
     with support.session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def small_catalogs_only(spark):
+    """Broadcast tables of a few rows, but none with thousands."""
+    with support.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        yield

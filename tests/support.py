@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -28,6 +29,7 @@ UNIQUE_IDS = {"hub_customer": "customer_id", "hub_domain": "domain_id", "hub_cat
 HUB_NAMES = {"server_name", "prod_name", "fqdn", "customer_userid"}
 
 ALL_PAIRS_OR_PYTHON = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+TABLE_IN_PATH = re.compile(r"/(\w+(?=\.parquet$)|hub/\w+(?=/part-))", re.MULTILINE)
 
 
 def start_spark() -> SparkSession:
@@ -150,6 +152,29 @@ def shuffled_values(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[
     return result, counts
 
 
+def table_reads(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[DataFrame, Counter]:
+    """Return a job's result, and for each delivered or hub table how many of its actions read it.
+
+    Counts, collects, samples and writes are the actions. Hub tables are named like `hub/customer`.
+    """
+    read, frames = [], type(spark.range(0))
+
+    def note(rows: DataFrame) -> None:
+        files = "\n".join(rows.inputFiles())
+        read.extend(set(TABLE_IN_PATH.findall(files)))
+
+    def noting(action: Callable) -> Callable:
+        def run(rows: DataFrame):
+            note(rows)
+            return action(rows)
+
+        return run
+
+    actions = {name: noting(getattr(frames, name)) for name in ("count", "collect", "persist")}
+    with patch.multiple(frames, **actions), before_each_write(note):
+        return job(), Counter(read)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(
         rows._jdf.queryExecution(), "formatted"
