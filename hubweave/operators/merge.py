feed_a_load_corrected: derive the merge's source rows once

Symptom: Each customer merge scanned the accounts and joined them to their sales channels up to eight times, and the second load did it all again.
Evidence: On 0.09 GB the query read 54,444,716 rows in 156 file scans and 250 stages, shuffled 511 MB and wrote 112 MB. Even the search for hot customers rebuilt a Bloom filter from the accounts.
Fix: A repeated load stores the merge's source once. The merge takes hot customers from the sample that the link steps use, and a day's merge builds its filter from the changes it has already stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2335 -> 1616 s, shuffle 5.19 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 5.73 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 463 -> 463 MB; at 6 GB of input CPU 7652 -> 6084 s, shuffle 31.43 -> 26.46 GB, spill 0.00 -> 0.00 GB, read 43.57 -> 32.95 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 948 -> 948 MB; with hot keys, at 1 GB of input CPU 2021 -> 1761 s, shuffle 4.86 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 5.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 420 -> 420 MB.

@@ -14,7 +14,7 @@ from hubweave.operators.bloom import split_by_keys
 from hubweave.operators.lookup import chosen_by_key, with_known_size
 from hubweave.operators.rows import all_present, smallest_per_key, union_all
 from hubweave.operators.sizes import gets_broadcast, is_small
-from hubweave.operators.skew import skew_join
+from hubweave.operators.skew import HotKeys, skew_join
 
 KEEP, UPDATE, CONFLICT, INSERT = "keep", "update", "conflict", "insert"
 
@@ -38,6 +38,7 @@ class Merge:
         insert_if: A condition on unmatched source rows for them to be inserted. By default, all.
         latest_wins: Settle conflicts by the latest change, and then by the greatest values.
         insert_once: Insert only the smallest row of each new key, instead of every row.
+        target_hot: The hot keys of the target, if they are known. By default, it is sampled.
     """
 
     target: DataFrame
@@ -50,6 +51,7 @@ class Merge:
     insert_if: Column | None = None
     latest_wins: bool = False
     insert_once: bool = False
+    target_hot: HotKeys | None = None
 
     def updaters(self) -> DataFrame:
         """Return the source rows that can qualify for an update."""
@@ -68,8 +70,11 @@ class Merge:
         )
         offered, others = self.target, []
         if not is_small(self.target) and not gets_broadcast(self._offers):
-            offered, *others = split_by_keys(self.target, self.updaters().select(*self.keys))
-        joined = union_all([skew_join(offered, self._offers, self.keys, "left"), *others])
+            # Both have the same keys. The offers are cheaper to read only where they are stored.
+            changes = self.updaters() if self.update_if is None else self._offers
+            offered, *others = split_by_keys(self.target, changes.select(*self.keys))
+        hot = self.target_hot or HotKeys(self.target, self.keys)
+        joined = union_all([skew_join(offered, self._offers, self.keys, "left", hot), *others])
         return joined.select(*self.target.columns, action.alias("action"), "offer")
 
     def applied(self) -> DataFrame:

@@ -111,7 +111,7 @@ def customer_merge(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTION
     today = options.run_time.date()
     return Merge(
         target=hub["customer"],
-        source=customer_rows(_as_read(feeds, options)),
+        source=hub.kept_for_rerun("customer rows", [], customer_rows(_as_read(feeds, options))),
         keys=CUSTOMER_KEY,
         values=CUSTOMER_DETAILS,
         changed_at="upd_stamp",
@@ -119,6 +119,7 @@ def customer_merge(feeds: Feeds, hub: Hub, options: LoadOptions = DEFAULT_OPTION
         update_if=None if options.corrected else on_days(F.col("upd_stamp"), today, today),
         insert_if=all_present(CUSTOMER_KEY) if options.corrected else None,
         insert_once=options.corrected,
+        target_hot=hub.hot_keys("customer"),
     )
 
 

@@ -152,7 +152,7 @@ def shuffled_values(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[
     return result, counts
 
 
-def table_reads(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[DataFrame, Counter]:
+def table_reads[T](spark: SparkSession, job: Callable[[], T]) -> tuple[T, Counter]:
     """Return a job's result, and for each delivered or hub table how many of its actions read it.
 
     Counts, collects, samples and writes are the actions. Hub tables are named like `hub/customer`.
